@@ -8,13 +8,13 @@ compare the two.
 import importlib
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
-_INCLUDE = "-- include "
 
 
 def all_jobs() -> dict[str, Job]:
@@ -31,13 +31,9 @@ def all_jobs() -> dict[str, Job]:
 def equivalent_sql(job: Job) -> str | None:
     """The DuckDB query that states a job's result with default parameters, if there is one.
 
-    A line ``-- include <name>`` stands for the shared definition in ``views/<name>.sql``.
+    In the files, ``{{ name }}`` stands for the shared common table expressions in ``views/<name>.sql``.
     """
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path, views = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql"), Path(__file__).with_name("views")
     if not path.exists():
         return None
-    views = Path(__file__).with_name("views")
-    return "".join(
-        (views / f"{line.removeprefix(_INCLUDE).strip()}.sql").read_text() if line.startswith(_INCLUDE) else line
-        for line in path.read_text().splitlines(keepends=True)
-    )
+    return re.sub(r"\{\{ (\w+) \}\}", lambda name: (views / f"{name[1]}.sql").read_text().strip(), path.read_text())
