@@ -26,7 +26,7 @@ def split_words(text: ColumnLike) -> Column:
 
 def normalize_category(text: ColumnLike) -> Column:
     """Strip and lower-case; the empty text and ``nan`` then mean missing."""
-    return F.nullif(F.regexp_replace(F.lower(strip(text)), r"\Anan\z", ""), F.lit(""))
+    return F.nullif(F.nullif(F.lower(strip(text)), F.lit("nan")), F.lit(""))
 
 
 def parse_number(text: ColumnLike) -> Column:
@@ -37,7 +37,9 @@ def parse_number(text: ColumnLike) -> Column:
 
 def parse_binary_label(text: ColumnLike) -> Column:
     """0 or 1 for text that spells that number, else null."""
-    return recode(parse_number(text) + 0.0, {0.0: 0, 1.0: 1})
+    text = as_column(text)
+    parsed = recode(parse_number(text) + 0.0, {0.0: 0, 1.0: 1})
+    return F.when(text == "0", 0).when(text == "1", 1).otherwise(parsed)
 
 
 def recode(value: ColumnLike, mapping: Mapping[Any, Any]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import bin_index, finite
-from modelyard.operators.quantiles import summarize
+from modelyard.operators.quantiles import value_ranges
 from modelyard.sources.small import broadcast_if_small
 
 # Beyond this many bandwidths the Gaussian kernel is exactly 0 in double precision.
@@ -73,11 +73,9 @@ def gaussian_density(df: DataFrame, columns: Sequence[str], points: int = 1000)
 
     Equal values are counted first, then every task sums the kernels of its share. Constant columns give no rows.
     """
-    curves = [
-        (name, summary.n, summary.low, summary.high, summary.std * summary.n**-0.2)
-        for name, summary in summarize(df, columns, shares=()).items()
-        if summary.low != summary.high
-    ]
+    statistics = F.count, F.min, F.max, F.stddev_samp
+    described = df.agg(*[F.struct(*[statistic(finite(name)) for statistic in statistics]) for name in columns]).first()
+    curves = [(name, n, low, high, std * n**-0.2) for name, (n, low, high, std) in zip(columns, described) if low != high]
 
     def partial_curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,13 +105,8 @@ def pairwise_bin_counts(df: DataFrame, measures: Sequence[str], by: str, bins: i
 
     The measures must be finite. Each has one range over the whole table.
     """
-    binned = df.select(
-        by,
-        *[
-            bin_index(name, F.lit(summary.low), F.lit(summary.high), bins).alias(name)
-            for name, summary in summarize(df, measures, shares=()).items()
-        ],
-    )
+    ranges = value_ranges(df, measures)
+    binned = df.withColumns({name: bin_index(name, F.lit(low), F.lit(high), bins) for name, (low, high) in ranges.items()})
     cells = [
         F.struct(F.lit(x).alias("x_measure"), F.lit(y).alias("y_measure"), by, F.col(x).alias("x_bin"), F.col(y).alias("y_bin"))
         for x, y in combinations(measures, 2)

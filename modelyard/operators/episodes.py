@@ -31,23 +31,20 @@ def clean_steps(log: DataFrame) -> DataFrame:
 
 
 def _pieces(steps: DataFrame, fields: Sequence[str], piece_steps: int) -> DataFrame:
-    """One row per piece: its distinct ``steps`` in order, and the first ``ending`` step among them."""
+    """One row per piece: its distinct ``steps`` in order, its first ``ending`` step, and the steps ``kept`` up to it."""
     ends = (F.col("terminated") | F.col("truncated")) & (F.col("step") >= 0)
-    step = F.struct("step", ends.alias("ends"), *fields)
+    end_place = F.array_position("steps.ends", True).cast("int")
+    n_kept = F.when(F.col("piece") < 0, 0).when(end_place > 0, end_place).otherwise(F.size("steps"))
     return (
         steps.withColumn("piece", block_of("step", piece_steps))
+        # Joins would add these tests to some branches of a plan only, and the branches could not share the shuffle.
         .where(F.isnotnull("run_id") & F.isnotnull("episode") & F.isnotnull("piece"))
         .groupBy(*EPISODE, "piece")
-        .agg(F.sort_array(F.collect_set(step)).alias("steps"))
-        .withColumn("ending", F.get("steps", F.array_position("steps.ends", True).cast("int") - 1))
+        .agg(F.sort_array(F.collect_set(F.struct("step", ends.alias("ends"), *fields))).alias("steps"))
+        .withColumns({"ending": F.get("steps", end_place - 1), "kept": F.slice("steps", 1, n_kept)})
     )
 
 
-def _kept_steps() -> Column:
-    """A piece's steps from 0 up to its ending step."""
-    return F.filter("steps", lambda row: row["step"].between(0, F.coalesce("ending.step", row["step"])))
-
-
 def _with_end(pieces: DataFrame) -> DataFrame:
     """Mark the pieces up to the one in which the episode ends as ``needed``, and add the episode's ``last_step``."""
     episode = Window.partitionBy(*EPISODE)
@@ -57,7 +54,7 @@ def _with_end(pieces: DataFrame) -> DataFrame:
 
 def summarize_pieces(steps: DataFrame, piece_steps: int = PIECE_STEPS) -> DataFrame:
     """Per piece: how it ends, if it does, and the count and reward of its kept steps and of all its steps."""
-    pieces = _pieces(steps, ["reward", "terminated"], piece_steps).withColumn("kept", _kept_steps())
+    pieces = _pieces(steps, ["reward", "terminated"], piece_steps)
     return pieces.select(
         *EPISODE,
         "piece",
@@ -134,7 +131,7 @@ def discounted_sums(
     def weight(step: Column) -> Column:
         return F.pow(F.lit(float(discount)), step % piece_steps)
 
-    pieces = _pieces(steps, [value, *keep], piece_steps).withColumn("kept", _kept_steps())
+    pieces = _pieces(steps, [value, *keep], piece_steps)
     head = F.aggregate("kept", F.lit(0.0), lambda total, row: total + row[value] * weight(row["step"]))
     summaries = pieces.select(
         *EPISODE, "piece", F.col("ending.step").alias("end_step"), F.size("kept").alias("n_kept"), head.alias("head")

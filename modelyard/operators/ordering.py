@@ -33,32 +33,36 @@ def _tuple(columns: Sequence[ColumnLike]) -> Column:
     return F.struct(*fields)
 
 
-def _range_bounds(sample: DataFrame, key: Column, count: int) -> Column:
-    """A constant array of ``count - 1`` ascending keys that cut the distinct keys into ranges of similar size."""
-    keys = sample.select(key.alias("key"))
-    drawn = keys.orderBy(F.xxhash64("key")).limit(count * SAMPLES_PER_RANGE)
-    in_order = F.transform(F.sort_array(F.collect_list("key")), lambda item: F.to_json(item, _LOSSLESS_JSON))
+def _range_bounds(keys: DataFrame, count: int) -> list[str]:
+    """``count - 1`` ascending keys, as JSON, that cut the distinct keys into ranges of similar size."""
+    drawn = keys.orderBy(F.xxhash64("_key")).limit(count * SAMPLES_PER_RANGE)
+    in_order = F.transform(F.sort_array(F.collect_list("_key")), lambda key: F.to_json(key, _LOSSLESS_JSON))
     texts = list(dict.fromkeys(drawn.agg(in_order).first()[0]))
-    bounds = [texts[place * len(texts) // count] for place in range(1, count)] if texts else []
-    return F.from_json(F.lit(f"[{','.join(bounds)}]"), ArrayType(keys.schema["key"].dataType), _LOSSLESS_JSON)
+    return [texts[place * len(texts) // count] for place in range(1, count)] if texts else []
 
 
 def _with_ranges(
     df: DataFrame, by: Sequence[str], order: Sequence[ColumnLike], sample: DataFrame
-) -> tuple[DataFrame, Column]:
-    """Add ``_group`` and ``_range``; also return the test for rows whose group may continue in another range."""
+) -> tuple[DataFrame, DataFrame]:
+    """All rows with their ``_group`` and ``_range``, and those whose group may continue in another range."""
     bits = min((shuffle_width(df.sparkSession) * RANGES_PER_REDUCER - 1).bit_length(), MAX_RANGE_BITS)
-    group = _tuple(by)
-    key = F.struct(group.alias("group"), _tuple(order).alias("order"))
-    bounds = _range_bounds(sample, key, 2**bits)
-    binary_search = F.aggregate(
-        F.lit([2**bit for bit in reversed(range(bits))]),
-        F.lit(0),
-        lambda found, step: F.when(key >= F.get(bounds, found + step - 1), found + step).otherwise(found),
-    )
-    own_group, own_range = F.col("_group"), F.col("_range")
-    at_start, at_end = (own_group.eqNullSafe(F.get(bounds["group"], index)) for index in (own_range - 1, own_range))
-    return df.withColumns({"_group": group, "_range": binary_search}), at_start | at_end
+    key = F.struct(_tuple(by).alias("group"), _tuple(order).alias("order"))
+    keys = sample.select(key.alias("_key"))
+    bounds, bounds_type = _range_bounds(keys, 2**bits), ArrayType(keys.schema["_key"].dataType)
+
+    def constant(texts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(texts)}]"), bounds_type, _LOSSLESS_JSON)
+
+    # A binary search, unrolled into one projection per bit so that it runs in generated code.
+    rows, found = df.withColumns({"_key": key, "_range": F.lit(0)}), F.col("_range")
+    for bit in reversed(range(bits)):
+        middle = F.get(constant(bounds[2**bit - 1 :: 2 ** (bit + 1)]), found)
+        rows = rows.withColumn("_range", found * 2 + F.when(F.col("_key") >= middle, 1).otherwise(0))
+
+    group, bound_groups = F.col("_key.group"), constant(bounds)["group"]
+    may_continue = group.eqNullSafe(F.get(bound_groups, found - 1)) | group.eqNullSafe(F.get(bound_groups, found))
+    # Exploding to zero or one row filters in place. A plain filter would be pushed down and repeat the search.
+    return rows.withColumn("_group", group), rows.withColumn("_group", F.explode(F.when(may_continue, F.array(group))))
 
 
 def with_running_totals(
@@ -80,7 +84,7 @@ def with_running_totals(
         sample: A table with the same keys that is cheaper to scan, such as the input of an aggregation. It only
             places the range bounds and never affects the result.
     """
-    rows, may_continue = _with_ranges(df, by, order, df if sample is None else sample)
+    rows, continuing = _with_ranges(df, by, order, df if sample is None else sample)
 
     in_range = Window.partitionBy("_range", "_group").orderBy(*order)
     up_to_row = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -101,7 +105,7 @@ def with_running_totals(
         carried["_next"] = F.lead("_first").over(over_ranges)
         results[f"next_{following}"] = F.coalesce(F.lead(following).over(in_range), "_next")
 
-    carries = rows.where(may_continue).groupBy("_range", "_group").agg(*subtotals).withColumns(carried)
+    carries = continuing.groupBy("_range", "_group").agg(*subtotals).withColumns(carried)
     joined = rows.join(F.broadcast(carries.select("_range", "_group", *carried)), ["_range", "_group"], "left")
     return joined.withColumns(results).select(*df.columns, *results)
 

@@ -69,7 +69,7 @@ class FeatureEncoder:
             f"{place} {name}": F.when(rows, F.col(name)) for place, rows in enumerate(subsets) for name in numbers
         }
         summaries, counted = in_parallel(
-            df.sparkSession, lambda: summarize(df, masked, [0.5]), lambda: _count_categories(df, categories, subsets)
+            df.sparkSession, lambda: summarize(df, masked, [0.5], moments=False), lambda: _count_categories(df, categories, subsets)
         )
 
         def encoder(place: int) -> FeatureEncoder:

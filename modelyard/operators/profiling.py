@@ -95,7 +95,7 @@ def dataset_shape(df: DataFrame, vector: str, label: str) -> DataFrame:
 
 def quantile_table(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """The exact interpolated percentiles of each column's finite values."""
-    summaries = summarize(df, columns, [percent / 100 for percent in percents])
+    summaries = summarize(df, columns, [percent / 100 for percent in percents], moments=False)
     rows = [
         (name, percent, summary.n, summary.quantiles[percent / 100])
         for name, summary in summaries.items()
@@ -104,24 +104,13 @@ def quantile_table(df: DataFrame, columns: Sequence[str], percents: Sequence[int
     return local_table(df.sparkSession, rows, "column_name string, pct int, n bigint, quantile_value double")
 
 
-def _corrected_moments(summary: Summary) -> tuple[float | None, float | None]:
-    """Sample skewness and excess kurtosis: 0 for a constant column, and missing below three and four values."""
-    n, varies = summary.n, summary.low != summary.high
-    skewness = kurtosis = None
-    if n >= 3:
-        skewness = summary.skewness * math.sqrt(n * (n - 1)) / (n - 2) if varies else 0.0
-    if n >= 4:
-        kurtosis = ((n + 1) * summary.kurtosis + 6) * (n - 1) / ((n - 2) * (n - 3)) if varies else 0.0
-    return skewness, kurtosis
-
-
 def shape_of_distributions(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Centre, spread and bias-corrected skewness and kurtosis of each column's finite values."""
 
     def describe(name: str, summary: Summary) -> tuple:
         value_range = summary.high - summary.low if summary.n else None
         centre = summary.total or 0.0, summary.mean, summary.quantiles[0.5]
-        return name, summary.n, *centre, value_range, summary.std, *_corrected_moments(summary)
+        return name, summary.n, *centre, value_range, summary.std, summary.skewness, summary.kurtosis
 
     schema = (
         "column_name string, n bigint, total double, mean double, median double, value_range double, std double, "

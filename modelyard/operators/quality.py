@@ -64,7 +64,7 @@ def _fenced(name: str, summary: Summary, reach: float) -> dict[str, Column]:
 def outlier_rows(df: DataFrame, key: str, columns: Sequence[str], reach: float = 1.5) -> DataFrame:
     """One row for each value outside its column's interquartile fences. A value on a fence is no outlier."""
     findings = []
-    for name, summary in summarize(df, columns, [0.25, 0.75]).items():
+    for name, summary in summarize(df, columns, [0.25, 0.75], moments=False).items():
         fields = {"column_name": F.lit(name), key: F.col(key), **_fenced(name, summary, reach)}
         findings.append(F.struct(*[column.alias(field) for field, column in fields.items()]))
     return df.select(F.inline(F.array(*findings))).where(F.isnotnull("side"))

@@ -9,32 +9,55 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from modelyard.functions.columns import ColumnLike
 from modelyard.functions.numeric import finite
 
 QUARTILES = (0.25, 0.5, 0.75)
 SKETCH_ACCURACY = 10_000
-# Half a bracket, in units of the sketch's error: one for that error and three for rounding ranks.
-BRACKET_MARGIN = 4
+# Half-widths of a first bracket, in units of the sketch's error. Short columns need the wider ones to span a few ranks.
+BRACKET_MARGINS = (4, 40, 400, math.inf)
 MAX_SORTED_VALUES = 100_000
 
 
 @dataclass(frozen=True)
 class Summary:
-    """Statistics of a column's finite values; ``None`` where there are too few. The moments are uncorrected."""
+    """Statistics of a column's finite values; ``None`` where there are too few.
+
+    ``moments`` are the central moments of order 2, 3 and 4, if they were asked for.
+    """
 
     n_rows: int
     n: int
     total: float | None
     mean: float | None
-    std: float | None
-    skewness: float | None
-    kurtosis: float | None
     low: float | None
     high: float | None
     quantiles: Mapping[float, float | None]
+    moments: Sequence[float] | None
+
+    @property
+    def std(self) -> float | None:
+        """The sample standard deviation."""
+        return math.sqrt(self.moments[0] * self.n / (self.n - 1)) if self.n >= 2 else None
+
+    @property
+    def skewness(self) -> float | None:
+        """The bias-corrected skewness, 0 for a constant column."""
+        if self.n < 3:
+            return None
+        n, (second, third, _) = self.n, self.moments
+        return second and third / second / math.sqrt(second) * math.sqrt(n * (n - 1)) / (n - 2)
+
+    @property
+    def kurtosis(self) -> float | None:
+        """The bias-corrected excess kurtosis, 0 for a constant column."""
+        if self.n < 4:
+            return None
+        n, (second, _, fourth) = self.n, self.moments
+        return second and ((n + 1) * (fourth / second / second - 3) + 6) * (n - 1) / ((n - 2) * (n - 3))
 
     def fences(self, reach: float = 1.5) -> tuple[float | None, float | None]:
         """The quartiles moved outwards by ``reach`` times the distance between them."""
@@ -44,109 +67,119 @@ class Summary:
         return q1 - reach * (q3 - q1), q3 + reach * (q3 - q1)
 
 
+def _sketch(value: str, shares: Sequence[float]) -> str:
+    wanted = ", ".join(f"{min(max(share, 0.0), 1.0)!r}D" for share in shares)
+    return f"percentile_approx({value}, array({wanted}), {SKETCH_ACCURACY})"
+
+
 @dataclass(frozen=True)
 class _Bracket:
-    """The values at two neighbouring 0-based ranks lie in ``[low, high]``, with at most ``size`` strictly inside."""
+    """The values at a few neighbouring 0-based ranks lie in ``[low, high]``, with at most ``size`` strictly inside."""
 
     column: str
     ranks: tuple[int, ...]
     low: float
     high: float
-    size: int
-
-
-def _sketch(value: str, shares: Sequence[float]) -> str:
-    wanted = ", ".join(f"{min(max(share, 0.0), 1.0)!r}D" for share in shares)
-    return f"percentile_approx({value}, array({wanted}), {SKETCH_ACCURACY})" if shares else "NULL"
-
-
-def _look_inside(bracket: _Bracket) -> str:
-    value, low, high = bracket.column, f"{bracket.low!r}D", f"{bracket.high!r}D"
-    inside = f"IF({value} > {low} AND {value} < {high}, {value}, NULL)"
-    if bracket.size <= MAX_SORTED_VALUES:
-        values = f"sort_array(collect_list({inside}))"
-    else:
-        steps = SKETCH_ACCURACY // BRACKET_MARGIN
-        values = _sketch(inside, [step / steps for step in range(steps + 1)])
-    return f"struct(count_if({value} <= {low}), count_if({value} < {high}), {values})"
-
-
-def _narrowed(column: str, rank: int, grid: Sequence[float], start: int, stop: int) -> _Bracket:
-    """A bracket for ``rank`` from evenly spaced sketched quantiles of the values at ranks ``start`` to ``stop``."""
-    steps, count = len(grid) - 1, stop - start
-    first = max((rank - start - 1) * steps // count - 1, 0)
-    last = min((rank - start + 2) * steps // count + 2, steps)
-    return _Bracket(column, (rank,), grid[first], grid[last], min(count, (last - first + 2) * count // steps + 2))
-
-
-def _values_at_ranks(values: DataFrame, brackets: list[_Bracket]) -> dict[tuple[str, int], float]:
-    found = {}
-    while brackets:
-        tied = [bracket for bracket in brackets if bracket.low == bracket.high]
-        found.update({(bracket.column, rank): bracket.low for bracket in tied for rank in bracket.ranks})
-        searched, brackets = [bracket for bracket in brackets if bracket not in tied], []
-        results = values.selectExpr(*map(_look_inside, searched)).first() if searched else ()
-        for bracket, (start, stop, inside) in zip(searched, results):
-            for rank in bracket.ranks:
-                if not start <= rank < stop:
-                    found[bracket.column, rank] = bracket.low if rank < start else bracket.high
-                elif bracket.size <= MAX_SORTED_VALUES:
-                    found[bracket.column, rank] = inside[rank - start]
-                else:
-                    brackets.append(_narrowed(bracket.column, rank, inside, start, stop))
-    return found
+    size: float
+
+    def aggregate(self) -> str:
+        """SQL for the ranks at which the inside starts and stops, and either the wanted values or a finer sketch."""
+        value, low, high = self.column, f"{self.low!r}D", f"{self.high!r}D"
+        start, inside = f"count_if({value} <= {low})", f"IF({value} > {low} AND {value} < {high}, {value}, NULL)"
+        if self.size <= MAX_SORTED_VALUES:
+            picks = [f"get(sort_array(collect_list({inside})), try_cast({rank} - {start} AS INT))" for rank in self.ranks]
+            values = f"array({', '.join(picks)})"
+        else:
+            steps = SKETCH_ACCURACY // BRACKET_MARGINS[0]
+            values = _sketch(inside, [step / steps for step in range(steps + 1)])
+        return f"struct({start}, count_if({value} < {high}), {values})"
+
+    def resolve(self, rank: int, start: int, stop: int, values: Sequence[float]) -> "float | _Bracket":
+        """From the result of ``aggregate``: the value at a rank, or else a narrower bracket around it."""
+        if not start <= rank < stop:
+            return self.low if rank < start else self.high
+        if self.size <= MAX_SORTED_VALUES:
+            return values[self.ranks.index(rank)]
+        steps, count = len(values) - 1, stop - start
+        first = max((rank - start - 1) * steps // count - 1, 0)
+        last = min((rank - start + 2) * steps // count + 2, steps)
+        return _Bracket(self.column, (rank,), values[first], values[last], (last - first + 2) / steps * count)
 
 
 def _ranks_around(share: float, n: int) -> tuple[int, int]:
     return math.floor(share * (n - 1)), math.ceil(share * (n - 1))
 
 
+def _first_bracket(column: str, share: float, n: int, sketched: Mapping[tuple[float, float], float]) -> _Bracket:
+    margin = next(margin for margin in BRACKET_MARGINS if (margin - 1) * n >= 3 * SKETCH_ACCURACY)
+    size = min(n, 2 * (margin + 1) * n / SKETCH_ACCURACY)
+    return _Bracket(column, _ranks_around(share, n), sketched[share, -margin], sketched[share, margin], size)
+
+
+def _search(values: DataFrame, brackets: list[_Bracket], extra: Sequence[str]) -> tuple[dict, Sequence[Row]]:
+    """The value at every bracketed ``(column, rank)``, and the ``extra`` aggregates, which share the first scan."""
+    if not (brackets or extra):
+        return {}, ()
+    results = values.selectExpr(*[bracket.aggregate() for bracket in brackets], *extra).first()
+    found = {
+        (bracket.column, rank): bracket.resolve(rank, *result)
+        for bracket, result in zip(brackets, results)
+        for rank in bracket.ranks
+    }
+    narrower = [outcome for outcome in found.values() if isinstance(outcome, _Bracket)]
+    return found | _search(values, narrower, ())[0], results[len(brackets) :]
+
+
 def summarize(
-    df: DataFrame, columns: Sequence[str] | Mapping[str, ColumnLike], shares: Sequence[float] = QUARTILES
+    df: DataFrame,
+    columns: Sequence[str] | Mapping[str, ColumnLike],
+    shares: Sequence[float] = QUARTILES,
+    moments: bool = True,
 ) -> dict[str, Summary]:
     """Summarise numeric columns or named expressions.
 
     Quantile ``p`` of ``shares`` is interpolated linearly at the 0-based sorted position ``p * (n - 1)``.
     """
-    if not all(0 <= share <= 1 for share in shares):
+    if not (shares and all(0 <= share <= 1 for share in shares)):
         raise ValueError(f"quantiles must lie between 0 and 1: {shares}")
     if not columns:
         return {}
     named = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-    aliases = {name: f"v{place}" for place, name in enumerate(named)}
-    values = df.select(*[finite(named[name]).alias(alias) for name, alias in aliases.items()])
-
-    margin = BRACKET_MARGIN / SKETCH_ACCURACY
-    inner = [share for share in shares if 0 < share < 1]
-    first_scan = values.selectExpr(
-        *[
-            f"struct(count(1) AS n_rows, count({v}) AS n, sum({v}) AS total, stddev_samp({v}) AS std, "
-            f"skewness({v}) AS skewness, kurtosis({v}) AS kurtosis, min({v}) AS low, max({v}) AS high, "
-            f"{_sketch(v, [share + side for share in inner for side in (-margin, margin)])} AS sketch) AS {v}"
-            for v in aliases.values()
-        ]
-    ).first()
-
-    brackets, at_rank = [], {}
-    for alias, stats in first_scan.asDict().items():
-        at_rank[alias, 0], at_rank[alias, stats.n - 1] = stats.low, stats.high
-        for place, share in enumerate(inner if stats.n else ()):
-            ranks = _ranks_around(share, stats.n)
-            if stats.n < SKETCH_ACCURACY:
-                brackets.append(_Bracket(alias, ranks, stats.low, stats.high, stats.n))
-            else:
-                size = 2 * (BRACKET_MARGIN + 1) * stats.n // SKETCH_ACCURACY + 2
-                brackets.append(_Bracket(alias, ranks, *stats.sketch[2 * place : 2 * place + 2], size))
-    at_rank.update(_values_at_ranks(values, brackets))
-
-    def quantile(alias: str, n: int, share: float) -> float:
-        below, above = _ranks_around(share, n)
-        return at_rank[alias, below] + (share * (n - 1) - below) * (at_rank[alias, above] - at_rank[alias, below])
-
-    def summary(alias: str) -> Summary:
-        n_rows, n, total, std, skewness, kurtosis, low, high, _ = first_scan[alias]
-        mean = min(max(total / n, low), high) if n else None
-        quantiles = {share: quantile(alias, n, share) if n else None for share in shares}
-        return Summary(n_rows, n, total, mean, std, skewness, kurtosis, low, high, quantiles)
-
-    return {name: summary(alias) for name, alias in aliases.items()}
+    values = df.select(*[finite(value).alias(f"v{place}") for place, value in enumerate(named.values())])
+
+    edges = [(share, side * margin) for share in shares for margin in BRACKET_MARGINS for side in (-1, 1)]
+    edge_shares = [share + margin / SKETCH_ACCURACY for share, margin in edges]
+    overviews = [
+        f"struct(count({v}) AS n, sum({v}) AS total, min({v}) AS low, max({v}) AS high, {_sketch(v, edge_shares)} AS edges)"
+        for v in values.columns
+    ]
+    n_rows, *scanned = values.selectExpr("count(1)", *overviews).first()
+    present = {v: stats for v, stats in zip(values.columns, scanned) if stats.n}
+    means = {v: min(max(stats.total / stats.n, stats.low), stats.high) for v, stats in present.items()}
+
+    brackets = [
+        _first_bracket(v, share, stats.n, dict(zip(edges, stats.edges)))
+        for v, stats in present.items()
+        for share in shares
+        if 0 < share < 1
+    ]
+    powers = {v: [f"avg({' * '.join([f'({v} - {mean!r}D)'] * order)})" for order in (2, 3, 4)] for v, mean in means.items()}
+    at_rank, central = _search(values, brackets, [f"array({', '.join(own)})" for own in powers.values() if moments])
+
+    def summary(v: str) -> Summary:
+        if v not in present:
+            return Summary(n_rows, 0, None, None, None, None, dict.fromkeys(shares), None)
+        n, total, low, high, _ = present[v]
+        known, quantiles = at_rank | {(v, 0): low, (v, n - 1): high}, {}
+        for share in shares:
+            below, above = _ranks_around(share, n)
+            quantiles[share] = known[v, below] + (share * (n - 1) - below) * (known[v, above] - known[v, below])
+        return Summary(n_rows, n, total, means[v], low, high, quantiles, dict(zip(present, central)).get(v))
+
+    return dict(zip(named, map(summary, values.columns)))
+
+
+def value_ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
+    """The smallest and largest finite value of each column."""
+    extremes = df.agg(*[F.struct(F.min(finite(name)), F.max(finite(name))) for name in columns]).first()
+    return {name: tuple(own) for name, own in zip(columns, extremes)}

@@ -11,7 +11,7 @@ from modelyard.functions.arrays import elementwise, vector_literal
 from modelyard.functions.columns import ColumnLike
 from modelyard.functions.numeric import finite
 from modelyard.operators.moments import Moments, vector_moments
-from modelyard.operators.quantiles import summarize
+from modelyard.operators.quantiles import value_ranges
 from modelyard.sources.small import local_table
 
 
@@ -69,7 +69,7 @@ class MinMaxScaler:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "MinMaxScaler":
         """Fit in one scan."""
-        return cls({name: (found.low, found.high) for name, found in summarize(df, columns, shares=()).items()})
+        return cls(value_ranges(df, columns))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the fitted columns by their scaled values."""

@@ -148,8 +148,10 @@ def split_by_quota(
     for cut, (draw, row_id) in zip(cuts, found):
         starts[cut.class_number].append({"draw": draw, "id": row_id})
     all_starts = constant(starts, f"array<array<struct<draw: bigint, id: {types['id']}>>>")
-    passed = F.filter(F.get(all_starts, number_of(label).cast("int")), lambda start: start <= position)
-    return Split(F.get(F.lit(list(parts)), F.array_size(passed)), list(parts), {name: quotas[name] for name in sizes})
+    own_starts = F.get(all_starts, number_of(label).cast("int"))
+    reached = [F.when(position >= F.get(own_starts, place), part) for place, part in enumerate(parts[1:])]
+    column = F.coalesce(*reversed(reached), F.when(own_starts.isNotNull(), parts[0]))
+    return Split(column, list(parts), {name: quotas[name] for name in sizes})
 
 
 def proportional_shares(sizes: ClassSizes, count: int) -> dict[Any, int]:

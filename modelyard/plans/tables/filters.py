@@ -46,7 +46,7 @@ def passenger_cohorts(
 def statistic_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers above the mean fare, up to the median, in the top fare quartile and in the middle half of ages."""
     passengers = non_finite_as_null(read_table(spark, data_dir, "passengers"))
-    fares, ages = summarize(passengers, ["fare", "age"]).values()
+    fares, ages = summarize(passengers, ["fare", "age"], moments=False).values()
     fare, age = F.col("fare"), F.col("age")
     selections = {
         "above_mean": fare > fares.mean,
