@@ -3,13 +3,13 @@
 import math
 import pickle
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from modelyard.functions.columns import DEFAULT_SEED, seeded_hash
@@ -18,6 +18,8 @@ from modelyard.sources.small import arrow_schema
 
 T = TypeVar("T")
 Block = dict[str, np.ndarray]
+# Takes one array per input column of a block and returns one per output column.
+Compute = Callable[..., Sequence[np.ndarray]]
 # An iterative fit: it yields the function to run on every block, is sent the sum of the results, and returns a model.
 Trainer = Generator[Callable[[Block], Any], Any, T]
 
@@ -53,14 +55,21 @@ def to_table(schema: pa.Schema, *columns: np.ndarray | int | str) -> pa.Table:
     return pa.table([to_arrow(values, field.type) for values, field in zip(filled, schema, strict=True)], schema=schema)
 
 
-def map_blocks(
-    df: DataFrame, keep: Sequence[str], inputs: Sequence[str], compute: Callable[..., Sequence[np.ndarray]], schema: str
-) -> DataFrame:
+def map_blocks(df: DataFrame, keep: Sequence[str], inputs: Sequence[str], compute: Compute, schema: str) -> DataFrame:
     """The ``keep`` columns and those of ``schema``, which ``compute`` derives from ``inputs`` a block at a time."""
+    return map_blocks_with_setup(df, keep, inputs, lambda: compute, schema)
+
+
+def map_blocks_with_setup(
+    df: DataFrame, keep: Sequence[str], inputs: Sequence[str], setup: Callable[[], Compute], schema: str
+) -> DataFrame:
+    """Like ``map_blocks``, for a function that each task has to ``setup`` once, say by loading a model."""
     added = arrow_schema(schema)
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = None
         for batch in batches:
+            compute = compute or setup()
             results = compute(*[to_numpy(batch[name]) for name in inputs])
             arrays = [to_arrow(values, field.type) for values, field in zip(results, added, strict=True)]
             yield pa.record_batch([*batch.select(keep).columns, *arrays], names=[*keep, *added.names])
@@ -120,10 +129,10 @@ def reduce_blocks(df: DataFrame, record: type[T], summarize: Callable[[Block], T
     return fields and record(*fields)
 
 
-def task_count(df: DataFrame, n_cells: int) -> int:
+def task_count(spark: SparkSession, n_cells: int, max_cells: int = MAX_CELLS_PER_TASK) -> int:
     """Enough tasks that each one's share of the cells fits in memory, and no more than can be kept busy."""
-    worthwhile = min(core_count(df.sparkSession), math.ceil(n_cells / MIN_CELLS_PER_TASK))
-    return max(2, worthwhile, math.ceil(n_cells / MAX_CELLS_PER_TASK))
+    worthwhile = min(core_count(spark), math.ceil(n_cells / MIN_CELLS_PER_TASK))
+    return max(2, worthwhile, math.ceil(n_cells / max_cells))
 
 
 def block_rng(block: Block, *seeds: int) -> np.random.Generator:
@@ -138,22 +147,37 @@ class CachedBlocks:
     convert, and lost blocks are rebuilt from their lineage. Use it in a ``with`` block to release the cache.
     """
 
-    def __init__(self, blocks: RDD):
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    def __init__(self, spark: SparkSession, blocks: RDD):
+        self.spark, self._blocks = spark, blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+    @classmethod
+    def of(cls, df: DataFrame, key: str, seed: int = DEFAULT_SEED) -> "CachedBlocks":
+        """Cache the rows where they lie. Each block also gets ``draw``, a random but repeatable key for every row."""
+        return cls(df.sparkSession, _python_objects(df.withColumn("draw", seeded_hash(~seed, key)), iter))
 
     @classmethod
     def shuffled(cls, df: DataFrame, key: str, n_cells: int, seed: int = DEFAULT_SEED) -> "CachedBlocks":
-        """Deal the rows out at random but repeatably, so that every block is a fair sample of the table.
+        """Deal the rows out at random first, so that every block is a fair sample whatever the table's layout.
 
-        ``n_cells`` is about the number of values in the table. Each block also gets ``draw``, its rows' random keys.
+        ``n_cells``, about the number of values in the table, sets the number of tasks.
         """
-        drawn = df.withColumn("draw", seeded_hash(~seed, key))
-        dealt = drawn.repartition(task_count(df, n_cells), "draw").sortWithinPartitions("draw")
-        return cls(_python_objects(dealt, iter))
+        tasks, draw = task_count(df.sparkSession, n_cells), seeded_hash(~seed, key)
+        return cls.of(df.repartition(tasks, draw).sortWithinPartitions(draw), key, seed)
 
     def map(self, transform: Callable[[Block], Block]) -> "CachedBlocks":
         """Cache a transformed copy."""
-        return CachedBlocks(self._blocks.map(transform))
+        return CachedBlocks(self.spark, self._blocks.map(transform))
+
+    def to_frame(self, convert: Callable[[Block], Iterable[pa.Table]], schema: str) -> DataFrame:
+        """The rows that ``convert`` makes of the blocks, without going back to the table."""
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for packed in (value for batch in batches for value in batch["block"]):
+                for table in convert(pickle.loads(packed.as_buffer())):
+                    yield from table.to_batches()
+
+        rows = self._blocks.map(lambda block: (pickle.dumps(block),))
+        return self.spark.createDataFrame(rows, "block binary", verifySchema=False).mapInArrow(unpack, schema)
 
     def reduce(self, summarize: Callable[[Block], T], merge: Callable[[T, T], T] = add) -> T | None:
         """One pass: merge the summaries of all blocks; ``None`` without rows."""
@@ -163,12 +187,19 @@ class CachedBlocks:
         """One pass with summaries as in ``reduce_blocks``."""
         return record(*self.reduce(lambda block: tuple(summarize(block)), partial(_merge_fields, record)))
 
+    @cached_property
+    def n_rows(self) -> int:
+        """The number of rows."""
+        return self.reduce(lambda block: len(block["draw"])) or 0
+
     def sample(self, column: str, size: int) -> np.ndarray:
         """A column's values in ``size`` rows (or all) drawn uniformly, in random order."""
+        # Draws are uniform, so all but a few times the wanted rows can be ruled out where they lie.
+        cutoff = 2.0**64 * ((2 * size + 100) / self.n_rows - 0.5)
 
         def lowest_draws(*parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
             draws, values = map(np.concatenate, zip(*parts))
-            chosen = np.argsort(draws)[:size]
+            chosen = np.argsort(draws)[: min(size, (draws < cutoff).sum())]
             return draws[chosen], values[chosen]
 
         return self.reduce(lambda block: lowest_draws((block["draw"], block[column])), lowest_draws)[1]

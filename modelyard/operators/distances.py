@@ -61,6 +61,10 @@ class Metric:
         """A generous bound on the error of ``between``."""
         return ROUGH_PRECISION * sum(np.sqrt(np.einsum("ij,ij->i", side, side).max()) for side in (left, right))
 
+    def is_exact_for(self, dtype: np.dtype) -> bool:
+        """Whether ``between`` has no error at all, as for small integers such as pixels."""
+        return dtype.kind in "iu" and dtype.itemsize <= 2 and not self.is_angular
+
     def paired(self, left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
         """Full-precision distances of chosen pairs. Equal vectors give exactly 0, and equal pairs exactly tie."""
         distances = np.empty(len(left_rows))

@@ -12,6 +12,8 @@ from modelyard.functions.numeric import finite
 from modelyard.session import shuffle_width
 from modelyard.sources.small import local_table
 
+SALTS_PER_REDUCER = 4
+
 
 def with_group_stats(
     df: DataFrame, by: Sequence[str], row_key: Sequence[str], stats: Mapping[str, Column]
@@ -21,7 +23,8 @@ def with_group_stats(
     A window would send a whole group to one task. Instead rows are salted by ``row_key``, and a group's statistics
     are copied once for each salt that it holds: a hot group reaches every reducer and a small one stays small.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*row_key), F.lit(shuffle_width(df.sparkSession))))
+    salts = SALTS_PER_REDUCER * shuffle_width(df.sparkSession)
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*row_key), F.lit(salts)))
     aggregates = [column.alias(name) for name, column in stats.items()]
     groups = salted.groupBy(*by).agg(F.collect_set("_salt").alias("_salts"), *aggregates)
     copies = groups.select(*by, F.explode("_salts").alias("_salt"), *stats)

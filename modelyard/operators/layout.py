@@ -1,46 +1,51 @@
 """Two-dimensional t-SNE and UMAP layouts of a whole table.
 
-A bounded sample of landmarks is laid out first, and every point starts next to its nearest landmarks. Points that
-start close together form a region of bounded size. In each sweep every region takes a few dozen gradient steps in its
-own task, pulled by the latest positions of its neighbours in other regions and pushed by a sample that stands for all
-the rest. Only positions along cut edges are exchanged, and each sweep is stored before the next begins.
+A bounded sample of landmarks is laid out first, and every point starts next to its nearest landmark. Points that start
+close together form a region of bounded size. In each sweep every region takes a few dozen gradient steps in its own
+task, pulled by the latest positions of its neighbours in other regions and pushed by a sample that stands for all the
+rest. Regions exchange positions only along the edges between them, and each sweep is stored before the next begins.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import DEFAULT_SEED, seeded_hash, seeded_uniform
-from modelyard.operators.blocks import CachedBlocks, map_blocks, task_count, to_numpy
+from modelyard.functions.columns import DEFAULT_SEED, seeded_uniform
+from modelyard.operators.blocks import Block, CachedBlocks, map_blocks, to_table
 from modelyard.operators.distances import Metric, row_chunks
-from modelyard.operators.forces import Crowd, Method, relax
+from modelyard.operators.forces import NOBODY, Crowd, Method, relax
 from modelyard.operators.neighbors import nearest_neighbors
 from modelyard.session import core_count, in_parallel
+from modelyard.sources.small import arrow_schema
 from modelyard.sources.workspace import materialize
 
 GRAPH_RECALL = 0.9
 MAX_LANDMARKS = 768
 MIN_REGION_POINTS, MAX_REGION_POINTS = 512, 8192
 CROWD_SIZE = 1024
+SKETCH_STEPS = 160
 SWEEPS, STEPS_PER_SWEEP = 4, 40
-# Attraction starts this many times too strong, which lets clusters form and pass through one another.
+# In the sketch, attraction starts this many times too strong, which lets clusters form and pass through one another.
 EARLY_EXAGGERATION = 8.0
-SKETCH_STEPS = 160
+START_SCHEMA = "id bigint, region int, xs array<double>, ys array<double>"
+_EDGE = np.dtype([("neighbor", np.int64), ("weight", np.float32)])
 
 
 def _schedule(steps: int, exaggeration: float) -> np.ndarray:
-    """Step sizes that shrink to the end, and an exaggeration that fades during the first half."""
+    """Step sizes that shrink towards the end, and an exaggeration that fades during the first half."""
     progress = np.linspace(0, 1, steps)
-    return np.column_stack([np.interp(progress, [0.5, 1], [0.8, 0.02]), exaggeration ** np.interp(progress, [0.2, 0.5], [1, 0])])
+    sizes, fading = np.interp(progress, [0.5, 1], [0.8, 0.02]), np.interp(progress, [0.2, 0.5], [1, 0])
+    return np.column_stack([sizes, exaggeration**fading])
 
 
-def sketch_layout(method: Method, metric: Metric, landmarks: np.ndarray, seed: int) -> np.ndarray:
+def _sketch(method: Method, metric: Metric, landmarks: np.ndarray, seed: int) -> np.ndarray:
     """Lay out the landmarks, starting from their first two principal axes."""
     method, rng = method.coarse(), np.random.default_rng(abs(seed))
     distances = metric.between(landmarks, landmarks) + np.diag(np.full(len(landmarks), np.inf))
@@ -48,9 +53,9 @@ def sketch_layout(method: Method, metric: Metric, landmarks: np.ndarray, seed: i
     weights = method.weights(metric.reported(np.take_along_axis(distances, targets, axis=1)))
     centred, start = landmarks - landmarks.mean(axis=0), rng.normal(size=(len(landmarks), 2))
     for _ in range(10):
-        start = np.linalg.qr(centred @ (centred.T @ start))[0]
-    nobody = Crowd(np.empty((0, 2), np.float32), 0.0)
-    return relax(method, start * len(start) ** 0.5, targets, weights, nobody, _schedule(SKETCH_STEPS, EARLY_EXAGGERATION), rng)
+        start = np.linalg.qr(centred @ (centred.T @ start)).Q
+    schedule = _schedule(SKETCH_STEPS, EARLY_EXAGGERATION)
+    return relax(method, start * math.sqrt(len(start)), targets, weights, NOBODY, schedule, rng)
 
 
 def _walk(positions: np.ndarray) -> np.ndarray:
@@ -63,151 +68,146 @@ def _walk(positions: np.ndarray) -> np.ndarray:
     return np.array(order)
 
 
-@dataclass(frozen=True)
-class _Start:
-    """The landmarks in walking order, each one's number of points, and its position in every layout."""
-
-    metric: Metric
-    landmarks: np.ndarray
-    counts: np.ndarray
-    sketches: Sequence[np.ndarray]
-    n_regions: int
-
-    def place(self, vectors: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each point's region, and its starting x and y in every layout."""
-        home = _nearest(self.metric, self.landmarks, vectors)
-        # The points of one landmark are spread over its stretch of the walk, so a crowded one spans several regions.
-        along = (np.cumsum(self.counts) - self.counts)[home] + draws % np.maximum(self.counts[home], 1)
-        regions = np.minimum(along / self.counts.sum() * self.n_regions, self.n_regions - 1).astype(np.int32)
-        jitter = np.stack([(draws >> shift & 0xFFFF) / 0xFFFF - 0.5 for shift in (24, 40)])
-        x, y = np.stack([sketch[home].T + 0.2 * jitter for sketch in self.sketches], axis=2)
-        return regions, x, y
-
-
-def _nearest(metric: Metric, landmarks: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    chunks = row_chunks(len(vectors), max(landmarks.shape))
-    return np.concatenate([metric.between(metric.prepare(vectors[rows]), landmarks).argmin(axis=1) for rows in chunks])
+def _nearest(metric: Metric, landmarks: np.ndarray, block: Block) -> np.ndarray:
+    chunks = (block["vector"][rows] for rows in row_chunks(len(block["id"]), max(landmarks.shape)))
+    return np.concatenate([metric.between(metric.prepare(vectors), landmarks).argmin(axis=1) for vectors in chunks])
 
 
 def _starting_points(
-    points: DataFrame, n: int, width: int, methods: Sequence[Method], metric: Metric, n_regions: int, seed: int
+    points: CachedBlocks, methods: Sequence[Method], metric: Metric, n_regions: int, seed: int
 ) -> DataFrame:
-    with CachedBlocks.shuffled(points, "id", n * width, seed) as blocks:
-        landmarks = metric.prepare(blocks.sample("vector", max(2, min(MAX_LANDMARKS, n // 3))))
-        counts = blocks.reduce(lambda block: np.bincount(_nearest(metric, landmarks, block["vector"]), None, len(landmarks)))
-    sketches = [sketch_layout(method, metric, landmarks, seed) for method in methods]
-    order = _walk(sketches[0])
-    start = _Start(metric, landmarks[order], counts[order], [sketch[order] for sketch in sketches], n_regions)
-    drawn = points.withColumn("draw", seeded_hash(seed, "id")).repartition(task_count(points, n * width), "draw")
-    placed = map_blocks(drawn, ["id"], ["vector", "draw"], start.place, "region int, xs array<double>, ys array<double>")
-    return materialize(placed, "layout-start")
-
-
-def _crowds(state: DataFrame, n: int, seed: int) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per layout, about ``CROWD_SIZE`` random points: their tasks, their positions, and their squared spacing."""
-    drawn = state.where(seeded_uniform(seed, "id") < min(CROWD_SIZE / n, 0.5)).select("layout", "task", "x", "y")
-    layouts, tasks, x, y = (column.to_numpy() for column in drawn.toArrow().sort_by("x").columns)
-    crowds = {}
-    for layout in np.unique(layouts):
-        own = layouts == layout
-        squares = (x[own, None] - x[own]) ** 2 + (y[own, None] - y[own]) ** 2
-        spacing = np.sort(squares, axis=1)[:, min(2, own.sum() - 1)] / 2
-        crowds[int(layout)] = tasks[own], np.column_stack([x[own], y[own]]).astype(np.float32), spacing.astype(np.float32)
-    return crowds
-
-
-def relax_region(
-    rows: pa.Table, methods: Sequence[Method], crowds: Mapping[int, tuple], n: int, schedule: np.ndarray, seed: int
-) -> pa.Table:
-    """Move one region's points. The rows without edges are its neighbours in other regions."""
-    is_own = rows["edges"].is_valid().to_numpy()
-    order, n_own = np.lexsort((rows["id"].to_numpy(), ~is_own)), is_own.sum()
-    ids, x, y = (rows[name].to_numpy()[order] for name in ("id", "x", "y"))
-    own = rows.take(order[:n_own])
-    layout, task = own["layout"][0].as_py(), own["task"][0].as_py()
-    edges = np.frombuffer(b"".join(own["edges"].to_pylist()), EDGE).reshape(n_own, -1)
-    by_id = np.argsort(ids)
-    targets = by_id[np.searchsorted(ids[by_id], edges["neighbor"])]
-
-    tasks, positions, spacing = crowds.get(layout, (np.empty(0), np.empty((0, 2), np.float32), np.empty(0)))
-    elsewhere = tasks != task
-    others = Crowd(positions[elsewhere], float(n - n_own) / max(int(elsewhere.sum()), 1), spacing[elsewhere])
-    rng = np.random.default_rng([abs(seed), task])
-    moved = relax(methods[layout], np.column_stack([x, y]), targets, edges["weight"], others, schedule, rng)
-    return own.drop_columns(["x", "y"]).append_column("x", [moved[:, 0]]).append_column("y", [moved[:, 1]])
-
-
-EDGE = np.dtype([("neighbor", np.int64), ("weight", np.float32)])
-
-
-def _weighted_edges(methods: Sequence[Method], neighbors: np.ndarray, distances: np.ndarray) -> list[np.ndarray]:
-    """For each point and layout, its edges packed into one binary value."""
+    """Each point's region, and its first position in every layout."""
+    n, schema = points.n_rows, arrow_schema(START_SCHEMA)
+    landmarks = metric.prepare(points.sample("vector", max(2, min(MAX_LANDMARKS, n // 3))))
+    counts = points.reduce(lambda block: np.bincount(_nearest(metric, landmarks, block), minlength=len(landmarks)))
+    sketches = np.stack([_sketch(own, metric, landmarks, seed) * own.growth(n / len(landmarks)) for own in methods], -1)
+    order = _walk(sketches[..., 0])
+    points_before = (np.cumsum(counts[order]) - counts[order])[np.argsort(order)]
+
+    def place(block: Block) -> Iterator[pa.Table]:
+        home, draws = _nearest(metric, landmarks, block), block["draw"]
+        # The points of one landmark are spread over its stretch of the walk, so a crowded one spans several regions.
+        along = points_before[home] + draws % np.maximum(counts[home], 1)
+        regions = np.minimum(along / n * n_regions, n_regions - 1).astype(np.int32)
+        jitter = np.column_stack([(draws >> shift & 0xFFFF) / 0xFFFF - 0.5 for shift in (24, 40)])
+        start = sketches[home] + 0.2 * jitter[..., None]
+        yield to_table(schema, block["id"], regions, start[:, 0], start[:, 1])
+
+    return materialize(points.to_frame(place, START_SCHEMA), "layout-start")
+
+
+def _packed_edges(methods: Sequence[Method], neighbors: np.ndarray, distances: np.ndarray) -> list[np.ndarray]:
+    """For each point and layout, its weighted edges as one binary value."""
     packed = np.empty((len(neighbors), len(methods)), object)
     for layout, method in enumerate(methods):
-        edges = np.empty(neighbors[:, : method.n_neighbors].shape, EDGE)
-        edges["neighbor"], edges["weight"] = neighbors[:, : method.n_neighbors], method.weights(distances[:, : method.n_neighbors])
+        nearest = np.s_[:, : method.n_neighbors]
+        edges = np.empty(neighbors[nearest].shape, _EDGE)
+        edges["neighbor"], edges["weight"] = neighbors[nearest], method.weights(distances[nearest])
         packed[:, layout] = [row.tobytes() for row in edges]
     return [packed]
 
 
+def _first_state(graph: DataFrame, starts: DataFrame, methods: Sequence[Method]) -> DataFrame:
+    """One row per layout and point. Its ``readers`` are its own region and those of the points that it attracts."""
+    readers = (
+        graph.join(starts, "id")
+        .select("region", F.explode(F.array_append("neighbors", F.col("id"))).alias("id"))
+        .distinct()
+        .groupBy("id")
+        .agg(F.collect_list("region").alias("readers"))
+    )
+    edges = map_blocks(graph, ["id"], ["neighbors", "distances"], partial(_packed_edges, methods), "all array<binary>")
+    nodes = edges.join(starts, "id").join(readers, "id").select("*", F.posexplode("all").alias("layout", "edges"))
+    position = F.get("xs", "layout").alias("x"), F.get("ys", "layout").alias("y")
+    return nodes.select("layout", "region", "id", "readers", "edges", *position)
+
+
+class _Sample(NamedTuple):
+    """Random points of one layout: their regions, positions and squared spacing."""
+
+    regions: np.ndarray
+    positions: np.ndarray
+    spacing: np.ndarray
+
+    def outside(self, region: int, n_points: int) -> Crowd:
+        """The sampled points of the other regions, standing for all ``n_points`` there."""
+        chosen = self.regions != region
+        return Crowd(self.positions[chosen], n_points / max(int(chosen.sum()), 1), self.spacing[chosen])
+
+
+def _sample_layouts(state: DataFrame, n: int, seed: int) -> dict[int, _Sample]:
+    drawn = state.where(seeded_uniform(seed, "id") < min(CROWD_SIZE / n, 0.5)).select("layout", "region", "x", "y")
+    layouts, regions, x, y = (column.to_numpy() for column in drawn.toArrow().sort_by("x").columns)
+
+    def sample(own: np.ndarray) -> _Sample:
+        positions = np.column_stack([x[own], y[own]])
+        second_nearest = np.sort(Metric().between(positions, positions))[:, :3].max(axis=1)
+        return _Sample(regions[own], positions.astype(np.float32), (second_nearest**2 / 2).astype(np.float32))
+
+    return {int(layout): sample(layouts == layout) for layout in np.unique(layouts)}
+
+
+@dataclass(frozen=True)
+class _Sweep:
+    """What every task needs to move its region in one sweep."""
+
+    methods: Sequence[Method]
+    samples: Mapping[int, _Sample]
+    n: int
+    schedule: np.ndarray
+    seed: int
+
+    def move(self, rows: pa.Table) -> pa.Table:
+        """The new state of one region in one layout. The rows without edges are its neighbours in other regions."""
+        is_own = rows["edges"].is_valid().to_numpy()
+        order, n_own = np.lexsort((rows["id"].to_numpy(), ~is_own)), int(is_own.sum())
+        ids, x, y = (rows[name].to_numpy()[order] for name in ("id", "x", "y"))
+        own = rows.take(order[:n_own]).drop_columns(["x", "y"])
+        layout, region = own["layout"][0].as_py(), own["region"][0].as_py()
+        edges = np.frombuffer(b"".join(own["edges"].to_pylist()), _EDGE).reshape(n_own, -1)
+        by_id = np.argsort(ids)
+        targets = by_id[np.searchsorted(ids[by_id], edges["neighbor"])]
+
+        others = self.samples[layout].outside(region, self.n - n_own) if layout in self.samples else NOBODY
+        positions, rng = np.column_stack([x, y]), np.random.default_rng([abs(self.seed), region])
+        moved = relax(self.methods[layout], positions, targets, edges["weight"], others, self.schedule, rng)
+        return own.append_column("x", [moved[:, 0]]).append_column("y", [moved[:, 1]])
+
+
+def _after_sweep(state: DataFrame, sweep: _Sweep, n_regions: int) -> DataFrame:
+    """Send every point to its readers, move all regions, and store the result."""
+    at_home = F.col("reader") == F.col("region")
+    only_at_home = {name: F.when(at_home, F.col(name)) for name in ("readers", "edges")}
+    copies = state.withColumn("reader", F.explode("readers")).withColumns({"region": F.col("reader"), **only_at_home})
+    regions = copies.drop("reader").repartitionById(n_regions, "region").groupBy("region", "layout")
+    return materialize(regions.applyInArrow(lambda rows: sweep.move(rows), state.schema), "layout")
+
+
+def _region_count(n: int, cores: int) -> int:
+    """Few enough regions to be worth a task each, or else whole waves of regions that are small enough."""
+    return max(2, min(n // MIN_REGION_POINTS, cores * math.ceil(n / (cores * MAX_REGION_POINTS))))
+
+
 def lay_out(
-    df: DataFrame,
-    key: str,
-    vector: str,
-    width: int,
+    points: CachedBlocks,
     methods: Sequence[Method],
     metric: Metric = Metric(),
     seed: int = DEFAULT_SEED,
     sweeps: int = SWEEPS,
 ) -> DataFrame:
-    """``(layout, id, x, y)`` for every vector and method, numbered from 0. The layouts share one graph and all sweeps."""
-    spark = df.sparkSession
-    points = df.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("vector"))
-    n = points.count()
+    """``(layout, id, x, y)`` for every point and method, numbered from 0. All share one graph and all sweeps."""
+    n, k = points.n_rows, max(method.n_neighbors for method in methods)
     if n < 2:
         layouts = F.explode(F.lit(list(range(len(methods))))).alias("layout")
-        return points.select(layouts, "id", F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
-    n_regions = max(2, min(core_count(spark), n // MIN_REGION_POINTS), math.ceil(n / MAX_REGION_POINTS))
-
-    def weighted_graph() -> DataFrame:
-        k = max(method.n_neighbors for method in methods)
-        graph = nearest_neighbors(points, "id", "vector", width, k, metric, GRAPH_RECALL, seed)
-        weigh = partial(_weighted_edges, methods)
-        weighted = map_blocks(graph, ["id", "neighbors"], ["neighbors", "distances"], weigh, "weighted array<binary>")
-        return materialize(weighted, "layout-graph")
-
+        return nearest_neighbors(points, k).select(layouts, "id", F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
+    n_regions = _region_count(n, core_count(points.spark))
     graph, starts = in_parallel(
-        spark, weighted_graph, partial(_starting_points, points, n, width, methods, metric, n_regions, seed)
+        points.spark,
+        partial(nearest_neighbors, points, k, metric, GRAPH_RECALL),
+        partial(_starting_points, points, methods, metric, n_regions, seed),
     )
-    nodes = graph.join(starts, "id")
-    # A point's readers are its own region and those of the points that it attracts.
-    readers = (
-        nodes.select("region", F.explode(F.array_append("neighbors", F.col("id"))).alias("id"))
-        .distinct()
-        .groupBy("id")
-        .agg(F.collect_list("region").alias("readers"))
-    )
-    layout = F.col("layout")
-    first_state = nodes.join(readers, "id").select("*", F.posexplode("weighted").alias("layout", "edges")).select(
-        "layout",
-        (layout * n_regions + F.col("region")).alias("task"),
-        "id",
-        "readers",
-        "edges",
-        F.get("xs", layout).alias("x"),
-        F.get("ys", layout).alias("y"),
-    )
-
-    state = materialize(first_state, "layout")
-    for sweep, schedule in enumerate(np.split(_schedule(sweeps * STEPS_PER_SWEEP, 1.0), sweeps)):
-        move = partial(
-            relax_region, methods=methods, crowds=_crowds(state, n, seed + sweep), n=n, schedule=schedule, seed=seed + sweep
-        )
-        receiver = layout * n_regions + F.col("reader")
-        at_home = receiver == F.col("task")
-        copies = state.withColumn("reader", F.explode("readers")).withColumns(
-            {"task": receiver, "readers": F.when(at_home, F.col("readers")), "edges": F.when(at_home, F.col("edges"))}
-        )
-        regions = copies.drop("reader").repartitionById(n_regions, "task").groupBy("task")
-        state = materialize(regions.applyInArrow(lambda rows: move(rows), state.schema), "layout")
+    state = materialize(_first_state(graph, starts, methods), "layout")
+    for sweep_seed, schedule in enumerate(np.split(_schedule(sweeps * STEPS_PER_SWEEP, 1.0), sweeps), start=seed):
+        sweep = _Sweep(methods, _sample_layouts(state, n, sweep_seed), n, schedule, sweep_seed)
+        state = _after_sweep(state, sweep, n_regions)
     return state.select("layout", "id", "x", "y")

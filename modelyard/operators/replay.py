@@ -58,7 +58,7 @@ def replay_in_order(
     remaining = block_of(F.col("rows_total") - F.col("rows_so_far"), segment_rows).alias("segment")
     segments = store(counted.select(*rows.columns, remaining), scratch_path(spark, "segments"), ["segment"])
     outputs = [local_table(spark, [], schema)]
-    for number in reversed(range((longest - 1) // segment_rows + 1)):
+    for number in range(segments.agg(F.max("segment")).first()[0] or 0, -1, -1):
         segment = segments.where(F.col("segment") == number).drop("segment")
         advanced = outputs[-1].groupBy(key).cogroup(segment.groupBy(key)).applyInArrow(resume, schema)
         outputs.append(materialize(advanced, "replay"))

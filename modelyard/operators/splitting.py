@@ -1,6 +1,6 @@
 """Random splits and folds with exact sizes that do not depend on the order or layout of the input.
 
-Rows are ordered by a seeded hash of their id. Instead of sorting the table, a few scans of just ids and labels find
+Rows are ordered by a seeded hash of their id. Instead of sorting the table, a few scans of the cached ids find
 the row at which each class passes from one part to the next. Membership is then a comparison with those cut points:
 the rows themselves are never shuffled, and a recomputed partition gives the same answer.
 """
@@ -108,26 +108,16 @@ def _rows_at(keys: DataFrame, cuts: list[_Cut], max_rows: int) -> list[tuple[int
     return [sorted(members[cut[:2]])[cut.rank] for cut in cuts]
 
 
-def split_by_quota(
-    df: DataFrame,
-    key: str,
-    label: ColumnLike,
-    parts: Sequence[str | int],
-    allot: Callable[[ClassSizes], Quotas],
-    seed: int = DEFAULT_SEED,
-    max_rows: int = MAX_CANDIDATE_ROWS,
-) -> Split:
-    """Fill exact quotas at random. ``allot`` gets the class sizes, ascending by label, and sets the quotas.
+def _number_of(label: Column, classes: Sequence[Any], label_type: str) -> Column:
+    return F.array_position(constant(list(classes), f"array<{label_type}>"), label) - 1
 
-    ``key`` must be unique. Rows with a null label belong to no part.
-    """
-    label = as_column(label)
-    position = F.struct(seeded_hash(seed, key).alias("draw"), F.col(key).alias("id"))
-    keys = df.where(label.isNotNull()).select(label.alias("label"), position.alias("row")).select("label", "row.*")
-    types = dict(keys.dtypes)
+
+def _find_cut_points(
+    keys: DataFrame, allot: Callable[[ClassSizes], Quotas], max_rows: int
+) -> tuple[Quotas, list[list[dict]]]:
+    """The quotas for ``(label, draw, id)`` rows, and for each class the row that starts each part after the first."""
     buckets = keys.groupBy("label", _prefix(BITS_PER_SCAN)).count()
     counted = collect_at_most(buckets, MAX_CLASSES << BITS_PER_SCAN, "hash buckets; there are too many classes")
-
     sizes = defaultdict(int)
     for name, _, count in sorted(counted):
         sizes[name] += count
@@ -139,19 +129,37 @@ def split_by_quota(
         for rank in accumulate(quotas[name])
         if rank < size
     ]
-
-    def number_of(name: Column) -> Column:
-        return F.array_position(constant(list(sizes), f"array<{types['label']}>"), name) - 1
-
+    numbered = keys.withColumn("class_number", _number_of(F.col("label"), list(sizes), dict(keys.dtypes)["label"]))
     starts = [[] for _ in sizes]
-    found = _rows_at(keys.withColumn("class_number", number_of(F.col("label"))), cuts, max_rows) if cuts else []
-    for cut, (draw, row_id) in zip(cuts, found):
+    for cut, (draw, row_id) in zip(cuts, _rows_at(numbered, cuts, max_rows) if cuts else []):
         starts[cut.class_number].append({"draw": draw, "id": row_id})
+    return {name: quotas[name] for name in sizes}, starts
+
+
+def split_by_quota(
+    df: DataFrame,
+    key: str,
+    label: ColumnLike,
+    parts: Sequence[str | int],
+    allot: Callable[[ClassSizes], Quotas],
+    seed: int = DEFAULT_SEED,
+    max_rows: int = MAX_CANDIDATE_ROWS,
+) -> Split:
+    """Fill exact quotas at random. ``allot`` gets the class sizes, ascending by label, and sets the quotas.
+
+    ``key`` must be unique. Rows with a null label belong to no part.
+    """
+    label, position = as_column(label), [seeded_hash(seed, key).alias("draw"), F.col(key).alias("id")]
+    keys = df.where(label.isNotNull()).select(label.alias("label"), *position).persist()
+    try:
+        quotas, starts = _find_cut_points(keys, allot, max_rows)
+    finally:
+        keys.unpersist()
+    types = dict(keys.dtypes)
     all_starts = constant(starts, f"array<array<struct<draw: bigint, id: {types['id']}>>>")
-    own_starts = F.get(all_starts, number_of(label).cast("int"))
-    reached = [F.when(position >= F.get(own_starts, place), part) for place, part in enumerate(parts[1:])]
-    column = F.coalesce(*reversed(reached), F.when(own_starts.isNotNull(), parts[0]))
-    return Split(column, list(parts), {name: quotas[name] for name in sizes})
+    own_starts = F.get(all_starts, _number_of(label, list(quotas), types["label"]).cast("int"))
+    reached = [F.when(F.struct(*position) >= F.get(own_starts, place), part) for place, part in enumerate(parts[1:])]
+    return Split(F.coalesce(*reversed(reached), F.when(own_starts.isNotNull(), parts[0])), list(parts), quotas)
 
 
 def proportional_shares(sizes: ClassSizes, count: int) -> dict[Any, int]:

@@ -1,54 +1,75 @@
 """Texts as fixed-length token ids with an attention mask."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.operators.blocks import to_arrow
+from modelyard.operators.blocks import map_blocks_with_setup
 from modelyard.sources.small import TooLargeError
 
 TOKEN_SCHEMA = "n_tokens int, input_ids array<int>, attention_mask array<int>"
 MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 TEXTS_PER_CALL = 1024
 
+Encode = Callable[[Sequence[str | None]], list[list[int]]]
 
-def tokenize(df: DataFrame, text: str, vocabulary_file: str, max_length: int, pad_id: int) -> DataFrame:
-    """Replace ``text`` by ``n_tokens`` (of the whole text), ``input_ids`` and ``attention_mask``.
 
-    Text is encoded as it stands, null as empty, and without special tokens: their spelling inside a text is ordinary
-    text. The vocabulary is a ``tokenizers`` JSON file; it is read once and broadcast, so executors need no copy.
+def broadcast_file(spark: SparkSession, path: str, max_bytes: int) -> Broadcast:
+    """Send a local file of checked size to the executors, so that they need no copy of their own."""
+    if Path(path).stat().st_size > max_bytes:
+        raise TooLargeError(f"{path} has more than {max_bytes:,} bytes")
+    return spark.sparkContext.broadcast(Path(path).read_bytes())
+
+
+def load_encoder(vocabulary: bytes) -> Encode:
+    """In a task: turn the content of a ``tokenizers`` JSON file into a function from texts to all their token ids.
+
+    Text is encoded as it stands, null as empty, and without special tokens: their spelling is ordinary text.
     """
+    # Spark already runs one task per core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_buffer(vocabulary)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    tokenizer.encode_special_tokens = True
+
+    def encode(texts: Sequence[str | None]) -> list[list[int]]:
+        ids = []
+        for start in range(0, len(texts), TEXTS_PER_CALL):
+            some = [text or "" for text in texts[start : start + TEXTS_PER_CALL]]
+            ids += [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return ids
+
+    return encode
+
+
+def padded(sequences: Sequence[list[int]], length: int, pad_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences cut or padded on the right to ``length``, and the 0/1 mask of their real tokens."""
+    mask = np.arange(length) < np.array([len(sequence) for sequence in sequences])[:, None]
+    ids = np.full(mask.shape, pad_id, np.int64)
+    ids[mask] = [token for sequence in sequences for token in sequence[:length]]
+    return ids, mask.astype(np.int64)
+
+
+def tokenize(df: DataFrame, text: str, vocabulary_file: str, max_length: int, pad_id: int) -> DataFrame:
+    """Replace ``text`` by ``n_tokens`` (of the whole text), ``input_ids`` and ``attention_mask``."""
     if max_length < 1:
         raise ValueError(f"max_length must be positive, not {max_length}")
-    if Path(vocabulary_file).stat().st_size > MAX_VOCABULARY_BYTES:
-        raise TooLargeError(f"{vocabulary_file} is too large for a vocabulary")
-    vocabulary = df.sparkSession.sparkContext.broadcast(Path(vocabulary_file).read_text(encoding="utf-8"))
-    keep = [name for name in df.columns if name != text]
-    schema = StructType([df.schema[name] for name in keep] + StructType.fromDDL(TOKEN_SCHEMA).fields)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        tokenizer.encode_special_tokens = True
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_PER_CALL):
-                rows = batch.slice(start, TEXTS_PER_CALL)
-                encodings = tokenizer.encode_batch_fast(rows[text].fill_null("").to_pylist(), add_special_tokens=False)
-                lengths = np.array([len(encoding) for encoding in encodings], np.int32)
-                mask = np.arange(max_length) < lengths[:, None]
-                ids = np.full(mask.shape, pad_id, np.int32)
-                ids[mask] = [token for encoding in encodings for token in encoding.ids[:max_length]]
-                lists = [to_arrow(matrix, pa.list_(pa.int32())) for matrix in (ids, mask.astype(np.int32))]
-                yield pa.record_batch([*rows.select(keep).columns, pa.array(lengths), *lists], names=schema.names)
-
-    return df.mapInArrow(encode, schema)
+    vocabulary = broadcast_file(df.sparkSession, vocabulary_file, MAX_VOCABULARY_BYTES)
+
+    def setup() -> Callable[[np.ndarray], Sequence[np.ndarray]]:
+        encode = load_encoder(vocabulary.value)
+
+        def compute(texts: np.ndarray) -> Sequence[np.ndarray]:
+            sequences = encode(texts)
+            return np.array([len(sequence) for sequence in sequences]), *padded(sequences, max_length, pad_id)
+
+        return compute
+
+    return map_blocks_with_setup(df, [name for name in df.columns if name != text], [text], setup, TOKEN_SCHEMA)

@@ -1,10 +1,12 @@
 """Tokenising and classifying the emotion texts."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.models.pretrained import PretrainedClassifier
 from modelyard.models.text import TextClassifier
 from modelyard.operators.grouping import value_counts
 from modelyard.operators.metrics import averaged_metrics
@@ -18,16 +20,30 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 END_OF_TEXT_ID = 50256
 
 
-def _default_vocabulary() -> str:
+def default_vocabulary() -> str:
+    """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"pass a vocabulary_file, or set TOKENIZER_DIR to the folder that holds {DEFAULT_VOCABULARY}")
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "emotion_texts").select("text_id", "split", "label", "text")
+
+
 def _labelled(texts: DataFrame, split: str) -> DataFrame:
     return texts.where((F.col("split") == split) & F.col("label").between(0, N_EMOTIONS - 1))
 
 
+def _write_and_evaluate(predictions: DataFrame, output: JobOutput) -> DataFrame:
+    stored = output.write("predictions", predictions)
+    output.write_all(
+        split_sizes=value_counts(stored, "split"),
+        validation_metrics=averaged_metrics(_labelled(stored, "validation"), ["split"]),
+    )
+    return stored
+
+
 def emotion_tokenize(
     spark: SparkSession,
     data_dir: str,
@@ -37,8 +53,8 @@ def emotion_tokenize(
     pad_id: int = END_OF_TEXT_ID,
 ) -> DataFrame:
     """Every text as token ids and an attention mask of fixed length. Writes ``tokens`` by split, labels included."""
-    texts = read_table(spark, data_dir, "emotion_texts").select("text_id", "split", "label", "text")
-    tokens = tokenize(texts, "text", vocabulary_file or _default_vocabulary(), max_length, pad_id)
+    texts = _texts(spark, data_dir)
+    tokens = tokenize(texts, "text", vocabulary_file or default_vocabulary(), max_length, pad_id)
     stored = JobOutput.create(spark, "emotion_tokenize", output_dir).write("tokens", tokens, partition_by=["split"])
     # An empty partition value is read back as null.
     return stored.drop("label").fillna("", "split")
@@ -50,15 +66,31 @@ def emotion_classification(spark: SparkSession, data_dir: str, output_dir: str |
     Writes ``predictions``, ``split_sizes``, ``validation_metrics``, and the ``model`` for ``TextClassifier.load``.
     """
     output = JobOutput.create(spark, "emotion_classification", output_dir)
-    texts = read_table(spark, data_dir, "emotion_texts").select("text_id", "split", "label", "text")
+    texts = _texts(spark, data_dir)
     model = TextClassifier.fit(_labelled(texts, "train"), "text", "label")
+    predictions, _ = in_parallel(
+        spark,
+        lambda: _write_and_evaluate(model.classify(texts, "text").drop("text"), output),
+        lambda: model.save(spark, output.path("model")),
+    )
+    return predictions
 
-    def score_and_report() -> DataFrame:
-        scored = output.write("predictions", model.classify(texts, "text").drop("text"))
-        output.write_all(
-            split_sizes=value_counts(scored, "split"),
-            validation_metrics=averaged_metrics(_labelled(scored, "validation"), ["split"]),
-        )
-        return scored
 
-    return in_parallel(spark, score_and_report, lambda: model.save(spark, output.path("model")))[0]
+def score_texts_with_onnx(
+    spark: SparkSession,
+    data_dir: str,
+    model_file: str,
+    output_dir: str | None = None,
+    vocabulary_file: str | None = None,
+    pad_id: int = END_OF_TEXT_ID,
+    max_length: int = 128,
+    opening: Sequence[int] = (),
+    closing: Sequence[int] = (),
+) -> DataFrame:
+    """Give every text a label and a confidence with a pretrained transformer that was exported to ONNX.
+
+    See ``PretrainedClassifier`` for the parameters. Writes ``predictions``, ``split_sizes`` and ``validation_metrics``.
+    """
+    model = PretrainedClassifier(model_file, vocabulary_file or default_vocabulary(), pad_id, max_length, opening, closing)
+    output = JobOutput.create(spark, "score_texts_with_onnx", output_dir)
+    return _write_and_evaluate(model.classify(_texts(spark, data_dir), "text"), output)

@@ -1,9 +1,11 @@
 """The stored tables that the jobs read, each with the columns it must have."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.session import core_count
-from modelyard.sources.filesystem import size_in_bytes
+from modelyard.sources.filesystem import count_row_groups
 
 SCHEMAS = {
     "passengers": (
@@ -52,8 +54,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
-# Parquet's usual row group. A scan cannot be cut finer than its row groups.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
+MAX_INSPECTED_FILES = 16
 
 
 class SchemaError(ValueError):
@@ -79,15 +80,21 @@ def check_schema(df: DataFrame, table: str) -> None:
         raise SchemaError(f"table {table}: {'; '.join(problems)}")
 
 
+def _leaves_cores_idle(df: DataFrame) -> bool:
+    spark, files = df.sparkSession, df.inputFiles()
+    if len(files) > MAX_INSPECTED_FILES:
+        return False
+    return 2 * sum(count_row_groups(spark, unquote(file)) for file in files) <= core_count(spark)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet`` and check its schema.
 
-    Pass ``spread`` ahead of heavy per-row work: a table with fewer row groups than the cluster has cores is then
-    dealt out to all of them. A larger table is never shuffled for this.
+    Pass ``spread`` ahead of heavy per-row work: a table with too few row groups to occupy the cluster is then dealt
+    out to all cores by its first column. A larger table is never shuffled for this.
     """
-    path = f"{data_dir}/{table}.parquet"
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(f"{data_dir}/{table}.parquet")
     check_schema(df, table)
-    if spread and size_in_bytes(spark, path) < core_count(spark) * ROW_GROUP_BYTES:
-        return df.repartition(core_count(spark))
+    if spread and _leaves_cores_idle(df):
+        return df.repartition(core_count(spark), next(iter(declared_types(table))))
     return df

@@ -31,13 +31,9 @@ class VectorDataset:
     n_classes: int
     image_shape: tuple[int, int] | None = None
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """All rows."""
-        return read_table(spark, data_dir, self.table)
-
-    def complete(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def complete(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
         """The rows whose vector has the full width and only finite values, labelled or not."""
-        rows = self.read(spark, data_dir)
+        rows = read_table(spark, data_dir, self.table, spread)
         integral = isinstance(rows.schema[self.vector].dataType.elementType, IntegralType)
         filled = has_no_gaps(self.vector) if integral else all_finite(self.vector)
         return rows.where((F.size(self.vector) == self.width) & filled)

@@ -10,10 +10,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+def count_row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, which is the most tasks that can share reading it."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    file = parquet.util.HadoopInputFile.fromPath(_resolve(spark, path)[1], spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -42,7 +42,8 @@ def matrix_of(rows: list[dict], column: str, n: int) -> np.ndarray:
 
 
 def points_of(spark, vectors: np.ndarray):
-    return spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, v array<double>")
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, v array<double>")
+    return neighbors.cache_points(rows, "id", "v")
 
 
 def test_covariance_matches_numpy(spark, awkward_tables):
@@ -98,7 +99,7 @@ def test_pruning_tiling_and_a_third_of_copies_leave_the_graph_exact(spark, monke
     rng = np.random.default_rng(6)
     vectors = rng.integers(0, 6, size=(600, 3)) + 40.0 * rng.integers(0, 3, size=(600, 3))
     vectors[::3] = vectors[0]
-    found = records(neighbors.nearest_neighbors(points_of(spark, vectors), "id", "v", 3, 5, Metric(metric)), "id")
+    found = records(neighbors.nearest_neighbors(points_of(spark, vectors), 5, Metric(metric)), "id")
     expected = np.argsort(all_distances(vectors, metric), axis=1, kind="stable")[:, :5]
     np.testing.assert_array_equal([row["neighbors"] for row in found], expected)
 
@@ -106,9 +107,9 @@ def test_pruning_tiling_and_a_third_of_copies_leave_the_graph_exact(spark, monke
 @pytest.mark.parametrize("n", [0, 1, 2, 4])
 def test_tiny_collections(spark, n):
     points = points_of(spark, np.arange(2.0 * n).reshape(n, 2) ** 2)
-    graph = records(neighbors.nearest_neighbors(points, "id", "v", 2, 15, recall=0.9), "id")
+    graph = records(neighbors.nearest_neighbors(points, 15, recall=0.9), "id")
     assert [sorted(row["neighbors"]) for row in graph] == [[other for other in range(n) if other != own] for own in range(n)]
-    placed = lay_out(points, "id", "v", 2, [Tsne(), Umap()], sweeps=1).collect()
+    placed = lay_out(points, [Tsne(), Umap()], sweeps=1).collect()
     assert len(placed) == 2 * n and np.isfinite([[row.x, row.y] for row in placed]).all()
 
 
