@@ -17,6 +17,14 @@ def row_chunks(n_rows: int, width: int, cells: int = CELLS_PER_CHUNK) -> Iterato
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
+def _manhattan(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Manhattan distances in single precision, by ``|a - b| = 2 * max(a, b) - a - b``, which saves a step per cell."""
+    maxima, columns = np.zeros((len(left), len(right)), np.float32), np.ascontiguousarray(right.T, np.float32)
+    for own, row in zip(left.astype(np.float32), maxima):
+        np.maximum(own[:, None], columns).sum(axis=0, out=row)
+    return 2 * maxima - left.sum(axis=1, keepdims=True) - right.sum(axis=1)
+
+
 @dataclass(frozen=True)
 class Metric:
     """A distance between vectors, after dividing them by ``unit``.
@@ -48,22 +56,22 @@ class Metric:
 
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """All distances between two blocks of prepared vectors, to within ``slack``."""
-        if self.name != "manhattan":
-            squares = np.einsum("ij,ij->i", left, left)[:, None] + np.einsum("ij,ij->i", right, right)
-            return np.sqrt(np.maximum(squares - 2 * left @ right.T, 0))
-        totals, columns = np.zeros((len(left), len(right))), np.ascontiguousarray(right.T)
-        for rows in row_chunks(len(left), len(right), cells=32_768):
-            for own, other in zip(left[rows].T, columns):
-                totals[rows] += np.abs(own[:, None] - other)
-        return totals
+        if self.name == "manhattan":
+            return _manhattan(left, right)
+        squares = (-2 * left) @ right.T
+        squares += np.einsum("ij,ij->i", left, left)[:, None]
+        squares += np.einsum("ij,ij->i", right, right)
+        return np.sqrt(np.abs(squares, out=squares), out=squares)
 
     def slack(self, left: np.ndarray, right: np.ndarray) -> float:
         """A generous bound on the error of ``between``."""
+        if self.name == "manhattan":
+            return np.finfo(np.float32).eps * 4 * left.shape[1] * sum(np.abs(side).sum(axis=1).max() for side in (left, right))
         return ROUGH_PRECISION * sum(np.sqrt(np.einsum("ij,ij->i", side, side).max()) for side in (left, right))
 
     def is_exact_for(self, dtype: np.dtype) -> bool:
         """Whether ``between`` has no error at all, as for small integers such as pixels."""
-        return dtype.kind in "iu" and dtype.itemsize <= 2 and not self.is_angular
+        return dtype.kind in "iu" and dtype.itemsize <= 2 and self.name == "euclidean"
 
     def paired(self, left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
         """Full-precision distances of chosen pairs. Equal vectors give exactly 0, and equal pairs exactly tie."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelyard.functions.columns import seeded_uniform
+from modelyard.functions.columns import ColumnLike, as_column, seeded_uniform
 from modelyard.operators.blocks import map_blocks
 from modelyard.sources.small import arrow_schema
 
@@ -160,12 +160,12 @@ def augmentation_draws(key: str, seed: int, epoch: int, is_training: Column) ->
     }
 
 
-def augment(images: DataFrame, key: str, size: int, seed: int, epoch: int, split: str | None = None) -> DataFrame:
+def augment(images: DataFrame, key: str, size: int, seed: int, epoch: int, split: ColumnLike | None = None) -> DataFrame:
     """Resize every image; flip, rotate and recolour those for training (all, unless a ``split`` column says).
 
     Returns the draws, the result as bytes by row, column and channel in ``image``, and its ``quadrant_means``.
     """
-    draws = augmentation_draws(key, seed, epoch, F.col(split) == "train" if split else F.lit(True))
+    draws = augmentation_draws(key, seed, epoch, F.lit(True) if split is None else as_column(split) == "train")
     halves = slice(size // 2), slice(size // 2, None)
 
     def alter(image: np.ndarray, flip_h: bool, flip_v: bool, angle: float, brightness: float, contrast: float) -> tuple:

@@ -7,8 +7,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.arrays import all_finite
 from modelyard.functions.columns import ColumnLike, as_column, constant
-from modelyard.functions.numeric import finite, finite_or
+from modelyard.functions.numeric import finite_or
 from modelyard.functions.text import normalize_category
 from modelyard.operators.quantiles import summarize
 from modelyard.session import in_parallel
@@ -37,14 +38,15 @@ def class_name(number: ColumnLike, classes: Sequence[str]) -> Column:
 
 def one_hot(value: ColumnLike, categories: Sequence[str]) -> Column:
     """One 0/1 flag per category. A missing or unknown value gives all zeros."""
-    copies = F.array_repeat(as_column(value), len(categories))
-    return F.zip_with(copies, constant(list(categories), "array<string>"), lambda a, b: a.eqNullSafe(b).cast("int"))
+    # The flags are a window that slides over a single 1, so the value is looked up only once.
+    n = len(categories)
+    place = F.zeroifnull(F.array_position(constant(list(categories), "array<string>"), as_column(value)))
+    return F.slice(constant([0] * (n - 1) + [1] + [0] * n, "array<int>"), (n + 1 - place).cast("int"), n)
 
 
-def checked_complete(vector: ColumnLike) -> Column:
+def checked_complete(vector: str) -> Column:
     """The vector itself, failing the job if a missing value is left in it."""
-    failure = F.raise_error("a feature value is still missing")
-    return F.transform(vector, lambda value: finite(value).otherwise(failure))
+    return F.when(all_finite(vector), F.col(vector)).otherwise(F.raise_error("a feature value is still missing"))
 
 
 @dataclass(frozen=True)
@@ -98,12 +100,13 @@ class FeatureEncoder:
         """The complete vector of a raw row. ``drop_first`` omits each category's first flag, as linear models prefer."""
         filled = self.filled()
         flags = [one_hot(filled[name], values[drop_first:]) for name, values in self.categories.items()]
-        return checked_complete(F.concat(F.array(*[filled[name] for name in self.medians]), *flags))
+        return F.concat(F.array(*[filled[name] for name in self.medians]), *flags).cast("array<double>")
 
     def transform(self, df: DataFrame, drop_first: bool = False) -> DataFrame:
         """Fill the input columns in place, and add ``features`` and each category's ``<name>_flags``."""
         flags = {f"{name}_flags": one_hot(name, values[drop_first:]) for name, values in self.categories.items()}
-        return df.withColumns({**self.filled(), "features": self.features(drop_first)}).withColumns(flags)
+        encoded = df.withColumns({**self.filled(), "features": self.features(drop_first)})
+        return encoded.withColumns({**flags, "features": checked_complete("features")})
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The fitted values, one row per input column."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from modelyard.functions.columns import ColumnLike, as_column, names_where
+from modelyard.functions.columns import ColumnLike, as_column
 from modelyard.functions.numeric import finite
 
 
@@ -54,7 +54,8 @@ def with_condition(df: DataFrame, name: str, condition: str, values: Mapping[str
 
 def select_cohorts(df: DataFrame, conditions: Mapping[str, Column], name: str = "cohort") -> DataFrame:
     """One row for each input row and named condition that it meets, all in a single scan."""
-    return df.withColumn(name, F.explode(names_where(conditions)))
+    names = F.array(*[F.when(condition, cohort) for cohort, condition in conditions.items()])
+    return df.withColumn(name, F.explode(names)).where(F.isnotnull(name))
 
 
 def apply_to_rows(rule: Callable[[pd.Series], Any], columns: Sequence[str], result_type: str) -> Column:

@@ -27,7 +27,6 @@ logger = logging.getLogger(__name__)
 INPUT_SIZE = 16
 FILTERS = 16
 HIDDEN_LAYERS = (64,)
-BATCH_SIZE = 10
 PRETRAINING_EPOCHS = 3
 
 
@@ -41,7 +40,7 @@ class _Lesions:
 
 
 def _lesions(spark: SparkSession, data_dir: str, size: int, seed: int) -> _Lesions:
-    images = read_table(spark, data_dir, "lesion_images").where(is_class_file("path"))
+    images = read_table(spark, data_dir, "lesion_images", spread=True).where(is_class_file("path"))
     inputs = materialize(to_features(images, size).withColumn("folder", class_of("path")), "inputs")
     classes, split = in_parallel(
         spark, lambda: class_names(inputs, "folder"), lambda: ratio_split(inputs, "path", seed=seed)
@@ -55,7 +54,7 @@ def _log(epoch: Epoch) -> None:
 
 
 def _train(network: Network, rows: DataFrame, key: str, n_rows: int, epochs: int, seed: int) -> TrainedNetwork:
-    settings = NetworkSettings(epochs, monitor="val_loss", patience=None, l2=0.0, batch_size=BATCH_SIZE, seed=seed)
+    settings = NetworkSettings(epochs, monitor="val_loss", patience=None, l2=0.0, seed=seed)
     n_cells = n_rows * 3 * network.image_size**2
     with CachedBlocks.shuffled(rows.where(F.col("split") != "test"), key, n_cells, seed) as blocks:
         return blocks.fit(network_trainer(network, split_view("train"), split_view("val"), settings, _log))[0]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import DEFAULT_SEED
+from modelyard.functions.columns import DEFAULT_SEED, ColumnLike
 from modelyard.operators.images import augment, channel_statistics, is_readable, to_tensors
 from modelyard.session import in_parallel
 from modelyard.sources.catalog import read_table
@@ -47,8 +47,12 @@ def image_augment(
     size: int = 128,
     seed: int = DEFAULT_SEED,
     epoch: int = 1,
+    split: ColumnLike | None = None,
 ) -> DataFrame:
-    """Randomly flip, rotate and recolour every image for one epoch, and return the draws. Writes ``augmented``."""
-    images = augment(read_table(spark, data_dir, "lesion_images", spread=True), "path", size, seed, epoch)
+    """Randomly flip, rotate and recolour the images for one epoch, and return the draws. Writes ``augmented``.
+
+    If a ``split`` column or expression is given, images whose split is not ``train`` are only resized.
+    """
+    images = augment(read_table(spark, data_dir, "lesion_images", spread=True), "path", size, seed, epoch, split)
     output = JobOutput.create(spark, "image_augment", output_dir)
     return output.write("augmented", images, options=_for_large_values("image")).drop("image")

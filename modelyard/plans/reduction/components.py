@@ -77,7 +77,7 @@ def pca_ablation(
                 Network.dense(width, ABLATION_LAYERS, BIOPSIES.n_classes, seed),
                 split_view("train", name),
                 split_view("val", name),
-                NetworkSettings(epochs, monitor="val_loss", tolerance=1e-4, seed=seed),
+                NetworkSettings(epochs, tolerance=1e-4, seed=seed),
             )
             for name, width in widths.items()
         ]

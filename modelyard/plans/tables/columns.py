@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import remove_first
 from modelyard.functions.numeric import band, clip, finite, floor_divide
-from modelyard.functions.records import json_integer, json_members, map_with
+from modelyard.functions.records import json_integer, json_members, map_with, map_without
 from modelyard.functions.text import compact_stamp, split_words
 from modelyard.operators.ordering import descending, with_row_number
 from modelyard.operators.selection import apply_to_rows
@@ -55,10 +55,17 @@ def event_scalar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         quotient.alias("quotient"),
         (F.col("value") - quotient * 4).alias("remainder"),
         F.coalesce(k, F.lit(-1)).alias("k"),
-        F.sort_array(F.map_keys(map_with("members", "seen", F.lit("true")))).alias("prop_keys"),
+        F.sort_array(F.array_union(F.map_keys("members"), F.lit(["seen"]))).alias("prop_keys"),
     )
 
 
+def event_property_items(spark: SparkSession, data_dir: str, hidden: str = "user") -> DataFrame:
+    """Each event's properties as one row per key and value, with its ``type`` set and the ``hidden`` key removed."""
+    events = read_table(spark, data_dir, "events", spread=True).withColumn("members", json_members("props"))
+    properties = map_without(map_with("members", "type", F.col("event_type")), hidden)
+    return events.select("event_id", F.explode(properties))
+
+
 def score_bands_sorted(
     spark: SparkSession,
     data_dir: str,

@@ -28,7 +28,7 @@ def default_vocabulary() -> str:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "emotion_texts").select("text_id", "split", "label", "text")
+    return read_table(spark, data_dir, "emotion_texts", spread=True).select("text_id", "split", "label", "text")
 
 
 def _labelled(texts: DataFrame, split: str) -> DataFrame:

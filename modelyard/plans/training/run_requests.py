@@ -1,10 +1,12 @@
 """Requests for training runs: validating them, and merging repeats before anything is trained."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.run_requests import FAST_MODE_CAPS, RunStore, validate_requests
-from modelyard.sources.catalog import read_table
+from modelyard.sources.catalog import read_as_declared
 from modelyard.sources.workspace import JobOutput
 
 
@@ -13,7 +15,7 @@ def run_request_validation(spark: SparkSession, data_dir: str, output_dir: str |
 
     Writes the ``valid`` requests with all effective settings, and the ``rejected`` ones with their error.
     """
-    checked = validate_requests(read_table(spark, data_dir, "run_requests"))
+    checked = validate_requests(read_as_declared(spark, data_dir, "run_requests"))
     tables = JobOutput.create(spark, "run_request_validation", output_dir).write_all(
         valid=checked.where(F.isnull("error")), rejected=checked.where(F.isnotnull("error")).drop("layers")
     )
@@ -21,14 +23,22 @@ def run_request_validation(spark: SparkSession, data_dir: str, output_dir: str |
     return valid.unionByName(tables["rejected"].select("request_id", "error"), allowMissingColumns=True)
 
 
+def _periods(requests: DataFrame, count: int) -> list[DataFrame]:
+    """All requests, divided into ``count`` equally long periods of submission."""
+    moment = F.unix_micros(F.col("submitted_at").cast("timestamp"))
+    first, last = requests.agg(F.zeroifnull(F.min(moment)), F.zeroifnull(F.max(moment))).first()
+    edges = [first + (last + 1 - first) * period // count for period in range(count + 1)]
+    return [requests.where((moment >= start) & (moment < stop)) for start, stop in pairwise(edges)]
+
+
 def run_store_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2) -> DataFrame:
-    """Merge all requests into the run store in several loads, and return one row per run with its cache hits.
+    """Merge all requests into the run store period by period, and return one row per run with its cache hits.
 
     ``output_dir`` is the store. It may already hold runs; requests that it has seen are not counted again.
     """
     store = RunStore(spark, JobOutput.create(spark, "run_store", output_dir).root)
-    requests = read_table(spark, data_dir, "run_requests")
-    for load in range(loads):
-        store.load(requests.where(F.pmod(F.xxhash64("request_id"), F.lit(loads)) == load))
+    requests = read_as_declared(spark, data_dir, "run_requests")
+    for period in _periods(requests, loads):
+        store.load(period)
     cache_hits = (F.col("n_requests") - 1).alias("cache_hits")
     return store.runs().select("first_request_id", "run_key", "dataset", "n_requests", cache_hits)

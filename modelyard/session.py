@@ -13,6 +13,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state is kept for good, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Over TCP, every Python task waits about 40 ms for an acknowledgement, which adds up in iterative fits.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site costs about ten JVM round trips per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

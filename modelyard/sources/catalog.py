@@ -80,6 +80,11 @@ def check_schema(df: DataFrame, table: str) -> None:
         raise SchemaError(f"table {table}: {'; '.join(problems)}")
 
 
+def read_as_declared(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table with its declared schema instead of checking it: a column that a file lacks is read as null."""
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
 def _leaves_cores_idle(df: DataFrame) -> bool:
     spark, files = df.sparkSession, df.inputFiles()
     if len(files) > MAX_INSPECTED_FILES:
