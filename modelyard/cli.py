@@ -22,16 +22,21 @@ def _parameter(text: str) -> tuple[str, Any]:
 
 
 def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="modelyard", description="Spark jobs for the data work around machine learning.")
+    parser = argparse.ArgumentParser(
+        prog="modelyard", description="Spark jobs for the data work around machine learning."
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    commands.add_parser("describe", help="explain a job and its parameters").add_argument("job", choices=jobs, metavar="JOB")
+    describe = commands.add_parser("describe", help="explain a job and its parameters")
+    describe.add_argument("job", choices=jobs, metavar="JOB")
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
     run.add_argument("--output", help="the folder for the job's reports, models or state")
     run.add_argument("--result", help="a new folder for the result as Parquet; without it the first rows are shown")
-    run.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
+    run.add_argument(
+        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a job parameter"
+    )
     run.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 

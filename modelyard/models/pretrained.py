@@ -41,7 +41,9 @@ class PretrainedClassifier:
 
             options = onnxruntime.SessionOptions()
             options.intra_op_num_threads = 1
-            return partial(self._score, load_encoder(vocabulary.value), onnxruntime.InferenceSession(model.value, options))
+            return partial(
+                self._score, load_encoder(vocabulary.value), onnxruntime.InferenceSession(model.value, options)
+            )
 
         keep = [name for name in df.columns if name != text]
         return map_blocks_with_setup(df, keep, [text], setup, "prediction int, confidence double")
@@ -56,7 +58,9 @@ class PretrainedClassifier:
         # Windows of similar length run together, so that little time goes into padding.
         owners, sequences = zip(*sorted(windows, key=lambda window: len(window[1])))
         starts = range(0, len(sequences), WINDOWS_PER_CALL)
-        logits = np.concatenate([self._logits(session, sequences[start : start + WINDOWS_PER_CALL]) for start in starts])
+        logits = np.concatenate(
+            [self._logits(session, sequences[start : start + WINDOWS_PER_CALL]) for start in starts]
+        )
         weights = np.maximum([len(sequence) for sequence in sequences], 1)
         sums = np.column_stack([np.bincount(owners, weights * column) for column in logits.T])
         probs = softmax(sums / np.bincount(owners, weights)[:, None])

@@ -37,7 +37,9 @@ class TextClassifier:
         stages = [
             RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False, minTokenLength=0),
             CountVectorizer(inputCol="_tokens", outputCol="_counts", minDF=min_texts, binary=True),
-            NaiveBayes(featuresCol="_counts", labelCol="_label", probabilityCol="_probs", predictionCol="", rawPredictionCol=""),
+            NaiveBayes(
+                featuresCol="_counts", labelCol="_label", probabilityCol="_probs", predictionCol="", rawPredictionCol=""
+            ),
         ]
         number = F.array_position(F.lit(sorted(sizes)), F.col(label)) - 1
         rows = train.select(F.coalesce(text, F.lit("")).alias("_text"), number.alias("_label"))

@@ -48,7 +48,9 @@ def cross_validate_logistic(
 
     n_classes = max(split.classes) + 1
     with CachedBlocks.shuffled(inputs, key, split.size() * max(widths) * len(encoded), seed) as blocks:
-        models = blocks.fit(*[logistic_trainer(outside(fold), widths[fold], n_classes, c, max_iter) for fold in range(folds)])
+        models = blocks.fit(
+            *[logistic_trainer(outside(fold), widths[fold], n_classes, c, max_iter) for fold in range(folds)]
+        )
 
     def predict_own_fold(own_fold: np.ndarray, *features: np.ndarray) -> list[np.ndarray]:
         predictions = np.empty(len(own_fold), np.int32)

@@ -2,13 +2,13 @@
 
 import math
 from collections import defaultdict
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelyard.operators.blocks import to_table
 from modelyard.operators.episodes import discounted_sums
 from modelyard.operators.replay import SEGMENT_ROWS, longest_group, replay_in_order
 from modelyard.session import shuffle_width
@@ -26,13 +26,17 @@ EDGES_PER_SHARD = 500_000
 def tabular_steps(steps: DataFrame, n_actions: int) -> DataFrame:
     """The steps between known states by a known action, copies included, with just the columns that matter."""
     known = F.isnotnull("state") & F.isnotnull("next_state") & F.col("action").between(0, n_actions - 1)
-    return steps.where(known).select("run_id", "episode", "step", "state", "action", "reward", "next_state", "terminated")
+    return (
+        steps.where(known).select("run_id", "episode", "step", "state", "action", "reward", "next_state", "terminated")
+    )
 
 
 def mean_returns(steps: DataFrame, discount: float) -> DataFrame:
     """Every-visit Monte Carlo estimates: the mean return of each run's state-action pairs and of their states."""
     returns = discounted_sums(steps, "reward", discount, "gain", keep=["state", "action"]).dropna(subset="state")
-    pairs = returns.groupBy("run_id", "state", "action").agg(F.count("*").alias("n_visits"), F.sum("gain").alias("gain"))
+    pairs = (
+        returns.groupBy("run_id", "state", "action").agg(F.count("*").alias("n_visits"), F.sum("gain").alias("gain"))
+    )
     state = Window.partitionBy("run_id", "state")
     return pairs.withColumns(
         {
@@ -52,7 +56,9 @@ def replay_q_learning(
         known = table.to_pydict()
         q = defaultdict(lambda: [0.0] * n_actions, zip(known["state"], known["q"]))
         updates = defaultdict(int, zip(known["state"], known["n_updates"]))
-        columns = (segment[name].to_numpy().tolist() for name in ("state", "action", "reward", "next_state", "terminated"))
+        columns = (
+            segment[name].to_numpy().tolist() for name in ("state", "action", "reward", "next_state", "terminated")
+        )
         for state, action, reward, next_state, terminated in zip(*columns):
             target = reward if terminated else reward + discount * max(q[next_state])
             values = q[state]
@@ -82,7 +88,7 @@ def _settled(change: float, scale: float, discount: float) -> bool:
     return change <= max(SOLUTION_TOLERANCE * (1 - discount), 8 * np.finfo(float).eps * scale)
 
 
-def _solve_shard(edges: pa.Table, n_actions: int, discount: float) -> pa.Table:
+def _solve_shard(edges: pa.Table, n_actions: int, discount: float, schema: pa.Schema) -> pa.Table:
     """Value iteration over the states whose edges are here. Any other state keeps its ``known_value``."""
     edge = {name: edges[name].to_numpy() for name in edges.column_names}
     run_number = np.unique(edge["run_id"], return_inverse=True)[1]
@@ -103,12 +109,8 @@ def _solve_shard(edges: pa.Table, n_actions: int, discount: float) -> pa.Table:
         updated = np.where(is_own, q.max(axis=0), value)
         change, value = np.nan_to_num(np.abs(updated - value).max()), updated
 
-    solution = {name: edge[name][first] for name in ("run_id", "state", "action")}
-    best_action = q.argmax(axis=0).astype(np.int32)[source[first]]
-    return pa.table(
-        solution
-        | {"n_steps": n_steps.astype(np.int64), "q": q.flat[cells], "best_action": best_action, "value": value[source[first]]}
-    )
+    keys, own_state = [edge[name][first] for name in ("run_id", "state", "action")], source[first]
+    return to_table(schema, *keys, n_steps, q.flat[cells], q.argmax(axis=0)[own_state], value[own_state])
 
 
 def solve_action_values(
@@ -136,12 +138,12 @@ def solve_action_values(
     sizes = edges.groupBy("run_id").count()
     n_edges, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
     n_shards = max(shuffle_width(steps.sparkSession), math.ceil(n_edges / shard_edges))
-    solve_shard = partial(_solve_shard, n_actions=n_actions, discount=discount)
+    schema = arrow_schema(SOLUTION_SCHEMA)
 
     def solve(valued: DataFrame) -> DataFrame:
         sharded = valued.withColumn("shard", F.pmod(F.xxhash64("run_id", "part"), F.lit(n_shards)))
         shards = sharded.repartitionById(n_shards, F.col("shard").cast("int")).groupBy("shard")
-        return shards.applyInArrow(lambda table: solve_shard(table), SOLUTION_SCHEMA)
+        return shards.applyInArrow(lambda table: _solve_shard(table, n_actions, discount, schema), SOLUTION_SCHEMA)
 
     if largest <= shard_edges:
         return solve(edges.withColumns({"part": F.lit(0), "known_value": F.lit(0.0)})).drop("value")

@@ -66,7 +66,8 @@ class Metric:
     def slack(self, left: np.ndarray, right: np.ndarray) -> float:
         """A generous bound on the error of ``between``."""
         if self.name == "manhattan":
-            return np.finfo(np.float32).eps * 4 * left.shape[1] * sum(np.abs(side).sum(axis=1).max() for side in (left, right))
+            longest = sum(np.abs(side).sum(axis=1).max() for side in (left, right))
+            return 4 * np.finfo(np.float32).eps * left.shape[1] * longest
         return ROUGH_PRECISION * sum(np.sqrt(np.einsum("ij,ij->i", side, side).max()) for side in (left, right))
 
     def is_exact_for(self, dtype: np.dtype) -> bool:

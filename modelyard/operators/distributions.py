@@ -75,7 +75,9 @@ def gaussian_density(df: DataFrame, columns: Sequence[str], points: int = 1000)
     """
     statistics = F.count, F.min, F.max, F.stddev_samp
     described = df.agg(*[F.struct(*[statistic(finite(name)) for statistic in statistics]) for name in columns]).first()
-    curves = [(name, n, low, high, std * n**-0.2) for name, (n, low, high, std) in zip(columns, described) if low != high]
+    curves = [
+        (name, n, low, high, std * n**-0.2) for name, (n, low, high, std) in zip(columns, described) if low != high
+    ]
 
     def partial_curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,9 +86,13 @@ def gaussian_density(df: DataFrame, columns: Sequence[str], points: int = 1000)
                 name, n, low, high, bandwidth = curves[number]
                 grid = np.linspace(low - (high - low) / 2, high + (high - low) / 2, points)
                 own = curve_numbers == number
-                density = _kernel_sums(values[own], counts[own], grid, bandwidth) / (n * bandwidth * math.sqrt(math.tau))
+                density = (
+                    _kernel_sums(values[own], counts[own], grid, bandwidth) / (n * bandwidth * math.sqrt(math.tau))
+                )
                 indexes = np.arange(points, dtype=np.int32)
-                yield pa.record_batch({"column_name": [name] * points, "grid_index": indexes, "x": grid, "density": density})
+                yield pa.record_batch(
+                    {"column_name": [name] * points, "grid_index": indexes, "x": grid, "density": density}
+                )
 
     values = F.array(*[finite(name) for name, *_ in curves]).cast("array<double>")
     return (
@@ -106,9 +112,17 @@ def pairwise_bin_counts(df: DataFrame, measures: Sequence[str], by: str, bins: i
     The measures must be finite. Each has one range over the whole table.
     """
     ranges = value_ranges(df, measures)
-    binned = df.withColumns({name: bin_index(name, F.lit(low), F.lit(high), bins) for name, (low, high) in ranges.items()})
+    binned = df.withColumns(
+        {name: bin_index(name, F.lit(low), F.lit(high), bins) for name, (low, high) in ranges.items()}
+    )
     cells = [
-        F.struct(F.lit(x).alias("x_measure"), F.lit(y).alias("y_measure"), by, F.col(x).alias("x_bin"), F.col(y).alias("y_bin"))
+        F.struct(
+            F.lit(x).alias("x_measure"),
+            F.lit(y).alias("y_measure"),
+            by,
+            F.col(x).alias("x_bin"),
+            F.col(y).alias("y_bin"),
+        )
         for x, y in combinations(measures, 2)
     ]
     pairs = binned.select(F.inline(F.array(*cells)))

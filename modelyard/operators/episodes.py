@@ -31,7 +31,7 @@ def clean_steps(log: DataFrame) -> DataFrame:
 
 
 def _pieces(steps: DataFrame, fields: Sequence[str], piece_steps: int) -> DataFrame:
-    """One row per piece: its distinct ``steps`` in order, its first ``ending`` step, and the steps ``kept`` up to it."""
+    """One row per piece: its distinct ``steps`` in order, its first ``ending`` step, and those ``kept`` up to it."""
     ends = (F.col("terminated") | F.col("truncated")) & (F.col("step") >= 0)
     end_place = F.array_position("steps.ends", True).cast("int")
     n_kept = F.when(F.col("piece") < 0, 0).when(end_place > 0, end_place).otherwise(F.size("steps"))

@@ -102,7 +102,9 @@ def channel_statistics(images: DataFrame) -> DataFrame:
         values = image.reshape(3, -1).astype(np.int64)
         return values.shape[1], values.sum(axis=1), np.einsum("ij,ij->i", values, values)
 
-    per_image = map_images(images.select(*IMAGE_COLUMNS), exact_sums, "n bigint, sums array<bigint>, squares array<bigint>")
+    per_image = map_images(
+        images.select(*IMAGE_COLUMNS), exact_sums, "n bigint, sums array<bigint>, squares array<bigint>"
+    )
     channels = per_image.select("n", F.posexplode(F.arrays_zip("sums", "squares")).alias("channel", "own"))
     # Whole numbers keep the variance exact, and decimals keep them from overflowing.
     n, total, squares = (F.sum(F.col(name).cast("decimal(28, 0)")) for name in ("n", "own.sums", "own.squares"))
@@ -123,7 +125,10 @@ def to_tensors(images: DataFrame, size: int) -> DataFrame:
 
     def convert(image: np.ndarray) -> tuple:
         tensor = normalize(resize(image, size)).astype("<f4", copy=False)
-        summaries = [(plane.mean(dtype=float), float(plane.min()), float(plane.max()), plane[size // 2].astype(float)) for plane in tensor]
+        summaries = [
+            (plane.mean(dtype=float), float(plane.min()), float(plane.max()), plane[size // 2].astype(float))
+            for plane in tensor
+        ]
         return tensor.tobytes(), summaries
 
     plane = "struct<mean: double, min_value: double, max_value: double, middle_row: array<double>>"
@@ -160,7 +165,9 @@ def augmentation_draws(key: str, seed: int, epoch: int, is_training: Column) ->
     }
 
 
-def augment(images: DataFrame, key: str, size: int, seed: int, epoch: int, split: ColumnLike | None = None) -> DataFrame:
+def augment(
+    images: DataFrame, key: str, size: int, seed: int, epoch: int, split: ColumnLike | None = None
+) -> DataFrame:
     """Resize every image; flip, rotate and recolour those for training (all, unless a ``split`` column says).
 
     Returns the draws, the result as bytes by row, column and channel in ``image``, and its ``quadrant_means``.

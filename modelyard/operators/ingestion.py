@@ -26,7 +26,9 @@ def ingest_class_folders(root: str, output: JobOutput, seed: int, escaped: bool
     dataset = files.select("path", "class_name", label, "n_bytes", "content", split.column.alias("split"))
     mapping = local_table(spark, enumerate(classes), "label int, class_name string")
     stored, _ = in_parallel(
-        spark, lambda: output.write("dataset", dataset, partition_by=["split"]), lambda: output.write("classes", mapping)
+        spark,
+        lambda: output.write("dataset", dataset, partition_by=["split"]),
+        lambda: output.write("classes", mapping),
     )
     return stored
 

@@ -17,6 +17,7 @@ from modelyard.sources.small import collect_at_most, local_table
 
 MAX_CATEGORIES = 10_000
 UNKNOWN_CATEGORY = "unknown"
+ENCODER_SCHEMA = "position int, column_name string, median double, mode string, categories array<string>"
 
 
 def class_names(df: DataFrame, label: str) -> list[Any]:
@@ -71,7 +72,9 @@ class FeatureEncoder:
             f"{place} {name}": F.when(rows, F.col(name)) for place, rows in enumerate(subsets) for name in numbers
         }
         summaries, counted = in_parallel(
-            df.sparkSession, lambda: summarize(df, masked, [0.5], moments=False), lambda: _count_categories(df, categories, subsets)
+            df.sparkSession,
+            lambda: summarize(df, masked, [0.5], moments=False),
+            lambda: _count_categories(df, categories, subsets),
         )
 
         def encoder(place: int) -> FeatureEncoder:
@@ -97,7 +100,7 @@ class FeatureEncoder:
         return [*self.medians, *flags]
 
     def features(self, drop_first: bool = False) -> Column:
-        """The complete vector of a raw row. ``drop_first`` omits each category's first flag, as linear models prefer."""
+        """The complete vector of a raw row. ``drop_first`` omits each category's first flag."""
         filled = self.filled()
         flags = [one_hot(filled[name], values[drop_first:]) for name, values in self.categories.items()]
         return F.concat(F.array(*[filled[name] for name in self.medians]), *flags).cast("array<double>")
@@ -114,14 +117,17 @@ class FeatureEncoder:
             (position, name, self.medians.get(name), self.modes.get(name), self.categories.get(name))
             for position, name in enumerate([*self.medians, *self.modes])
         ]
-        return local_table(spark, rows, "position int, column_name string, median double, mode string, categories array<string>")
+        return local_table(spark, rows, ENCODER_SCHEMA)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "FeatureEncoder":
         """The inverse of ``to_table``."""
         rows = sorted(table.collect())
-        fitted = [{row.column_name: row[field] for row in rows if row[field] is not None} for field in table.columns[2:]]
-        return cls(*fitted)
+        return cls(
+            medians={row.column_name: row.median for row in rows if row.mode is None},
+            modes={row.column_name: row.mode for row in rows if row.mode},
+            categories={row.column_name: row.categories for row in rows if row.mode},
+        )
 
 
 def _count_categories(

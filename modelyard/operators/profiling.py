@@ -1,6 +1,5 @@
 """Per-column summaries of a table. Each needs a fixed number of scans, however many columns it covers."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame

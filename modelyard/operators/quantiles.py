@@ -87,7 +87,9 @@ class _Bracket:
         value, low, high = self.column, f"{self.low!r}D", f"{self.high!r}D"
         start, inside = f"count_if({value} <= {low})", f"IF({value} > {low} AND {value} < {high}, {value}, NULL)"
         if self.size <= MAX_SORTED_VALUES:
-            picks = [f"get(sort_array(collect_list({inside})), try_cast({rank} - {start} AS INT))" for rank in self.ranks]
+            picks = [
+                f"get(sort_array(collect_list({inside})), try_cast({rank} - {start} AS INT))" for rank in self.ranks
+            ]
             values = f"array({', '.join(picks)})"
         else:
             steps = SKETCH_ACCURACY // BRACKET_MARGINS[0]
@@ -110,10 +112,17 @@ def _ranks_around(share: float, n: int) -> tuple[int, int]:
     return math.floor(share * (n - 1)), math.ceil(share * (n - 1))
 
 
-def _first_bracket(column: str, share: float, n: int, sketched: Mapping[tuple[float, float], float]) -> _Bracket:
+def _bracket_ends(shares: Sequence[float]) -> list[tuple[float, float]]:
+    return [(share, side * margin) for share in shares for margin in BRACKET_MARGINS for side in (-1, 1)]
+
+
+def _first_brackets(value: str, overview: Row, shares: Sequence[float]) -> list[_Bracket]:
+    """The narrowest brackets that allow for the sketch's error and three ranks more. The extremes need none."""
+    n, ends = overview.n, dict(zip(_bracket_ends(shares), overview.ends))
     margin = next(margin for margin in BRACKET_MARGINS if (margin - 1) * n >= 3 * SKETCH_ACCURACY)
     size = min(n, 2 * (margin + 1) * n / SKETCH_ACCURACY)
-    return _Bracket(column, _ranks_around(share, n), sketched[share, -margin], sketched[share, margin], size)
+    inner = [share for share in shares if 0 < share < 1]
+    return [_Bracket(value, _ranks_around(p, n), ends[p, -margin], ends[p, margin], size) for p in inner]
 
 
 def _search(values: DataFrame, brackets: list[_Bracket], extra: Sequence[str]) -> tuple[dict, Sequence[Row]]:
@@ -130,6 +139,24 @@ def _search(values: DataFrame, brackets: list[_Bracket], extra: Sequence[str]) -
     return found | _search(values, narrower, ())[0], results[len(brackets) :]
 
 
+def _overview(value: str, shares: Sequence[float]) -> str:
+    """SQL for a column's count, sum and extremes, and the sketched ends of all its possible first brackets."""
+    ends = [share + margin / SKETCH_ACCURACY for share, margin in _bracket_ends(shares)]
+    exact = f"count({value}) AS n, sum({value}) AS total, min({value}) AS low, max({value}) AS high"
+    return f"struct({exact}, {_sketch(value, ends)} AS ends)"
+
+
+def _mean(overview: Row) -> float:
+    """Rounding must not push the mean outside the values, or a constant column would seem to vary."""
+    return min(max(overview.total / overview.n, overview.low), overview.high)
+
+
+def _central_moments(value: str, mean: float) -> str:
+    offset = f"({value} - {mean!r}D)"
+    square = f"({offset} * {offset})"
+    return f"array(avg({square}), avg({square} * {offset}), avg({square} * {square}))"
+
+
 def summarize(
     df: DataFrame,
     columns: Sequence[str] | Mapping[str, ColumnLike],
@@ -145,36 +172,24 @@ def summarize(
     if not columns:
         return {}
     named = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-    values = df.select(*[finite(value).alias(f"v{place}") for place, value in enumerate(named.values())])
-
-    edges = [(share, side * margin) for share in shares for margin in BRACKET_MARGINS for side in (-1, 1)]
-    edge_shares = [share + margin / SKETCH_ACCURACY for share, margin in edges]
-    overviews = [
-        f"struct(count({v}) AS n, sum({v}) AS total, min({v}) AS low, max({v}) AS high, {_sketch(v, edge_shares)} AS edges)"
-        for v in values.columns
-    ]
-    n_rows, *scanned = values.selectExpr("count(1)", *overviews).first()
-    present = {v: stats for v, stats in zip(values.columns, scanned) if stats.n}
-    means = {v: min(max(stats.total / stats.n, stats.low), stats.high) for v, stats in present.items()}
-
-    brackets = [
-        _first_bracket(v, share, stats.n, dict(zip(edges, stats.edges)))
-        for v, stats in present.items()
-        for share in shares
-        if 0 < share < 1
-    ]
-    powers = {v: [f"avg({' * '.join([f'({v} - {mean!r}D)'] * order)})" for order in (2, 3, 4)] for v, mean in means.items()}
-    at_rank, central = _search(values, brackets, [f"array({', '.join(own)})" for own in powers.values() if moments])
-
-    def summary(v: str) -> Summary:
-        if v not in present:
+    values = df.select(*[finite(value).alias(f"value_{place}") for place, value in enumerate(named.values())])
+
+    n_rows, *overviews = values.selectExpr("count(1)", *[_overview(value, shares) for value in values.columns]).first()
+    present = {value: overview for value, overview in zip(values.columns, overviews) if overview.n}
+    brackets = [bracket for value, overview in present.items() for bracket in _first_brackets(value, overview, shares)]
+    moment_sums = [_central_moments(value, _mean(overview)) for value, overview in present.items() if moments]
+    at_rank, central = _search(values, brackets, moment_sums)
+
+    def summary(value: str) -> Summary:
+        if value not in present:
             return Summary(n_rows, 0, None, None, None, None, dict.fromkeys(shares), None)
-        n, total, low, high, _ = present[v]
-        known, quantiles = at_rank | {(v, 0): low, (v, n - 1): high}, {}
+        n, total, low, high, _ = present[value]
+        known, quantiles = at_rank | {(value, 0): low, (value, n - 1): high}, {}
         for share in shares:
-            below, above = _ranks_around(share, n)
-            quantiles[share] = known[v, below] + (share * (n - 1) - below) * (known[v, above] - known[v, below])
-        return Summary(n_rows, n, total, means[v], low, high, quantiles, dict(zip(present, central)).get(v))
+            below, above = (known[value, rank] for rank in _ranks_around(share, n))
+            quantiles[share] = below + (share * (n - 1) % 1) * (above - below)
+        own_moments = dict(zip(present, central)).get(value)
+        return Summary(n_rows, n, total, _mean(present[value]), low, high, quantiles, own_moments)
 
     return dict(zip(named, map(summary, values.columns)))
 

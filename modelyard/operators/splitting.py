@@ -60,7 +60,9 @@ class Split:
             for label, quota in self.quotas.items()
             for part, count in zip(self.parts, quota)
         ]
-        return local_table(spark, rows, "split string, split_size bigint, class_name string, n_rows bigint, share double")
+        return local_table(
+            spark, rows, "split string, split_size bigint, class_name string, n_rows bigint, share double"
+        )
 
 
 class _Cut(NamedTuple):

@@ -28,6 +28,7 @@ INPUT_SIZE = 16
 FILTERS = 16
 HIDDEN_LAYERS = (64,)
 PRETRAINING_EPOCHS = 3
+CURVE_SCHEMA = "split string, epoch int, n_images bigint, loss double, accuracy double"
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,9 @@ def _lesions(spark: SparkSession, data_dir: str, size: int, seed: int) -> _Lesio
     classes, split = in_parallel(
         spark, lambda: class_names(inputs, "folder"), lambda: ratio_split(inputs, "path", seed=seed)
     )
-    rows = inputs.select("path", "features", class_number("folder", classes).alias("label"), split.column.alias("split"))
+    rows = inputs.select(
+        "path", "features", class_number("folder", classes).alias("label"), split.column.alias("split")
+    )
     return _Lesions(rows, split.require_training_rows(), classes)
 
 
@@ -99,8 +102,10 @@ def lesion_network_training(
     n_train, n_val = lesions.split.size("train"), lesions.split.size("val")
     curves = [("train", row.epoch, n_train, row.train_loss, row.train_accuracy) for row in trained.history]
     curves += [("val", row.epoch, n_val, row.val_loss, row.val_accuracy) for row in trained.history]
-    tested = predictions.agg(F.lit("test"), F.lit(epochs), F.count("*"), F.avg("loss"), F.avg(is_correct().cast("double")))
-    return local_table(spark, curves, "split string, epoch int, n_images bigint, loss double, accuracy double").union(tested)
+    tested = predictions.agg(
+        F.lit("test"), F.lit(epochs), F.count("*"), F.avg("loss"), F.avg(is_correct().cast("double"))
+    )
+    return local_table(spark, curves, CURVE_SCHEMA).union(tested)
 
 
 def _pretrained_on_garments(spark: SparkSession, data_dir: str, seed: int) -> Network:

@@ -25,7 +25,9 @@ def image_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_statistics(read_table(spark, data_dir, "lesion_images"))
 
 
-def image_eval_transform(spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 128) -> DataFrame:
+def image_eval_transform(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 128
+) -> DataFrame:
     """Turn the images into normalised channel-first tensors of one size, and describe each tensor's channels.
 
     Writes ``tensors`` and sets the other images aside in ``unreadable``.

@@ -17,10 +17,10 @@ DECKS = ("A", "B", "C", "D", "E", "F", "G")
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts and shares of every labelled data set, and whether each is balanced."""
     classes = [
-        read_table(spark, data_dir, table).select(F.lit(table), F.col(label).cast("string")).toDF("dataset", "class_name")
+        read_table(spark, data_dir, table).select(F.lit(table), F.col(label).cast("string"))
         for table, label in CLASS_COLUMNS.items()
     ]
-    return class_counts(reduce(DataFrame.unionByName, classes), "dataset", "class_name")
+    return class_counts(reduce(DataFrame.union, classes).toDF("dataset", "class_name"), "dataset", "class_name")
 
 
 def survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,9 @@ def survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def survival_rate_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survival rate with one row per ticket class and one column per sex."""
     passengers = labelled_passengers(spark, data_dir).withColumn("sex", normalize_category("sex"))
-    return pivot_mean(passengers, "pclass", "sex", ["female", "male"], "label").toDF("pclass", "female_rate", "male_rate")
+    return (
+        pivot_mean(passengers, "pclass", "sex", ["female", "male"], "label").toDF("pclass", "female_rate", "male_rate")
+    )
 
 
 def deck_counts(spark: SparkSession, data_dir: str) -> DataFrame:

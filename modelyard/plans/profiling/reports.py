@@ -38,14 +38,16 @@ def flower_profile_report(spark: SparkSession, data_dir: str, output_dir: str |
     Writes ``report``, ``species`` (counts and balance), ``histograms`` (20 bins per measure) and ``correlations``.
     """
     flowers = read_table(spark, data_dir, "flowers")
+    values = flowers.unpivot([], FLOWER_MEASURES, "measure", "value")
 
     def correlations() -> DataFrame:
-        pairs = pairwise_correlations(flowers.select(F.array(*FLOWER_MEASURES).alias("all")), "all", len(FLOWER_MEASURES))
-        return pairs.withColumns({side: F.get(F.lit(list(FLOWER_MEASURES)), side) for side in ("feature_a", "feature_b")})
+        vectors, names = flowers.select(F.array(*FLOWER_MEASURES).alias("measures")), F.lit(list(FLOWER_MEASURES))
+        pairs = pairwise_correlations(vectors, "measures", len(FLOWER_MEASURES))
+        return pairs.withColumns({side: F.get(names, side) for side in ("feature_a", "feature_b")})
 
     tables = JobOutput.create(spark, "flower_profile_report", output_dir).write_all(
         report=lambda: measurement_report(flowers, summarize(flowers, FLOWER_MEASURES)),
-        histograms=lambda: histogram(flowers.unpivot([], FLOWER_MEASURES, "measure", "value"), "value", 20, ["measure"]),
+        histograms=lambda: histogram(values, "value", 20, by=["measure"]),
         correlations=correlations,
         species=lambda: class_counts(flowers.withColumn("dataset", F.lit("flowers")), "dataset", "species"),
     )
@@ -62,12 +64,10 @@ def _feature_rows(moments: Moments | None) -> list[tuple]:
     """The feature report from the moments of the features followed by the target."""
     if moments is None:
         return []
-    mean, std, target_r = moments.mean[:-1], moments.std(ddof=1), moments.correlation()[:-1, -1]
-    r_rank, mean_rank = _ranks_by_magnitude(target_r), _ranks_by_magnitude(mean)
-    return [
-        (at, moments.n, mean[at], std[at] if moments.n > 1 else None, none_if_nan(target_r[at]), r_rank[at], mean_rank[at])
-        for at in range(len(mean))
-    ]
+    means, target_r = moments.mean[:-1], moments.correlation()[:-1, -1]
+    stds = moments.std(ddof=1)[:-1] if moments.n > 1 else [None] * len(means)
+    figures = zip(means, stds, map(none_if_nan, target_r), _ranks_by_magnitude(target_r), _ranks_by_magnitude(means))
+    return [(feature, moments.n, *own) for feature, own in enumerate(figures)]
 
 
 def _overview(rows: DataFrame, dataset: VectorDataset) -> dict[str, DataFrame]:

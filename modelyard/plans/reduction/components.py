@@ -48,7 +48,9 @@ def pca_projection(spark: SparkSession, data_dir: str, output_dir: str | None =
     JobOutput.create(spark, "pca_projection", output_dir).write_all(
         components=plane.to_table(spark), variance=plane.spectrum(spark, share=1.0).drop("kept")
     )
-    return map_blocks(images, ["image_id", "label"], ["pixels"], lambda rows: plane.apply(rows).T, "pc1 double, pc2 double")
+    return map_blocks(
+        images, ["image_id", "label"], ["pixels"], lambda rows: plane.apply(rows).T, "pc1 double, pc2 double"
+    )
 
 
 def _with_variants(variants: dict[str, StandardScaler | PrincipalComponents], block: Block) -> Block:
@@ -66,7 +68,8 @@ def pca_ablation(
     examples = BIOPSIES.examples(spark, data_dir)
     split = train_test_split(examples, "id", "label", test=0.2, seed=seed, val_of_rest=0.1).require_training_rows()
     rows = examples.withColumn("split", split.column)
-    with CachedBlocks.shuffled(rows.where(F.col("split") != "test"), "id", split.size() * BIOPSIES.width, seed) as blocks:
+    fitting, test = rows.where(F.col("split") != "test"), rows.where(F.col("split") == "test")
+    with CachedBlocks.shuffled(fitting, "id", split.size() * BIOPSIES.width, seed) as blocks:
         moments = cached_moments(blocks, covariance=True)
         components = PrincipalComponents.of(moments, StandardScaler.of(moments))
         reduced = {"pca_95": components.first(components.needed_for(0.95)), "pca_2": components.first(2)}
@@ -85,9 +88,12 @@ def pca_ablation(
             networks = {name: trained.best for name, trained in zip(widths, prepared.fit(*trainers))}
 
     output = JobOutput.create(spark, "pca_ablation", output_dir)
-    test = rows.where(F.col("split") == "test")
-    plane = map_blocks(test, ["id", "label"], ["features"], lambda x: [reduced["pca_2"].apply(x)], "point array<double>")
-    points = predict(plane, networks["pca_2"], plane.columns, features="point").withColumn("misclassified", ~is_correct())
+    plane = map_blocks(
+        test, ["id", "label"], ["features"], lambda x: [reduced["pca_2"].apply(x)], "point array<double>"
+    )
+    points = (
+        predict(plane, networks["pca_2"], plane.columns, features="point").withColumn("misclassified", ~is_correct())
+    )
     output.write_all(test_points=points, variance=components.spectrum(spark, 0.95))
 
     def evaluated(name: str) -> DataFrame:

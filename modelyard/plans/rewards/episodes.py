@@ -24,7 +24,9 @@ def episode_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reward_rolling_mean(spark: SparkSession, data_dir: str, window: int = 20) -> DataFrame:
     """Each run's smoothed learning curve: the mean reward of consecutive complete episodes."""
-    totals = materialize(only_complete(_episodes(spark, data_dir)).select("run_id", "episode", "total_reward"), "episodes")
+    totals = materialize(
+        only_complete(_episodes(spark, data_dir)).select("run_id", "episode", "total_reward"), "episodes"
+    )
     return rolling_mean(totals, ["run_id"], "episode", "total_reward", window).withColumnRenamed("mean", "mean_reward")
 
 
@@ -43,7 +45,9 @@ def agent_run_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def run_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run register against both logs: runs that logged nothing, logs of unknown runs, and repeated deliveries."""
-    stacked = read_table(spark, data_dir, "training_runs").select("run_id", "algorithm", F.lit(True).alias("registered"))
+    stacked = (
+        read_table(spark, data_dir, "training_runs").select("run_id", "algorithm", F.lit(True).alias("registered"))
+    )
     for log, key in LOG_KEYS.items():
         rows = read_table(spark, data_dir, log).groupBy("run_id", *key, finite("reward").alias("reward")).count()
         per_run = rows.groupBy("run_id").agg(
@@ -53,7 +57,9 @@ def run_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("reward").alias("reward"),
         )
         stacked = stacked.unionByName(per_run, allowMissingColumns=True)
-    status = F.when(F.count("registered") == 0, "unregistered").when(F.count("n_rows") == 0, "silent").otherwise("matched")
+    status = (
+        F.when(F.count("registered") == 0, "unregistered").when(F.count("n_rows") == 0, "silent").otherwise("matched")
+    )
     return stacked.groupBy("run_id").agg(
         status.alias("status"),
         F.max("algorithm").alias("algorithm"),

@@ -3,7 +3,8 @@ WITH
 errors AS (
     SELECT run_id, episode, step, reward + 0.999 * if(terminated, 0, next_value) - state_value AS td_error
     FROM complete_steps
-    QUALIFY bool_and(coalesce(isfinite(state_value) AND isfinite(next_value), false)) OVER (PARTITION BY run_id, episode)
+    QUALIFY bool_and(coalesce(isfinite(state_value) AND isfinite(next_value), false))
+        OVER (PARTITION BY run_id, episode)
 )
 SELECT
     run_id, episode, here.step, here.td_error,

@@ -1,7 +1,8 @@
 WITH mixes AS (
     SELECT
         run_id, step,
-        [avg((candidate = 0)::INT), avg((candidate = 1)::INT), avg((candidate = 2)::INT), avg((candidate = 3)::INT)] AS mix
+        [avg((candidate = 0)::INT), avg((candidate = 1)::INT), avg((candidate = 2)::INT), avg((candidate = 3)::INT)]
+            AS mix
     FROM (SELECT DISTINCT * FROM policy_samples WHERE isfinite(reward) AND candidate BETWEEN 0 AND 3)
     GROUP BY ALL
 ),

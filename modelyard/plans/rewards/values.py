@@ -39,11 +39,15 @@ def q_iteration(spark: SparkSession, data_dir: str, discount: float = 0.99) -> D
     return solve_action_values(_steps(spark, data_dir), N_ACTIONS, discount)
 
 
-def actor_critic_losses(spark: SparkSession, data_dir: str, discount: float = 0.99, clip_range: float = 0.2) -> DataFrame:
+def actor_critic_losses(
+    spark: SparkSession, data_dir: str, discount: float = 0.99, clip_range: float = 0.2
+) -> DataFrame:
     """Each run's mean one-step advantage, actor loss, critic loss and clipped objective."""
     return actor_critic_summary(_steps(spark, data_dir), discount, clip_range)
 
 
-def generalized_advantages(spark: SparkSession, data_dir: str, discount: float = 0.999, decay: float = 0.98) -> DataFrame:
+def generalized_advantages(
+    spark: SparkSession, data_dir: str, discount: float = 0.999, decay: float = 0.98
+) -> DataFrame:
     """The generalised advantage estimate of every step, from the critic's logged values."""
     return smoothed_advantages(_steps(spark, data_dir), discount, decay)

@@ -91,6 +91,8 @@ def score_texts_with_onnx(
 
     See ``PretrainedClassifier`` for the parameters. Writes ``predictions``, ``split_sizes`` and ``validation_metrics``.
     """
-    model = PretrainedClassifier(model_file, vocabulary_file or default_vocabulary(), pad_id, max_length, opening, closing)
+    model = PretrainedClassifier(
+        model_file, vocabulary_file or default_vocabulary(), pad_id, max_length, opening, closing
+    )
     output = JobOutput.create(spark, "score_texts_with_onnx", output_dir)
     return _write_and_evaluate(model.classify(_texts(spark, data_dir), "text"), output)

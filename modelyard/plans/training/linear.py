@@ -105,12 +105,16 @@ def cross_validated_f1(
         name: str, rows: DataFrame, key: str, numbers: Sequence[str], categories: Sequence[str], f1: Column
     ) -> DataFrame:
         predictions = cross_validate_logistic(rows, key, numbers, categories, folds, c, MAX_ITERATIONS, seed)
-        scores = class_report(predictions, ["fold"]).groupBy("fold").agg(F.sum("support").alias("n_test"), f1.alias("f1"))
+        scores = (
+            class_report(predictions, ["fold"]).groupBy("fold").agg(F.sum("support").alias("n_test"), f1.alias("f1"))
+        )
         return scores.select(F.lit(name).alias("dataset"), "*")
 
     def survival() -> DataFrame:
         rows = labelled_passengers(spark, data_dir)
-        return fold_scores("passengers", rows, "passenger_id", PASSENGER_NUMBERS, PASSENGER_CATEGORIES, of_class("f1", 1))
+        return fold_scores(
+            "passengers", rows, "passenger_id", PASSENGER_NUMBERS, PASSENGER_CATEGORIES, of_class("f1", 1)
+        )
 
     def species() -> DataFrame:
         flowers = complete_flowers(spark, data_dir)

@@ -35,7 +35,8 @@ def mlp_early_stopping(
     rows, train = examples.withColumn("split", split.column), split_view("train")
     network = Network.dense(GARMENTS.width, HIDDEN_LAYERS, GARMENTS.n_classes, seed)
     trainer = network_trainer(network, train, split_view("val"), NetworkSettings(epochs, patience=patience, seed=seed))
-    with CachedBlocks.shuffled(rows.where(F.col("split") != "test"), "id", split.size() * GARMENTS.width, seed) as blocks:
+    fitting = rows.where(F.col("split") != "test")
+    with CachedBlocks.shuffled(fitting, "id", split.size() * GARMENTS.width, seed) as blocks:
         scaler = StandardScaler.of(cached_moments(blocks, covariance=False, rows=lambda block: train(block)[0]))
         with blocks.map(with_features(lambda pixels: scaler.apply(pixels).astype(np.float32))) as scaled:
             (trained,) = scaled.fit(trainer)

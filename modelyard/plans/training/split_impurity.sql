@@ -23,6 +23,7 @@ sides AS (
 SELECT
     * EXCLUDE (shares, weights),
     list_dot_product(weights, [2 * p * (1 - p) FOR p IN shares]) AS gini_gain,
-    list_dot_product(weights, [if(p IN (0, 1), 0, -p * log2(p) - (1 - p) * log2(1 - p)) FOR p IN shares]) AS entropy_gain
+    list_dot_product(weights, [if(p IN (0, 1), 0, -p * log2(p) - (1 - p) * log2(1 - p)) FOR p IN shares])
+        AS entropy_gain
 FROM sides
 WHERE n_right > 0

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         # Small Arrow batches make every block-wise operator merge several blocks even on small tables.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "400",
         "spark.log.level": "OFF",
+        # Tiny tables never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     return build_session("local[*]", settings)
 

@@ -66,7 +66,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float
     assert len(actual) == len(expected)
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert list(found) == list(wanted)
-        differing = {name: (found[name], wanted[name]) for name in found if not _is_close(found[name], wanted[name], tolerance)}
+        differing = {
+            name: (found[name], wanted[name]) for name in found if not _is_close(found[name], wanted[name], tolerance)
+        }
         assert not differing, f"{differing} in {found}"
 
 

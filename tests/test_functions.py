@@ -62,7 +62,8 @@ def test_stamps_ignore_the_session_time_zone(spark, awkward_tables):
 
 
 @pytest.mark.parametrize(
-    ("rows", "columns"), [(slice(None), slice(None)), (-1, 2), (slice(1, None), slice(None, None, -2)), (slice(None), -3)]
+    ("rows", "columns"),
+    [(slice(None), slice(None)), (-1, 2), (slice(1, None), slice(None, None, -2)), (slice(None), -3)],
 )
 def test_matrix_slices_follow_numpy(spark, rows, columns):
     expected = np.arange(12).reshape(3, 4)[rows, columns].tolist()

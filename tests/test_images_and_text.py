@@ -63,7 +63,10 @@ def test_channel_statistics_weigh_every_pixel_equally(spark, awkward_tables):
 
 def test_tensors_are_resized_normalised_and_channel_first(spark, awkward_tables, output_dir):
     images = readable_images(awkward_tables)
-    expected = {path: ((slow_resize(image, SIZE) / 255 - CHANNEL_MEAN) / CHANNEL_STD).transpose(2, 0, 1) for path, image in images.items()}
+    expected = {
+        path: ((slow_resize(image, SIZE) / 255 - CHANNEL_MEAN) / CHANNEL_STD).transpose(2, 0, 1)
+        for path, image in images.items()
+    }
     described = records(image_eval_transform(spark, awkward_tables, output_dir, SIZE))
     assert len(described) == 3 * len(images)
     for row in described:
@@ -107,7 +110,9 @@ def test_evaluation_images_are_only_resized(spark, awkward_tables):
     images = readable_images(awkward_tables)
     marked = read_table(spark, awkward_tables, "lesion_images").withColumn("split", F.lit("val"))
     for row in augment(marked, "path", SIZE, seed=1, epoch=1, split="split").collect():
-        np.testing.assert_allclose(np.frombuffer(row.image, np.uint8), slow_resize(images[row.path], SIZE).ravel(), atol=0.51)
+        np.testing.assert_allclose(
+            np.frombuffer(row.image, np.uint8), slow_resize(images[row.path], SIZE).ravel(), atol=0.51
+        )
 
 
 def test_the_lesion_network_learns_and_can_be_fine_tuned(spark, medium_tables, output_dir):
@@ -120,7 +125,9 @@ def test_the_lesion_network_learns_and_can_be_fine_tuned(spark, medium_tables, o
     assert written(output_dir, "auc")[0]["macro_auc"] > 0.8
     assert Network.from_table(spark.read.parquet(f"{output_dir}/best_network")).shapes[-1] == (64, 5)
 
-    tuned = lesion_pretrained_finetune(spark, medium_tables, pretrained=f"{output_dir}/best_network", epochs=8).collect()
+    tuned = (
+        lesion_pretrained_finetune(spark, medium_tables, pretrained=f"{output_dir}/best_network", epochs=8).collect()
+    )
     assert np.mean([row.class_name == row.predicted_class for row in tuned]) >= 0.6
 
 
@@ -155,8 +162,12 @@ def test_emotions_are_learnt_and_the_stored_model_scores_new_texts(spark, medium
 
 def test_labels_outside_the_train_split_have_no_influence(spark, awkward_tables, tmp_path):
     texts = read_rows(awkward_tables, "emotion_texts")
-    relabelled = write_table(tmp_path, "emotion_texts", [row if row["split"] == "train" else row | {"label": 1} for row in texts])
-    first, second = (records(emotion_classification(spark, folder), "text_id") for folder in (awkward_tables, relabelled))
+    relabelled = write_table(
+        tmp_path, "emotion_texts", [row if row["split"] == "train" else row | {"label": 1} for row in texts]
+    )
+    first, second = (
+        records(emotion_classification(spark, folder), "text_id") for folder in (awkward_tables, relabelled)
+    )
     assert {row["prediction"] for row in first} == {0, 2, 5}
     assert [row["confidence"] for row in first] == pytest.approx([row["confidence"] for row in second])
     assert all(1 / 6 <= row["confidence"] <= 1 for row in first)

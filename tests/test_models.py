@@ -56,7 +56,11 @@ def test_a_stored_linear_model_must_fit_the_data(spark):
 
 @pytest.mark.parametrize(
     ("network", "width", "n_classes"),
-    [(Network.dense(5, [4, 3], 2), 5, 2), (Network.dense(5, [4], 3), 5, 3), (Network.convolutional(8, 2, [3], 3), 192, 3)],
+    [
+        (Network.dense(5, [4, 3], 2), 5, 2),
+        (Network.dense(5, [4], 3), 5, 3),
+        (Network.convolutional(8, 2, [3], 3), 192, 3),
+    ],
 )
 def test_network_gradients_match_finite_differences(network, width, n_classes):
     rng = np.random.default_rng(1)
@@ -68,7 +72,9 @@ def test_network_gradients_match_finite_differences(network, width, n_classes):
         return (loss + l2 / 2 * sum((layer[:-1] ** 2).sum() for layer in network.layers(parameters))) / 6
 
     nudges = 1e-6 * np.eye(len(network.parameters))
-    expected = [(objective(network.parameters + nudge) - objective(network.parameters - nudge)) / 2e-6 for nudge in nudges]
+    expected = [
+        (objective(network.parameters + nudge) - objective(network.parameters - nudge)) / 2e-6 for nudge in nudges
+    ]
     np.testing.assert_allclose(network.gradient(rows, labels, l2)[0], expected, atol=1e-6)
 
 
@@ -148,7 +154,13 @@ def slow_tree(flowers: list[dict], classes: list[str], node: int = 1) -> list[di
             candidates.append((sum(len(side) * gini(side) for side in sides) / len(flowers), measure, threshold, sides))
     lowest = min((candidate[0] for candidate in candidates), default=0)
     _, measure, threshold, sides = next((own for own in candidates if own[0] <= lowest + 1e-12), (0, None, None, []))
-    described = {"node": node, "measure": measure, "threshold": threshold, "n_rows": len(flowers), "class_counts": counts}
+    described = {
+        "node": node,
+        "measure": measure,
+        "threshold": threshold,
+        "n_rows": len(flowers),
+        "class_counts": counts,
+    }
     described |= {"gini": gini(flowers), "prediction": classes[counts.index(max(counts))]}
     return [described] + [row for child, side in enumerate(sides) for row in slow_tree(side, classes, 2 * node + child)]
 
@@ -157,13 +169,17 @@ def slow_tree(flowers: list[dict], classes: list[str], node: int = 1) -> list[di
 def test_the_exact_tree_matches_brute_force(spark, request, tables):
     folder = request.getfixturevalue(tables)
     flowers = [
-        row for row in read_rows(folder, "flowers") if row["species"] and all(is_number(row[name]) for name in FLOWER_MEASURES)
+        row
+        for row in read_rows(folder, "flowers")
+        if row["species"] and all(is_number(row[name]) for name in FLOWER_MEASURES)
     ]
     expected = slow_tree(flowers, sorted({row["species"] for row in flowers}))
     assert_same_rows(records(tree_node_report(spark, folder)), expected)
 
 
 def test_identical_flowers_of_two_species_make_a_leaf(spark, tmp_path):
-    twins = [{"flower_id": key, "species": name, **dict.fromkeys(FLOWER_MEASURES, 1.0)} for key, name in enumerate("ba")]
+    twins = [
+        {"flower_id": key, "species": name, **dict.fromkeys(FLOWER_MEASURES, 1.0)} for key, name in enumerate("ba")
+    ]
     (root,) = tree_node_report(spark, write_table(tmp_path, "flowers", twins)).collect()
     assert tuple(root) == (1, None, None, 2, [1, 1], 0.5, "a")

@@ -20,7 +20,10 @@ def skewed(spark):
     rng = random.Random(1)
     groups = ["hot"] * 1000 + [None] * 300 + [f"small {number // 3}" for number in range(700)]
     values = [None, float("nan"), float("inf"), -0.0, 0.0, *range(30)]
-    rows = [(group, key, value if (value := rng.choice(values)) is None else float(value)) for key, group in enumerate(groups)]
+    rows = [
+        (group, key, value if (value := rng.choice(values)) is None else float(value))
+        for key, group in enumerate(groups)
+    ]
     return spark.createDataFrame(rng.sample(rows, len(rows)), "grp string, id bigint, value double").cache()
 
 
@@ -90,5 +93,7 @@ def test_rolling_mean_is_seamless_across_stretches(spark, stretch_rows):
 
 def test_trailing_mean_takes_the_highest_orders(spark):
     rows = [(1, -(2**63), 100.0), (1, 5, 1.0), (1, 9, 2.0), (2, 0, 7.0)]
-    found = trailing_mean(spark.createDataFrame(rows, "run int, step bigint, value double"), ["run"], "step", "value", 2)
+    found = trailing_mean(
+        spark.createDataFrame(rows, "run int, step bigint, value double"), ["run"], "step", "value", 2
+    )
     assert sorted(map(tuple, found.collect())) == [(1, 9, 2, 1.5), (2, 0, 1, 7.0)]

@@ -33,7 +33,9 @@ def all_distances(vectors: np.ndarray, metric: str = "euclidean") -> np.ndarray:
         unit = centred / np.linalg.norm(centred, axis=1, keepdims=True)
         distances = 1 - unit @ unit.T
     else:
-        distances = np.array([np.linalg.norm(vectors - own, 1 if metric == "manhattan" else 2, axis=1) for own in vectors])
+        distances = np.array(
+            [np.linalg.norm(vectors - own, 1 if metric == "manhattan" else 2, axis=1) for own in vectors]
+        )
     return distances + np.diag(np.full(len(vectors), np.inf))
 
 
@@ -108,7 +110,9 @@ def test_pruning_tiling_and_a_third_of_copies_leave_the_graph_exact(spark, monke
 def test_tiny_collections(spark, n):
     points = points_of(spark, np.arange(2.0 * n).reshape(n, 2) ** 2)
     graph = records(neighbors.nearest_neighbors(points, 15, recall=0.9), "id")
-    assert [sorted(row["neighbors"]) for row in graph] == [[other for other in range(n) if other != own] for own in range(n)]
+    assert [sorted(row["neighbors"]) for row in graph] == [
+        [other for other in range(n) if other != own] for own in range(n)
+    ]
     placed = lay_out(points, [Tsne(), Umap()], sweeps=1).collect()
     assert len(placed) == 2 * n and np.isfinite([[row.x, row.y] for row in placed]).all()
 
@@ -118,7 +122,9 @@ def test_approximate_neighbours_reach_their_recall_with_true_distances(spark, me
     ids, pixels, _ = complete_vectors(medium_tables, GARMENTS)
     distances = all_distances(pixels / 255)
     rows = records(knn_graph_approximate(spark, medium_tables), "image_id", "place")
-    found, others = matrix_of(rows, "distance", len(ids)), np.searchsorted(ids, matrix_of(rows, "neighbor_id", len(ids)))
+    found, others = matrix_of(rows, "distance", len(ids)), np.searchsorted(
+        ids, matrix_of(rows, "neighbor_id", len(ids))
+    )
     assert all(len(set(own)) == 15 for own in others) and (np.diff(found) >= 0).all()
     np.testing.assert_allclose(found, np.take_along_axis(distances, others, axis=1), atol=1e-9)
     assert (found <= np.sort(distances)[:, 14:15] + 1e-9).mean() >= 0.94
@@ -127,7 +133,9 @@ def test_approximate_neighbours_reach_their_recall_with_true_distances(spark, me
 def test_affinities_meet_the_perplexity_and_are_symmetric(spark, medium_tables):
     ids, features, _ = complete_vectors(medium_tables, BIOPSIES)
     rows = records(perplexity_affinities(spark, medium_tables), "sample_id", "place")
-    distance, sigma, p, joint = (matrix_of(rows, name, len(ids)) for name in ("distance", "sigma", "conditional_p", "joint_p"))
+    distance, sigma, p, joint = (
+        matrix_of(rows, name, len(ids)) for name in ("distance", "sigma", "conditional_p", "joint_p")
+    )
     assert (distance <= np.sort(all_distances(standardized(features)))[:, 89:90] + 1e-9).mean() >= 0.9
     weights = np.exp((distance[:, :1] ** 2 - distance**2) / (2 * sigma**2))
     np.testing.assert_allclose(p, weights / weights.sum(axis=1, keepdims=True))
@@ -152,7 +160,9 @@ def layout_quality(medium_tables):
 
     def measure(rows: list[dict]) -> tuple[float, float]:
         nearest = all_distances(np.array([[row["x"], row["y"]] for row in rows])).argsort(axis=1)[:, :15]
-        return (labels[nearest] == labels[:, None]).mean(), (np.take_along_axis(ranks, nearest, 1) < len(ranks) / 20).mean()
+        return (labels[nearest] == labels[:, None]).mean(), (
+            np.take_along_axis(ranks, nearest, 1) < len(ranks) / 20
+        ).mean()
 
     return measure
 

@@ -90,7 +90,9 @@ def test_each_encoder_learns_from_its_own_rows_only(spark):
 def test_stored_scalers_apply_to_other_rows(spark, small_tables, tmp_path):
     scaled = records(standard_scale(spark, small_tables, str(tmp_path / "standard")), "sample_id")
     scaler = StandardScaler.from_table(spark.read.parquet(str(tmp_path / "standard" / "scaler")))
-    np.testing.assert_allclose(scaler.apply(complete_vectors(small_tables, BIOPSIES)[1]), [row["scaled"] for row in scaled])
+    np.testing.assert_allclose(
+        scaler.apply(complete_vectors(small_tables, BIOPSIES)[1]), [row["scaled"] for row in scaled]
+    )
 
     minmax_scale(spark, small_tables, str(tmp_path / "minmax"))
     ranges = MinMaxScaler.from_table(spark.read.parquet(str(tmp_path / "minmax" / "scaler")))

@@ -54,7 +54,9 @@ def test_ingestion_keeps_exactly_the_visible_class_files(spark, awkward_tables,
     expected = {
         row["path"]: row["pixels"]
         for row in images
-        if row["pixels"] and row["path"].count("/") == 1 and all(name[:1] not in ("", ".") for name in row["path"].split("/"))
+        if row["pixels"]
+        and row["path"].count("/") == 1
+        and all(name[:1] not in ("", ".") for name in row["path"].split("/"))
     }
     found = records(lesion_folder_ingest(spark, awkward_tables, output_dir), "path")
     classes = sorted({path.split("/")[0] for path in expected})
@@ -75,7 +77,11 @@ def test_ingesting_an_existing_tree(spark, tmp_path):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(b"abc")
     found = records(ingest_folder_tree(spark, str(tmp_path)), "path")
-    assert [(row["path"], row["label"]) for row in found] == [("big dog/50%.png", 0), ("cat/1.png", 1), ("cat/2 (copy).png", 1)]
+    assert [(row["path"], row["label"]) for row in found] == [
+        ("big dog/50%.png", 0),
+        ("cat/1.png", 1),
+        ("cat/2 (copy).png", 1),
+    ]
 
 
 def test_output_is_never_overwritten(spark, output_dir):

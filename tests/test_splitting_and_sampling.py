@@ -46,7 +46,9 @@ def test_leftover_rows_go_to_the_largest_remainders_then_the_first_class():
 
 def test_splits_fill_their_quotas_exactly(examples):
     n = examples.dropna().count()
-    three, two = three_way_split(examples, "id", "label"), train_test_split(examples, "id", "label", 0.2, val_of_rest=0.1)
+    three, two = three_way_split(examples, "id", "label"), train_test_split(
+        examples, "id", "label", 0.2, val_of_rest=0.1
+    )
     assert counts_of(examples, three) == three.quotas
     assert counts_of(examples, two) == two.quotas
     assert (three.size(), three.size("test")) == (n, math.ceil(math.ceil(0.3 * n) / 2))
@@ -88,7 +90,9 @@ def test_invalid_split_parameters(examples):
 
 
 def test_passenger_split_reports_its_class_shares(spark, awkward_tables, output_dir):
-    found = Counter((row.split, str(row.label)) for row in stratified_split(spark, awkward_tables, output_dir).collect())
+    found = Counter(
+        (row.split, str(row.label)) for row in stratified_split(spark, awkward_tables, output_dir).collect()
+    )
     assert found == {(row["split"], row["class_name"]): row["n_rows"] for row in written(output_dir, "class_shares")}
 
 

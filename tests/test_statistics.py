@@ -43,7 +43,9 @@ def test_quantiles_are_exact_however_many_scans_they_take(spark, monkeypatch, lo
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.one_of(st.none(), st.just(float("nan")), st.integers(-3, 3).map(lambda value: value / 4)), max_size=9))
+@given(
+    st.lists(st.one_of(st.none(), st.just(float("nan")), st.integers(-3, 3).map(lambda value: value / 4)), max_size=9)
+)
 def test_distribution_shape_matches_pandas(spark, values):
     series = pd.Series(values, dtype=float)
     (found,) = records(shape_of_distributions(spark.createDataFrame([(value,) for value in values], "x double"), ["x"]))
@@ -78,7 +80,11 @@ def test_histogram_matches_numpy(spark):
 
 def test_histogram_of_too_many_groups_to_broadcast(spark):
     rows = spark.range(24_000).select((F.col("id") % 12_000).alias("grp"), F.col("id").alias("x"))
-    assert dict(histogram(rows, "x", 3, by=["grp"]).groupBy("bin").sum("n_rows").collect()) == {0: 12_000, 1: 0, 2: 12_000}
+    assert dict(histogram(rows, "x", 3, by=["grp"]).groupBy("bin").sum("n_rows").collect()) == {
+        0: 12_000,
+        1: 0,
+        2: 12_000,
+    }
 
 
 @pytest.mark.parametrize(("sizes", "balanced"), [([9, 10, 11], False), ([10, 10, 11], True), ([5], False)])

@@ -43,7 +43,9 @@ def test_episodes_are_emitted_once_when_their_last_step_arrives(spark, tmp_path,
         deliver(tmp_path / "inbox", "transitions", list(steps))
         log = arriving_files(spark, str(tmp_path / "inbox"), "transitions")
         start_episode_totals(log, output_dir, piece_steps=piece_steps).awaitTermination()
-        return sorted((row.episode, row.n_steps, row.total_reward) for row in read_episode_totals(spark, output_dir).collect())
+        return sorted(
+            (row.episode, row.n_steps, row.total_reward) for row in read_episode_totals(spark, output_dir).collect()
+        )
 
     short = step(0, 0, 5.0, ends=True)
     long = [step(1, number, ends=number == 4) for number in range(5)]
@@ -57,7 +59,9 @@ def test_episodes_are_emitted_once_when_their_last_step_arrives(spark, tmp_path,
 def test_metrics_resume_after_a_failure_around_the_commit(spark, tmp_path, output_dir, monkeypatch, committed):
     def catch_up(*outputs: dict) -> tuple[int, int]:
         deliver(tmp_path / "inbox", "model_outputs", list(outputs))
-        start_running_metrics(arriving_files(spark, str(tmp_path / "inbox"), "model_outputs"), output_dir).awaitTermination()
+        start_running_metrics(
+            arriving_files(spark, str(tmp_path / "inbox"), "model_outputs"), output_dir
+        ).awaitTermination()
         (row,) = read_running_metrics(spark, output_dir).collect()
         return row.n_examples, row.n_correct
 
@@ -77,7 +81,9 @@ def test_the_monitor_keeps_the_highest_episodes_whenever_they_arrive(spark, tmp_
     runs = spark.createDataFrame([(1, 5.0)], "run_id bigint, solved_reward double")
 
     def catch_up(rewards: dict[int, float]) -> tuple:
-        deliver(tmp_path / "inbox", "transitions", [step(episode, 0, reward, True) for episode, reward in rewards.items()])
+        deliver(
+            tmp_path / "inbox", "transitions", [step(episode, 0, reward, True) for episode, reward in rewards.items()]
+        )
         log = arriving_files(spark, str(tmp_path / "inbox"), "transitions")
         start_reward_monitor(log, runs, output_dir, window=2).awaitTermination()
         return tuple(read_reward_monitor(spark, output_dir).first())

@@ -59,7 +59,9 @@ def test_tree_jobs(spark, medium_tables, output_dir, job, label, required):
 def test_survival_logistic_metrics_follow_from_its_predictions(spark, medium_tables, output_dir):
     (metrics,) = records(survival_logistic_evaluation(spark, medium_tables, output_dir))
     predictions = written(output_dir, "predictions")
-    positives, negatives = (np.array([row["score"] for row in predictions if row["label"] == label]) for label in (1, 0))
+    positives, negatives = (
+        np.array([row["score"] for row in predictions if row["label"] == label]) for label in (1, 0)
+    )
     assert metrics["n_test"] == len(predictions) == math.ceil(0.3 * (metrics["n_train"] + metrics["n_test"]))
     assert (metrics["tp"], metrics["fp"]) == ((positives >= 0.5).sum(), (negatives >= 0.5).sum())
     assert metrics["roc_auc"] == pytest.approx((np.sign(positives[:, None] - negatives).mean() + 1) / 2)
@@ -81,7 +83,9 @@ def test_cross_validation(spark, medium_tables):
         scores, n = np.array([row["f1"] for row in folds]), sum(row["n_test"] for row in folds)
         assert [row["n_test"] for row in folds] == [len(range(fold, n, 5)) for fold in range(5)]
         assert scores.mean() >= required
-        assert folds[0]["ci_high"] == pytest.approx(scores.mean() + 2.776445 * scores.std(ddof=1) / math.sqrt(5), abs=1e-12)
+        assert folds[0]["ci_high"] == pytest.approx(
+            scores.mean() + 2.776445 * scores.std(ddof=1) / math.sqrt(5), abs=1e-12
+        )
 
 
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
@@ -94,7 +98,9 @@ def test_logistic_coefficients_are_optimal(spark, request, tables):
     weights = np.array(found["weights"])
     margins = z @ weights + found["intercept"]
     errors = 1 / (1 + np.exp(-margins)) - labels
-    assert found["objective"] == pytest.approx((np.logaddexp(0, margins).sum() - margins @ labels + weights @ weights / 2) / len(z))
+    assert found["objective"] == pytest.approx(
+        (np.logaddexp(0, margins).sum() - margins @ labels + weights @ weights / 2) / len(z)
+    )
     assert found["accuracy"] == ((margins >= 0) == labels).mean()
     assert np.abs([*(z.T @ errors + weights), errors.sum()]).max() < 1e-2
 
@@ -171,10 +177,14 @@ def test_the_run_store_merges_equal_settings_however_they_are_loaded(spark, awkw
     run_request_validation(spark, awkward_tables, str(tmp_path / "checked"))
     runs = defaultdict(list)
     for request in written(tmp_path / "checked", "valid"):
-        runs[tuple(request[name] for name in vars(RunSettings()))].append((request["submitted_at"], request["request_id"]))
+        runs[tuple(request[name] for name in vars(RunSettings()))].append(
+            (request["submitted_at"], request["request_id"])
+        )
     store = str(tmp_path / "store")
     found = records(run_store_upsert(spark, awkward_tables, store))
-    assert {row["first_request_id"]: row["n_requests"] for row in found} == {min(own)[1]: len(own) for own in runs.values()}
+    assert {row["first_request_id"]: row["n_requests"] for row in found} == {
+        min(own)[1]: len(own) for own in runs.values()
+    }
     assert len({row["run_key"] for row in found}) == len(found)
     assert_same_rows(records(run_store_upsert(spark, awkward_tables, store, loads=1)), found)
     assert_same_rows(records(run_store_upsert(spark, awkward_tables, loads=3)), found)
