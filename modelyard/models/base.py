@@ -1,11 +1,12 @@
 """What the classifiers share: views of the training blocks, softmax, and scoring a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from modelyard.functions.arrays import argmax
 from modelyard.operators.blocks import Block, map_blocks
 
 # Picks the rows and features that one model sees in a block, and returns them with their class numbers.
@@ -51,13 +52,21 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return np.exp(log_softmax(logits))
 
 
-def predict(
-    df: DataFrame, model: Classifier, keep: Sequence[str], prepare: Transform = np.asarray, features: str = "features"
-) -> DataFrame:
+def predict(df: DataFrame, model: Classifier, keep: Sequence[str], prepare: Transform = np.asarray) -> DataFrame:
     """The ``keep`` columns with ``probs`` and ``prediction``, the first most probable class."""
 
     def score(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         probs = model.probabilities(prepare(rows))
         return probs, probs.argmax(axis=1)
 
-    return map_blocks(df, keep, [features], score, "probs array<double>, prediction int")
+    return map_blocks(df, keep, ["features"], score, "probs array<double>, prediction int")
+
+
+def predict_each(df: DataFrame, models: Mapping[str, tuple[Transform, Classifier]], keep: Sequence[str]) -> DataFrame:
+    """Like ``predict`` for several models with their preparation, in one scan. The results are stacked by ``model``."""
+
+    def score(rows: np.ndarray) -> list[np.ndarray]:
+        return [model.probabilities(prepare(rows)) for prepare, model in models.values()]
+
+    wide = map_blocks(df, keep, ["features"], score, ", ".join(f"`{name}` array<double>" for name in models))
+    return wide.unpivot(list(keep), list(models), "model", "probs").withColumn("prediction", argmax("probs"))

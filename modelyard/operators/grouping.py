@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,8 +23,9 @@ def with_group_stats(
     A window would send a whole group to one task. Instead rows are salted by ``row_key``, and a group's statistics
     are copied once for each salt that it holds: a hot group reaches every reducer and a small one stays small.
     """
-    salts = SALTS_PER_REDUCER * shuffle_width(df.sparkSession)
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*row_key), F.lit(salts)))
+    # A shift, unlike a remainder, cannot be null. The join then adds no test to one side, and both share their input.
+    bits = (SALTS_PER_REDUCER * shuffle_width(df.sparkSession) - 1).bit_length()
+    salted = df.withColumn("_salt", F.shiftright(F.xxhash64(*row_key), 64 - bits))
     aggregates = [column.alias(name) for name, column in stats.items()]
     groups = salted.groupBy(*by).agg(F.collect_set("_salt").alias("_salts"), *aggregates)
     copies = groups.select(*by, F.explode("_salts").alias("_salt"), *stats)
@@ -79,20 +80,18 @@ def crosstab(df: DataFrame, first: str, second: str) -> DataFrame:
 
 def class_counts(classes: DataFrame, by: str, label: str, max_std: int = 1) -> DataFrame:
     """Count and share of each class within ``by``; ``balanced`` if the counts' sample std is below ``max_std``."""
-    dataset = Window.partitionBy(by)
     # Counts like 9, 10, 11 sit exactly on the limit, so the variance is compared in whole numbers.
-    count = F.col("n_rows").cast("decimal(18, 0)")
-    k, total = F.count("*").over(dataset), F.sum(count).over(dataset)
-    spread = k * F.sum(count * count).over(dataset) - total * total
-    return crosstab(classes, by, label).withColumns(
-        {
-            "share": F.col("n_rows") / total.cast("double"),
-            "n_classes": k,
-            "smallest": F.min("n_rows").over(dataset),
-            "largest": F.max("n_rows").over(dataset),
-            "balanced": spread < k * (k - 1) * max_std**2,
-        }
-    )
+    count, k = F.col("n_rows").cast("decimal(18, 0)"), F.count("*")
+    spread = k * F.sum(count * count) - F.sum(count) * F.sum(count)
+    stats = {
+        "total": F.sum("n_rows"),
+        "n_classes": k,
+        "smallest": F.min("n_rows"),
+        "largest": F.max("n_rows"),
+        "balanced": spread < k * (k - 1) * max_std**2,
+    }
+    described = with_group_stats(crosstab(classes, by, label), [by], [label], stats)
+    return described.select(by, label, "n_rows", (F.col("n_rows") / F.col("total")).alias("share"), *list(stats)[1:])
 
 
 def outcome_rates(df: DataFrame, factors: Sequence[str], outcome: str) -> DataFrame:

@@ -82,14 +82,10 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("n_rows"), F.lit(len(df.columns)).alias("n_columns"), types.alias("column_types"))
 
 
-def dataset_shape(df: DataFrame, vector: str, label: str) -> DataFrame:
-    """One row: the number of samples, features and classes of a data set."""
-    per_class = df.groupBy(label).agg(F.count("*").alias("n"), F.max(F.size(vector)).alias("width"))
-    return per_class.agg(
-        F.zeroifnull(F.sum("n")).alias("n_samples"),
-        F.max("width").alias("n_features"),
-        F.count(label).alias("n_classes"),
-    )
+def dataset_shape(class_sizes: DataFrame, label: str, width: int) -> DataFrame:
+    """One row: the number of samples, features and classes, from ``n_rows`` per label (null for unlabelled rows)."""
+    n_samples = F.zeroifnull(F.sum("n_rows")).alias("n_samples")
+    return class_sizes.agg(n_samples, F.lit(width).alias("n_features"), F.count(label).alias("n_classes"))
 
 
 def quantile_table(df: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:

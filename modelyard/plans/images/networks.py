@@ -67,12 +67,12 @@ def _evaluate(lesions: _Lesions, trained: TrainedNetwork, network: Network, outp
     """Score the test images with ``network``, write the run's tables and return the predictions."""
     spark = output.spark
     test = lesions.rows.where(F.col("split") == "test")
-    predictions = output.write("predictions", predict(test, network, ["path", "label"]))
+    predictions = output.write("predictions", predict(test, network, ["path", "split", "label"]))
     output.write_all(
-        auc=lambda: one_vs_rest_areas(predictions, []),
-        confusion=lambda: confusion_cells(predictions, []),
-        class_metrics=lambda: class_report(predictions, []),
-        metrics=lambda: averaged_metrics(predictions, []),
+        auc=lambda: one_vs_rest_areas(predictions, ["split"]),
+        confusion=lambda: confusion_cells(predictions, ["split"]),
+        class_metrics=lambda: class_report(predictions, ["split"]),
+        metrics=lambda: averaged_metrics(predictions, ["split"]),
         history=local_table(spark, trained.history, HISTORY_SCHEMA),
         best_network=trained.best.to_table(spark),
         classes=local_table(spark, enumerate(lesions.classes), "label int, class_name string"),

@@ -13,7 +13,7 @@ from modelyard.streaming.episodes import (
     start_episode_totals,
     start_reward_monitor,
 )
-from modelyard.streaming.files import replay_table
+from modelyard.streaming.files import backfill
 from modelyard.streaming.metrics import read_running_metrics, start_running_metrics
 
 
@@ -22,7 +22,7 @@ def stream_episode_totals(
 ) -> DataFrame:
     """Each episode's length and reward, emitted once, as soon as all of its steps have arrived."""
     target = output_dir or scratch_path(spark, "stream_episode_totals")
-    start_episode_totals(replay_table(spark, data_dir, "transitions", batches), target).awaitTermination()
+    backfill(spark, data_dir, "transitions", batches, lambda steps: start_episode_totals(steps, target))
     return read_episode_totals(spark, target)
 
 
@@ -31,7 +31,7 @@ def stream_running_metrics(
 ) -> DataFrame:
     """Loss and accuracy per model, split and epoch, updated batch by batch as outputs arrive."""
     target = output_dir or scratch_path(spark, "stream_running_metrics")
-    start_running_metrics(replay_table(spark, data_dir, "model_outputs", batches), target).awaitTermination()
+    backfill(spark, data_dir, "model_outputs", batches, lambda outputs: start_running_metrics(outputs, target))
     return read_running_metrics(spark, target)
 
 
@@ -40,6 +40,6 @@ def stream_reward_monitor(
 ) -> DataFrame:
     """Each run's mean reward over its latest episodes against its solved threshold, updated as steps arrive."""
     target = output_dir or scratch_path(spark, "stream_reward_monitor")
-    steps, runs = replay_table(spark, data_dir, "transitions", batches), read_table(spark, data_dir, "training_runs")
-    start_reward_monitor(steps, runs, target, window).awaitTermination()
+    runs = read_table(spark, data_dir, "training_runs")
+    backfill(spark, data_dir, "transitions", batches, lambda steps: start_reward_monitor(steps, runs, target, window))
     return read_reward_monitor(spark, target)

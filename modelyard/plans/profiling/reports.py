@@ -1,6 +1,6 @@
 """End-to-end exploration of a table or a data set, stored as a folder of report tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import DEFAULT_SEED, seeded_hash
 from modelyard.operators.distributions import element_counts, histogram
-from modelyard.operators.grouping import class_counts, value_counts
+from modelyard.operators.grouping import class_counts
 from modelyard.operators.moments import Moments, none_if_nan, pairwise_correlations, vector_moments
 from modelyard.operators.ordering import first_per_group
 from modelyard.operators.profiling import dataset_shape, profile_columns, table_shape
@@ -17,7 +17,7 @@ from modelyard.operators.quantiles import summarize
 from modelyard.sources.catalog import read_table
 from modelyard.sources.datasets import FLOWER_MEASURES, VectorDataset, dataset_named
 from modelyard.sources.small import local_table
-from modelyard.sources.workspace import JobOutput
+from modelyard.sources.workspace import JobOutput, materialize
 
 FEATURE_SCHEMA = "feature int, n bigint, mean double, std double, target_r double, r_rank int, mean_rank int"
 PREVIEW_ROWS = 8
@@ -70,12 +70,13 @@ def _feature_rows(moments: Moments | None) -> list[tuple]:
     return [(feature, moments.n, *own) for feature, own in enumerate(figures)]
 
 
-def _overview(rows: DataFrame, dataset: VectorDataset) -> dict[str, DataFrame]:
-    return {
-        "shape": dataset_shape(rows, dataset.vector, dataset.label),
-        "classes": value_counts(rows, dataset.label),
-        "preview": rows.orderBy(dataset.key).limit(PREVIEW_ROWS),
-    }
+def _overview(rows: DataFrame, dataset: VectorDataset, output: JobOutput) -> dict[str, Callable[[], DataFrame]]:
+    def shape() -> DataFrame:
+        sizes = materialize(rows.groupBy(dataset.label).agg(F.count("*").alias("n_rows")), "class-sizes")
+        output.write("classes", sizes.dropna())
+        return dataset_shape(sizes, dataset.label, dataset.width)
+
+    return {"shape": shape, "preview": lambda: rows.orderBy(dataset.key).limit(PREVIEW_ROWS)}
 
 
 def _explore_features(
@@ -94,7 +95,7 @@ def _explore_features(
         histograms=lambda: histogram(values, "value", 30, ["feature", dataset.label]),
         report=local_table(output.spark, report, FEATURE_SCHEMA),
         top_correlations=local_table(output.spark, pairs, "feature_a int, feature_b int, r double"),
-        **_overview(rows, dataset),
+        **_overview(rows, dataset, output),
     )["report"]
 
 
@@ -106,7 +107,7 @@ def _explore_images(rows: DataFrame, dataset: VectorDataset, output: JobOutput)
 
     at_random = [seeded_hash(DEFAULT_SEED, dataset.key), dataset.key]
     samples = first_per_group(rows.dropna(subset=dataset.label), [dataset.label], at_random, 1).drop("place")
-    return output.write_all(report=intensity_histogram, samples=samples, **_overview(rows, dataset))["report"]
+    return output.write_all(report=intensity_histogram, samples=samples, **_overview(rows, dataset, output))["report"]
 
 
 def explore_dataset(

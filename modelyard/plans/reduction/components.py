@@ -1,12 +1,12 @@
 """Covariances and principal components, and what reducing to them costs a model."""
 
-from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import DEFAULT_SEED
-from modelyard.models.base import predict, split_view
+from modelyard.models.base import Transform, predict_each, split_view
 from modelyard.models.network import Network, NetworkSettings, network_trainer
 from modelyard.operators.blocks import Block, CachedBlocks, map_blocks
 from modelyard.operators.metrics import is_correct, outcome_counts, outcome_metrics
@@ -19,6 +19,7 @@ from modelyard.sources.small import local_table
 from modelyard.sources.workspace import JobOutput
 
 ABLATION_LAYERS = (64, 32)
+VARIANT_SCHEMA = "variant string, n_test bigint, n_features int, variance_kept double, n_params bigint"
 
 
 def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +54,33 @@ def pca_projection(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def _with_variants(variants: dict[str, StandardScaler | PrincipalComponents], block: Block) -> Block:
-    return block | {name: transform.apply(block["features"]) for name, transform in variants.items()}
+class _Variant(NamedTuple):
+    """One way to prepare the features: the transform, the width it leaves and the share of variance it keeps."""
+
+    prepare: Transform
+    width: int
+    variance_kept: float
+
+    @classmethod
+    def of(cls, components: PrincipalComponents) -> "_Variant":
+        return cls(components.apply, len(components.axes), float(components.ratios.sum()))
+
+
+def _train_variants(blocks: CachedBlocks, variants: dict[str, _Variant], epochs: int, seed: int) -> dict[str, Network]:
+    def with_variants(block: Block) -> Block:
+        return block | {name: variant.prepare(block["features"]) for name, variant in variants.items()}
+
+    trainers = [
+        network_trainer(
+            Network.dense(variant.width, ABLATION_LAYERS, BIOPSIES.n_classes, seed),
+            split_view("train", features=name),
+            split_view("val", features=name),
+            NetworkSettings(epochs, tolerance=1e-4, seed=seed),
+        )
+        for name, variant in variants.items()
+    ]
+    with blocks.map(with_variants) as prepared:
+        return {name: trained.best for name, trained in zip(variants, prepared.fit(*trainers))}
 
 
 def pca_ablation(
@@ -62,8 +88,8 @@ def pca_ablation(
 ) -> DataFrame:
     """The same network on all biopsy features, on 95% of their variance and on two components: quality against size.
 
-    A tenth of the training rows decides when each network stops. Writes ``variance`` and ``test_points``, the test
-    rows on two components with the misclassified ones marked.
+    A tenth of the training rows decides when each network stops. Writes ``variance``, the test ``predictions``, and
+    ``test_points``: the test rows on two components, with the misclassified ones marked.
     """
     examples = BIOPSIES.examples(spark, data_dir)
     split = train_test_split(examples, "id", "label", test=0.2, seed=seed, val_of_rest=0.1).require_training_rows()
@@ -72,41 +98,26 @@ def pca_ablation(
     with CachedBlocks.shuffled(fitting, "id", split.size() * BIOPSIES.width, seed) as blocks:
         moments = cached_moments(blocks, covariance=True)
         components = PrincipalComponents.of(moments, StandardScaler.of(moments))
-        reduced = {"pca_95": components.first(components.needed_for(0.95)), "pca_2": components.first(2)}
-        variants = {"all": components.scaler, **reduced}
-        widths = {"all": BIOPSIES.width} | {name: len(kept.axes) for name, kept in reduced.items()}
-        trainers = [
-            network_trainer(
-                Network.dense(width, ABLATION_LAYERS, BIOPSIES.n_classes, seed),
-                split_view("train", name),
-                split_view("val", name),
-                NetworkSettings(epochs, tolerance=1e-4, seed=seed),
-            )
-            for name, width in widths.items()
-        ]
-        with blocks.map(partial(_with_variants, variants)) as prepared:
-            networks = {name: trained.best for name, trained in zip(widths, prepared.fit(*trainers))}
+        plane = components.first(2)
+        variants = {
+            "all": _Variant(components.scaler.apply, BIOPSIES.width, 1.0),
+            "pca_95": _Variant.of(components.first(components.needed_for(0.95))),
+            "pca_2": _Variant.of(plane),
+        }
+        networks = _train_variants(blocks, variants, epochs, seed)
 
     output = JobOutput.create(spark, "pca_ablation", output_dir)
-    plane = map_blocks(
-        test, ["id", "label"], ["features"], lambda x: [reduced["pca_2"].apply(x)], "point array<double>"
-    )
-    points = (
-        predict(plane, networks["pca_2"], plane.columns, features="point").withColumn("misclassified", ~is_correct())
-    )
+    located = map_blocks(test, test.columns, ["features"], lambda own: plane.apply(own).T, "pc1 double, pc2 double")
+    models = {name: (variant.prepare, networks[name]) for name, variant in variants.items()}
+    predictions = output.write("predictions", predict_each(located, models, ["id", "label", "pc1", "pc2"]))
+    points = predictions.where(F.col("model") == "pca_2").withColumn("misclassified", ~is_correct())
     output.write_all(test_points=points, variance=components.spectrum(spark, 0.95))
 
-    def evaluated(name: str) -> DataFrame:
-        kept = float(reduced[name].ratios.sum()) if name in reduced else 1.0
-        outcomes = predict(test, networks[name], ["label"], variants[name].apply).agg(*outcome_counts())
-        return outcomes.select(
-            F.lit(name).alias("variant"),
-            F.lit(split.size("test")).cast("bigint").alias("n_test"),
-            F.lit(widths[name]).alias("n_features"),
-            F.lit(kept).alias("variance_kept"),
-            F.lit(len(networks[name].parameters)).cast("bigint").alias("n_params"),
-            outcome_metrics()["f1"].alias("f1"),
-            (F.col("fp") + F.col("fn")).alias("n_wrong"),
-        )
-
-    return reduce(DataFrame.unionByName, map(evaluated, variants))
+    sizes = [
+        (name, split.size("test"), variant.width, variant.variance_kept, len(networks[name].parameters))
+        for name, variant in variants.items()
+    ]
+    outcomes = predictions.groupBy(F.col("model").alias("variant")).agg(*outcome_counts())
+    f1, n_wrong = outcome_metrics()["f1"], F.col("fp") + F.col("fn")
+    quality = outcomes.select("variant", f1.alias("f1"), n_wrong.alias("n_wrong"))
+    return local_table(spark, sizes, VARIANT_SCHEMA).join(quality, "variant")

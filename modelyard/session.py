@@ -23,6 +23,7 @@ DEFAULT_SETTINGS = {
     # Recording the Python call site costs about ten JVM round trips per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -39,7 +40,7 @@ def core_count(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many ways a hot key must be split to reach every reducer."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), core_count(spark))
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

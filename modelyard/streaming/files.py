@@ -6,11 +6,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from modelyard.session import SHUFFLE_PARTITIONS, core_count
 from modelyard.sources.batches import BatchFolder
 from modelyard.sources.catalog import SCHEMAS, read_table
 from modelyard.sources.filesystem import list_names
 from modelyard.sources.workspace import JobOutput, scratch_path, store
 
+ROWS_PER_STATE_PARTITION = 1_000_000
+
 
 def arriving_files(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of ``table``."""
@@ -18,8 +21,10 @@ def arriving_files(spark: SparkSession, folder: str, table: str, files_per_batch
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:
-    """A stored log as a stream of about ``batches`` batches, for a backfill.
+def backfill(
+    spark: SparkSession, data_dir: str, table: str, batches: int, start: Callable[[DataFrame], StreamingQuery]
+) -> None:
+    """Run the query that ``start`` makes of a stream over a stored log, in about ``batches`` batches.
 
     A table of enough files is streamed where it lies. Otherwise it is first cut into files, in its stored order.
     """
@@ -27,11 +32,22 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int) -
     def count_files(folder: str) -> int:
         return sum(name.endswith(".parquet") for name in list_names(spark, folder))
 
-    folder = f"{data_dir}/{table}.parquet"
+    log, folder = read_table(spark, data_dir, table), f"{data_dir}/{table}.parquet"
+    n_rows = log.count()
     if count_files(folder) < max(batches, 2):
-        log, folder = read_table(spark, data_dir, table), scratch_path(spark, f"{table}-arrivals")
-        store(log, folder, options={"maxRecordsPerFile": str(math.ceil(log.count() / batches))})
-    return arriving_files(spark, folder, table, math.ceil(count_files(folder) / batches))
+        folder = scratch_path(spark, f"{table}-arrivals")
+        store(log, folder, options={"maxRecordsPerFile": str(math.ceil(n_rows / batches))})
+
+    # Adaptive execution cannot merge state partitions, and each one writes files in every batch. A query takes its
+    # settings as it starts, so a short log is given fewer for just that moment.
+    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    needed = max(core_count(spark), math.ceil(n_rows / ROWS_PER_STATE_PARTITION))
+    spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), needed))
+    try:
+        query = start(arriving_files(spark, folder, table, math.ceil(count_files(folder) / batches)))
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, configured)
+    query.awaitTermination()
 
 
 def output_of(spark: SparkSession, target: str) -> BatchFolder:
