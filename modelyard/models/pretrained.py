@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from modelyard.models.base import softmax
 from modelyard.operators.blocks import map_blocks_with_setup
-from modelyard.operators.tokenization import MAX_VOCABULARY_BYTES, Encode, broadcast_file, load_encoder, padded
+from modelyard.operators.tokenization import MAX_VOCABULARY_BYTES, Encode, load_encoder, padded
+from modelyard.sources.filesystem import broadcast_file
 
 MAX_MODEL_BYTES = 1024**3
 WINDOWS_PER_CALL = 64

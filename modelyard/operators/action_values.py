@@ -1,7 +1,6 @@
-"""State and action values learnt from logged steps: by mean return, by Q-learning, and by solving for the optimum."""
+"""State and action values learnt from logged steps: as mean returns, and by solving for the optimum."""
 
 import math
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -10,15 +9,11 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.blocks import to_table
 from modelyard.operators.episodes import discounted_sums
-from modelyard.operators.replay import SEGMENT_ROWS, longest_group, replay_in_order
 from modelyard.session import shuffle_width
 from modelyard.sources.small import arrow_schema
 from modelyard.sources.workspace import materialize
 
-Q_TABLE_SCHEMA = "run_id bigint, state int, q array<double>, n_updates bigint"
 SOLUTION_SCHEMA = "run_id bigint, state int, action int, n_steps bigint, q double, best_action int, value double"
-# Action values within this relative distance of the largest count as tied with it.
-TIE_TOLERANCE = 1e-9
 SOLUTION_TOLERANCE = 1e-8
 EDGES_PER_SHARD = 500_000
 
@@ -46,43 +41,6 @@ def mean_returns(steps: DataFrame, discount: float) -> DataFrame:
     ).drop("gain")
 
 
-def replay_q_learning(
-    steps: DataFrame, n_actions: int, rate: float, discount: float, segment_rows: int = SEGMENT_ROWS
-) -> DataFrame:
-    """Each run's Q table after applying its steps in order of episode and step, with the greedy ``best_action``."""
-    schema = arrow_schema(Q_TABLE_SCHEMA)
-
-    def learn(table: pa.Table, segment: pa.Table) -> pa.Table:
-        known = table.to_pydict()
-        q = defaultdict(lambda: [0.0] * n_actions, zip(known["state"], known["q"]))
-        updates = defaultdict(int, zip(known["state"], known["n_updates"]))
-        columns = (
-            segment[name].to_numpy().tolist() for name in ("state", "action", "reward", "next_state", "terminated")
-        )
-        for state, action, reward, next_state, terminated in zip(*columns):
-            target = reward if terminated else reward + discount * max(q[next_state])
-            values = q[state]
-            values[action] += rate * (target - values[action])
-            updates[state] += 1
-        runs = [segment["run_id"][0].as_py()] * len(updates)
-        return pa.table([runs, list(updates), [q[state] for state in updates], list(updates.values())], schema=schema)
-
-    used = tabular_steps(steps, n_actions)
-    tables = replay_in_order(
-        used.distinct(),
-        "run_id",
-        ["episode", "step"],
-        learn,
-        Q_TABLE_SCHEMA,
-        longest=longest_group(used, "run_id"),
-        history=False,
-        segment_rows=segment_rows,
-    )
-    largest = F.array_max("q")
-    is_tied = F.transform("q", lambda value: value >= largest - F.abs(largest) * TIE_TOLERANCE)
-    return tables.withColumn("best_action", (F.array_position(is_tied, True) - 1).cast("int"))
-
-
 def _settled(change: float, scale: float, discount: float) -> bool:
     """Whether a sweep that moved values by ``change`` leaves them within tolerance, or at the limit of precision."""
     return change <= max(SOLUTION_TOLERANCE * (1 - discount), 8 * np.finfo(float).eps * scale)

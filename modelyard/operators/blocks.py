@@ -48,11 +48,10 @@ def to_arrow(values: np.ndarray, data_type: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), data_type.value_type), data_type)
 
 
-def to_table(schema: pa.Schema, *columns: np.ndarray | int | str) -> pa.Table:
-    """An Arrow table from vectors, matrices and scalars; a scalar is repeated on every row."""
-    length = next(len(column) for column in columns if np.ndim(column))
-    filled = [column if np.ndim(column) else np.full(length, column) for column in columns]
-    return pa.table([to_arrow(values, field.type) for values, field in zip(filled, schema, strict=True)], schema=schema)
+def to_table(schema: pa.Schema, *columns: np.ndarray) -> pa.Table:
+    """An Arrow table from one vector or matrix per column."""
+    arrays = [to_arrow(values, field.type) for values, field in zip(columns, schema, strict=True)]
+    return pa.table(arrays, schema=schema)
 
 
 def map_blocks(df: DataFrame, keep: Sequence[str], inputs: Sequence[str], compute: Compute, schema: str) -> DataFrame:

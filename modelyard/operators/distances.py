@@ -17,6 +17,13 @@ def row_chunks(n_rows: int, width: int, cells: int = CELLS_PER_CHUNK) -> Iterato
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
+def smallest(values: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` smallest of each row in any order, padded with infinity."""
+    if values.shape[1] < count:
+        return np.pad(values, ((0, 0), (0, count - values.shape[1])), constant_values=np.inf)
+    return np.partition(values, count - 1, axis=1)[:, :count]
+
+
 def _manhattan(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Manhattan distances in single precision, by ``|a - b| = 2 * max(a, b) - a - b``, which saves a step per cell."""
     maxima, columns = np.zeros((len(left), len(right)), np.float32), np.ascontiguousarray(right.T, np.float32)

@@ -19,11 +19,6 @@ SEGMENT_ROWS = 1_000_000
 Advance = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def longest_group(df: DataFrame, key: str) -> int:
-    """The number of rows of the most frequent key."""
-    return df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-
-
 def replay_in_order(
     rows: DataFrame,
     key: str,
@@ -32,14 +27,12 @@ def replay_in_order(
     schema: str,
     *,
     longest: int,
-    history: bool,
     segment_rows: int = SEGMENT_ROWS,
 ) -> DataFrame:
     """Fold ``advance`` over each key's rows, never handing a task more than ``segment_rows`` rows of one key.
 
     Keys run in parallel. If ``longest``, an upper bound of the rows per key, exceeds one segment, long keys are cut
     into segments that run one after another; each segment's output is stored, so a lost task repeats only its own.
-    Returns the output of all segments if ``history`` is set, and otherwise that of each key's last.
     """
     spark, nothing = rows.sparkSession, arrow_schema(schema).empty_table()
     sorting = [(name, "ascending") for name in order]
@@ -62,4 +55,4 @@ def replay_in_order(
         segment = segments.where(F.col("segment") == number).drop("segment")
         advanced = outputs[-1].groupBy(key).cogroup(segment.groupBy(key)).applyInArrow(resume, schema)
         outputs.append(materialize(advanced, "replay"))
-    return reduce(DataFrame.unionByName, outputs) if history else outputs[-1]
+    return reduce(DataFrame.unionByName, outputs)

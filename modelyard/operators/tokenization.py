@@ -2,14 +2,12 @@
 
 import os
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from modelyard.operators.blocks import map_blocks_with_setup
-from modelyard.sources.small import TooLargeError
+from modelyard.sources.filesystem import broadcast_file
 
 TOKEN_SCHEMA = "n_tokens int, input_ids array<int>, attention_mask array<int>"
 MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
@@ -18,13 +16,6 @@ TEXTS_PER_CALL = 1024
 Encode = Callable[[Sequence[str | None]], list[list[int]]]
 
 
-def broadcast_file(spark: SparkSession, path: str, max_bytes: int) -> Broadcast:
-    """Send a local file of checked size to the executors, so that they need no copy of their own."""
-    if Path(path).stat().st_size > max_bytes:
-        raise TooLargeError(f"{path} has more than {max_bytes:,} bytes")
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
-
-
 def load_encoder(vocabulary: bytes) -> Encode:
     """In a task: turn the content of a ``tokenizers`` JSON file into a function from texts to all their token ids.
 

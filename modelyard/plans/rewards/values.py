@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.operators.action_values import mean_returns, replay_q_learning, solve_action_values
+from modelyard.operators.action_values import mean_returns, solve_action_values
 from modelyard.operators.episodes import clean_steps, discounted_sums
 from modelyard.operators.policy import actor_critic_summary, smoothed_advantages
+from modelyard.operators.q_learning import replay_q_learning
 from modelyard.sources.catalog import read_table
 from modelyard.sources.workspace import JobOutput
 
@@ -29,8 +30,7 @@ def q_learning_replay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rate: float = 0.1, discount: float = 0.99
 ) -> DataFrame:
     """Each run's action values after replaying its steps in order, with the greedy policy. Writes ``policy``."""
-    tables = replay_q_learning(_steps(spark, data_dir), N_ACTIONS, rate, discount)
-    policy = tables.select("run_id", "state", "q", "best_action", "n_updates")
+    policy = replay_q_learning(_steps(spark, data_dir), N_ACTIONS, rate, discount)
     return JobOutput.create(spark, "q_learning_replay", output_dir).write("policy", policy)
 
 

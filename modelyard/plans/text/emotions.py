@@ -21,10 +21,10 @@ END_OF_TEXT_ID = 50256
 
 
 def default_vocabulary() -> str:
-    """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    """The byte-level BPE vocabulary in the local folder that ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"pass a vocabulary_file, or set TOKENIZER_DIR to the folder that holds {DEFAULT_VOCABULARY}")
-    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_VOCABULARY}"
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

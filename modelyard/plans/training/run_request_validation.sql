@@ -19,7 +19,7 @@ WITH effective AS (
     FROM run_requests
     WHERE COLUMNS(*) IS NOT NULL AND isfinite(test_size + logreg_c + gb_learning_rate + mlp_alpha)
 ),
-judged AS (
+checked AS (
     SELECT
         request_id,
         CASE
@@ -38,6 +38,6 @@ judged AS (
     FROM (SELECT request_id FROM run_requests) LEFT JOIN effective USING (request_id)
 )
 SELECT
-    judged.*, use_pca, pca_components, logreg_max_iter, rf_n_estimators, gb_n_estimators, mlp_max_iter,
+    checked.*, use_pca, pca_components, logreg_max_iter, rf_n_estimators, gb_n_estimators, mlp_max_iter,
     pieces::INT[] AS layers
-FROM judged LEFT JOIN effective ON effective.request_id = judged.request_id AND error IS NULL
+FROM checked LEFT JOIN effective ON effective.request_id = checked.request_id AND error IS NULL

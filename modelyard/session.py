@@ -18,18 +18,20 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Over TCP, every Python task waits about 40 ms for an acknowledgement, which adds up in iterative fits.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site costs about ten JVM round trips per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Over TCP, a small Python task waits about 40 ms for an acknowledgement, which adds up in iterative fits. Cluster
+# managers often have temporary paths that are too long for a socket.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the library's defaults. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("modelyard").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    defaults = DEFAULT_SETTINGS | (LOCAL_SETTINGS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("modelyard").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -1,9 +1,14 @@
 """The few file operations that Spark has no API for, on any file system the cluster is configured to reach."""
 
 from contextlib import closing
+from urllib.parse import quote
 
+import pyarrow.fs as arrow_fs
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from modelyard.sources.small import TooLargeError
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,14 +31,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small text file, and fail if it is already there."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a small file, and fail if it is already there."""
     system, location = _resolve(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as Spark's file sources spell it."""
     system, location = _resolve(spark, path)
     return system.makeQualified(location).toString()
+
+
+def open_with_arrow(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system of a path and the path within it, in a form that Python tasks can use too."""
+    location = qualified(spark, path).replace("s3a://", "s3://", 1)
+    return arrow_fs.FileSystem.from_uri(quote(location, safe=":/@"))
+
+
+def broadcast_file(spark: SparkSession, path: str, max_bytes: int) -> Broadcast:
+    """Send a file of checked size to the executors, so that they need no copy of their own."""
+    system, location = open_with_arrow(spark, path)
+    with system.open_input_file(location) as file:
+        if file.size() > max_bytes:
+            raise TooLargeError(f"{path} has more than {max_bytes:,} bytes")
+        return spark.sparkContext.broadcast(file.read())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import ColumnLike, as_column
-from modelyard.sources.filesystem import qualified
+from modelyard.sources.filesystem import open_with_arrow, qualified
 
 # Ends every escaped file name, so that a file and a folder of the same name can both exist.
 FILE_MARK = "@"
@@ -53,8 +53,7 @@ def write_folder_tree(files: DataFrame, root: str, path: str = "path", content:
     Names are percent-escaped, so none can leave the root or hide from Spark. Rows without bytes and paths with an
     empty segment stand for no file. A retried task writes the same bytes again.
     """
-    location = quote(qualified(files.sparkSession, root), safe=":/@")
-    system, base = arrow_fs.FileSystem.from_uri(location)
+    system, base = open_with_arrow(files.sparkSession, root)
     if system.get_file_info(base).type != arrow_fs.FileType.NotFound:
         raise FileExistsError(f"{root} already exists")
     system.create_dir(base)

@@ -126,8 +126,8 @@ def start_reward_monitor(
             F.avg("total_reward").alias("recent_mean"),
             F.collect_list(F.struct("episode", "total_reward")).alias("recent"),
         )
-        judged = windows.join(runs.select("run_id", "solved_reward"), "run_id", "left")
-        output.write("runs", judged.withColumn("solved", is_solved("recent_mean", "solved_reward")))
+        registered = windows.join(runs.select("run_id", "solved_reward"), "run_id", "left")
+        output.write("runs", registered.withColumn("solved", is_solved("recent_mean", "solved_reward")))
 
     return start_writing(finished_pieces(log), "append", target, update, interval)
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from modelyard.operators import neighbors
+from modelyard.operators import cells, neighbors
 from modelyard.operators.affinities import gaussian_affinities
 from modelyard.operators.distances import METRIC_NAMES, Metric
 from modelyard.operators.forces import Tsne, Umap
@@ -19,26 +19,13 @@ from modelyard.plans.reduction.neighbors import (
     tsne_embedding,
 )
 from modelyard.sources.datasets import BIOPSIES, EMBEDDINGS, GARMENTS
-from tests.support import complete_vectors, records, written
+from tests.support import all_distances, complete_vectors, records, written
 
 
 def standardized(features: np.ndarray) -> np.ndarray:
     return (features - features.mean(axis=0)) / np.where(np.ptp(features, axis=0) > 0, features.std(axis=0), np.inf)
 
 
-def all_distances(vectors: np.ndarray, metric: str = "euclidean") -> np.ndarray:
-    """Every pair's distance, with a vector infinitely far from itself."""
-    if metric in ("cosine", "correlation"):
-        centred = vectors - (metric == "correlation") * vectors.mean(axis=1, keepdims=True)
-        unit = centred / np.linalg.norm(centred, axis=1, keepdims=True)
-        distances = 1 - unit @ unit.T
-    else:
-        distances = np.array(
-            [np.linalg.norm(vectors - own, 1 if metric == "manhattan" else 2, axis=1) for own in vectors]
-        )
-    return distances + np.diag(np.full(len(vectors), np.inf))
-
-
 def matrix_of(rows: list[dict], column: str, n: int) -> np.ndarray:
     return np.array([row[column] for row in rows], float).reshape(n, -1)
 
@@ -96,8 +83,9 @@ def test_exact_neighbours_match_brute_force(spark, request, tables):
 
 @pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
 def test_pruning_tiling_and_a_third_of_copies_leave_the_graph_exact(spark, monkeypatch, metric):
-    for name, value in {"ROWS_PER_CELL": 25, "MEMBERS_PER_TILE": 16, "QUERIES_PER_TILE": 60}.items():
-        monkeypatch.setattr(neighbors, name, value)
+    monkeypatch.setattr(cells, "ROWS_PER_CELL", 25)
+    monkeypatch.setattr(neighbors, "MEMBERS_PER_TILE", 16)
+    monkeypatch.setattr(neighbors, "QUERIES_PER_TILE", 60)
     rng = np.random.default_rng(6)
     vectors = rng.integers(0, 6, size=(600, 3)) + 40.0 * rng.integers(0, 3, size=(600, 3))
     vectors[::3] = vectors[0]
@@ -118,7 +106,7 @@ def test_tiny_collections(spark, n):
 
 
 def test_approximate_neighbours_reach_their_recall_with_true_distances(spark, medium_tables, monkeypatch):
-    monkeypatch.setattr(neighbors, "ROWS_PER_CELL", 25)
+    monkeypatch.setattr(cells, "ROWS_PER_CELL", 25)
     ids, pixels, _ = complete_vectors(medium_tables, GARMENTS)
     distances = all_distances(pixels / 255)
     rows = records(knn_graph_approximate(spark, medium_tables), "image_id", "place")

@@ -1,4 +1,4 @@
-"""The training jobs end to end, judged by held-out accuracy and by the consistency of what they report."""
+"""The training jobs end to end, checked by held-out accuracy and by the consistency of what they report."""
 
 import hashlib
 import json
