@@ -27,11 +27,6 @@ def all_finite(vector: ColumnLike) -> Column:
     return has_no_gaps(vector) & (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
 
 
-def is_complete(vector: ColumnLike, width: int) -> Column:
-    """True for exactly ``width`` elements, all finite."""
-    return (F.size(vector) == width) & all_finite(vector)
-
-
 def argmax(vector: ColumnLike) -> Column:
     """The first index of the largest element."""
     return (F.array_position(vector, F.array_max(vector)) - 1).cast("int")

@@ -14,6 +14,14 @@ from modelyard.operators.preparation import FeatureEncoder
 from modelyard.operators.splitting import fold_split
 
 
+def _outside_fold(fold: int, features: str) -> View:
+    def view(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        chosen = block["fold"] != fold
+        return block[features][chosen], block["label"][chosen]
+
+    return view
+
+
 def cross_validate_logistic(
     rows: DataFrame,
     key: str,
@@ -38,19 +46,11 @@ def cross_validate_logistic(
     encoded = {name: encoder.features(drop_first=True) for name, encoder in dict(zip(names, encoders)).items()}
     inputs = dealt.withColumns(encoded).select(key, "fold", "label", *encoded)
     widths = [len(encoder.feature_names(drop_first=True)) for encoder in encoders]
-
-    def outside(fold: int) -> View:
-        def view(block: Block) -> tuple[np.ndarray, np.ndarray]:
-            chosen = block["fold"] != fold
-            return block[names[fold]][chosen], block["label"][chosen]
-
-        return view
-
+    views = [_outside_fold(fold, name) for fold, name in enumerate(names)]
     n_classes = max(split.classes) + 1
+    trainers = [logistic_trainer(view, width, n_classes, c, max_iter) for view, width in zip(views, widths)]
     with CachedBlocks.shuffled(inputs, key, split.size() * max(widths) * len(encoded), seed) as blocks:
-        models = blocks.fit(
-            *[logistic_trainer(outside(fold), widths[fold], n_classes, c, max_iter) for fold in range(folds)]
-        )
+        models = blocks.fit(*trainers)
 
     def predict_own_fold(own_fold: np.ndarray, *features: np.ndarray) -> list[np.ndarray]:
         predictions = np.empty(len(own_fold), np.int32)

@@ -1,6 +1,7 @@
 """State and action values learnt from logged steps: as mean returns, and by solving for the optimum."""
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -9,80 +10,42 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.blocks import to_table
 from modelyard.operators.episodes import discounted_sums
+from modelyard.operators.grouping import with_group_stats
 from modelyard.session import shuffle_width
 from modelyard.sources.small import arrow_schema
 from modelyard.sources.workspace import materialize
 
+TABULAR_COLUMNS = ("run_id", "episode", "step", "state", "action", "reward", "next_state", "terminated")
 SOLUTION_SCHEMA = "run_id bigint, state int, action int, n_steps bigint, q double, best_action int, value double"
 SOLUTION_TOLERANCE = 1e-8
+# Changes of this relative size are rounding, however large the value.
+ROUNDING = 2e-15
 EDGES_PER_SHARD = 500_000
 
 
 def tabular_steps(steps: DataFrame, n_actions: int) -> DataFrame:
     """The steps between known states by a known action, copies included, with just the columns that matter."""
     known = F.isnotnull("state") & F.isnotnull("next_state") & F.col("action").between(0, n_actions - 1)
-    return (
-        steps.where(known).select("run_id", "episode", "step", "state", "action", "reward", "next_state", "terminated")
-    )
+    return steps.where(known).select(*TABULAR_COLUMNS)
 
 
 def mean_returns(steps: DataFrame, discount: float) -> DataFrame:
     """Every-visit Monte Carlo estimates: the mean return of each run's state-action pairs and of their states."""
-    returns = discounted_sums(steps, "reward", discount, "gain", keep=["state", "action"]).dropna(subset="state")
-    pairs = (
-        returns.groupBy("run_id", "state", "action").agg(F.count("*").alias("n_visits"), F.sum("gain").alias("gain"))
-    )
     state = Window.partitionBy("run_id", "state")
-    return pairs.withColumns(
-        {
-            "action_value": F.col("gain") / F.col("n_visits"),
-            "mean_state_value": F.sum("gain").over(state) / F.sum("n_visits").over(state),
-        }
-    ).drop("gain")
-
-
-def _settled(change: float, scale: float, discount: float) -> bool:
-    """Whether a sweep that moved values by ``change`` leaves them within tolerance, or at the limit of precision."""
-    return change <= max(SOLUTION_TOLERANCE * (1 - discount), 8 * np.finfo(float).eps * scale)
-
-
-def _solve_shard(edges: pa.Table, n_actions: int, discount: float, schema: pa.Schema) -> pa.Table:
-    """Value iteration over the states whose edges are here. Any other state keeps its ``known_value``."""
-    edge = {name: edges[name].to_numpy() for name in edges.column_names}
-    run_number = np.unique(edge["run_id"], return_inverse=True)[1]
-    ends = [(run_number << 32) + edge[name].astype(np.uint32) for name in ("state", "next_state")]
-    states, numbers = np.unique(np.concatenate(ends), return_inverse=True)
-    source, target = np.split(numbers, 2)
-    cells, first, pair = np.unique(edge["action"] * len(states) + source, return_index=True, return_inverse=True)
-
-    n_steps = np.bincount(pair, edge["n_steps"])
-    mean_reward = np.bincount(pair, edge["reward"]) / n_steps
-    weight = discount * edge["n_continuing"] / n_steps[pair]
-    value, is_own = np.zeros(len(states)), np.zeros(len(states), bool)
-    value[target], is_own[source] = edge["known_value"], True
-    q = np.zeros((n_actions, len(states)))
-    change = math.inf
-    while not _settled(change, np.abs(value).max(), discount):
-        q.flat[cells] = mean_reward + np.bincount(pair, weight * value[target])
-        updated = np.where(is_own, q.max(axis=0), value)
-        change, value = np.nan_to_num(np.abs(updated - value).max()), updated
-
-    keys, own_state = [edge[name][first] for name in ("run_id", "state", "action")], source[first]
-    return to_table(schema, *keys, n_steps, q.flat[cells], q.argmax(axis=0)[own_state], value[own_state])
+    return (
+        discounted_sums(steps, "reward", discount, "gain", keep=["state", "action"])
+        .dropna(subset="state")
+        .groupBy("run_id", "state", "action")
+        .agg(F.count("*").alias("n_visits"), F.sum("gain").alias("gain"))
+        .withColumn("action_value", F.col("gain") / F.col("n_visits"))
+        .withColumn("mean_state_value", F.sum("gain").over(state) / F.sum("n_visits").over(state))
+        .drop("gain")
+    )
 
 
-def solve_action_values(
-    steps: DataFrame, n_actions: int, discount: float, shard_edges: int = EDGES_PER_SHARD
-) -> DataFrame:
-    """The optimal ``q`` of every logged state and action under each run's own observed dynamics.
-
-    Steps are first reduced to counted edges ``(state, action, next_state)``, whose number does not grow with the
-    length of a run. Edges are dealt into shards of about ``shard_edges`` and each shard is solved in a task. A run
-    with more edges than that spans several shards, which then exchange state values until these settle.
-    """
-    if not 0 <= discount < 1:
-        raise ValueError(f"the discount must be at least 0 and below 1, not {discount}")
-    counted = (
+def _count_edges(steps: DataFrame, n_actions: int) -> DataFrame:
+    """Per run and ``(state, action, next_state)``: its steps, how many did not end the task, and their reward."""
+    return (
         tabular_steps(steps, n_actions)
         .distinct()
         .groupBy("run_id", "state", "action", "next_state")
@@ -92,27 +55,81 @@ def solve_action_values(
             F.sum("reward").alias("reward"),
         )
     )
-    edges = materialize(counted, "edges")
-    sizes = edges.groupBy("run_id").count()
-    n_edges, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    n_shards = max(shuffle_width(steps.sparkSession), math.ceil(n_edges / shard_edges))
-    schema = arrow_schema(SOLUTION_SCHEMA)
 
-    def solve(valued: DataFrame) -> DataFrame:
-        sharded = valued.withColumn("shard", F.pmod(F.xxhash64("run_id", "part"), F.lit(n_shards)))
-        shards = sharded.repartitionById(n_shards, F.col("shard").cast("int")).groupBy("shard")
-        return shards.applyInArrow(lambda table: _solve_shard(table, n_actions, discount, schema), SOLUTION_SCHEMA)
 
-    if largest <= shard_edges:
-        return solve(edges.withColumns({"part": F.lit(0), "known_value": F.lit(0.0)})).drop("value")
-
-    part = F.pmod(F.xxhash64("state"), F.ceil(F.col("count") / shard_edges))
-    edges = materialize(edges.join(sizes.repartition("count"), "run_id").withColumn("part", part), "edges")
-    solution = materialize(solve(edges.withColumn("known_value", F.lit(0.0))), "values")
+@dataclass(frozen=True)
+class _Solver:
+    """Value iteration on shards of edges. All edges of a state lie in one shard, chosen by run and ``part``."""
+
+    n_actions: int
+    discount: float
+    n_shards: int
+    schema: pa.Schema
+
+    @property
+    def settled_change(self) -> float:
+        """A sweep that moves no value by more than this leaves all within the tolerance of the solution."""
+        return SOLUTION_TOLERANCE * (1 - self.discount)
+
+    def solve(self, edges: DataFrame) -> DataFrame:
+        """Solve every shard in a task. A next state from another shard keeps the edge's ``known_value``."""
+        sharded = edges.withColumn("shard", F.pmod(F.hash("run_id", "part"), F.lit(self.n_shards)))
+        shards = sharded.repartitionById(self.n_shards, "shard").groupBy("shard")
+        return shards.applyInArrow(lambda table: self._solve_shard(table), SOLUTION_SCHEMA)
+
+    def _solve_shard(self, table: pa.Table) -> pa.Table:
+        edges = {name: table[name].to_numpy() for name in table.column_names}
+        # The states of all runs in the shard are numbered together, and so are their logged state-action pairs.
+        run_number = np.unique(edges["run_id"], return_inverse=True)[1]
+        ends = [(run_number << 32) + edges[name].astype(np.uint32) for name in ("state", "next_state")]
+        states, numbers = np.unique(np.concatenate(ends), return_inverse=True)
+        source, target = np.split(numbers, 2)
+        cells, first, pair = np.unique(edges["action"] * len(states) + source, return_index=True, return_inverse=True)
+
+        n_steps = np.bincount(pair, edges["n_steps"])
+        mean_reward = np.bincount(pair, edges["reward"]) / n_steps
+        weight = self.discount * edges["n_continuing"] / n_steps[pair]
+        q, value, is_own = np.zeros((self.n_actions, len(states))), np.zeros(len(states)), np.zeros(len(states), bool)
+        value[target], is_own[source] = edges["known_value"], True
+        is_moving = True
+        while is_moving:
+            q.flat[cells] = mean_reward + np.bincount(pair, weight * value[target])
+            previous, value = value, np.where(is_own, q.max(axis=0), value)
+            is_moving = (np.abs(value - previous) > self.settled_change + ROUNDING * np.abs(value)).any()
+
+        keys, own_state = [edges[name][first] for name in ("run_id", "state", "action")], source[first]
+        return to_table(self.schema, *keys, n_steps, q.flat[cells], q.argmax(axis=0)[own_state], value[own_state])
+
+
+def _solve_across_shards(edges: DataFrame, solver: _Solver) -> DataFrame:
+    """Solve the shards again and again with each other's latest state values, until these settle."""
+    solution = materialize(solver.solve(edges.withColumn("known_value", F.lit(0.0))), "values")
+    moved = F.abs(F.col("value") - F.col("known_value")) > solver.settled_change + ROUNDING * F.abs("value")
     while True:
         known = solution.select("run_id", "state", F.col("value").alias("known_value")).distinct()
         valued = edges.join(known.withColumnRenamed("state", "next_state"), ["run_id", "next_state"], "left")
-        solution = materialize(solve(valued.fillna(0.0, "known_value")), "values")
-        moves = solution.join(known, ["run_id", "state"])
-        if _settled(*moves.agg(F.max(F.abs(moves.value - moves.known_value)), F.max(F.abs("value"))).first(), discount):
-            return solution.drop("value")
+        solution = materialize(solver.solve(valued.fillna(0.0, "known_value")), "values")
+        if solution.join(known, ["run_id", "state"]).where(moved).isEmpty():
+            return solution
+
+
+def solve_action_values(
+    steps: DataFrame, n_actions: int, discount: float, shard_edges: int = EDGES_PER_SHARD
+) -> DataFrame:
+    """The optimal ``q`` of every logged state and action under each run's own observed dynamics.
+
+    Steps are first reduced to counted edges, whose number does not grow with the length of a run. Edges are dealt
+    into shards of about ``shard_edges``, and only a run with more than that spans several.
+    """
+    if not 0 <= discount < 1:
+        raise ValueError(f"the discount must be at least 0 and below 1, not {discount}")
+    edges = materialize(_count_edges(steps, n_actions), "edges")
+    sizes = edges.groupBy("run_id").count()
+    n_edges, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    n_shards = max(shuffle_width(steps.sparkSession), math.ceil(n_edges / shard_edges))
+    solver = _Solver(n_actions, discount, n_shards, arrow_schema(SOLUTION_SCHEMA))
+    if largest <= shard_edges:
+        return solver.solve(edges.withColumns({"part": F.lit(0), "known_value": F.lit(0.0)})).drop("value")
+    sized = with_group_stats(edges, ["run_id"], ["state"], {"n_parts": F.ceil(F.count("*") / shard_edges)})
+    parted = materialize(sized.withColumn("part", F.pmod(F.xxhash64("state"), "n_parts")), "edges")
+    return _solve_across_shards(parted, solver).drop("value")

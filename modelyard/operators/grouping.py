@@ -83,15 +83,14 @@ def class_counts(classes: DataFrame, by: str, label: str, max_std: int = 1) -> D
     # Counts like 9, 10, 11 sit exactly on the limit, so the variance is compared in whole numbers.
     count, k = F.col("n_rows").cast("decimal(18, 0)"), F.count("*")
     spread = k * F.sum(count * count) - F.sum(count) * F.sum(count)
-    stats = {
-        "total": F.sum("n_rows"),
+    balance = {
         "n_classes": k,
         "smallest": F.min("n_rows"),
         "largest": F.max("n_rows"),
         "balanced": spread < k * (k - 1) * max_std**2,
     }
-    described = with_group_stats(crosstab(classes, by, label), [by], [label], stats)
-    return described.select(by, label, "n_rows", (F.col("n_rows") / F.col("total")).alias("share"), *list(stats)[1:])
+    described = with_group_stats(crosstab(classes, by, label), [by], [label], balance | {"total": F.sum("n_rows")})
+    return described.select(by, label, "n_rows", (F.col("n_rows") / F.col("total")).alias("share"), *balance)
 
 
 def outcome_rates(df: DataFrame, factors: Sequence[str], outcome: str) -> DataFrame:

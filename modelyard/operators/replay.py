@@ -13,7 +13,7 @@ from modelyard.session import shuffle_width
 from modelyard.sources.small import arrow_schema, local_table
 from modelyard.sources.workspace import materialize, scratch_path, store
 
-SEGMENT_ROWS = 1_000_000
+SEGMENT_ROWS = 250_000
 
 # Gets a key's output for its previous segment (empty at first) and the rows of the next one, in order.
 Advance = Callable[[pa.Table, pa.Table], pa.Table]

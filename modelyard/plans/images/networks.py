@@ -1,6 +1,7 @@
 """Training a convolutional network on the lesion images, from scratch or from a pretrained one."""
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import DEFAULT_SEED
 from modelyard.models.base import predict, split_view
-from modelyard.models.network import HISTORY_SCHEMA, Epoch, Network, NetworkSettings, TrainedNetwork, network_trainer
+from modelyard.models.network import Network
+from modelyard.models.network_training import HISTORY_SCHEMA, Epoch, NetworkSettings, TrainedNetwork, network_trainer
 from modelyard.operators.blocks import CachedBlocks
 from modelyard.operators.images import from_grey_vectors, to_features
 from modelyard.operators.metrics import averaged_metrics, class_report, confusion_cells, is_correct, with_predictions
@@ -57,7 +59,7 @@ def _log(epoch: Epoch) -> None:
 
 
 def _train(network: Network, rows: DataFrame, key: str, n_rows: int, epochs: int, seed: int) -> TrainedNetwork:
-    settings = NetworkSettings(epochs, monitor="val_loss", patience=None, l2=0.0, seed=seed)
+    settings = NetworkSettings(epochs, monitor="val_loss", patience=math.inf, l2=0.0, seed=seed)
     n_cells = n_rows * 3 * network.image_size**2
     with CachedBlocks.shuffled(rows.where(F.col("split") != "test"), key, n_cells, seed) as blocks:
         return blocks.fit(network_trainer(network, split_view("train"), split_view("val"), settings, _log))[0]

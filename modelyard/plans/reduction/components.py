@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import DEFAULT_SEED
 from modelyard.models.base import Transform, predict_each, split_view
-from modelyard.models.network import Network, NetworkSettings, network_trainer
+from modelyard.models.network import Network
+from modelyard.models.network_training import NetworkSettings, network_trainer
 from modelyard.operators.blocks import Block, CachedBlocks, map_blocks
 from modelyard.operators.metrics import is_correct, outcome_counts, outcome_metrics
 from modelyard.operators.moments import cached_moments, vector_moments

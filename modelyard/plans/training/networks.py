@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import DEFAULT_SEED
 from modelyard.models.base import predict, split_view, with_features
-from modelyard.models.network import HISTORY_SCHEMA, Network, NetworkSettings, network_trainer
+from modelyard.models.network import Network
+from modelyard.models.network_training import HISTORY_SCHEMA, NetworkSettings, network_trainer
 from modelyard.operators.blocks import CachedBlocks
 from modelyard.operators.moments import cached_moments
 from modelyard.operators.scaling import StandardScaler

@@ -10,7 +10,8 @@ from modelyard.models.base import all_rows, log_softmax
 from modelyard.models.boosting import BoostingSettings, fit_boosting
 from modelyard.models.forest import Forest
 from modelyard.models.linear import LinearModel, fit_wide_logistic, logistic_trainer
-from modelyard.models.network import Network, NetworkSettings, network_trainer
+from modelyard.models.network import Network
+from modelyard.models.network_training import NetworkSettings, network_trainer
 from modelyard.operators.blocks import CachedBlocks
 from modelyard.operators.moments import vector_moments
 from modelyard.plans.training.trees import tree_node_report
