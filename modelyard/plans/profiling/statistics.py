@@ -17,7 +17,7 @@ CONTINUOUS_COLUMNS = ("age", "fare")
 
 def exact_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (0, 25, 50, 75, 100)) -> DataFrame:
     """Exact interpolated percentiles of line prices, quantities and discounts, at any size and with any ties."""
-    lines = read_table(spark, data_dir, "lineitem")
+    lines = read_table(spark, data_dir, "lineitem", spread=True)
     return quantile_table(lines, ["l_extendedprice", "l_quantity", "l_discount"], percents)
 
 
