@@ -3,6 +3,8 @@
 ``output_dir`` receives the checkpoint and the output. To follow live files instead, see ``modelyard.streaming``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.sources.catalog import read_table
@@ -22,7 +24,7 @@ def stream_episode_totals(
 ) -> DataFrame:
     """Each episode's length and reward, emitted once, as soon as all of its steps have arrived."""
     target = output_dir or scratch_path(spark, "stream_episode_totals")
-    backfill(spark, data_dir, "transitions", batches, lambda steps: start_episode_totals(steps, target))
+    backfill(spark, data_dir, "transitions", target, batches, start_episode_totals)
     return read_episode_totals(spark, target)
 
 
@@ -31,7 +33,7 @@ def stream_running_metrics(
 ) -> DataFrame:
     """Loss and accuracy per model, split and epoch, updated batch by batch as outputs arrive."""
     target = output_dir or scratch_path(spark, "stream_running_metrics")
-    backfill(spark, data_dir, "model_outputs", batches, lambda outputs: start_running_metrics(outputs, target))
+    backfill(spark, data_dir, "model_outputs", target, batches, start_running_metrics)
     return read_running_metrics(spark, target)
 
 
@@ -40,6 +42,6 @@ def stream_reward_monitor(
 ) -> DataFrame:
     """Each run's mean reward over its latest episodes against its solved threshold, updated as steps arrive."""
     target = output_dir or scratch_path(spark, "stream_reward_monitor")
-    runs = read_table(spark, data_dir, "training_runs")
-    backfill(spark, data_dir, "transitions", batches, lambda steps: start_reward_monitor(steps, runs, target, window))
+    start = partial(start_reward_monitor, runs=read_table(spark, data_dir, "training_runs"), window=window)
+    backfill(spark, data_dir, "transitions", target, batches, start)
     return read_reward_monitor(spark, target)

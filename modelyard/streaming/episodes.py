@@ -113,7 +113,7 @@ def read_episode_totals(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_reward_monitor(
-    log: DataFrame, runs: DataFrame, target: str, window: int = 100, interval: str | None = None
+    log: DataFrame, target: str, runs: DataFrame, window: int = 100, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one row per run with the mean reward of its latest episodes, against ``solved_reward`` in ``runs``."""
 

@@ -10,7 +10,7 @@ from modelyard.session import SHUFFLE_PARTITIONS, core_count
 from modelyard.sources.batches import BatchFolder
 from modelyard.sources.catalog import SCHEMAS, read_table
 from modelyard.sources.filesystem import list_names
-from modelyard.sources.workspace import JobOutput, scratch_path, store
+from modelyard.sources.workspace import JobOutput
 
 ROWS_PER_STATE_PARTITION = 1_000_000
 
@@ -21,22 +21,30 @@ def arriving_files(spark: SparkSession, folder: str, table: str, files_per_batch
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return sum(name.endswith(".parquet") for name in list_names(spark, folder))
+
+
 def backfill(
-    spark: SparkSession, data_dir: str, table: str, batches: int, start: Callable[[DataFrame], StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    target: str,
+    batches: int,
+    start: Callable[[DataFrame, str], StreamingQuery],
 ) -> None:
-    """Run the query that ``start`` makes of a stream over a stored log, in about ``batches`` batches.
+    """Run ``start(stream, target)`` over a stored log, in about ``batches`` batches, until it has caught up.
 
-    A table of enough files is streamed where it lies. Otherwise it is first cut into files, in its stored order.
+    A table of enough files is streamed where it lies. Otherwise it is delivered to ``<target>/arrivals`` as several
+    files, in its stored order. A later backfill delivers it again, which the jobs treat like any repeated rows.
     """
-
-    def count_files(folder: str) -> int:
-        return sum(name.endswith(".parquet") for name in list_names(spark, folder))
-
-    log, folder = read_table(spark, data_dir, table), f"{data_dir}/{table}.parquet"
+    log, folder, arrivals = read_table(spark, data_dir, table), f"{data_dir}/{table}.parquet", f"{target}/arrivals"
     n_rows = log.count()
-    if count_files(folder) < max(batches, 2):
-        folder = scratch_path(spark, f"{table}-arrivals")
-        store(log, folder, options={"maxRecordsPerFile": str(math.ceil(n_rows / batches))})
+    # A checkpoint is tied to the folder that it first read.
+    is_resumed = bool(list_names(spark, f"{target}/checkpoint"))
+    if _count_files(spark, arrivals) or not (is_resumed or _count_files(spark, folder) >= batches):
+        log.write.option("maxRecordsPerFile", math.ceil(n_rows / batches)).parquet(arrivals, mode="append")
+        folder = arrivals
 
     # Adaptive execution cannot merge state partitions, and each one writes files in every batch. A query takes its
     # settings as it starts, so a short log is given fewer for just that moment.
@@ -44,7 +52,7 @@ def backfill(
     needed = max(core_count(spark), math.ceil(n_rows / ROWS_PER_STATE_PARTITION))
     spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), needed))
     try:
-        query = start(arriving_files(spark, folder, table, math.ceil(count_files(folder) / batches)))
+        query = start(arriving_files(spark, folder, table, math.ceil(_count_files(spark, folder) / batches)), target)
     finally:
         spark.conf.set(SHUFFLE_PARTITIONS, configured)
     query.awaitTermination()

@@ -118,6 +118,17 @@ def test_boosting_learns_a_nonlinear_rule_repeatably(spark, quadrants):
     np.testing.assert_array_equal(shorter.stages[2].leaves, model.stages[2].leaves)
 
 
+def test_blocks_rebuilt_from_their_lineage_give_the_same_network(spark, quadrants):
+    def fit(blocks: CachedBlocks) -> np.ndarray:
+        (trained,) = blocks.fit(network_trainer(Network.dense(2, [4], 3), all_rows, None, NetworkSettings(2)))
+        return trained.last.parameters
+
+    with blocks_of(spark, *quadrants) as blocks:
+        from_cache = fit(blocks)
+    # Without their cache, as after losing executors, every pass computes the blocks anew.
+    np.testing.assert_array_equal(fit(blocks), from_cache)
+
+
 def test_a_boosted_stump_takes_the_newton_step(spark):
     features, labels = np.repeat([[0.0], [1.0]], 40, axis=0), np.repeat([0, 1], 40)
     with blocks_of(spark, features, labels) as blocks:

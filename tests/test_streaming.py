@@ -21,11 +21,14 @@ from modelyard.streaming.episodes import (
 )
 from modelyard.streaming.files import arriving_files
 from modelyard.streaming.metrics import read_running_metrics, start_running_metrics
+from tests.support import write_table
 
 
 def deliver(inbox: Path, table: str, rows: list[dict]) -> None:
+    """Make a complete file appear in the inbox at once."""
     inbox.mkdir(exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(SCHEMAS[table])), inbox / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(SCHEMAS[table])), inbox / ".arriving")
+    (inbox / ".arriving").rename(inbox / f"{uuid.uuid4().hex}.parquet")
 
 
 def step(episode: int, number: int, reward: float = 1.0, ends: bool = False) -> dict:
@@ -85,7 +88,7 @@ def test_the_monitor_keeps_the_highest_episodes_whenever_they_arrive(spark, tmp_
             tmp_path / "inbox", "transitions", [step(episode, 0, reward, True) for episode, reward in rewards.items()]
         )
         log = arriving_files(spark, str(tmp_path / "inbox"), "transitions")
-        start_reward_monitor(log, runs, output_dir, window=2).awaitTermination()
+        start_reward_monitor(log, output_dir, runs, window=2).awaitTermination()
         return tuple(read_reward_monitor(spark, output_dir).first())
 
     assert catch_up({5: 1.0, 900: 6.0}) == (1, 900, 2, 3.5, False)
@@ -98,3 +101,24 @@ def test_a_log_of_many_files_is_streamed_in_place_and_can_be_resumed(spark, tmp_
     assert stream_episode_totals(spark, str(tmp_path), output_dir).count() == 3
     deliver(tmp_path / "transitions.parquet", "transitions", [step(3, 0, ends=True), step(0, 0, ends=True)])
     assert stream_episode_totals(spark, str(tmp_path), output_dir).count() == 4
+
+
+def test_a_backfill_of_a_single_file_can_be_repeated_after_it_has_grown(spark, tmp_path, output_dir):
+    steps = [step(episode, 0, ends=True) for episode in range(3)]
+    for size in (2, 3):
+        folder = write_table(tmp_path, "transitions", steps[:size])
+        assert stream_episode_totals(spark, folder, output_dir, batches=2).count() == size
+
+
+def test_a_running_query_picks_up_new_files(spark, tmp_path, output_dir):
+    deliver(tmp_path / "inbox", "model_outputs", [output(1, 1)])
+    query = start_running_metrics(
+        arriving_files(spark, str(tmp_path / "inbox"), "model_outputs"), output_dir, "1 second"
+    )
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path / "inbox", "model_outputs", [output(2, 0)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert read_running_metrics(spark, output_dir).first().accuracy == 0.5
