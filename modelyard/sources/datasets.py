@@ -36,7 +36,9 @@ class VectorDataset:
         rows = read_table(spark, data_dir, self.table, spread)
         integral = isinstance(rows.schema[self.vector].dataType.elementType, IntegralType)
         filled = has_no_gaps(self.vector) if integral else all_finite(self.vector)
-        return rows.where((F.size(self.vector) == self.width) & filled)
+        fits = F.size(self.vector) == self.width
+        # Spark may merge a later filter into this one and evaluate it first. It must then see null, not a short vector.
+        return rows.where(fits & filled).withColumn(self.vector, F.when(fits, F.col(self.vector)))
 
     def is_labelled(self) -> Column:
         """True if the label is one of the data set's classes, otherwise false or null."""

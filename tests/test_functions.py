@@ -16,6 +16,8 @@ from modelyard.operators.joins import join_one_to_many
 from modelyard.operators.matrices import RightMatrix
 from modelyard.operators.selection import apply_to_batches, with_condition
 from modelyard.operators.sets import table_differences
+from modelyard.plans.features.preparation import standard_scale
+from modelyard.plans.matrices.arithmetic import image_slice_reshape, matrix_broadcast_arithmetic
 from modelyard.plans.tables.columns import event_scalar_columns, name_text_columns, score_bands_sorted
 from modelyard.sources.catalog import SchemaError
 from tests.support import assert_same_rows, read_rows, records
@@ -76,6 +78,15 @@ def test_shapes_that_do_not_fit_fail(spark):
             value_of(spark, column)
 
 
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [(standard_scale, "scaled"), (matrix_broadcast_arithmetic, "centred"), (image_slice_reshape, "last_row")],
+)
+def test_filtering_a_result_does_not_expose_its_shape_check_to_skipped_rows(spark, awkward_tables, job, column):
+    result = job(spark, awkward_tables)
+    assert result.where(f"{column}[0] > -1e9 AND {column}[1] > -1e9").count() == result.count()
+
+
 def test_small_expressions(spark):
     entries = F.create_map(F.lit("a"), F.lit(1), F.lit("b"), F.lit(2))
     assert value_of(spark, remove_first(F.lit([1, 2, 1]), F.lit(1))) == [2, 1]

@@ -13,9 +13,10 @@ from modelyard.models.linear import LinearModel, fit_wide_logistic, logistic_tra
 from modelyard.models.network import Network
 from modelyard.models.network_training import NetworkSettings, network_trainer
 from modelyard.operators.blocks import CachedBlocks
+from modelyard.operators.metrics import with_predictions
 from modelyard.operators.moments import vector_moments
 from modelyard.plans.training.trees import tree_node_report
-from modelyard.sources.datasets import FLOWER_MEASURES
+from modelyard.sources.datasets import BIOPSIES, FLOWER_MEASURES
 from tests.support import assert_same_rows, is_number, read_rows, records, write_table
 
 
@@ -147,6 +148,13 @@ def test_a_forest_has_all_its_trees_and_proper_probabilities(spark, quadrants):
     assert np.mean([row.label == row.prediction for row in scored]) > 0.9
 
 
+def test_filtering_forest_predictions_does_not_score_skipped_rows(spark, tmp_path):
+    rows = [{"sample_id": key, "features": [key % 2] * (30 if key else 0), "target": key % 2} for key in range(20)]
+    examples = BIOPSIES.examples(spark, write_table(tmp_path, "biopsies", rows))
+    forest = Forest.fit(examples, examples.count(), 2, trees=2, seed=1, depth=2)
+    assert with_predictions(forest.predict(examples, ["label"])).count() == examples.count()
+
+
 def test_summaries_of_many_partitions_merge_in_a_tree(spark):
     features = np.random.default_rng(5).normal(size=(60, 2))
     moments = vector_moments(examples_of(spark, features, np.zeros(60)).repartition(70), "features")
