@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from modelyard.plans import Job, all_jobs
@@ -46,9 +46,9 @@ def _description(job: Job) -> str:
     return "\n".join([inspect.getdoc(job), "", *[f"  {parameter}" for parameter in parameters]])
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the command line for ``jobs``, by default those in ``modelyard.plans``."""
+    jobs = jobs or all_jobs()
     parser = _parser(list(jobs))
     options = parser.parse_args(arguments)
     if options.command == "list":

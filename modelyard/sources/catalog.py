@@ -92,6 +92,11 @@ def _leaves_cores_idle(df: DataFrame) -> bool:
     return 2 * sum(count_row_groups(spark, unquote(file)) for file in files) <= core_count(spark)
 
 
+def spread_out(df: DataFrame, key: str) -> DataFrame:
+    """Deal a Parquet table with too few row groups to occupy the cluster out to all cores; leave others as they are."""
+    return df.repartition(core_count(df.sparkSession), key) if _leaves_cores_idle(df) else df
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet`` and check its schema.
 
@@ -100,6 +105,4 @@ def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = Fa
     """
     df = spark.read.parquet(f"{data_dir}/{table}.parquet")
     check_schema(df, table)
-    if spread and _leaves_cores_idle(df):
-        return df.repartition(core_count(spark), next(iter(declared_types(table))))
-    return df
+    return spread_out(df, next(iter(declared_types(table)))) if spread else df
