@@ -132,6 +132,12 @@ def _spellings(ranks: dict[str, int]) -> Ragged:
     return Ragged.of_lists([tokens.get(rank, b"") for rank in range(max(tokens) + 1)], np.uint8)
 
 
+def _spelled(ids: Ragged, spellings: Ragged) -> pa.Array:
+    if ids.values.min(initial=0) < 0 or ids.values.max(initial=0) >= len(spellings):
+        raise ValueError("an id lies outside the vocabulary")
+    return spellings.take(ids.values).joined(ids.offsets).to_texts(pa.binary())
+
+
 class BytePairCodec:
     """Column functions for the vocabulary in a ``.tiktoken`` file, which is sent to the executors. None shuffles.
 
@@ -151,14 +157,17 @@ class BytePairCodec:
     def decode(self, ids: ColumnLike) -> Column:
         """The bytes that ids stand for, which need not be whole characters. A null or unknown id is an error."""
         spellings = self._spellings
+        return sliced_udf(lambda lists: _spelled(Ragged.of_arrow(lists), spellings.get()), "binary")(as_column(ids))
+
+    def round_trip(self, text: ColumnLike) -> Column:
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, in one trip to Python."""
+        encoder, spellings = self._encoder, self._spellings
 
-        def spell(lists: pa.Array) -> pa.Array:
-            rows, tokens = Ragged.of_arrow(lists), spellings.get()
-            if rows.values.min(initial=0) < 0 or rows.values.max(initial=0) >= len(tokens):
-                raise ValueError("an id lies outside the vocabulary")
-            return tokens.take(rows.values).joined(rows.offsets).to_texts(pa.binary())
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.get().encode(texts)
+            return records_of(ids=ids.to_lists(), decoded=_spelled(ids, spellings.get()))
 
-        return sliced_udf(spell, "binary")(as_column(ids))
+        return sliced_udf(there_and_back, "ids array<int>, decoded binary")(text_or_empty(text))
 
     def editable(self, text: ColumnLike) -> Column:
         """A struct of the ``text`` and its table, ``last_tokens``, to be stored and later edited or appended to."""

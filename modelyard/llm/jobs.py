@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm.byte_pairs import BytePairCodec
-from modelyard.llm.columns import word_count
+from modelyard.llm.columns import with_fields, word_count
 from modelyard.llm.curve_search import search_inner_products
 from modelyard.llm.main_text import main_text
 from modelyard.llm.mixing import repeat_rows, source_rates, weights_in_turn, with_copies
@@ -60,11 +60,11 @@ def lattice_scores(
 def encode_and_decode(docs: DataFrame, vocabulary: str = BYTE_PAIR_RANKS) -> DataFrame:
     """Each document's ``doc_id``, ``n_tokens``, digests of its ids and of what they decode to, and the ``ids``."""
     codec = BytePairCodec(docs.sparkSession, vocabulary_path(vocabulary))
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    return with_fields(docs.select("doc_id", "text"), codec.round_trip("text")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

@@ -33,6 +33,8 @@ FURNITURE_WORDS = frozenset(
 )
 # Words that turn a class into a remark about the element, as in "has-sidebar" or "tag-cookies".
 REMARK_WORDS = frozenset("category has no tag with without".split())
+# Words that make a header the article's own, as in "post-header".
+ARTICLE_WORDS = frozenset("article entry post story".split())
 HEADING_TAGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup"])
 CONTAINER_TAGS = frozenset(["article", "body", "center", "div", "form", "main", "section", "td"])
 GROUP_TAGS = frozenset(["div", "ol", "section", "ul"])
@@ -58,6 +60,8 @@ def _furniture_marks(tag: str, source: str) -> frozenset[str]:
         words = {word.lower() for word in NAME_WORD.findall(name)}
         if not words & REMARK_WORDS:
             marks |= words & FURNITURE_WORDS
+        if words & ARTICLE_WORDS:
+            marks.discard("header")
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
         marks.add("hidden")
     return frozenset(marks | set(HIDING_STYLE.findall(attributes.get("style", ""))))
@@ -96,7 +100,7 @@ class _Page:
         dropped, in_article = [False], [False]
         for element in self.elements[1:]:
             above, tag = element.parent.number, element.tag
-            in_article.append(in_article[above] or tag == "article")
+            in_article.append(in_article[above] or tag in ("article", "main"))
             if dropped[above] or not (marks := marks_of(tag, element.attributes)):
                 dropped.append(dropped[above])
             else:

@@ -116,6 +116,8 @@ def test_columns_can_be_edited_appended_to_and_decoded(spark, library_encoding):
     edited = codec.append(codec.edit(codec.editable("text"), "start", "end", "new"), F.lit("es"))
     found = rows.select(edited.alias("edited")).select("edited.text", codec.ids_of("edited")).collect()
     assert list(map(tuple, found)) == [(text, library_encoding.encode_ordinary(text)) for text in cases.values()]
+    decoded = rows.select(codec.decode(codec.encode("text")).cast("string")).collect()
+    assert [text for (text,) in decoded] == [text or "" for text, *_ in cases]
     with pytest.raises(PythonException, match="outside the vocabulary"):
         rows.select(codec.decode(F.lit([60_000]))).collect()
 

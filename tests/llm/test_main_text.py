@@ -44,6 +44,7 @@ CASES = {
         ARTICLE,
     ),
     "title beside the body": (f"{LINKS}<div><h1>{TITLE}</h1><div>{BODY}</div></div><div>{NOISE}</div>", ARTICLE),
+    "the post's own header": (f'{LINKS}<div><div class="post-header"><h1>{TITLE}</h1></div>{BODY}</div>', ARTICLE),
     "sections": (
         f"{LINKS}<div><h1>{TITLE}</h1><section><p>{ONE}<p>{SHORT}<p>{TWO}</section><section><p>{THREE}</section></div>",
         ARTICLE,

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from modelyard.llm import jobs
 from modelyard.llm.mixing import repeat_rows, source_rates, weights_in_turn, with_copies
