@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from modelyard.llm.columns import text_or_empty
 from modelyard.llm.lattice import PieceTrie, read_pieces
 from modelyard.llm.ragged import Ragged, lists_of, records_of
-from modelyard.llm.tasks import PerWorker, sliced_udf, slices_of
+from modelyard.llm.tasks import PerWorker, sliced, sliced_udf
 from modelyard.llm.words import Words
 from modelyard.sources.workspace import materialize
 
@@ -50,7 +50,7 @@ def _counts_in(docs: pa.RecordBatch) -> pa.Table:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = (_counts_in(batch[rows]) for batch in batches for rows in slices_of(batch["text"]))
+    counts = map(_counts_in, sliced(batches, "text"))
     while parts := list(islice(counts, SLICES_PER_SUBTOTAL)):
         by_token = pa.concat_tables(parts).group_by("token", use_threads=False)
         totals = by_token.aggregate([("in_training", "sum"), ("in_all", "sum")])
@@ -67,7 +67,7 @@ def token_frequencies(docs: DataFrame, training: Column, text_col: str = "text")
 def _expected_uses(counts: DataFrame, trie: PerWorker[PieceTrie], log_probs: np.ndarray) -> np.ndarray:
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(log_probs))
-        for words in (batch[rows] for batch in batches for rows in slices_of(batch["token"])):
+        for words in sliced(batches, "token"):
             lattice = trie.get().lattice(Ragged.of_texts(words["token"]))
             uses += lattice.expected_uses(log_probs, words["in_training"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})

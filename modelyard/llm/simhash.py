@@ -22,7 +22,7 @@ from modelyard.llm.bk_trees import Forest
 from modelyard.llm.columns import document_key, text_or_empty, unused_name
 from modelyard.llm.components import LINKS, MAX_TASK_LINKS, connected_components, contract
 from modelyard.llm.ragged import Ragged, offsets_of, ranges, records_of
-from modelyard.llm.tasks import sliced_udf, slices_of
+from modelyard.llm.tasks import sliced, sliced_udf
 from modelyard.llm.words import Words
 from modelyard.sources.small import broadcast_if_small
 from modelyard.sources.workspace import materialize
@@ -86,7 +86,7 @@ def _grow(members: pa.Array) -> pa.Array:
 
 
 def _search(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    for visits in (batch[rows] for batch in batches for rows in slices_of(batch["nodes"])):
+    for visits in sliced(batches, "nodes"):
         forest = Forest(_unsigned(visits["nodes"]), visits["edges"].flatten().to_numpy())
         yield contract(forest.matches(_unsigned(visits["probes"]), radius))
 

@@ -43,6 +43,11 @@ def slices_of(column: pa.Array) -> Iterator[slice]:
     return bounded_slices(measure(column).fill_null(0).to_numpy())
 
 
+def sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches cut into the ``slices_of`` one of their columns."""
+    return (batch[rows] for batch in batches for rows in slices_of(batch[column]))
+
+
 def sliced_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """An Arrow UDF that calls ``function`` on bounded slices, as measured by its first argument."""
 
