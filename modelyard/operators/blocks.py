@@ -2,9 +2,10 @@
 
 import math
 import pickle
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
-from functools import cached_property, partial, reduce
-from typing import Any, TypeVar
+from functools import partial, reduce
+from typing import Any, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from modelyard.functions.columns import DEFAULT_SEED, seeded_hash
-from modelyard.session import core_count
 from modelyard.sources.small import arrow_schema
 
 T = TypeVar("T")
@@ -26,6 +26,9 @@ Trainer = Generator[Callable[[Block], Any], Any, T]
 MERGE_FAN_IN = 32
 MIN_CELLS_PER_TASK = 250_000
 MAX_CELLS_PER_TASK = 16_000_000
+MAX_CELLS_PER_HELD_PASS = 6_000_000
+SMALL_TABLE_TASKS = 8
+ROWS_PER_BLOCK = 10_000
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -128,68 +131,55 @@ def reduce_blocks(df: DataFrame, record: type[T], summarize: Callable[[Block], T
     return fields and record(*fields)
 
 
-def task_count(spark: SparkSession, n_cells: int, max_cells: int = MAX_CELLS_PER_TASK) -> int:
-    """Enough tasks that each one's share of the cells fits in memory, and no more than can be kept busy."""
-    worthwhile = min(core_count(spark), math.ceil(n_cells / MIN_CELLS_PER_TASK))
-    return max(2, worthwhile, math.ceil(n_cells / max_cells))
+def task_count(n_cells: int, max_cells: int = MAX_CELLS_PER_TASK) -> int:
+    """Enough tasks that each one's share of the cells fits in memory.
 
+    The cluster's size plays no part, since the blocks shape a fitted model.
+    """
+    return max(2, min(SMALL_TABLE_TASKS, math.ceil(n_cells / MIN_CELLS_PER_TASK)), math.ceil(n_cells / max_cells))
 
-def block_rng(block: Block, *seeds: int) -> np.random.Generator:
-    """A generator that differs between cached blocks but is the same whenever a task is run again."""
-    return np.random.default_rng([abs(int(seed)) for seed in (block["draw"][0], *seeds)])
 
+def take_rows(block: Block, rows: slice | np.ndarray) -> Block:
+    """Some rows of a block."""
+    return {name: values[rows] for name, values in block.items()}
 
-class CachedBlocks:
-    """A table cached on the executors as NumPy blocks, for algorithms that pass over it many times.
 
-    As in MLlib the blocks live in an RDD: a pass is one tree aggregation, with no query to plan and no rows to
-    convert, and lost blocks are rebuilt from their lineage. Use it in a ``with`` block to release the cache.
-    """
+def _evenly_cut(blocks: Iterator[Block]) -> Iterator[Block]:
+    """A partition of bounded size in blocks of fixed length, however the session sizes its Arrow batches."""
+    if parts := list(blocks):
+        whole = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        for start in range(0, len(whole["draw"]), ROWS_PER_BLOCK):
+            yield take_rows(whole, slice(start, start + ROWS_PER_BLOCK))
 
-    def __init__(self, spark: SparkSession, blocks: RDD):
-        self.spark, self._blocks = spark, blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
-    @classmethod
-    def of(cls, df: DataFrame, key: str, seed: int = DEFAULT_SEED) -> "CachedBlocks":
-        """Cache the rows where they lie. Each block also gets ``draw``, a random but repeatable key for every row."""
-        return cls(df.sparkSession, _python_objects(df.withColumn("draw", seeded_hash(~seed, key)), iter))
-
-    @classmethod
-    def shuffled(cls, df: DataFrame, key: str, n_cells: int, seed: int = DEFAULT_SEED) -> "CachedBlocks":
-        """Deal the rows out at random first, so that every block is a fair sample whatever the table's layout.
-
-        ``n_cells``, about the number of values in the table, sets the number of tasks.
-        """
-        tasks, draw = task_count(df.sparkSession, n_cells), seeded_hash(~seed, key)
-        return cls.of(df.repartition(tasks, draw).sortWithinPartitions(draw), key, seed)
+def block_rng(block: Block, *seeds: int) -> np.random.Generator:
+    """A generator that differs between cached blocks but is the same whenever a task is run again."""
+    return np.random.default_rng([abs(int(seed)) for seed in (block["draw"][0], *seeds)])
 
-    def map(self, transform: Callable[[Block], Block]) -> "CachedBlocks":
-        """Cache a transformed copy."""
-        return CachedBlocks(self.spark, self._blocks.map(transform))
 
-    def to_frame(self, convert: Callable[[Block], Iterable[pa.Table]], schema: str) -> DataFrame:
-        """The rows that ``convert`` makes of the blocks, without going back to the table."""
+class Blocks(ABC):
+    """Blocks of rows that an algorithm can pass over many times. Each has a ``draw``: a random key for every row."""
 
-        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for packed in (value for batch in batches for value in batch["block"]):
-                for table in convert(pickle.loads(packed.as_buffer())):
-                    yield from table.to_batches()
+    _n_rows: int | None = None
 
-        rows = self._blocks.map(lambda block: (pickle.dumps(block),))
-        return self.spark.createDataFrame(rows, "block binary", verifySchema=False).mapInArrow(unpack, schema)
+    @abstractmethod
+    def map(self, transform: Callable[[Block], Block]) -> Self:
+        """A transformed copy."""
 
+    @abstractmethod
     def reduce(self, summarize: Callable[[Block], T], merge: Callable[[T, T], T] = add) -> T | None:
         """One pass: merge the summaries of all blocks; ``None`` without rows."""
-        return _merge_in_tree(self._blocks.map(summarize), merge)
 
     def reduce_to(self, record: type[T], summarize: Callable[[Block], T]) -> T:
         """One pass with summaries as in ``reduce_blocks``."""
         return record(*self.reduce(lambda block: tuple(summarize(block)), partial(_merge_fields, record)))
 
-    @cached_property
+    @property
     def n_rows(self) -> int:
         """The number of rows."""
-        return self.reduce(lambda block: len(block["draw"])) or 0
+        if self._n_rows is None:
+            self._n_rows = self.reduce(lambda block: len(block["draw"])) or 0
+        return self._n_rows
 
     def sample(self, column: str, size: int) -> np.ndarray:
         """A column's values in ``size`` rows (or all) drawn uniformly, in random order."""
@@ -224,11 +214,85 @@ class CachedBlocks:
         return totals
 
     def release(self) -> None:
-        """Drop the cached blocks."""
-        self._blocks.unpersist()
+        """Free whatever holds the blocks."""
 
-    def __enter__(self) -> "CachedBlocks":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
         self.release()
+
+
+class HeldBlocks(Blocks):
+    """A bounded number of blocks in the memory of one task."""
+
+    def __init__(self, blocks: Iterable[Block]):
+        self._blocks = list(blocks)
+
+    def map(self, transform: Callable[[Block], Block]) -> "HeldBlocks":
+        """A transformed copy."""
+        return HeldBlocks(map(transform, self._blocks))
+
+    def reduce(self, summarize: Callable[[Block], T], merge: Callable[[T, T], T] = add) -> T | None:
+        """One pass: merge the summaries of all blocks; ``None`` without rows."""
+        return reduce(merge, map(summarize, self._blocks)) if self._blocks else None
+
+
+class CachedBlocks(Blocks):
+    """A table cached on the executors as NumPy blocks, for algorithms that pass over it many times.
+
+    As in MLlib the blocks live in an RDD: a pass is one tree aggregation, with no query to plan and no rows to
+    convert, and lost blocks are rebuilt from their lineage. Use it in a ``with`` block to release the cache.
+    """
+
+    def __init__(self, spark: SparkSession, blocks: RDD):
+        self.spark, self._blocks = spark, blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+    @classmethod
+    def of(cls, df: DataFrame, key: str, seed: int = DEFAULT_SEED) -> "CachedBlocks":
+        """Cache the rows where they lie. Each block also gets ``draw``, a random but repeatable key for every row."""
+        return cls(df.sparkSession, _python_objects(df.withColumn("draw", seeded_hash(~seed, key)), iter))
+
+    @classmethod
+    def shuffled(cls, df: DataFrame, key: str, n_cells: int, seed: int = DEFAULT_SEED) -> "CachedBlocks":
+        """Deal the rows out at random first, so that every block is a fair sample whatever the table's layout.
+
+        ``n_cells``, about the number of values in the table, sets the number of tasks. The blocks depend only on
+        that, the rows and the seed.
+        """
+        drawn = df.withColumn("draw", seeded_hash(~seed, key))
+        dealt = drawn.repartition(task_count(n_cells), "draw").sortWithinPartitions("draw")
+        return cls(df.sparkSession, _python_objects(dealt, _evenly_cut))
+
+    def map(self, transform: Callable[[Block], Block]) -> "CachedBlocks":
+        """Cache a transformed copy."""
+        return CachedBlocks(self.spark, self._blocks.map(transform))
+
+    def to_frame(self, convert: Callable[[Block], Iterable[pa.Table]], schema: str) -> DataFrame:
+        """The rows that ``convert`` makes of the blocks, without going back to the table."""
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for packed in (value for batch in batches for value in batch["block"]):
+                for table in convert(pickle.loads(packed.as_buffer())):
+                    yield from table.to_batches()
+
+        rows = self._blocks.map(lambda block: (pickle.dumps(block),))
+        return self.spark.createDataFrame(rows, "block binary", verifySchema=False).mapInArrow(unpack, schema)
+
+    def reduce(self, summarize: Callable[[Block], T], merge: Callable[[T, T], T] = add) -> T | None:
+        """One pass: merge the summaries of all blocks; ``None`` without rows."""
+        return _merge_in_tree(self._blocks.map(summarize), merge)
+
+    def iterate(self, algorithm: Callable[[Blocks], T], cells_per_pass: int) -> T:
+        """Run an algorithm of many passes, whose result must be made of plain tuples, lists and arrays.
+
+        A pass over at most ``MAX_CELLS_PER_HELD_PASS`` takes less time than starting a Spark job. The algorithm then
+        runs inside a task, on the same blocks and so with the same result.
+        """
+        if cells_per_pass > MAX_CELLS_PER_HELD_PASS:
+            return algorithm(self)
+        return self._blocks.coalesce(1).mapPartitions(lambda blocks: [algorithm(HeldBlocks(blocks))]).collect()[0]
+
+    def release(self) -> None:
+        """Drop the cached blocks."""
+        self._blocks.unpersist()

@@ -2,7 +2,7 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from modelyard.session import core_count
 from modelyard.sources.filesystem import count_row_groups
@@ -44,6 +44,10 @@ SCHEMAS = {
         "response_id bigint, prompt_id bigint, response string, reward double, factual_correctness int, "
         "completeness int, safety int, readability int, old_prob double, new_prob double, ref_prob double"
     ),
+    "text_classifiers": "model_id bigint, vocabulary array<string>, model_file binary",
+    "image_networks": (
+        "network_id bigint, layers array<struct<stride:int,shape:array<int>,weights:array<float>,bias:array<float>>>"
+    ),
     "customer": "c_custkey bigint, c_name string, c_acctbal double, c_mktsegment string",
     "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderpriority string",
     "lineitem": (
@@ -106,3 +110,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = Fa
     df = spark.read.parquet(f"{data_dir}/{table}.parquet")
     check_schema(df, table)
     return spread_out(df, next(iter(declared_types(table)))) if spread else df
+
+
+def read_release(spark: SparkSession, data_dir: str, table: str, release: int | None = None) -> Row:
+    """One row of a table of stored models: that with the id ``release``, or else the newest, which has the highest."""
+    models, key = read_table(spark, data_dir, table), next(iter(declared_types(table)))
+    found = (models if release is None else models.where(models[key] == release)).orderBy(key, ascending=False).first()
+    if found is None:
+        raise ValueError(f"table {table} holds no such release")
+    return found

@@ -1,5 +1,6 @@
 """The few file operations that Spark has no API for, on any file system the cluster is configured to reach."""
 
+import uuid
 from contextlib import closing
 from urllib.parse import quote
 
@@ -38,6 +39,24 @@ def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
 
 
+def publish_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Make a small new file appear in a folder all at once, so that readers never see part of it."""
+    system, location = _resolve(spark, f"{folder}/{name}")
+    if system.exists(location):
+        raise FileExistsError(f"{folder}/{name} already exists")
+    hidden = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    create_file(spark, hidden, content)
+    if not system.rename(_resolve(spark, hidden)[1], location):
+        raise OSError(f"{folder}/{name} could not be created")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as Spark's file sources spell it."""
     system, location = _resolve(spark, path)

@@ -21,12 +21,17 @@ def arrow_schema(schema: str | StructType) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
-    """A DataFrame of a few rows. Going through Arrow gives a relation whose size the optimizer knows."""
+def arrow_table(rows: Iterable[Sequence[Any]], schema: str | StructType) -> pa.Table:
+    """An Arrow table of a few rows."""
     fields = arrow_schema(schema)
     columns = list(zip(*rows)) or [[] for _ in fields]
     arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
-    return spark.createDataFrame(pa.table(arrays, schema=fields))
+    return pa.table(arrays, schema=fields)
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
+    """A DataFrame of a few rows. Going through Arrow gives a relation whose size the optimizer knows."""
+    return spark.createDataFrame(arrow_table(rows, schema))
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -1,6 +1,7 @@
 """Where jobs put what they write. Nothing here overwrites or deletes a path that it was given."""
 
 import atexit
+import io
 import shutil
 import tempfile
 import threading
@@ -9,9 +10,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.session import in_parallel
+from modelyard.sources.filesystem import publish_file
 
 _ROOT_LOCK = threading.Lock()
 
@@ -75,6 +79,12 @@ class JobOutput:
         """Store one table and return it as read back."""
         return store(df, self.path(name), partition_by, options)
 
+    def append(self, name: str, part: int, rows: pa.Table) -> None:
+        """Add a few rows to a table as its numbered ``part``, at once and without a Spark job."""
+        content = io.BytesIO()
+        pq.write_table(rows, content)
+        publish_file(self.spark, self.path(name), f"{part:06d}.parquet", content.getvalue())
+
     def write_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Store several tables side by side. Give a function for a table that takes Spark jobs to define."""
 
