@@ -174,6 +174,16 @@ def proportional_shares(sizes: ClassSizes, count: int) -> dict[Any, int]:
     return shares
 
 
+def stratified_sample(df: DataFrame, key: str, label: ColumnLike, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly ``size`` of the labelled rows, or all of them, with the table's class mix."""
+
+    def allot(sizes: ClassSizes) -> Quotas:
+        taken = proportional_shares(sizes, min(size, sum(sizes.values())))
+        return {name: [taken[name], sizes[name] - taken[name]] for name in sizes}
+
+    return df.where(split_by_quota(df, key, label, ["sample", "rest"], allot, seed).column == "sample")
+
+
 def _hold_out(sizes: ClassSizes, fraction: float) -> tuple[dict[Any, int], dict[Any, int]]:
     """The class sizes that remain and that are taken when ``ceil(fraction * n)`` rows are held out."""
     taken = proportional_shares(sizes, math.ceil(Fraction(str(fraction)) * sum(sizes.values())))
