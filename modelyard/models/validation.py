@@ -2,16 +2,18 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.models.base import View
-from modelyard.models.linear import logistic_trainer
+from modelyard.models.linear import LinearModel, fit_wide_logistic, fits_newton, logistic_trainer
 from modelyard.operators.blocks import Block, CachedBlocks, map_blocks
 from modelyard.operators.preparation import FeatureEncoder
 from modelyard.operators.splitting import fold_split
+from modelyard.session import in_parallel
 
 
 def _outside_fold(fold: int, features: str) -> View:
@@ -34,7 +36,8 @@ def cross_validate_logistic(
 ) -> DataFrame:
     """``(fold, label, prediction)`` for every row, by a model prepared and fitted on the other folds only.
 
-    ``label`` is a class number. All folds are prepared in the same scans and fitted in the same passes.
+    ``label`` is a class number. All folds are prepared in the same scans and, unless they are too wide for Newton
+    steps, fitted in the same passes.
     """
     split = fold_split(rows, key, "label", folds, seed)
     if split.size() < folds:
@@ -46,11 +49,19 @@ def cross_validate_logistic(
     encoded = {name: encoder.features(drop_first=True) for name, encoder in dict(zip(names, encoders)).items()}
     inputs = dealt.withColumns(encoded).select(key, "fold", "label", *encoded)
     widths = [len(encoder.feature_names(drop_first=True)) for encoder in encoders]
-    views = [_outside_fold(fold, name) for fold, name in enumerate(names)]
     n_classes = max(split.classes) + 1
-    trainers = [logistic_trainer(view, width, n_classes, c, max_iter) for view, width in zip(views, widths)]
-    with CachedBlocks.shuffled(inputs, key, split.size() * max(widths) * len(encoded), seed) as blocks:
-        models = blocks.fit(*trainers)
+
+    def fit_wide(fold: int) -> LinearModel:
+        train = inputs.where(F.col("fold") != fold).withColumnRenamed(names[fold], "features")
+        return fit_wide_logistic(train, split.size() - split.size(fold), c, max_iter)
+
+    if fits_newton(max(widths), n_classes):
+        views = [_outside_fold(fold, name) for fold, name in enumerate(names)]
+        trainers = [logistic_trainer(view, width, n_classes, c, max_iter) for view, width in zip(views, widths)]
+        with CachedBlocks.shuffled(inputs, key, split.size() * max(widths) * len(encoded), seed) as blocks:
+            models = blocks.fit(*trainers)
+    else:
+        models = in_parallel(rows.sparkSession, *[partial(fit_wide, fold) for fold in range(folds)])
 
     def predict_own_fold(own_fold: np.ndarray, *features: np.ndarray) -> list[np.ndarray]:
         predictions = np.empty(len(own_fold), np.int32)

@@ -1,25 +1,30 @@
 """Covariances and principal components, and what reducing to them costs a model."""
 
+from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import DEFAULT_SEED
-from modelyard.models.base import Transform, predict_each, split_view
+from modelyard.models.base import Transform, all_rows, predict_each, with_features
 from modelyard.models.network import Network
 from modelyard.models.network_training import NetworkSettings, network_trainer
-from modelyard.operators.blocks import Block, CachedBlocks, map_blocks
+from modelyard.operators.blocks import Blocks, CachedBlocks, map_blocks
 from modelyard.operators.metrics import is_correct, outcome_counts, outcome_metrics
 from modelyard.operators.moments import cached_moments, vector_moments
 from modelyard.operators.pca import SPECTRUM_SCHEMA, PrincipalComponents
 from modelyard.operators.scaling import StandardScaler
 from modelyard.operators.splitting import train_test_split
+from modelyard.session import in_parallel
 from modelyard.sources.datasets import BIOPSIES, GARMENTS, MAX_INTENSITY
 from modelyard.sources.small import local_table
 from modelyard.sources.workspace import JobOutput
 
 ABLATION_LAYERS = (64, 32)
+MIN_LOSS_IMPROVEMENT = 1e-4
 VARIANT_SCHEMA = "variant string, n_test bigint, n_features int, variance_kept double, n_params bigint"
 
 
@@ -67,21 +72,16 @@ class _Variant(NamedTuple):
         return cls(components.apply, len(components.axes), float(components.ratios.sum()))
 
 
-def _train_variants(blocks: CachedBlocks, variants: dict[str, _Variant], epochs: int, seed: int) -> dict[str, Network]:
-    def with_variants(block: Block) -> Block:
-        return block | {name: variant.prepare(block["features"]) for name, variant in variants.items()}
+def _train_variant(blocks: CachedBlocks, variant: _Variant, epochs: int, seed: int) -> Network:
+    start = Network.dense(variant.width, ABLATION_LAYERS, BIOPSIES.n_classes, seed)
+    settings = NetworkSettings(epochs, monitor="train_loss", tolerance=MIN_LOSS_IMPROVEMENT, seed=seed)
 
-    trainers = [
-        network_trainer(
-            Network.dense(variant.width, ABLATION_LAYERS, BIOPSIES.n_classes, seed),
-            split_view("train", features=name),
-            split_view("val", features=name),
-            NetworkSettings(epochs, tolerance=1e-4, seed=seed),
-        )
-        for name, variant in variants.items()
-    ]
-    with blocks.map(with_variants) as prepared:
-        return {name: trained.best for name, trained in zip(variants, prepared.fit(*trainers))}
+    def train(rows: Blocks) -> np.ndarray:
+        return rows.fit(network_trainer(start, all_rows, None, settings))[0].last.parameters
+
+    with blocks.map(with_features(variant.prepare)) as prepared:
+        cells_per_pass = blocks.n_rows * (variant.width + sum(ABLATION_LAYERS))
+        return replace(start, parameters=prepared.iterate(train, cells_per_pass))
 
 
 def pca_ablation(
@@ -89,14 +89,14 @@ def pca_ablation(
 ) -> DataFrame:
     """The same network on all biopsy features, on 95% of their variance and on two components: quality against size.
 
-    A tenth of the training rows decides when each network stops. Writes ``variance``, the test ``predictions``, and
-    ``test_points``: the test rows on two components, with the misclassified ones marked.
+    Each network learns from all but the test rows until its training loss settles. Writes ``variance``, the splits'
+    ``class_shares``, the test ``predictions``, and ``test_points``: the test rows on two components, with the
+    misclassified ones marked.
     """
     examples = BIOPSIES.examples(spark, data_dir)
-    split = train_test_split(examples, "id", "label", test=0.2, seed=seed, val_of_rest=0.1).require_training_rows()
-    rows = examples.withColumn("split", split.column)
-    fitting, test = rows.where(F.col("split") != "test"), rows.where(F.col("split") == "test")
-    with CachedBlocks.shuffled(fitting, "id", split.size() * BIOPSIES.width, seed) as blocks:
+    split = train_test_split(examples, "id", "label", test=0.2, seed=seed).require_training_rows()
+    fitting, test = (examples.where(split.column == part) for part in ("train", "test"))
+    with CachedBlocks.shuffled(fitting, "id", split.size("train") * BIOPSIES.width, seed) as blocks:
         moments = cached_moments(blocks, covariance=True)
         components = PrincipalComponents.of(moments, StandardScaler.of(moments))
         plane = components.first(2)
@@ -105,14 +105,15 @@ def pca_ablation(
             "pca_95": _Variant.of(components.first(components.needed_for(0.95))),
             "pca_2": _Variant.of(plane),
         }
-        networks = _train_variants(blocks, variants, epochs, seed)
+        trainings = [partial(_train_variant, blocks, variant, epochs, seed) for variant in variants.values()]
+        networks = dict(zip(variants, in_parallel(spark, *trainings)))
 
     output = JobOutput.create(spark, "pca_ablation", output_dir)
     located = map_blocks(test, test.columns, ["features"], lambda own: plane.apply(own).T, "pc1 double, pc2 double")
     models = {name: (variant.prepare, networks[name]) for name, variant in variants.items()}
     predictions = output.write("predictions", predict_each(located, models, ["id", "label", "pc1", "pc2"]))
     points = predictions.where(F.col("model") == "pca_2").withColumn("misclassified", ~is_correct())
-    output.write_all(test_points=points, variance=components.spectrum(spark, 0.95))
+    output.write_all(test_points=points, variance=components.spectrum(spark, 0.95), class_shares=split.report(spark))
 
     sizes = [
         (name, split.size("test"), variant.width, variant.variance_kept, len(networks[name].parameters))

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import DEFAULT_SEED
 from modelyard.models.base import all_rows, log_softmax, predict, with_features
-from modelyard.models.linear import LinearModel, OneVsRest, against_rest, logistic_trainer, nearest_mean_table
+from modelyard.models.linear import (
+    MAX_ITERATIONS,
+    LinearModel,
+    OneVsRest,
+    against_rest,
+    fit_logistic,
+    logistic_trainer,
+    nearest_mean_table,
+)
 from modelyard.models.validation import cross_validate_logistic, with_interval
 from modelyard.operators.blocks import Block, CachedBlocks
 from modelyard.operators.metrics import averaged_metrics, class_report, confusion_cells, of_class, with_predictions
@@ -32,8 +40,6 @@ from modelyard.sources.datasets import (
 from modelyard.sources.small import local_table
 from modelyard.sources.workspace import JobOutput
 
-MAX_ITERATIONS = 1000
-
 
 def _feature_scaler(blocks: CachedBlocks) -> StandardScaler:
     return StandardScaler.of(cached_moments(blocks, covariance=False))
@@ -52,8 +58,7 @@ def survival_logistic_evaluation(
     encoder = FeatureEncoder.fit(train, PASSENGER_NUMBERS, PASSENGER_CATEGORIES)
     width = len(encoder.feature_names(drop_first=True))
     inputs = encoder.transform(train, drop_first=True).select("passenger_id", "features", "label")
-    with CachedBlocks.shuffled(inputs, "passenger_id", split.size("train") * width, seed) as blocks:
-        (model,) = blocks.fit(logistic_trainer(all_rows, width, 2, c, MAX_ITERATIONS))
+    model = fit_logistic(inputs, "passenger_id", split.size("train"), width, 2, c, seed)
 
     output = JobOutput.create(spark, "survival_logistic_evaluation", output_dir)
     scored = predict(encoder.transform(test, drop_first=True), model, ["passenger_id", "label"])
