@@ -1,0 +1,61 @@
+"""A convolutional network that was trained elsewhere, cut into a frozen part and a part to be fine-tuned.
+
+Images are sized so that the last convolution sees the whole of one at a single position. It is then a dense layer,
+which trains like any other, while the convolutions before it only have to be applied, once per image.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Row
+
+from modelyard.models.network import Network
+
+
+class Layer(NamedTuple):
+    """Weights by output and input, and for a convolution by row and column too, with its stride."""
+
+    weights: np.ndarray
+    bias: np.ndarray
+    stride: int | None
+
+
+@dataclass(frozen=True)
+class Backbone:
+    """Convolutions without padding, each followed by ReLU, and then one linear layer."""
+
+    layers: Sequence[Layer]
+
+    @classmethod
+    def from_rows(cls, layers: Sequence[Row]) -> "Backbone":
+        """From stored layers with a ``stride``, a ``shape``, flat ``weights`` and a ``bias``."""
+        if len(layers) < 2 or [len(layer.shape) for layer in layers] != [4] * (len(layers) - 1) + [2]:
+            raise ValueError("the network must be one or more convolutions and then a linear layer")
+        weights = [np.float32(row.weights).reshape(row.shape) for row in layers]
+        return cls([Layer(own, np.float32(row.bias), row.stride) for own, row in zip(weights, layers)])
+
+    @property
+    def image_size(self) -> int:
+        """The side of the square that one position of the last convolution sees."""
+        size = 1
+        for layer in reversed(self.layers[:-1]):
+            size = (size - 1) * layer.stride + layer.weights.shape[-1]
+        return size
+
+    def frozen_features(self, images: np.ndarray) -> np.ndarray:
+        """The flat input of the last convolution, for flat normalised RGB planes of ``image_size``."""
+        signal = images.reshape(len(images), 3, self.image_size, self.image_size)
+        for weights, bias, stride in self.layers[:-2]:
+            patches = sliding_window_view(signal, weights.shape[2:], axis=(2, 3))[:, :, ::stride, ::stride]
+            filtered = np.einsum("nihwrc,oirc->nohw", patches, weights, optimize=True)
+            signal = np.maximum(filtered + bias[:, None, None], 0)
+        return signal.reshape(len(images), -1)
+
+    def trainable(self) -> Network:
+        """The last convolution and the linear layer, as a dense network on the ``frozen_features``."""
+        matrices = [np.vstack([weights.reshape(len(bias), -1).T, bias]) for weights, bias, _ in self.layers[-2:]]
+        shapes = tuple((len(matrix) - 1, matrix.shape[1]) for matrix in matrices)
+        return Network(shapes, np.concatenate([matrix.ravel() for matrix in matrices]))

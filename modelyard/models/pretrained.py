@@ -6,12 +6,12 @@ from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.models.base import softmax
 from modelyard.operators.blocks import map_blocks_with_setup
-from modelyard.operators.tokenization import MAX_VOCABULARY_BYTES, Encode, load_encoder, padded
-from modelyard.sources.filesystem import broadcast_file
+from modelyard.operators.tokenization import Encode, load_encoder, padded
 
 MAX_MODEL_BYTES = 1024**3
 WINDOWS_PER_CALL = 64
@@ -19,32 +19,41 @@ WINDOWS_PER_CALL = 64
 
 @dataclass(frozen=True)
 class PretrainedClassifier:
-    """A model file that maps ``input_ids`` and ``attention_mask`` to logits, and how to make its inputs.
+    """A broadcast ONNX file that maps ``input_ids`` and ``attention_mask`` to logits, and its ``tokenizers`` file.
 
     ``opening`` and ``closing`` are the special tokens that the model expects around a text, if any. A text of more
     than ``max_length`` tokens is read in consecutive windows, whose logits are averaged by length.
     """
 
-    model_file: str
-    vocabulary_file: str
+    model: Broadcast
+    vocabulary: Broadcast
     pad_id: int
     max_length: int = 128
     opening: Sequence[int] = ()
     closing: Sequence[int] = ()
 
+    @classmethod
+    def of_words(cls, spark: SparkSession, model: bytes, words: Sequence[str]) -> "PretrainedClassifier":
+        """A model whose ids are places in a list of lower-case words, ``[PAD]``, ``[UNK]`` and an opening ``[CLS]``."""
+        from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+
+        ids = {word: place for place, word in enumerate(words)}
+        tokenizer = Tokenizer(models.WordLevel(ids, "[UNK]"))
+        tokenizer.normalizer = normalizers.Lowercase()
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"\W+"), "removed")
+        files = map(spark.sparkContext.broadcast, (bytes(model), tokenizer.to_str().encode()))
+        return cls(*files, pad_id=ids["[PAD]"], opening=[ids["[CLS]"]])
+
     def classify(self, df: DataFrame, text: str) -> DataFrame:
         """Replace ``text`` by the most probable class as ``prediction`` and its probability as ``confidence``."""
-        model = broadcast_file(df.sparkSession, self.model_file, MAX_MODEL_BYTES)
-        vocabulary = broadcast_file(df.sparkSession, self.vocabulary_file, MAX_VOCABULARY_BYTES)
 
         def setup() -> Callable[[np.ndarray], Sequence[np.ndarray]]:
             import onnxruntime
 
             options = onnxruntime.SessionOptions()
             options.intra_op_num_threads = 1
-            return partial(
-                self._score, load_encoder(vocabulary.value), onnxruntime.InferenceSession(model.value, options)
-            )
+            session = onnxruntime.InferenceSession(self.model.value, options)
+            return partial(self._score, load_encoder(self.vocabulary.value), session)
 
         keep = [name for name in df.columns if name != text]
         return map_blocks_with_setup(df, keep, [text], setup, "prediction int, confidence double")

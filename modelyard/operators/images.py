@@ -1,5 +1,6 @@
 """Decoded images (``height``, ``width``, ``channels`` and one byte per value in ``pixels``) as network inputs."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.functions.columns import ColumnLike, as_column, seeded_uniform
-from modelyard.operators.blocks import map_blocks
 from modelyard.sources.small import arrow_schema
 
 IMAGE_COLUMNS = ("height", "width", "channels", "pixels")
@@ -21,6 +21,9 @@ CHANNEL_STD = (0.229, 0.224, 0.225)
 LUMA = (0.299, 0.587, 0.114)
 # Results can be hundreds of times larger than the stored images, so they are handed back a few at a time.
 IMAGES_PER_BATCH = 64
+# The limits of augmentation: degrees either way, and the factors on brightness and contrast.
+MAX_ROTATION = 15.0
+COLOUR_FACTORS = (0.8, 1.2)
 
 
 def is_readable() -> Column:
@@ -140,13 +143,29 @@ def to_features(images: DataFrame, size: int) -> DataFrame:
     return map_images(images, lambda image: [normalize(resize(image, size)).ravel()], "features array<float>")
 
 
-def from_grey_vectors(df: DataFrame, vector: str, shape: tuple[int, int], size: int) -> DataFrame:
-    """Like ``to_features``, for grey images of one shape that are stored as flat vectors of intensities."""
+def distort_features(rows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Flip, rotate and recolour each row of ``to_features`` at random, within the same limits as ``augment``."""
+    size = math.isqrt(rows.shape[1] // 3)
+    black, white = (normalize(np.full((3, 1, 1), value, np.float32)) for value in (0, FULL_SCALE))
 
-    def convert(rows: np.ndarray) -> list[np.ndarray]:
-        return [normalize(resize(rows.reshape(-1, *shape), size)[:, None]).reshape(len(rows), -1)]
+    def distort(image: np.ndarray) -> np.ndarray:
+        down, across = rng.choice([-1, 1], 2)
+        turned = rotate(image[:, ::down, ::across], rng.uniform(-MAX_ROTATION, MAX_ROTATION))
+        return normalize(recolour(turned, *rng.uniform(*COLOUR_FACTORS, 2))).ravel()
 
-    return map_blocks(df, [name for name in df.columns if name != vector], [vector], convert, "features array<float>")
+    return np.stack(list(map(distort, (rows.reshape(-1, 3, size, size) - black) / (white - black) * FULL_SCALE)))
+
+
+def rotation_canvas(degrees: float = MAX_ROTATION) -> dict[str, Column]:
+    """An image's ``diagonal``, and the ``turned_width`` and ``turned_height`` that it needs; null without a size."""
+    has_size = (F.col("height") > 0) & (F.col("width") > 0)
+    height, width = (F.when(has_size, F.col(name).cast("double")) for name in ("height", "width"))
+    cos, sin = (F.abs(function(F.radians(F.lit(degrees)))) for function in (F.cos, F.sin))
+    return {
+        "diagonal": F.pow(F.pow(height, 2) + F.pow(width, 2), 0.5),
+        "turned_width": width * cos + height * sin,
+        "turned_height": height * cos + width * sin,
+    }
 
 
 def augmentation_draws(key: str, seed: int, epoch: int, is_training: Column) -> dict[str, Column]:
@@ -159,9 +178,9 @@ def augmentation_draws(key: str, seed: int, epoch: int, is_training: Column) ->
     return {
         "flip_h": draw("flip_h", 0.0, 1.0, 1.0) < 0.5,
         "flip_v": draw("flip_v", 0.0, 1.0, 1.0) < 0.5,
-        "angle": draw("angle", -15.0, 15.0, 0.0),
-        "brightness": draw("brightness", 0.8, 1.2, 1.0),
-        "contrast": draw("contrast", 0.8, 1.2, 1.0),
+        "angle": draw("angle", -MAX_ROTATION, MAX_ROTATION, 0.0),
+        "brightness": draw("brightness", *COLOUR_FACTORS, 1.0),
+        "contrast": draw("contrast", *COLOUR_FACTORS, 1.0),
     }
 
 

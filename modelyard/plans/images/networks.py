@@ -1,35 +1,32 @@
 """Training a convolutional network on the lesion images, from scratch or from a pretrained one."""
 
-import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import DEFAULT_SEED
+from modelyard.models.backbone import Backbone
 from modelyard.models.base import predict, split_view
 from modelyard.models.network import Network
-from modelyard.models.network_training import HISTORY_SCHEMA, Epoch, NetworkSettings, TrainedNetwork, network_trainer
-from modelyard.operators.blocks import CachedBlocks
-from modelyard.operators.images import from_grey_vectors, to_features
+from modelyard.models.network_training import NetworkSettings, TrainedNetwork, network_trainer, record_epoch
+from modelyard.operators.blocks import CachedBlocks, map_blocks
+from modelyard.operators.images import distort_features, to_features
 from modelyard.operators.metrics import averaged_metrics, class_report, confusion_cells, is_correct, with_predictions
 from modelyard.operators.preparation import class_name, class_names, class_number
 from modelyard.operators.roc import one_vs_rest_areas
 from modelyard.operators.splitting import Split, ratio_split
 from modelyard.session import in_parallel
-from modelyard.sources.catalog import read_table
-from modelyard.sources.datasets import GARMENTS
+from modelyard.sources.catalog import read_release, read_table
 from modelyard.sources.folders import class_of, is_class_file
 from modelyard.sources.small import local_table
 from modelyard.sources.workspace import JobOutput, materialize
 
-logger = logging.getLogger(__name__)
-
 INPUT_SIZE = 16
 FILTERS = 16
 HIDDEN_LAYERS = (64,)
-PRETRAINING_EPOCHS = 3
 CURVE_SCHEMA = "split string, epoch int, n_images bigint, loss double, accuracy double"
 
 
@@ -54,15 +51,16 @@ def _lesions(spark: SparkSession, data_dir: str, size: int, seed: int) -> _Lesio
     return _Lesions(rows, split.require_training_rows(), classes)
 
 
-def _log(epoch: Epoch) -> None:
-    logger.info("%s", epoch)
+def _train(network: Network, lesions: _Lesions, settings: NetworkSettings, output: JobOutput) -> TrainedNetwork:
+    n_cells = lesions.split.size() * (3 * network.image_size**2 if network.image_size else network.shapes[0][0])
+    trainer = network_trainer(network, split_view("train"), split_view("val"), settings, partial(record_epoch, output))
+    with CachedBlocks.shuffled(lesions.rows.where(F.col("split") != "test"), "path", n_cells, settings.seed) as blocks:
+        return blocks.fit(trainer)[0]
 
 
-def _train(network: Network, rows: DataFrame, key: str, n_rows: int, epochs: int, seed: int) -> TrainedNetwork:
-    settings = NetworkSettings(epochs, monitor="val_loss", patience=math.inf, l2=0.0, seed=seed)
-    n_cells = n_rows * 3 * network.image_size**2
-    with CachedBlocks.shuffled(rows.where(F.col("split") != "test"), key, n_cells, seed) as blocks:
-        return blocks.fit(network_trainer(network, split_view("train"), split_view("val"), settings, _log))[0]
+def _settings(epochs: int, seed: int, augment: bool = False) -> NetworkSettings:
+    distort = distort_features if augment else None
+    return NetworkSettings(epochs, monitor="val_loss", patience=math.inf, l2=0.0, seed=seed, distort=distort)
 
 
 def _evaluate(lesions: _Lesions, trained: TrainedNetwork, network: Network, output: JobOutput) -> DataFrame:
@@ -75,7 +73,6 @@ def _evaluate(lesions: _Lesions, trained: TrainedNetwork, network: Network, outp
         confusion=lambda: confusion_cells(predictions, ["split"]),
         class_metrics=lambda: class_report(predictions, ["split"]),
         metrics=lambda: averaged_metrics(predictions, ["split"]),
-        history=local_table(spark, trained.history, HISTORY_SCHEMA),
         best_network=trained.best.to_table(spark),
         classes=local_table(spark, enumerate(lesions.classes), "label int, class_name string"),
     )
@@ -88,17 +85,20 @@ def lesion_network_training(
     output_dir: str | None = None,
     epochs: int = 50,
     size: int = INPUT_SIZE,
+    augment: bool = False,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train on the lesion images, and return loss and accuracy per epoch and split, with one final test row.
 
-    Writes ``history``, ``best_network`` (of lowest validation loss), ``classes``, and for the last epoch's network the
-    test ``predictions``, ``confusion``, ``class_metrics``, ``metrics`` and one-against-the-rest ``auc``.
+    With ``augment``, training images are flipped, rotated and recoloured afresh in every epoch. ``history`` and the
+    ``checkpoints`` of lowest validation loss are written as they arise. At the end come the ``best_network``, the
+    ``classes``, and for the last epoch's network the test ``predictions``, ``confusion``, ``class_metrics``,
+    ``metrics`` and one-against-the-rest ``auc``.
     """
     lesions = _lesions(spark, data_dir, size, seed)
     network = Network.convolutional(size, FILTERS, HIDDEN_LAYERS, len(lesions.classes), seed)
-    trained = _train(network, lesions.rows, "path", lesions.split.size(), epochs, seed)
     output = JobOutput.create(spark, "lesion_network_training", output_dir)
+    trained = _train(network, lesions, _settings(epochs, seed, augment), output)
     predictions = with_predictions(_evaluate(lesions, trained, trained.last, output))
 
     n_train, n_val = lesions.split.size("train"), lesions.split.size("val")
@@ -110,41 +110,33 @@ def lesion_network_training(
     return local_table(spark, curves, CURVE_SCHEMA).union(tested)
 
 
-def _pretrained_on_garments(spark: SparkSession, data_dir: str, seed: int) -> Network:
-    garments = GARMENTS.examples(spark, data_dir)
-    rows = from_grey_vectors(garments, "features", GARMENTS.image_shape, INPUT_SIZE).withColumn("split", F.lit("train"))
-    network = Network.convolutional(INPUT_SIZE, FILTERS, HIDDEN_LAYERS, GARMENTS.n_classes, seed)
-    return _train(network, rows, "id", garments.count(), PRETRAINING_EPOCHS, seed).last
-
-
 def lesion_pretrained_finetune(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    pretrained: str | None = None,
-    epochs: int = 20,
+    models_dir: str | None = None,
+    network_id: int | None = None,
+    epochs: int = 30,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Give a pretrained network a new last layer, fine-tune all layers on the lesions, and score the test images.
+    """Give a pretrained network a new last layer, fine-tune it on the lesions, and score the test images.
 
-    ``pretrained`` is the path of a stored convolutional ``Network``. Without it, one is first trained on the garment
-    images. The epoch of lowest validation loss does the scoring; the tables written are those of
-    ``lesion_network_training``.
+    The network is the release ``network_id``, or else the newest, in the table ``image_networks`` of ``models_dir``
+    or ``data_dir``. Its last convolution learns along with the new layer, and the earlier ones stay as they are. The
+    epoch of lowest validation loss does the scoring; the tables written are those of ``lesion_network_training``.
     """
-    if pretrained:
-        network = Network.from_table(spark.read.parquet(pretrained))
-        if not network.image_size:
-            raise ValueError(f"{pretrained} is not a convolutional network")
-        lesions = _lesions(spark, data_dir, network.image_size, seed)
-    else:
-        network, lesions = in_parallel(
-            spark,
-            lambda: _pretrained_on_garments(spark, data_dir, seed),
-            lambda: _lesions(spark, data_dir, INPUT_SIZE, seed),
-        )
-    adapted = network.with_new_output(len(lesions.classes), seed)
-    trained = _train(adapted, lesions.rows, "path", lesions.split.size(), epochs, seed)
-    output = JobOutput.create(spark, "lesion_pretrained_finetune", output_dir)
+    backbone = Backbone.from_rows(read_release(spark, models_dir or data_dir, "image_networks", network_id).layers)
+    images = _lesions(spark, data_dir, backbone.image_size, seed)
+    features = map_blocks(
+        images.rows,
+        ["path", "label", "split"],
+        ["features"],
+        lambda rows: [backbone.frozen_features(rows)],
+        "features array<float>",
+    )
+    lesions, output = replace(images, rows=features), JobOutput.create(spark, "lesion_pretrained_finetune", output_dir)
+    network = backbone.trainable().with_new_output(len(lesions.classes), seed)
+    trained = _train(network, lesions, _settings(epochs, seed), output)
     return _evaluate(lesions, trained, trained.best, output).select(
         "path",
         class_name("label", lesions.classes).alias("class_name"),

@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.models.pretrained import PretrainedClassifier
+from modelyard.models.pretrained import MAX_MODEL_BYTES, PretrainedClassifier
 from modelyard.models.text import TextClassifier
 from modelyard.operators.grouping import value_counts
 from modelyard.operators.metrics import averaged_metrics
-from modelyard.operators.tokenization import tokenize
+from modelyard.operators.tokenization import MAX_VOCABULARY_BYTES, tokenize
 from modelyard.session import in_parallel
-from modelyard.sources.catalog import read_table
+from modelyard.sources.catalog import read_release, read_table
+from modelyard.sources.filesystem import broadcast_file
 from modelyard.sources.workspace import JobOutput
 
 N_EMOTIONS = 6
@@ -76,6 +77,24 @@ def emotion_classification(spark: SparkSession, data_dir: str, output_dir: str |
     return predictions
 
 
+def emotion_pretrained_inference(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    model_id: int | None = None,
+) -> DataFrame:
+    """Give every text an emotion and a confidence with a ready-made transformer; nothing is learnt from the labels.
+
+    The model is the release ``model_id``, or else the newest, in the table ``text_classifiers`` of ``models_dir`` or
+    ``data_dir``. Long texts are read whole, in windows. Writes the same reports as ``score_texts_with_onnx``.
+    """
+    release = read_release(spark, models_dir or data_dir, "text_classifiers", model_id)
+    model = PretrainedClassifier.of_words(spark, release.model_file, release.vocabulary)
+    output = JobOutput.create(spark, "emotion_pretrained_inference", output_dir)
+    return _write_and_evaluate(model.classify(_texts(spark, data_dir), "text"), output)
+
+
 def score_texts_with_onnx(
     spark: SparkSession,
     data_dir: str,
@@ -91,8 +110,8 @@ def score_texts_with_onnx(
 
     See ``PretrainedClassifier`` for the parameters. Writes ``predictions``, ``split_sizes`` and ``validation_metrics``.
     """
-    model = PretrainedClassifier(
-        model_file, vocabulary_file or default_vocabulary(), pad_id, max_length, opening, closing
-    )
+    weights = broadcast_file(spark, model_file, MAX_MODEL_BYTES)
+    vocabulary = broadcast_file(spark, vocabulary_file or default_vocabulary(), MAX_VOCABULARY_BYTES)
+    model = PretrainedClassifier(weights, vocabulary, pad_id, max_length, opening, closing)
     output = JobOutput.create(spark, "score_texts_with_onnx", output_dir)
     return _write_and_evaluate(model.classify(_texts(spark, data_dir), "text"), output)

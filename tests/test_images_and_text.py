@@ -4,17 +4,26 @@ import math
 import os
 
 import numpy as np
+import onnxruntime
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
+from modelyard.models.backbone import Backbone
+from modelyard.models.base import softmax
 from modelyard.models.network import Network
 from modelyard.models.text import TextClassifier
-from modelyard.operators.images import CHANNEL_MEAN, CHANNEL_STD, augment, rotate
+from modelyard.operators.images import CHANNEL_MEAN, CHANNEL_STD, augment, distort_features, normalize, rotate
 from modelyard.plans.images.networks import lesion_network_training, lesion_pretrained_finetune
 from modelyard.plans.images.transforms import image_augment, image_channel_stats, image_eval_transform
-from modelyard.plans.text.emotions import emotion_classification, emotion_tokenize
-from modelyard.sources.catalog import read_table
+from modelyard.plans.text.emotions import (
+    emotion_classification,
+    emotion_pretrained_inference,
+    emotion_tokenize,
+    score_texts_with_onnx,
+)
+from modelyard.sources.catalog import read_release, read_table
 from tests.support import read_rows, records, write_table, written
 
 SIZE = 10
@@ -115,7 +124,7 @@ def test_evaluation_images_are_only_resized(spark, awkward_tables):
         )
 
 
-def test_the_lesion_network_learns_and_can_be_fine_tuned(spark, medium_tables, output_dir):
+def test_the_lesion_network_learns(spark, medium_tables, output_dir):
     rows = {(row.split, row.epoch): row for row in lesion_network_training(spark, medium_tables, output_dir).collect()}
     assert set(rows) == {(split, epoch) for split in ("train", "val") for epoch in range(1, 51)} | {("test", 50)}
     assert rows["train", 50].loss < rows["train", 1].loss
@@ -125,17 +134,71 @@ def test_the_lesion_network_learns_and_can_be_fine_tuned(spark, medium_tables, o
     assert written(output_dir, "auc")[0]["macro_auc"] > 0.8
     assert Network.from_table(spark.read.parquet(f"{output_dir}/best_network")).shapes[-1] == (64, 5)
 
-    tuned = (
-        lesion_pretrained_finetune(spark, medium_tables, pretrained=f"{output_dir}/best_network", epochs=8).collect()
-    )
-    assert np.mean([row.class_name == row.predicted_class for row in tuned]) >= 0.6
-
 
-def test_fine_tuning_a_network_pretrained_on_garments(spark, medium_tables):
+def test_fine_tuning_a_pretrained_network(spark, medium_tables):
     tuned = lesion_pretrained_finetune(spark, medium_tables).collect()
     assert np.mean([row.class_name == row.predicted_class for row in tuned]) >= 0.6
 
 
+def test_the_two_parts_of_a_backbone_compute_the_whole_network(spark, small_tables):
+    backbone = Backbone.from_rows(read_release(spark, small_tables, "image_networks").layers)
+    signal = image = np.random.default_rng(0).normal(size=(3, backbone.image_size, backbone.image_size))
+    for weights, bias, stride in backbone.layers[:-1]:
+        side = weights.shape[-1]
+        starts = range(0, signal.shape[-1] - side + 1, stride)
+        cells = [[np.tensordot(weights, signal[:, r : r + side, c : c + side], 3) for c in starts] for r in starts]
+        signal = np.maximum(np.array(cells) + bias, 0).transpose(2, 0, 1)
+    expected = backbone.layers[-1].weights @ signal.mean(axis=(1, 2)) + backbone.layers[-1].bias
+    found = backbone.trainable().logits(backbone.frozen_features(image.reshape(1, -1)))
+    np.testing.assert_allclose(found[0], expected, atol=1e-3)
+
+
+def test_distorted_training_images_differ_but_stay_images():
+    rows = np.tile(normalize(np.random.default_rng(0).uniform(0, 255, (3, 8, 8))).ravel(), (20, 1))
+    planes = distort_features(rows, np.random.default_rng(1)).reshape(20, 3, -1).transpose(0, 2, 1)
+    intensities = planes * CHANNEL_STD + CHANNEL_MEAN
+    assert len(np.unique(intensities, axis=0)) == 20 and -1e-5 < intensities.min() < intensities.max() < 1 + 1e-5
+    assert intensities.mean() == pytest.approx(0.5, abs=0.07)
+
+
+def test_the_ready_made_transformer_is_accurate(spark, medium_tables, output_dir):
+    rows = records(emotion_pretrained_inference(spark, medium_tables, output_dir))
+    assert len(rows) == len(read_rows(medium_tables, "emotion_texts"))
+    assert written(output_dir, "validation_metrics")[0]["accuracy"] >= 0.6
+
+
+def test_onnx_inference_reads_whole_texts_in_windows(spark, small_tables, awkward_tables, tmp_path):
+    release = read_rows(small_tables, "text_classifiers")[0]
+    tokenizer = Tokenizer(models.WordLevel({word: place for place, word in enumerate(release["vocabulary"])}, "[UNK]"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.save(words := str(tmp_path / "words.json"))
+    (model := tmp_path / "model.onnx").write_bytes(release["model_file"])
+    session = onnxruntime.InferenceSession(model)
+
+    def logits_of(window: list[int]) -> np.ndarray:
+        return session.run(None, {"input_ids": [window], "attention_mask": [[1] * len(window)]})[0][0]
+
+    options = {"vocabulary_file": words, "pad_id": 0, "max_length": 4, "opening": [2]}
+    scored = records(score_texts_with_onnx(spark, awkward_tables, str(model), **options), "text_id")
+    for row, source in zip(scored, read_rows(awkward_tables, "emotion_texts"), strict=True):
+        ids = tokenizer.encode(source["text"] or "").ids
+        windows = [[2, *ids[start : start + 3]] for start in range(0, len(ids), 3)] or [[2]]
+        logits = np.average(list(map(logits_of, windows)), axis=0, weights=list(map(len, windows)))
+        assert row["prediction"] == logits.argmax()
+        assert row["confidence"] == pytest.approx(softmax(logits[None]).max(), abs=1e-4)
+
+
+def test_no_word_is_lost_from_a_huge_vocabulary(spark, output_dir):
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(100)), lambda n: F.concat_ws("x", "topic", n)), " ")
+    topics = spark.range(6_000).selectExpr("id % 3000 AS topic", "int(id % 2) AS label")
+    model = TextClassifier.fit(topics.withColumn("text", words), "text", "label")
+    single = topics.where("id < 3000").withColumn("_text", F.explode(F.split(words, " ")))
+    *preparation, counter, _ = model.stages.stages
+    slots = PipelineModel(preparation).transform(single).select(F.col("_slots")[0]).toArrow()[0].to_pylist()
+    counter.save(output_dir)
+    assert len(slots) == 300_000 and set(slots) <= set(written(output_dir, "data")[0]["vocabulary"])
+
+
 def test_tokens_are_truncated_padded_and_decode_to_the_text(spark, awkward_tables, output_dir):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True

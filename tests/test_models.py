@@ -2,22 +2,27 @@
 
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from modelyard.models.base import all_rows, log_softmax
+from modelyard.models.base import all_rows, log_softmax, softmax
 from modelyard.models.boosting import BoostingSettings, fit_boosting
 from modelyard.models.forest import Forest
 from modelyard.models.linear import LinearModel, fit_wide_logistic, logistic_trainer
 from modelyard.models.network import Network
-from modelyard.models.network_training import NetworkSettings, network_trainer
+from modelyard.models.network_training import NetworkSettings, best_checkpoint, network_trainer, record_epoch
+from modelyard.operators import blocks as block_operators
 from modelyard.operators.blocks import CachedBlocks
 from modelyard.operators.metrics import with_predictions
 from modelyard.operators.moments import vector_moments
 from modelyard.plans.training.trees import tree_node_report
+from modelyard.session import session_with
 from modelyard.sources.datasets import BIOPSIES, FLOWER_MEASURES
-from tests.support import assert_same_rows, is_number, read_rows, records, write_table
+from modelyard.sources.workspace import JobOutput
+from tests.support import assert_same_rows, is_number, read_rows, records, write_table, written
 
 
 def examples_of(spark, features: np.ndarray, labels: np.ndarray):
@@ -114,11 +119,98 @@ def test_boosting_learns_a_nonlinear_rule_repeatably(spark, quadrants):
     with blocks_of(spark, points[:1000], labels[:1000]) as blocks:
         model = fit_boosting(blocks, all_rows, 3, settings)
         shorter = fit_boosting(blocks, all_rows, 3, replace(settings, stages=3))
-    assert [len(stage.levels) for stage in model.stages] == [3] * 18
+    assert [stage.depth for stage in model.stages] == [3] * 18
     assert held_out_accuracy(model, points, labels) > 0.95
     np.testing.assert_array_equal(shorter.stages[2].leaves, model.stages[2].leaves)
 
 
+def boosted_plainly(bins: np.ndarray, labels: np.ndarray, prior: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    """The scores after growing one tree after another, each node by trying every feature and cut."""
+
+    def steps(rows: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int) -> np.ndarray:
+        def merit(side: np.ndarray) -> float:
+            return residuals[side].sum() ** 2 / (curvatures[side].sum() + 1)
+
+        if not depth:
+            return rows * settings.rate * residuals[rows].sum() / (curvatures[rows].sum() + 1)
+        splits = [(rows & (column <= cut), rows & (column > cut)) for column in bins.T for cut in range(32)]
+        best = max(splits, key=lambda sides: round(sum(map(merit, sides)), 9))
+        return sum(steps(side, residuals, curvatures, depth - 1) for side in best)
+
+    scores = np.tile(prior if len(prior) > 1 else [0, *prior], (len(bins), 1))
+    for _ in range(settings.stages):
+        probs = softmax(scores)
+        for label in range(scores.shape[1] - len(prior), scores.shape[1]):
+            own = probs[:, label]
+            scores[:, label] += steps(labels >= 0, (labels == label) - own, own * (1 - own), settings.depth)
+    return scores[:, -len(prior) :].T
+
+
+@pytest.mark.parametrize("n_classes", [2, 3])
+def test_boosting_equals_growing_one_tree_after_another(spark, monkeypatch, n_classes):
+    rng, settings = np.random.default_rng(n_classes), BoostingSettings(stages=7, rate=0.5, depth=3)
+    features = rng.normal(size=(400, 4))
+    labels = (np.abs(features @ rng.normal(size=(4, n_classes))) + rng.random((400, n_classes))).argmax(axis=1)
+    views = spark.sparkContext.accumulator(0)
+
+    def counted_view(block: dict) -> tuple[np.ndarray, np.ndarray]:
+        views.add(len(block["label"]))
+        return block["features"], block["label"]
+
+    with blocks_of(spark, features, labels) as blocks:
+        in_one_task = fit_boosting(blocks, all_rows, n_classes, settings)
+        monkeypatch.setattr(block_operators, "MAX_CELLS_PER_HELD_PASS", 0)
+        monkeypatch.setattr("modelyard.models.boosting.STAGES_PER_CACHE", 2)
+        model = fit_boosting(blocks, counted_view, n_classes, settings)
+    bins = model.bins(features)
+    np.testing.assert_allclose(model.scores(bins), boosted_plainly(bins, labels, model.prior, settings), atol=1e-5)
+    np.testing.assert_array_equal(model.scores(bins), in_one_task.scores(bins))
+    # The raw rows are read once for the bin edges and once to be binned.
+    assert views.value == 2 * 400
+
+
+def test_fits_do_not_depend_on_cores_partitions_or_batch_sizes(spark, monkeypatch):
+    features = np.random.default_rng(3).normal(size=(300, 5))
+
+    def fit(cores: int) -> list:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(10 * cores)})
+        examples = examples_of(session, features, features[:, 0] > features[:, 1])
+        with CachedBlocks.shuffled(examples, "id", 1_000_000) as blocks:
+            (trained,) = blocks.fit(network_trainer(Network.dense(5, [4], 2), all_rows, None, NetworkSettings(2)))
+        return [*trained.last.parameters, *Forest.fit(examples, 300, 2, trees=8, seed=1, depth=3).importances()]
+
+    assert fit(2) == fit(4)
+
+
+def test_history_and_best_weights_survive_a_failure(spark, quadrants, output_dir):
+    def trainer(epochs: int, on_epoch=None):
+        settings = NetworkSettings(epochs, monitor="val_loss")
+        return network_trainer(Network.dense(2, [4], 3), all_rows, all_rows, settings, on_epoch)
+
+    def interrupted(steps):
+        reply = None
+        for _ in range(5):
+            reply = yield steps.send(reply)
+        raise OSError("simulated outage")
+
+    with blocks_of(spark, *quadrants) as blocks:
+        (expected,) = blocks.fit(trainer(3))
+        with pytest.raises(OSError):
+            blocks.fit(interrupted(trainer(50, partial(record_epoch, JobOutput(spark, output_dir)))))
+    assert written(output_dir, "history") == [epoch._asdict() for epoch in expected.history]
+    np.testing.assert_array_equal(best_checkpoint(spark, output_dir).parameters, expected.best.parameters)
+
+
+def test_a_bounded_forest_keeps_its_leaf_size_and_scores_every_row(spark, quadrants):
+    examples = examples_of(spark, *quadrants)
+    forest = Forest.fit(examples, 1500, 3, trees=8, seed=1, min_leaf_rows=2, max_rows=100)
+    assert forest.n_fitted == 100 == forest.groves[0].summary.predictions.count()
+    assert {(grove.getMinInstancesPerNode(), grove.getMaxBins()) for grove in forest.groves} == {(2, 32)}
+    scored = forest.predict(examples, ["label"]).collect()
+    assert len(scored) == 1500 and np.mean([row.label == row.prediction for row in scored]) > 0.8
+
+
 def test_blocks_rebuilt_from_their_lineage_give_the_same_network(spark, quadrants):
     def fit(blocks: CachedBlocks) -> np.ndarray:
         (trained,) = blocks.fit(network_trainer(Network.dense(2, [4], 3), all_rows, None, NetworkSettings(2)))

@@ -4,13 +4,14 @@ import hashlib
 import json
 import math
 from collections import Counter, defaultdict
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from modelyard.operators.run_requests import InvalidSettings, RunSettings, RunStore, validate_settings
-from modelyard.plans.training.comparison import compare_models
+from modelyard.plans.training.comparison import biopsy_model_comparison, compare_models, garment_model_comparison
 from modelyard.plans.training.linear import (
     cross_validated_f1,
     flower_one_vs_rest_evaluation,
@@ -27,8 +28,8 @@ from modelyard.plans.training.trees import (
 )
 from modelyard.sources import batches
 from modelyard.sources.catalog import read_table
-from modelyard.sources.datasets import BIOPSIES
-from tests.support import assert_same_rows, complete_vectors, records, written
+from modelyard.sources.datasets import BIOPSIES, FLOWER_MEASURES
+from tests.support import assert_same_rows, complete_vectors, records, write_table, written
 
 QUICK = {"rf_n_estimators": 16, "rf_max_depth": 8, "gb_n_estimators": 20, "gb_learning_rate": 0.2, "mlp_max_iter": 30}
 
@@ -69,6 +70,20 @@ def test_survival_logistic_metrics_follow_from_its_predictions(spark, medium_tab
     assert len(written(output_dir, "roc")) == len({row["score"] for row in predictions}) + 1
 
 
+def test_logistic_jobs_take_any_number_of_categories(spark, tmp_path):
+    passengers = [
+        {"passenger_id": key, "survived": str(key % 2), "sex": "mf"[key % 2], "embarked": f"port {key // 3}"}
+        for key in range(3_600)
+    ]
+    flowers = [
+        {"flower_id": key, "species": "ab"[key % 2], **dict.fromkeys(FLOWER_MEASURES, key % 2)} for key in range(30)
+    ]
+    write_table(tmp_path, "flowers", flowers)
+    folder = write_table(tmp_path, "passengers", passengers)
+    assert survival_logistic_evaluation(spark, folder).first().accuracy == 1
+    assert [row.f1 for row in cross_validated_f1(spark, folder, folds=3).collect()] == [1] * 6
+
+
 def test_one_model_per_species(spark, medium_tables, output_dir):
     rows = records(flower_one_vs_rest_evaluation(spark, medium_tables, output_dir))
     species = sorted({row["species"] for row in rows})
@@ -109,7 +124,7 @@ def test_forest_importances_favour_the_telling_features(spark, medium_tables):
     _, features, labels = complete_vectors(medium_tables, BIOPSIES)
     used = ~np.isnan(labels)
     strongest = np.argsort(-np.abs(np.corrcoef(features[used].T, labels[used])[-1, :-1]))[:10]
-    rows = records(forest_feature_importance(spark, medium_tables, trees=24), "feature")
+    rows = records(forest_feature_importance(spark, medium_tables), "feature")
     importances = np.array([row["importance"] for row in rows])
     assert importances.sum() == pytest.approx(1) and importances[strongest].sum() > 0.5
     assert [row["place"] for row in rows] == (np.argsort(np.argsort(-importances, kind="stable")) + 1).tolist()
@@ -117,7 +132,7 @@ def test_forest_importances_favour_the_telling_features(spark, medium_tables):
 
 
 def test_boosting_ten_classes(spark, medium_tables):
-    rows = records(gradient_boosting_multiclass(spark, medium_tables, stages=30))
+    rows = records(gradient_boosting_multiclass(spark, medium_tables))
     assert all(len(row["probs"]) == 10 and row["prediction"] == np.argmax(row["probs"]) for row in rows)
     assert accuracy_on(rows, "label", "test") >= 0.8
 
@@ -147,9 +162,21 @@ def test_a_comparison_is_stored_under_its_settings_and_never_trained_twice(spark
     assert records(compare_models(spark, "/no/such/tables", output_dir, **QUICK, logreg_max_iter=3), "place") == rows
 
 
-@pytest.mark.parametrize("reduction", [{"fast_mode": True}, {"logreg_max_iter": 15, "mlp_early_stopping": False}])
-def test_comparing_models_on_images(spark, medium_tables, reduction):
-    rows = records(compare_models(spark, medium_tables, dataset="garment_images", **QUICK, **reduction), "place")
+def test_comparing_models_on_biopsies_with_the_default_settings(spark, medium_tables):
+    rows = records(biopsy_model_comparison(spark, medium_tables))
+    assert len(rows) == 4 and all(row["accuracy"] >= 0.85 and row["roc_auc"] >= 0.93 for row in rows)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        garment_model_comparison,
+        partial(compare_models, dataset="garment_images", **QUICK, logreg_max_iter=15, mlp_early_stopping=False),
+    ],
+    ids=["fast mode", "all pixels"],
+)
+def test_comparing_models_on_images(spark, medium_tables, job):
+    rows = records(job(spark, medium_tables), "place")
     assert [row["overall"] for row in rows] == sorted((row["overall"] for row in rows), reverse=True)
     assert all(row["accuracy"] >= 0.75 and row["recall"] == pytest.approx(row["accuracy"]) for row in rows)
 
