@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +25,20 @@ def split_words(text: ColumnLike) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\P{IsWhite_Space}+"), 0)
 
 
+def without_asides(text: ColumnLike) -> Column:
+    """Remove what stands in round brackets within a line, and the white space around it."""
+    return F.regexp_replace(text, r"\p{IsWhite_Space}*+\([^)\n]*+\)\p{IsWhite_Space}*+", "")
+
+
+def title_case(text: ColumnLike) -> Column:
+    """Capitalise every letter that follows no cased letter; ``initcap`` does so only after a space."""
+
+    def convert(texts: pd.Series) -> pd.Series:
+        return texts.map(str.title, na_action="ignore")
+
+    return F.pandas_udf(convert, "string")(text)
+
+
 def normalize_category(text: ColumnLike) -> Column:
     """Strip and lower-case; the empty text and ``nan`` then mean missing."""
     return F.nullif(F.nullif(F.lower(strip(text)), F.lit("nan")), F.lit(""))

@@ -14,11 +14,11 @@ SPLITS = ("train", "val", "test")
 DATASET_SCHEMA = "path string, class_name string, label int, n_bytes bigint, content binary, split string"
 
 
-def ingest_class_folders(root: str, output: JobOutput, seed: int, escaped: bool = False) -> DataFrame:
+def ingest_class_folders(root: str, output: JobOutput, seed: int) -> DataFrame:
     """Write ``dataset`` (every file with its label and split) and ``classes``, and return the former."""
     spark = output.spark
     # Opening small files is the expensive part, so they are read once into a few large ones.
-    files = materialize(read_class_folders(spark, root, escaped).hint("rebalance"), "files")
+    files = materialize(read_class_folders(spark, root), "files")
     classes, split = in_parallel(
         spark, lambda: class_names(files, "class_name"), lambda: ratio_split(files, "path", seed=seed)
     )

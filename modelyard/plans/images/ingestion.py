@@ -1,8 +1,11 @@
-"""From a tree of image files to a labelled, split data set."""
+"""From a tree of image files to a labelled, split data set, and to a catalogue."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelyard.functions.columns import DEFAULT_SEED
+from modelyard.functions.text import strip, title_case, without_asides
+from modelyard.operators.images import MAX_ROTATION, rotation_canvas
 from modelyard.operators.ingestion import ingest_class_folders
 from modelyard.sources.catalog import read_table
 from modelyard.sources.folders import write_folder_tree
@@ -18,7 +21,7 @@ def lesion_folder_ingest(
     """
     output = JobOutput.create(spark, "lesion_folder_ingest", output_dir)
     write_folder_tree(read_table(spark, data_dir, "lesion_images"), output.path("files"), content="pixels")
-    return ingest_class_folders(output.path("files"), output, seed, escaped=True).drop("content")
+    return ingest_class_folders(output.path("files"), output, seed).drop("content")
 
 
 def ingest_folder_tree(
@@ -27,3 +30,16 @@ def ingest_folder_tree(
     """Ingest an existing tree ``<data_dir>/<class>/<file>``. Writes the ``dataset`` by split, and ``classes``."""
     output = JobOutput.create(spark, "ingest_folder_tree", output_dir)
     return ingest_class_folders(data_dir, output, seed).drop("content")
+
+
+def lesion_catalog_columns(spark: SparkSession, data_dir: str, degrees: float = MAX_ROTATION) -> DataFrame:
+    """For every image file, readable or not: a tidy title, its name, its previews' folders and its rotated size."""
+    pieces = F.split("path", "/")
+    folders = F.slice(pieces, 1, F.size(pieces) - 1)
+    return read_table(spark, data_dir, "lesion_images").select(
+        "path",
+        title_case(strip(F.translate(without_asides("path"), "_", " "))).alias("title"),
+        F.element_at(pieces, -1).alias("file_name"),
+        F.array_insert(folders, F.least(F.size(pieces), F.lit(2)), "previews").alias("preview_folders"),
+        *[column.alias(name) for name, column in rotation_canvas(degrees).items()],
+    )

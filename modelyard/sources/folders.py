@@ -1,7 +1,11 @@
-"""Trees of files with one folder per class."""
+"""Trees of files with one folder per class.
 
+Spark's own file sources skip names that start with an underscore, as many cameras' do, so tasks list and read here.
+"""
+
+import hashlib
+import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
@@ -9,10 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import ColumnLike, as_column
-from modelyard.sources.filesystem import open_with_arrow, qualified
+from modelyard.session import shuffle_width
+from modelyard.sources.filesystem import open_with_arrow
 
-# Ends every escaped file name, so that a file and a folder of the same name can both exist.
-FILE_MARK = "@"
+MAX_NAME_BYTES = 255
+# A name that a file system may refuse is stored under an alias, beside a hidden file that holds the name itself.
+ALIAS = re.compile(r"%[0-9a-f]{64}")
+REFUSED_CHARACTERS = frozenset("\x00:")
+STRAY_FOLDER = ".stray"
+BYTES_PER_BATCH = 32 * 1024 * 1024
+ENTRIES = "path string, location string"
 
 
 def is_class_file(path: ColumnLike) -> Column:
@@ -25,33 +35,75 @@ def class_of(path: ColumnLike) -> Column:
     return F.substring_index(path, "/", 1)
 
 
-def read_class_folders(spark: SparkSession, root: str, escaped: bool = False) -> DataFrame:
-    """Every visible file in ``root/<class>/`` as ``(path, class_name, n_bytes, content)``, with relative paths.
+def _read(system: arrow_fs.FileSystem, location: str) -> bytes:
+    with system.open_input_stream(location, compression=None) as stream:
+        return stream.read()
+
+
+def _children(folders: DataFrame, system: arrow_fs.FileSystem, want_files: bool) -> DataFrame:
+    """The visible files, or else the visible subfolders, of each folder. A folder's ``path`` ends with a slash."""
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind, ending = (arrow_fs.FileType.File, "") if want_files else (arrow_fs.FileType.Directory, "/")
+        for folder in (folder for batch in batches for folder in batch.to_pylist()):
+            listing = system.get_file_info(arrow_fs.FileSelector(folder["location"]))
+            entries, found = {entry.base_name: entry for entry in listing}, {}
+            for name, entry in entries.items():
+                if entry.type == kind and not name.startswith("."):
+                    note = ALIAS.fullmatch(name) and entries.get(f".{name}")
+                    found[folder["path"] + (_read(system, note.path).decode() if note else name) + ending] = entry.path
+            if found:
+                yield pa.record_batch({"path": list(found), "location": list(found.values())})
+
+    return folders.mapInArrow(list_folders, ENTRIES).repartition(shuffle_width(folders.sparkSession), "path")
+
+
+def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Every file in ``root/<class>/`` as ``(path, class_name, n_bytes, content)``, with relative paths.
 
-    Spark does not list names that start with an underscore. ``write_folder_tree`` escapes such names; pass
-    ``escaped`` to read its trees.
+    Only names that start with a dot are skipped. One task lists a class, and all tasks share reading its files.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    path = F.substr("path", F.lit(len(qualified(spark, root)) + 2))
-    if escaped:
-        path = F.url_decode(F.btrim(path, F.lit(FILE_MARK)))
-    return (
-        files.withColumn("path", path)
-        .where(is_class_file("path"))
-        .select("path", class_of("path").alias("class_name"), F.col("length").alias("n_bytes"), "content")
+    system, base = open_with_arrow(spark, root)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, size = [], 0
+            for done, location in enumerate(batch["location"].to_pylist(), start=1):
+                contents.append(_read(system, location))
+                size += len(contents[-1])
+                if size >= BYTES_PER_BATCH or done == len(batch):
+                    yield pa.record_batch({"path": batch["path"][done - len(contents) : done], "content": contents})
+                    contents, size = [], 0
+
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(base).alias("location"))
+    listed = _children(_children(top, system, want_files=False), system, want_files=True)
+    return listed.mapInArrow(read_files, "path string, content binary").select(
+        "path", class_of("path").alias("class_name"), F.length("content").cast("bigint").alias("n_bytes"), "content"
     )
 
 
-def _escape(name: str) -> str:
-    escaped = quote(name, safe=" ()")
-    return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped[0] in "._" else escaped
+def _write(system: arrow_fs.FileSystem, location: str, content: bytes | pa.Buffer) -> None:
+    with system.open_output_stream(location, compression=None) as stream:
+        stream.write(content)
+
+
+def _alias(name: str) -> str:
+    return f"%{hashlib.sha256(name.encode()).hexdigest()}"
+
+
+def _place(system: arrow_fs.FileSystem, folder: str, name: str) -> str:
+    """Where a name goes in a folder."""
+    if len(name.encode()) <= MAX_NAME_BYTES and REFUSED_CHARACTERS.isdisjoint(name) and not ALIAS.fullmatch(name):
+        return f"{folder}/{name}"
+    _write(system, f"{folder}/.{_alias(name)}", name.encode())
+    return f"{folder}/{_alias(name)}"
 
 
 def write_folder_tree(files: DataFrame, root: str, path: str = "path", content: str = "content") -> None:
     """Write each row's bytes to its relative path below ``root``, from the executors.
 
-    Names are percent-escaped, so none can leave the root or hide from Spark. Rows without bytes and paths with an
-    empty segment stand for no file. A retried task writes the same bytes again.
+    A row without bytes stands for no file. A path that is not a class file might leave the root or clash with a
+    folder, so it goes to the hidden ``STRAY_FOLDER``. A retried task writes the same bytes again.
     """
     system, base = open_with_arrow(files.sparkSession, root)
     if system.get_file_info(base).type != arrow_fs.FileType.NotFound:
@@ -59,17 +111,15 @@ def write_folder_tree(files: DataFrame, root: str, path: str = "path", content:
     system.create_dir(base)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = set()
+        folders = {}
         for batch in batches:
-            for relative, data in zip(batch[path].to_pylist(), batch[content]):
-                *folders, name = map(_escape, relative.split("/"))
-                folder = "/".join([base, *folders])
-                if folder not in made:
-                    system.create_dir(folder)
-                    made.add(folder)
-                with system.open_output_stream(f"{folder}/{name}{FILE_MARK}", compression=None) as stream:
-                    stream.write(data.as_buffer())
+            for relative, in_class, data in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
+                folder, name = relative.split("/") if in_class else (STRAY_FOLDER, _alias(relative))
+                if folder not in folders:
+                    folders[folder] = _place(system, base, folder)
+                    system.create_dir(folders[folder])
+                _write(system, _place(system, folders[folder], name), data.as_buffer())
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    real = files.where((F.length(content) > 0) & ~F.col(path).rlike(r"(\A|/)(/|\z)")).select(path, content)
+    real = files.where(F.length(content) > 0).select(path, is_class_file(path).alias("_in_class"), content)
     real.mapInArrow(write_files, "n_files bigint").write.format("noop").mode("append").save()

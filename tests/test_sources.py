@@ -84,6 +84,18 @@ def test_ingesting_an_existing_tree(spark, tmp_path):
     ]
 
 
+def test_no_file_is_lost_for_its_name(spark, tmp_path):
+    paths = ["a/_DSC0001.jpg", "_other/y.jpg", f"a/{'界' * 80}", f"{'é' * 120}/z.jpg", f"a/%{'0' * 64}"]
+    for path in paths:
+        (tmp_path / "tree" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "tree" / path).write_bytes(b"abc")
+    assert [row["path"] for row in records(ingest_folder_tree(spark, str(tmp_path / "tree")), "path")] == sorted(paths)
+
+    paths += [f"{'界' * 90}/{'x' * 300}", "a/nul\0byte"]
+    table = write_table(tmp_path, "lesion_images", [{"path": path, "pixels": b"abc"} for path in paths])
+    assert [row["path"] for row in records(lesion_folder_ingest(spark, table), "path")] == sorted(paths)
+
+
 def test_output_is_never_overwritten(spark, output_dir):
     output = JobOutput.create(spark, "job", output_dir)
     output.write("numbers", spark.range(3))
