@@ -1,11 +1,14 @@
 """Two-dimensional t-SNE and UMAP layouts of a whole table.
 
-A bounded sample of landmarks is laid out first, and every point starts next to its nearest landmark. Points that start
-close together form a region of bounded size. In each sweep every region takes a few dozen gradient steps in its own
-task, pulled by the latest positions of its neighbours in other regions and pushed by a sample that stands for all the
-rest. Regions exchange positions only along the edges between them, and each sweep is stored before the next begins.
+A bounded sample of landmarks is laid out first, and every point starts next to its nearest landmark. Points with the
+same nearest landmarks form a region of bounded size. In each sweep every region takes a few dozen gradient steps in
+its own task, pulled by the latest positions of its neighbours in other regions and pushed by a sample that stands for
+all the rest. Regions exchange positions only along the edges between them, and each sweep is stored before the next
+begins. Sweeps go on while they bring more neighbours together; then the steps shrink and the layout settles.
 """
 
+import itertools
+import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -18,31 +21,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import DEFAULT_SEED, seeded_uniform
-from modelyard.operators.blocks import Block, CachedBlocks, map_blocks, to_table
-from modelyard.operators.distances import Metric, row_chunks
+from modelyard.operators.blocks import SMALL_TABLE_TASKS, Block, CachedBlocks, map_blocks, to_table
+from modelyard.operators.distances import Metric, row_chunks, smallest
 from modelyard.operators.forces import NOBODY, Crowd, Method, relax
 from modelyard.operators.neighbors import nearest_neighbors
-from modelyard.session import core_count, in_parallel
+from modelyard.operators.ordering import with_row_number
+from modelyard.session import in_parallel
 from modelyard.sources.small import arrow_schema
 from modelyard.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 GRAPH_RECALL = 0.9
-MAX_LANDMARKS = 768
-MIN_REGION_POINTS, MAX_REGION_POINTS = 512, 8192
+MIN_REGION_POINTS = 512
 CROWD_SIZE = 1024
 SKETCH_STEPS = 160
-SWEEPS, STEPS_PER_SWEEP = 4, 40
-# In the sketch, attraction starts this many times too strong, which lets clusters form and pass through one another.
-EARLY_EXAGGERATION = 8.0
-START_SCHEMA = "id bigint, region int, xs array<double>, ys array<double>"
+STEPS_PER_SWEEP, COOLING_SWEEPS = 40, 2
+FULL_STEP, LAST_STEP = 0.8, 0.02
+# Attraction starts this many times too strong, which lets clusters form and pass through one another.
+SKETCH_EXAGGERATION, EARLY_EXAGGERATION = 8.0, 4.0
+# A point's place among the regions follows from this many of its nearest landmarks, in order.
+ORDERING_LANDMARKS = 6
+# Progress is the share of this many nearest neighbours that are nearest in the plane too, for some points per region.
+CHECKED_NEIGHBORS, CHECKED_POINTS = 15, 128
+START_SCHEMA = "id bigint, landmarks array<int>, distance double, xs array<double>, ys array<double>"
 _EDGE = np.dtype([("neighbor", np.int64), ("weight", np.float32)])
 
 
-def _schedule(steps: int, exaggeration: float) -> np.ndarray:
-    """Step sizes that shrink towards the end, and an exaggeration that fades during the first half."""
-    progress = np.linspace(0, 1, steps)
-    sizes, fading = np.interp(progress, [0.5, 1], [0.8, 0.02]), np.interp(progress, [0.2, 0.5], [1, 0])
-    return np.column_stack([sizes, exaggeration**fading])
+@dataclass(frozen=True)
+class Effort:
+    """How much work goes into a layout.
+
+    Attributes:
+        landmarks: The most points in the sketch that sets the overall shape.
+        iterations: The most gradient steps that all points take after it.
+        tolerance: A layout has converged once a sweep brings less than this further share of neighbours together.
+        region_points: The most points that one task moves.
+    """
+
+    landmarks: int = 768
+    iterations: int = 800
+    tolerance: float = 0.01
+    region_points: int = 8192
+
+
+def _schedule(steps: int, exaggeration: float = 1.0, cooling_from: float = 1.0) -> np.ndarray:
+    """An exaggeration that fades during the first half, and step sizes that shrink from a share of the way on."""
+    progress = np.arange(steps) / steps
+    sizes = FULL_STEP + (LAST_STEP - FULL_STEP) * np.interp(progress, [cooling_from, 1], [0, 1])
+    return np.column_stack([sizes, exaggeration ** np.interp(progress, [0.2, 0.5], [1, 0])])
 
 
 def _sketch(method: Method, metric: Metric, landmarks: np.ndarray, seed: int) -> np.ndarray:
@@ -54,7 +81,7 @@ def _sketch(method: Method, metric: Metric, landmarks: np.ndarray, seed: int) ->
     centred, start = landmarks - landmarks.mean(axis=0), rng.normal(size=(len(landmarks), 2))
     for _ in range(10):
         start = np.linalg.qr(centred @ (centred.T @ start)).Q
-    schedule = _schedule(SKETCH_STEPS, EARLY_EXAGGERATION)
+    schedule = _schedule(SKETCH_STEPS, SKETCH_EXAGGERATION, cooling_from=0.5)
     return relax(method, start * math.sqrt(len(start)), targets, weights, NOBODY, schedule, rng)
 
 
@@ -68,32 +95,32 @@ def _walk(positions: np.ndarray) -> np.ndarray:
     return np.array(order)
 
 
-def _nearest(metric: Metric, landmarks: np.ndarray, block: Block) -> np.ndarray:
-    chunks = (block["vector"][rows] for rows in row_chunks(len(block["id"]), max(landmarks.shape)))
-    return np.concatenate([metric.between(metric.prepare(vectors), landmarks).argmin(axis=1) for vectors in chunks])
-
-
 def _starting_points(
-    points: CachedBlocks, methods: Sequence[Method], metric: Metric, n_regions: int, seed: int
+    points: CachedBlocks, methods: Sequence[Method], metric: Metric, n_landmarks: int, n_regions: int, seed: int
 ) -> DataFrame:
-    """Each point's region, and its first position in every layout."""
+    """Each point's ``region``, and its first position in every layout."""
     n, schema = points.n_rows, arrow_schema(START_SCHEMA)
-    landmarks = metric.prepare(points.sample("vector", max(2, min(MAX_LANDMARKS, n // 3))))
-    counts = points.reduce(lambda block: np.bincount(_nearest(metric, landmarks, block), minlength=len(landmarks)))
-    sketches = np.stack([_sketch(own, metric, landmarks, seed) * own.growth(n / len(landmarks)) for own in methods], -1)
+    landmarks = metric.prepare(points.sample("vector", max(2, min(n_landmarks, n // 3))))
+
+    def sketch(layout: int) -> np.ndarray:
+        return _sketch(methods[layout], metric, landmarks, seed) * methods[layout].growth(n / len(landmarks))
+
+    sketches = np.stack(points.spark.sparkContext.range(len(methods), numSlices=len(methods)).map(sketch).collect(), -1)
     order = _walk(sketches[..., 0])
-    points_before = (np.cumsum(counts[order]) - counts[order])[np.argsort(order)]
+    in_order, sketches = landmarks[order], sketches[order]
 
     def place(block: Block) -> Iterator[pa.Table]:
-        home, draws = _nearest(metric, landmarks, block), block["draw"]
-        # The points of one landmark are spread over its stretch of the walk, so a crowded one spans several regions.
-        along = points_before[home] + draws % np.maximum(counts[home], 1)
-        regions = np.minimum(along / n * n_regions, n_regions - 1).astype(np.int32)
-        jitter = np.column_stack([(draws >> shift & 0xFFFF) / 0xFFFF - 0.5 for shift in (24, 40)])
-        start = sketches[home] + 0.2 * jitter[..., None]
-        yield to_table(schema, block["id"], regions, start[:, 0], start[:, 1])
+        for rows in row_chunks(len(block["id"]), max(in_order.shape)):
+            distances = metric.between(metric.prepare(block["vector"][rows]), in_order)
+            nearest = distances.argsort(axis=1)[:, :ORDERING_LANDMARKS]
+            jitter = np.column_stack([(block["draw"][rows] >> shift & 0xFFFF) / 0xFFFF - 0.5 for shift in (24, 40)])
+            start = sketches[nearest[:, 0]] + 0.2 * jitter[..., None]
+            yield to_table(schema, block["id"][rows], nearest, distances.min(axis=1), start[:, 0], start[:, 1])
 
-    return materialize(points.to_frame(place, START_SCHEMA), "layout-start")
+    # A crowded landmark is divided by its points' second nearest landmarks, those parts by the third, and so on.
+    starts = materialize(points.to_frame(place, START_SCHEMA), "layout-start")
+    numbered = with_row_number(starts, [], ["landmarks", "distance", "id"], "place")
+    return numbered.select("id", ((F.col("place") - 0.5) / n * n_regions).cast("int").alias("region"), "xs", "ys")
 
 
 def _packed_edges(methods: Sequence[Method], neighbors: np.ndarray, distances: np.ndarray) -> list[np.ndarray]:
@@ -119,32 +146,46 @@ def _first_state(graph: DataFrame, starts: DataFrame, methods: Sequence[Method])
     edges = map_blocks(graph, ["id"], ["neighbors", "distances"], partial(_packed_edges, methods), "all array<binary>")
     nodes = edges.join(starts, "id").join(readers, "id").select("*", F.posexplode("all").alias("layout", "edges"))
     position = F.get("xs", "layout").alias("x"), F.get("ys", "layout").alias("y")
-    return nodes.select("layout", "region", "id", "readers", "edges", *position)
+    return nodes.select("layout", "region", "id", "readers", "edges", *position, F.lit(0.0).alias("kept"))
 
 
 class _Sample(NamedTuple):
-    """Random points of one layout: their regions, positions and squared spacing."""
+    """Random points of one layout: their regions, positions and squared spacing, and their mean total similarity."""
 
     regions: np.ndarray
     positions: np.ndarray
     spacing: np.ndarray
+    similarity: float
 
     def outside(self, region: int, n_points: int) -> Crowd:
         """The sampled points of the other regions, standing for all ``n_points`` there."""
         chosen = self.regions != region
-        return Crowd(self.positions[chosen], n_points / max(int(chosen.sum()), 1), self.spacing[chosen])
+        mass = n_points / max(int(chosen.sum()), 1)
+        return Crowd(self.positions[chosen], mass, self.spacing[chosen], self.similarity)
 
 
-def _sample_layouts(state: DataFrame, n: int, seed: int) -> dict[int, _Sample]:
+def _sample_layouts(state: DataFrame, methods: Sequence[Method], n: int, seed: int) -> dict[int, _Sample]:
     drawn = state.where(seeded_uniform(seed, "id") < min(CROWD_SIZE / n, 0.5)).select("layout", "region", "x", "y")
     layouts, regions, x, y = (column.to_numpy() for column in drawn.toArrow().sort_by("x").columns)
 
-    def sample(own: np.ndarray) -> _Sample:
+    def sample(layout: int) -> _Sample:
+        own = layouts == layout
         positions = np.column_stack([x[own], y[own]])
-        second_nearest = np.sort(Metric().between(positions, positions))[:, :3].max(axis=1)
-        return _Sample(regions[own], positions.astype(np.float32), (second_nearest**2 / 2).astype(np.float32))
+        squares = np.sort(Metric().between(positions, positions)).astype(np.float32) ** 2
+        similarity = n * float(methods[layout].repulsion(squares[:, 1:])[1].sum()) / max(squares[:, 1:].size, 1)
+        return _Sample(regions[own], positions.astype(np.float32), squares[:, :3].max(axis=1) / 2, similarity)
+
+    return {layout: sample(layout) for layout in np.unique(layouts).tolist()}
 
-    return {int(layout): sample(layouts == layout) for layout in np.unique(layouts)}
+
+def _kept_shares(positions: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For some of the points, the share of their nearest neighbours that are nearest in the plane too; else NaN."""
+    shares = np.full(len(targets), np.nan)
+    checked = np.arange(0, len(targets), math.ceil(len(targets) / CHECKED_POINTS))
+    distances, nearest = Metric().between(positions[checked], positions), targets[checked, :CHECKED_NEIGHBORS]
+    reach = smallest(distances, nearest.shape[1] + 1).max(axis=1, keepdims=True)
+    shares[checked] = (np.take_along_axis(distances, nearest, axis=1) <= reach).mean(axis=1)
+    return shares
 
 
 @dataclass(frozen=True)
@@ -162,7 +203,7 @@ class _Sweep:
         is_own = rows["edges"].is_valid().to_numpy()
         order, n_own = np.lexsort((rows["id"].to_numpy(), ~is_own)), int(is_own.sum())
         ids, x, y = (rows[name].to_numpy()[order] for name in ("id", "x", "y"))
-        own = rows.take(order[:n_own]).drop_columns(["x", "y"])
+        own = rows.take(order[:n_own]).drop_columns(["x", "y", "kept"])
         layout, region = own["layout"][0].as_py(), own["region"][0].as_py()
         edges = np.frombuffer(b"".join(own["edges"].to_pylist()), _EDGE).reshape(n_own, -1)
         by_id = np.argsort(ids)
@@ -171,7 +212,8 @@ class _Sweep:
         others = self.samples[layout].outside(region, self.n - n_own) if layout in self.samples else NOBODY
         positions, rng = np.column_stack([x, y]), np.random.default_rng([abs(self.seed), region])
         moved = relax(self.methods[layout], positions, targets, edges["weight"], others, self.schedule, rng)
-        return own.append_column("x", [moved[:, 0]]).append_column("y", [moved[:, 1]])
+        kept = pa.array(_kept_shares(np.vstack([moved, positions[n_own:]]), targets), from_pandas=True)
+        return own.append_column("x", [moved[:, 0]]).append_column("y", [moved[:, 1]]).append_column("kept", kept)
 
 
 def _after_sweep(state: DataFrame, sweep: _Sweep, n_regions: int) -> DataFrame:
@@ -183,31 +225,43 @@ def _after_sweep(state: DataFrame, sweep: _Sweep, n_regions: int) -> DataFrame:
     return materialize(regions.applyInArrow(lambda rows: sweep.move(rows), state.schema), "layout")
 
 
-def _region_count(n: int, cores: int) -> int:
-    """Few enough regions to be worth a task each, or else whole waves of regions that are small enough."""
-    return max(2, min(n // MIN_REGION_POINTS, cores * math.ceil(n / (cores * MAX_REGION_POINTS))))
-
-
 def lay_out(
     points: CachedBlocks,
     methods: Sequence[Method],
     metric: Metric = Metric(),
     seed: int = DEFAULT_SEED,
-    sweeps: int = SWEEPS,
+    effort: Effort = Effort(),
 ) -> DataFrame:
     """``(layout, id, x, y)`` for every point and method, numbered from 0. All share one graph and all sweeps."""
     n, k = points.n_rows, max(method.n_neighbors for method in methods)
     if n < 2:
         layouts = F.explode(F.lit(list(range(len(methods))))).alias("layout")
         return nearest_neighbors(points, k).select(layouts, "id", F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
-    n_regions = _region_count(n, core_count(points.spark))
+    n_regions = max(2, min(n // MIN_REGION_POINTS, SMALL_TABLE_TASKS), math.ceil(n / effort.region_points))
     graph, starts = in_parallel(
         points.spark,
         partial(nearest_neighbors, points, k, metric, GRAPH_RECALL),
-        partial(_starting_points, points, methods, metric, n_regions, seed),
+        lambda: materialize(_starting_points(points, methods, metric, effort.landmarks, n_regions, seed), "regions"),
     )
-    state = materialize(_first_state(graph, starts, methods), "layout")
-    for sweep_seed, schedule in enumerate(np.split(_schedule(sweeps * STEPS_PER_SWEEP, 1.0), sweeps), start=seed):
-        sweep = _Sweep(methods, _sample_layouts(state, n, sweep_seed), n, schedule, sweep_seed)
-        state = _after_sweep(state, sweep, n_regions)
+    seeds = itertools.count(seed)
+
+    def swept(state: DataFrame, schedule: np.ndarray) -> DataFrame:
+        own_seed = next(seeds)
+        samples = _sample_layouts(state, methods, n, own_seed)
+        return _after_sweep(state, _Sweep(methods, samples, n, schedule, own_seed), n_regions)
+
+    state, best = materialize(_first_state(graph, starts, methods), "layout"), np.full(len(methods), -np.inf)
+    cooling_steps = max(1, min(COOLING_SWEEPS * STEPS_PER_SWEEP, effort.iterations))
+    for sweep in range((effort.iterations - cooling_steps) // STEPS_PER_SWEEP):
+        state = swept(state, _schedule(STEPS_PER_SWEEP, 1.0 if sweep else EARLY_EXAGGERATION))
+        kept = np.array([share for _, share in sorted(state.groupBy("layout").avg("kept").collect())])
+        if (kept < best + effort.tolerance).all():
+            logger.info("the layouts converged in %d steps", (sweep + 1) * STEPS_PER_SWEEP)
+            break
+        best = np.maximum(best, kept)
+    else:
+        logger.warning("the layouts were not seen to converge in %d steps", effort.iterations)
+    cooling = _schedule(cooling_steps, cooling_from=0.0)
+    for schedule in np.array_split(cooling, math.ceil(cooling_steps / STEPS_PER_SWEEP)):
+        state = swept(state, schedule)
     return state.select("layout", "id", "x", "y")

@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from modelyard.operators import cells, neighbors
+from modelyard.operators import neighbors
 from modelyard.operators.affinities import gaussian_affinities
 from modelyard.operators.distances import METRIC_NAMES, Metric
 from modelyard.operators.forces import Tsne, Umap
-from modelyard.operators.layout import lay_out
+from modelyard.operators.layout import Effort, lay_out
 from modelyard.operators.pca import PrincipalComponents
 from modelyard.plans.reduction.components import covariance_matrix, pca_ablation, pca_projection, pca_spectrum
 from modelyard.plans.reduction.neighbors import (
@@ -66,6 +66,9 @@ def test_fewer_components_shrink_the_network_but_keep_its_quality(spark, medium_
     assert two["variance_kept"] < 0.95 <= most["variance_kept"] < everything["variance_kept"] == 1
     assert all(row["n_params"] == 64 * row["n_features"] + 2177 and row["f1"] >= 0.9 for row in (everything, two, most))
     assert sum(row["misclassified"] for row in written(output_dir, "test_points")) == two["n_wrong"]
+    sizes = {row["split"]: row["split_size"] for row in written(output_dir, "class_shares")}
+    n = np.isin(complete_vectors(medium_tables, BIOPSIES)[2], [0, 1]).sum()
+    assert sizes == {"test": two["n_test"], "train": n - two["n_test"]}
 
 
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
@@ -82,10 +85,8 @@ def test_exact_neighbours_match_brute_force(spark, request, tables):
 
 
 @pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
-def test_pruning_tiling_and_a_third_of_copies_leave_the_graph_exact(spark, monkeypatch, metric):
-    monkeypatch.setattr(cells, "ROWS_PER_CELL", 25)
-    monkeypatch.setattr(neighbors, "MEMBERS_PER_TILE", 16)
-    monkeypatch.setattr(neighbors, "QUERIES_PER_TILE", 60)
+def test_tiling_and_a_third_of_copies_leave_the_graph_exact(spark, monkeypatch, metric):
+    monkeypatch.setattr(neighbors, "ROWS_PER_PART", 60)
     rng = np.random.default_rng(6)
     vectors = rng.integers(0, 6, size=(600, 3)) + 40.0 * rng.integers(0, 3, size=(600, 3))
     vectors[::3] = vectors[0]
@@ -94,6 +95,16 @@ def test_pruning_tiling_and_a_third_of_copies_leave_the_graph_exact(spark, monke
     np.testing.assert_array_equal([row["neighbors"] for row in found], expected)
 
 
+def test_a_third_of_copies_and_split_cells_keep_the_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "ROWS_PER_CELL", 25)
+    monkeypatch.setattr(neighbors, "MAX_TILE_ROWS", 120)
+    monkeypatch.setattr(neighbors, "MAX_CENTRE_VALUES", 1)
+    vectors = np.random.default_rng(7).normal(size=(1200, 3))
+    vectors[::3] = vectors[0]
+    found = records(neighbors.nearest_neighbors(points_of(spark, vectors), 5, recall=0.95), "id")
+    assert (matrix_of(found, "distances", 1200) <= np.sort(all_distances(vectors))[:, 4:5] + 1e-9).mean() >= 0.9
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 4])
 def test_tiny_collections(spark, n):
     points = points_of(spark, np.arange(2.0 * n).reshape(n, 2) ** 2)
@@ -101,12 +112,15 @@ def test_tiny_collections(spark, n):
     assert [sorted(row["neighbors"]) for row in graph] == [
         [other for other in range(n) if other != own] for own in range(n)
     ]
-    placed = lay_out(points, [Tsne(), Umap()], sweeps=1).collect()
+    placed = lay_out(points, [Tsne(), Umap()], effort=Effort(iterations=40)).collect()
     assert len(placed) == 2 * n and np.isfinite([[row.x, row.y] for row in placed]).all()
 
 
-def test_approximate_neighbours_reach_their_recall_with_true_distances(spark, medium_tables, monkeypatch):
-    monkeypatch.setattr(cells, "ROWS_PER_CELL", 25)
+@pytest.mark.parametrize("coarse_cells", [4, 64])
+def test_approximate_neighbours_reach_their_recall_with_true_distances(spark, medium_tables, monkeypatch, coarse_cells):
+    monkeypatch.setattr(neighbors, "ROWS_PER_CELL", 25)
+    monkeypatch.setattr(neighbors, "USUAL_CELLS", coarse_cells)
+    monkeypatch.setattr(neighbors, "MAX_TILE_ROWS", 300)
     ids, pixels, _ = complete_vectors(medium_tables, GARMENTS)
     distances = all_distances(pixels / 255)
     rows = records(knn_graph_approximate(spark, medium_tables), "image_id", "place")
@@ -156,13 +170,28 @@ def layout_quality(medium_tables):
 
 
 @pytest.mark.parametrize(
-    ("job", "settings"), [(tsne_embedding, {}), (neighbor_embedding, {}), (neighbor_embedding, {"metric": "manhattan"})]
+    ("job", "settings"),
+    [
+        (tsne_embedding, {}),
+        (tsne_embedding, {"standardize": True, "iterations": 120}),
+        (neighbor_embedding, {}),
+        (neighbor_embedding, {"metric": "manhattan"}),
+    ],
 )
 def test_layouts_keep_similar_images_together(spark, medium_tables, layout_quality, job, settings):
     same_label, near_by_pixels = layout_quality(records(job(spark, medium_tables, **settings), "image_id"))
     assert same_label >= 0.75 and near_by_pixels >= 0.6
 
 
+def test_layouts_converge_when_each_landmark_spans_several_regions(spark, medium_tables, layout_quality, caplog):
+    with neighbors.cache_points(GARMENTS.complete(spark, medium_tables), "image_id", "pixels") as points:
+        rows = records(lay_out(points, [Tsne(), Umap()], effort=Effort(landmarks=10, region_points=25)), "id")
+    assert "not seen to converge" not in caplog.text
+    for layout in (0, 1):
+        same_label, near_by_pixels = layout_quality([row for row in rows if row["layout"] == layout])
+        assert same_label >= 0.75 and near_by_pixels >= 0.6
+
+
 def test_every_swept_layout_beats_principal_components(spark, medium_tables, layout_quality):
     layouts = {}
     for row in records(embedding_parameter_sweep(spark, medium_tables), "image_id"):
