@@ -8,6 +8,7 @@ and far fewer for a run of many segments, because Q-learning forgets its startin
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,7 @@ CHAIN_SCHEMA = f"{EFFECT_SCHEMA}, start array<double>, q array<double>, is_stale
 START_TOLERANCE = 1e-12
 # Action values within this relative distance of the largest count as tied with it.
 TIE_TOLERANCE = 1e-9
+_STEP = np.dtype([("state", "<i4"), ("action", "<i4"), ("reward", "<f8"), ("next_state", "<i4"), ("terminated", "?")])
 
 
 @dataclass(frozen=True)
@@ -46,16 +48,12 @@ class _Learner:
     effect_schema: pa.Schema
     chain_schema: pa.Schema
 
-    def replay(self, steps: pa.Table, starts: pa.Table | None = None) -> pa.Table:
-        """One segment's effect on every state that it reads or updates, starting from zeros or from ``starts``."""
+    def replay(self, segment: Sequence[int], steps: np.ndarray, assumed: Mapping[int, list[float]]) -> pa.Table:
+        """One segment's effect on every state that it reads or updates, starting from ``assumed`` or else zeros."""
         zeros, rate, discount = [0.0] * self.n_actions, self.rate, self.discount
-        assumed = {} if starts is None else dict(zip(starts["state"].to_pylist(), starts["start"].to_pylist()))
         q = defaultdict(zeros.copy, {state: values.copy() for state, values in assumed.items()})
         offsets = defaultdict(zeros.copy)
-        ordered = steps.sort_by([("episode", "ascending"), ("step", "ascending")])
-        states, actions, rewards, next_states, ends = (
-            ordered[name].to_numpy().tolist() for name in ("state", "action", "reward", "next_state", "terminated")
-        )
+        states, actions, rewards, next_states, ends = (steps[name].tolist() for name in _STEP.names)
         for state, action, reward, next_state, terminated in zip(states, actions, rewards, next_states, ends):
             target = reward if terminated else reward + discount * max(q[next_state])
             values, from_zero = q[state], offsets[state]
@@ -66,7 +64,7 @@ class _Learner:
         updates = np.array([[visits[state, action] for action in range(self.n_actions)] for state in q])
         return to_table(
             self.effect_schema,
-            *[np.full(len(q), steps[name][0].as_py()) for name in SEGMENT],
+            *[np.full(len(q), key) for key in segment],
             np.array(list(q)),
             updates.sum(axis=1),
             np.array([assumed.get(state, zeros) for state in q]),
@@ -86,31 +84,64 @@ class _Learner:
         return to_table(self.chain_schema, *keys, assumed, decay, offset, starts, values[1:], is_stale)
 
 
-def _replay_from_zero(segments: DataFrame, learner: _Learner) -> DataFrame:
-    grouped = segments.repartition(shuffle_width(segments.sparkSession), *SEGMENT).groupBy(*SEGMENT)
-    return grouped.applyInArrow(lambda steps: learner.replay(steps), EFFECT_SCHEMA)
+def _in_order(steps: pa.Table) -> np.ndarray:
+    ordered = steps.sort_by([("episode", "ascending"), ("step", "ascending")])
+    return np.rec.fromarrays([ordered[name].to_numpy() for name in _STEP.names], dtype=_STEP)
+
+
+def _by_segment(df: DataFrame) -> DataFrame:
+    return df.repartition(shuffle_width(df.sparkSession), *SEGMENT)
 
 
 def _tables_of_whole_runs(segments: DataFrame, learner: _Learner) -> DataFrame:
     """Runs of one segment start from zeros, so their offsets are their final values."""
-    return _replay_from_zero(segments, learner).select("run_id", "state", F.col("offset").alias("q"), "n_updates")
+
+    def replay(steps: pa.Table) -> pa.Table:
+        return learner.replay([steps[name][0].as_py() for name in SEGMENT], _in_order(steps), {})
+
+    effects = _by_segment(segments).groupBy(*SEGMENT).applyInArrow(replay, EFFECT_SCHEMA)
+    return effects.select("run_id", "state", F.col("offset").alias("q"), "n_updates")
+
+
+def _packed(segments: DataFrame) -> DataFrame:
+    """One row per segment with its ``steps`` in order as one binary value, partitioned by segment."""
+
+    def pack(steps: pa.Table) -> pa.Table:
+        return steps.select(SEGMENT).slice(0, 1).append_column("steps", [[_in_order(steps).tobytes()]])
+
+    rows = _by_segment(segments).groupBy(*SEGMENT).applyInArrow(pack, "run_id bigint, segment bigint, steps binary")
+    return _by_segment(rows)
+
+
+def _replayed(started: DataFrame, learner: _Learner) -> DataFrame:
+    """The effects of packed segments, each from the map of its ``starts``."""
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            steps = np.frombuffer(row["steps"], _STEP)
+            yield from learner.replay([row[name] for name in SEGMENT], steps, dict(row["starts"])).to_batches()
+
+    return started.mapInArrow(replay, EFFECT_SCHEMA)
 
 
 def _tables_of_long_runs(segments: DataFrame, learner: _Learner) -> DataFrame:
-    effects, tasks = _replay_from_zero(segments, learner), shuffle_width(segments.sparkSession)
-    while True:
-        by_state = effects.groupBy("run_id", "state")
-        chained = materialize(by_state.applyInArrow(lambda own: learner.chain(own), CHAIN_SCHEMA), "effects")
-        stale = chained.where("is_stale").select(*SEGMENT).distinct()
-        if stale.isEmpty():
-            final = F.max_by("q", "segment").alias("q"), F.sum("n_updates").alias("n_updates")
-            return chained.groupBy("run_id", "state").agg(*final)
-        rows, starts = (
-            table.join(stale, list(SEGMENT), "left_semi").repartition(tasks, *SEGMENT).groupBy(*SEGMENT)
-            for table in (segments, chained)
-        )
-        renewed = rows.cogroup(starts).applyInArrow(lambda own, start: learner.replay(own, start), EFFECT_SCHEMA)
-        effects = renewed.unionByName(chained.join(stale, list(SEGMENT), "left_anti").select(*renewed.columns))
+    """The steps are packed once and stay cached where they are; each pass sends them only their starting tables."""
+    packed = _packed(segments).persist()
+    try:
+        effects = _replayed(packed.withColumn("starts", F.create_map().cast("map<int, array<double>>")), learner)
+        while True:
+            by_state = effects.groupBy("run_id", "state")
+            chained = materialize(by_state.applyInArrow(lambda own: learner.chain(own), CHAIN_SCHEMA), "effects")
+            stale = chained.where("is_stale").select(*SEGMENT).distinct()
+            if stale.isEmpty():
+                final = F.max_by("q", "segment").alias("q"), F.sum("n_updates").alias("n_updates")
+                return chained.groupBy("run_id", "state").agg(*final)
+            tables = _by_segment(chained.join(stale, list(SEGMENT), "left_semi")).groupBy(*SEGMENT)
+            starts = tables.agg(F.map_from_entries(F.collect_list(F.struct("state", "start"))).alias("starts"))
+            renewed = _replayed(packed.join(starts.hint("shuffle_hash"), list(SEGMENT)), learner)
+            effects = renewed.unionByName(chained.join(stale, list(SEGMENT), "left_anti").select(*renewed.columns))
+    finally:
+        packed.unpersist()
 
 
 def replay_q_learning(

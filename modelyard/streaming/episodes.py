@@ -5,7 +5,7 @@ numbers of finished ones; a piece is emitted once, when its steps run without a
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from modelyard.functions.numeric import block_of
 from modelyard.operators.episodes import EPISODE, PIECE_STEPS, clean_steps, combine_pieces, is_solved, only_complete
 from modelyard.operators.series import latest
-from modelyard.sources.batches import BatchFolder
+from modelyard.sources.batches import BatchFolder, KeyedTable
 from modelyard.sources.workspace import JobOutput
 from modelyard.streaming.files import output_of, start_writing
 
@@ -29,6 +29,8 @@ MONITOR_SCHEMA = (
     "run_id bigint, last_episode bigint, window_size int, recent_mean double, solved boolean, "
     "recent array<struct<episode: bigint, total_reward: double>>"
 )
+WAITING_PIECES = KeyedTable("waiting_pieces", EPISODE, PIECE_SCHEMA)
+MONITORED_RUNS = KeyedTable("runs", ("run_id",), MONITOR_SCHEMA)
 # Neighbouring episodes share a state entry, which spreads the cost of a Python call and still bounds the entry.
 EPISODES_PER_ENTRY = 512
 _STEP = np.dtype([("episode", "<i8"), ("step", "<i4"), ("reward", "<f8"), ("ends", "?"), ("terminated", "?")])
@@ -83,17 +85,21 @@ def _episodes_of(pieces: DataFrame, piece_steps: int) -> DataFrame:
 
 
 def _new_episodes(pieces: DataFrame, earlier: BatchFolder, output: JobOutput, piece_steps: int) -> DataFrame:
-    """The episodes that a batch of pieces completes. Only pieces of long episodes are ever looked at again."""
+    """The episodes that a batch of pieces completes. The pieces of a long episode wait until it is whole."""
     is_whole = (F.col("piece") == 0) & F.col("ends")
     stored = output.write("pieces", pieces)
     outcome = F.when(F.col("terminated"), "terminated").otherwise("truncated").alias("outcome")
     totals = F.col("n_kept").cast("bigint").alias("n_steps"), F.col("kept_reward").alias("total_reward")
     whole, parts = stored.where(is_whole).select(*EPISODE, *totals, outcome), stored.where(~is_whole)
-    if parts.isEmpty():
-        return whole
-    known = earlier.read_all("pieces", PIECE_SCHEMA).where(~is_whole).join(parts, list(EPISODE), "left_semi")
-    now, before = (_episodes_of(rows, piece_steps) for rows in (known.unionByName(parts), known))
-    return whole.unionByName(now.join(before, list(EPISODE), "left_anti"))
+    completed = [whole]
+
+    def still_waiting(known: DataFrame) -> DataFrame:
+        both = known.unionByName(parts)
+        completed.append(output.write("long_episodes", _episodes_of(both, piece_steps)))
+        return both.join(completed[-1], list(EPISODE), "left_anti")
+
+    WAITING_PIECES.update(earlier, output, parts, still_waiting)
+    return reduce(DataFrame.unionByName, completed)
 
 
 def start_episode_totals(
@@ -117,9 +123,9 @@ def start_reward_monitor(
 ) -> StreamingQuery:
     """Keep one row per run with the mean reward of its latest episodes, against ``solved_reward`` in ``runs``."""
 
-    def update(pieces: DataFrame, earlier: BatchFolder, output: JobOutput) -> None:
-        kept = earlier.read_latest("runs", MONITOR_SCHEMA).select("run_id", F.inline("recent"))
-        candidates = kept.unionByName(_new_episodes(pieces, earlier, output, PIECE_STEPS).select(*kept.columns))
+    def with_episodes(episodes: DataFrame, old: DataFrame) -> DataFrame:
+        kept = old.select("run_id", F.inline("recent"))
+        candidates = kept.unionByName(episodes.select(*kept.columns))
         windows = latest(candidates, ["run_id"], "episode", window).groupBy("run_id").agg(
             F.max("episode").alias("last_episode"),
             F.count("*").cast("int").alias("window_size"),
@@ -127,11 +133,15 @@ def start_reward_monitor(
             F.collect_list(F.struct("episode", "total_reward")).alias("recent"),
         )
         registered = windows.join(runs.select("run_id", "solved_reward"), "run_id", "left")
-        output.write("runs", registered.withColumn("solved", is_solved("recent_mean", "solved_reward")))
+        return registered.withColumn("solved", is_solved("recent_mean", "solved_reward"))
+
+    def update(pieces: DataFrame, earlier: BatchFolder, output: JobOutput) -> None:
+        episodes = _new_episodes(pieces, earlier, output, PIECE_STEPS)
+        MONITORED_RUNS.update(earlier, output, episodes, partial(with_episodes, episodes))
 
     return start_writing(finished_pieces(log), "append", target, update, interval)
 
 
 def read_reward_monitor(spark: SparkSession, target: str) -> DataFrame:
     """Each run's state after the last batch."""
-    return output_of(spark, target).read_latest("runs", MONITOR_SCHEMA).drop("recent")
+    return MONITORED_RUNS.read(output_of(spark, target)).drop("recent")

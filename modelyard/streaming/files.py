@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from modelyard.session import SHUFFLE_PARTITIONS, core_count
+from modelyard.session import SHUFFLE_PARTITIONS, core_count, session_with
 from modelyard.sources.batches import BatchFolder
 from modelyard.sources.catalog import SCHEMAS, read_table
 from modelyard.sources.filesystem import list_names
@@ -21,8 +21,9 @@ def arriving_files(spark: SparkSession, folder: str, table: str, files_per_batch
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def _count_files(spark: SparkSession, folder: str) -> int:
-    return sum(name.endswith(".parquet") for name in list_names(spark, folder))
+def _count_files(table: DataFrame, folder: str) -> int:
+    """The table's files at any depth below the folder; none if the folder is itself the table's one file."""
+    return sum(not file.endswith(f"/{folder.rpartition('/')[2]}") for file in table.inputFiles())
 
 
 def backfill(
@@ -42,20 +43,15 @@ def backfill(
     n_rows = log.count()
     # A checkpoint is tied to the folder that it first read.
     is_resumed = bool(list_names(spark, f"{target}/checkpoint"))
-    if _count_files(spark, arrivals) or not (is_resumed or _count_files(spark, folder) >= batches):
+    if list_names(spark, arrivals) or not (is_resumed or _count_files(log, folder) >= batches):
         log.write.option("maxRecordsPerFile", math.ceil(n_rows / batches)).parquet(arrivals, mode="append")
-        folder = arrivals
+        log, folder = spark.read.schema(log.schema).parquet(arrivals), arrivals
 
-    # Adaptive execution cannot merge state partitions, and each one writes files in every batch. A query takes its
-    # settings as it starts, so a short log is given fewer for just that moment.
-    configured = spark.conf.get(SHUFFLE_PARTITIONS)
+    # Adaptive execution cannot merge state partitions, and each one writes files in every batch, so a short log is
+    # given fewer.
     needed = max(core_count(spark), math.ceil(n_rows / ROWS_PER_STATE_PARTITION))
-    spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), needed))
-    try:
-        query = start(arriving_files(spark, folder, table, math.ceil(_count_files(spark, folder) / batches)), target)
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
-    query.awaitTermination()
+    own = session_with(spark, {SHUFFLE_PARTITIONS: str(min(int(spark.conf.get(SHUFFLE_PARTITIONS)), needed))})
+    start(arriving_files(own, folder, table, math.ceil(_count_files(log, folder) / batches)), target).awaitTermination()
 
 
 def output_of(spark: SparkSession, target: str) -> BatchFolder:
@@ -77,7 +73,7 @@ def start_writing(
 
     def write_once(rows: DataFrame, number: int) -> None:
         folder = output_of(rows.sparkSession, target)
-        if number in folder.committed():
+        if number < folder.next_number():
             # The output was committed just before a failure, but the state only advances if the rows are computed.
             rows.write.format("noop").mode("append").save()
             return

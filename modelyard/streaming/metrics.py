@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from modelyard.operators.metrics import OUTPUT_KEY, is_correct, with_predictions
-from modelyard.sources.batches import BatchFolder
+from modelyard.sources.batches import BatchFolder, KeyedTable
 from modelyard.sources.workspace import JobOutput
 from modelyard.streaming.files import output_of, start_writing
 
@@ -14,6 +14,7 @@ METRICS_SCHEMA = (
     "experiment_id bigint, model string, split string, epoch int, n_examples bigint, n_correct bigint, loss double, "
     "accuracy double"
 )
+METRICS = KeyedTable("metrics", GROUP, METRICS_SCHEMA)
 
 
 def start_running_metrics(outputs: DataFrame, target: str, interval: str | None = None) -> StreamingQuery:
@@ -32,15 +33,13 @@ def start_running_metrics(outputs: DataFrame, target: str, interval: str | None
         )
     )
 
-    def merge(changed: DataFrame, earlier: BatchFolder, output: JobOutput) -> None:
-        # A group's count only ever grows, so its newest row is the one with the most examples.
-        newest = F.max(F.struct("n_examples", "n_correct", "loss", "accuracy")).alias("newest")
-        both = changed.unionByName(earlier.read_latest("metrics", METRICS_SCHEMA))
-        output.write("metrics", both.groupBy(*GROUP).agg(newest).select(*GROUP, "newest.*"))
+    def upsert(rows: DataFrame, earlier: BatchFolder, output: JobOutput) -> None:
+        changed = output.write("changes", rows)
+        METRICS.update(earlier, output, changed, lambda old: old.join(changed, list(GROUP), "left_anti").union(changed))
 
-    return start_writing(changes, "update", target, merge, interval)
+    return start_writing(changes, "update", target, upsert, interval)
 
 
 def read_running_metrics(spark: SparkSession, target: str) -> DataFrame:
     """The metrics after the last batch."""
-    return output_of(spark, target).read_latest("metrics", METRICS_SCHEMA)
+    return METRICS.read(output_of(spark, target))

@@ -26,7 +26,7 @@ from tests.support import write_table
 
 def deliver(inbox: Path, table: str, rows: list[dict]) -> None:
     """Make a complete file appear in the inbox at once."""
-    inbox.mkdir(exist_ok=True)
+    inbox.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, arrow_schema(SCHEMAS[table])), inbox / ".arriving")
     (inbox / ".arriving").rename(inbox / f"{uuid.uuid4().hex}.parquet")
 
@@ -95,12 +95,24 @@ def test_the_monitor_keeps_the_highest_episodes_whenever_they_arrive(spark, tmp_
     assert catch_up({1: 99.0, 7: 4.0}) == (1, 900, 2, 5.0, True)
 
 
+def test_a_batch_rewrites_only_the_bucket_of_the_run_that_it_touches(spark, tmp_path, output_dir):
+    runs = spark.createDataFrame([], "run_id bigint, solved_reward double")
+    for steps in ([step(0, 0, ends=True) | {"run_id": run} for run in range(60)], [step(1, 0, 3.0, ends=True)]):
+        deliver(tmp_path / "inbox", "transitions", steps)
+        log = arriving_files(spark, str(tmp_path / "inbox"), "transitions")
+        start_reward_monitor(log, output_dir, runs).awaitTermination()
+    assert [len(list(batch.glob("bucket=*"))) for batch in sorted(Path(output_dir).glob("output/*/runs"))] == [8, 1]
+    means = {row.run_id: row.recent_mean for row in read_reward_monitor(spark, output_dir).collect()}
+    assert means == dict.fromkeys(range(60), 1.0) | {1: 2.0}
+
+
 def test_a_log_of_many_files_is_streamed_in_place_and_can_be_resumed(spark, tmp_path, output_dir):
     for episode in range(3):
-        deliver(tmp_path / "transitions.parquet", "transitions", [step(episode, 0, ends=True)])
+        deliver(tmp_path / f"transitions.parquet/day={episode}", "transitions", [step(episode, 0, ends=True)])
     assert stream_episode_totals(spark, str(tmp_path), output_dir).count() == 3
-    deliver(tmp_path / "transitions.parquet", "transitions", [step(3, 0, ends=True), step(0, 0, ends=True)])
+    deliver(tmp_path / "transitions.parquet/day=3", "transitions", [step(3, 0, ends=True), step(0, 0, ends=True)])
     assert stream_episode_totals(spark, str(tmp_path), output_dir).count() == 4
+    assert not Path(output_dir, "arrivals").exists()
 
 
 def test_a_backfill_of_a_single_file_can_be_repeated_after_it_has_grown(spark, tmp_path, output_dir):
