@@ -10,14 +10,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.llm.columns import document_key, text_or_empty, unused_name, with_fields
-from modelyard.llm.ragged import Ragged, lists_of, records_of
+from modelyard.llm.ragged import Ragged, lists_of, ranges, records_of
 from modelyard.llm.suffix_arrays import Anchors, repeated_reach
-from modelyard.llm.tasks import sliced_udf, slices_of
+from modelyard.llm.tasks import sliced, sliced_udf
 from modelyard.llm.words import Words
 from modelyard.session import shuffle_width
 from modelyard.sources.workspace import materialize
@@ -26,13 +27,14 @@ MAX_ANCHOR_USES = 1_000
 KEY = "struct<no_id: boolean, id: bigint, digest: bigint>"
 SUFFIXES = f"anchor bigint, key {KEY}, position bigint, before string, suffix string"
 SPANS = f"key {KEY}, first bigint, end bigint"
+WINDOWS = f"anchor bigint, digest bigint, {SPANS}"
 SHORTENED = "text string, removed_words bigint, removed_spans array<struct<first: bigint, end: bigint>>"
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Recut sorted suffixes into bounded batches that do not part the rows of an anchor."""
     held = []
-    for part in (batch[rows] for batch in batches for rows in slices_of(batch["suffix"])):
+    for part in sliced(batches, "suffix"):
         rows = pa.concat_batches([*held, part])
         anchors = rows["anchor"].to_numpy()
         complete = int(np.searchsorted(anchors, anchors[-1]))
@@ -42,10 +44,9 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from held
 
 
-def _ages(suffixes: pa.RecordBatch) -> np.ndarray:
-    """Dense ranks of the suffixes by document and then by position."""
-    fields = [*suffixes["key"].flatten(), suffixes["position"]]
-    places = np.stack([field.cast(pa.int64()).to_numpy() for field in fields])
+def _ages(keys: pa.Array, *further: pa.Array) -> np.ndarray:
+    """Dense ranks by document key and then by any further columns."""
+    places = np.stack([field.cast(pa.int64()).to_numpy() for field in (*keys.flatten(), *further)])
     order = np.lexsort(places[::-1])
     ages = np.zeros(len(order), np.int64)
     ages[order[1:]] = np.cumsum((places[:, order[1:]] != places[:, order[:-1]]).any(axis=0))
@@ -54,7 +55,7 @@ def _ages(suffixes: pa.RecordBatch) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps of one search for repeats."""
+    """The steps of one search for repeats. ``docs`` have a ``key``, a ``text`` and the ``anchors`` to follow up."""
 
     min_words: int
     anchor_words: int
@@ -62,57 +63,59 @@ class _Search:
     def anchor_hashes(self, texts: pa.Array) -> pa.Array:
         return Anchors.of(Words.of(texts), self.min_words, self.anchor_words).hashes.to_lists()
 
-    def cut_suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in (batch[rows] for batch in batches for rows in slices_of(batch["text"])):
-            words = Words.of(docs["text"])
-            anchors = Anchors.of(words, self.min_words, self.anchor_words)
-            wanted = np.isin(anchors.hashes.values, docs["anchors"].flatten())
-            doc, position = anchors.hashes.owners[wanted], anchors.position[wanted]
-            columns = {
-                "anchor": anchors.hashes.values[wanted],
-                "key": docs["key"].take(doc),
-                "position": position - words.offsets[doc],
-                "before": words.phrases(anchors.first[wanted], position),
-                "suffix": words.phrases(position, anchors.end[wanted]),
-            }
-            yield pa.record_batch(columns)
-
-    def compare_sorted(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_anchors(batches):
-            before, suffixes = Words.of(rows["before"]).codes(), Words.of(rows["suffix"]).codes()
-            to_left, to_right = repeated_reach(before, suffixes, _ages(rows), self.min_words)
-            position = rows["position"].to_numpy()
-            spans = pa.record_batch({"key": rows["key"], "first": position - to_left, "end": position + to_right})
-            yield spans.filter(to_right > 0)
-
-    def sorted_repeats(self, suffixes: DataFrame) -> DataFrame:
+    def _wanted(self, docs: pa.RecordBatch) -> tuple[Words, Anchors]:
+        words = Words.of(docs["text"])
+        return words, Anchors.of(words, self.min_words, self.anchor_words).among(docs["anchors"].flatten().to_numpy())
+
+    def _suffixes(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        words, anchors = self._wanted(docs)
+        columns = {
+            "anchor": anchors.hashes.values,
+            "key": docs["key"].take(anchors.hashes.owners),
+            "position": anchors.position - words.offsets[anchors.hashes.owners],
+            "before": words.phrases(anchors.first, anchors.position),
+            "suffix": words.phrases(anchors.position, anchors.end),
+        }
+        return pa.record_batch(columns)
+
+    def _compare(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        before, suffixes = Words.of(rows["before"]).codes(), Words.of(rows["suffix"]).codes()
+        to_left, to_right = repeated_reach(before, suffixes, _ages(rows["key"], rows["position"]), self.min_words)
+        position = rows["position"].to_numpy()
+        spans = pa.record_batch({"key": rows["key"], "first": position - to_left, "end": position + to_right})
+        return spans.filter(to_right > 0)
+
+    def sorted_repeats(self, docs: DataFrame) -> DataFrame:
+        """The repeated spans, from the sorted suffixes."""
+        suffixes = docs.mapInArrow(lambda batches: map(self._suffixes, sliced(batches, "text")), SUFFIXES)
         ordered = suffixes.repartition("anchor").sortWithinPartitions("anchor", "suffix")
-        return ordered.mapInArrow(self.compare_sorted, SPANS)
-
-    def crowded_repeats(self, suffixes: DataFrame) -> DataFrame:
-        def digests(texts: pa.Array) -> pa.Array:
-            words = Words.of(texts)
-            starts = words.windows(self.min_words)
-            hashes = words.hashes(starts.values, starts.values + self.min_words)
-            return Ragged(hashes.view(np.int64), starts.offsets).to_lists()
-
-        extended = suffixes.select(
-            "anchor",
-            "key",
-            (F.col("position") - F.regexp_count("before", F.lit(" "))).alias("start"),
-            sliced_udf(digests, "array<bigint>")(F.concat("before", "suffix")).alias("digests"),
-        )
-        windows = extended.select("anchor", "key", "start", F.posexplode("digests").alias("place", "digest"))
-        windows = windows.select("anchor", "digest", "key", (F.col("start") + F.col("place")).alias("first"))
-
+        return ordered.mapInArrow(lambda batches: map(self._compare, _whole_anchors(batches)), SPANS)
+
+    def _windows(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        """The windows around the anchors. A run of them that already repeats here is one row, known by its first."""
+        docs = docs.take(np.unique(_ages(docs["key"]), return_index=True)[1])
+        words, anchors = self._wanted(docs)
+        counts = anchors.end - anchors.first - self.min_words + 1
+        starts = ranges(anchors.first, counts)
+        anchor, doc = np.repeat(anchors.hashes.values, counts), np.repeat(anchors.hashes.owners, counts)
+        digests = words.hashes(starts, starts + self.min_words).view(np.int64)
+        repeats = pd.Index(digests).duplicated()
+        heads = np.flatnonzero(~(repeats & np.roll(repeats, 1) & (np.diff(starts, prepend=-2) == 1)))
+        first, length = starts[heads] - words.offsets[doc[heads]], np.diff(heads, append=len(starts)) - 1
+        places = {"key": docs["key"].take(doc[heads]), "first": first, "end": first + length + self.min_words}
+        return pa.record_batch({"anchor": anchor[heads], "digest": digests[heads], **places})
+
+    def crowded_repeats(self, docs: DataFrame) -> DataFrame:
+        """The repeated spans, from whole windows."""
+        windows = docs.mapInArrow(lambda batches: map(self._windows, sliced(batches, "text")), WINDOWS)
         # The oldest of each salted group meet in the group with a null salt; the others stay spread and stay repeats.
         is_younger = F.rank().over(Window.partitionBy("anchor", "digest", "salt").orderBy("key", "first")) > 1
         return (
-            windows.withColumn("salt", F.pmod(F.xxhash64("key", "first"), shuffle_width(suffixes.sparkSession)))
+            windows.withColumn("salt", F.pmod(F.xxhash64("key", "first"), shuffle_width(docs.sparkSession)))
             .withColumn("salt", F.when(is_younger, F.col("salt")))
             .withColumn("repeats", is_younger | F.isnotnull("salt"))
             .where("repeats")
-            .select("key", "first", (F.col("first") + self.min_words).alias("end"))
+            .select("key", "first", "end")
         )
 
 
@@ -182,15 +185,14 @@ def remove_repeated_passages(
     hashes = keyed.select(F.col(key).alias("key"), sliced_udf(search.anchor_hashes, "array<bigint>")(text))
     shared = _shared_anchors(hashes.toDF("key", "anchors"), max_anchor_uses)
 
-    def suffixes(anchors: DataFrame) -> DataFrame:
+    def holders(anchors: DataFrame) -> DataFrame:
         joined = keyed.join(anchors.select("key", "anchors").toDF(key, found).hint("shuffle_hash"), key)
         # Reading the whole row makes all joins here need the same shuffle of the documents, which Spark runs once.
-        rows = joined.select(key, text, found, F.struct("*")).toDF("key", "text", "anchors", "row")
-        return rows.mapInArrow(search.cut_suffixes, SUFFIXES)
+        return joined.select(key, text, found, F.struct("*")).toDF("key", "text", "anchors", "row")
 
-    spans = search.sorted_repeats(suffixes(shared.where("not crowded")))
+    spans = search.sorted_repeats(holders(shared.where("not crowded")))
     if not shared.where("crowded").isEmpty():
-        spans = spans.union(search.crowded_repeats(suffixes(shared.where("crowded"))))
+        spans = spans.union(search.crowded_repeats(holders(shared.where("crowded"))))
     by_document = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "end")))).toDF(key, found)
     joined = keyed.join(by_document.hint("shuffle_hash"), key, "left")
     return _shortened(joined, text_col, F.col(found)).drop(key, found)

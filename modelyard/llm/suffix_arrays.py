@@ -53,6 +53,11 @@ class Anchors:
         by_text = Ragged(hashes[position].view(np.int64), np.searchsorted(position, words.offsets))
         return cls(by_text, position, first, end)
 
+    def among(self, hashes: np.ndarray) -> "Anchors":
+        """Only the anchors with one of these hashes."""
+        wanted = np.isin(self.hashes.values, hashes)
+        return Anchors(self.hashes.where(wanted), self.position[wanted], self.first[wanted], self.end[wanted])
+
 
 def repeated_reach(before: Ragged, suffixes: Ragged, ages: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """How many words to the left and right of each anchor lie in windows that occur earlier; 0 to the right if none.
