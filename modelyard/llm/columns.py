@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import ColumnLike, as_column
 
 WORD = r"[^\x20\x09-\x0D]+"
+KEY = "struct<no_id: boolean, id: bigint, digest: bigint>"
 
 
 def text_or_empty(text: ColumnLike) -> Column:
@@ -23,9 +24,8 @@ def word_count(text: ColumnLike) -> Column:
 def document_key(doc_id: ColumnLike, text: ColumnLike) -> Column:
     """A key that is never null, sorts by id with null last, and is equal only for repeats of one id and text."""
     doc_id = as_column(doc_id).cast("bigint")
-    return F.struct(
-        doc_id.isNull().alias("no_id"), F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64(text).alias("digest")
-    )
+    # The cast gives the type that the key has when read back from Parquet, so a join on it needs no further shuffle.
+    return F.struct(doc_id.isNull(), F.coalesce(doc_id, F.lit(0)), F.xxhash64(text)).cast(KEY)
 
 
 def unused_name(df: DataFrame, stem: str) -> str:

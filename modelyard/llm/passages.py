@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelyard.llm.columns import document_key, text_or_empty, unused_name, with_fields
+from modelyard.llm.columns import KEY, document_key, text_or_empty, unused_name, with_fields
 from modelyard.llm.ragged import Ragged, lists_of, ranges, records_of
 from modelyard.llm.suffix_arrays import Anchors, repeated_reach
 from modelyard.llm.tasks import sliced, sliced_udf
@@ -24,7 +24,6 @@ from modelyard.session import shuffle_width
 from modelyard.sources.workspace import materialize
 
 MAX_ANCHOR_USES = 1_000
-KEY = "struct<no_id: boolean, id: bigint, digest: bigint>"
 SUFFIXES = f"anchor bigint, key {KEY}, position bigint, before string, suffix string"
 SPANS = f"key {KEY}, first bigint, end bigint"
 WINDOWS = f"anchor bigint, digest bigint, {SPANS}"
