@@ -4,7 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 is stored as Parquet before the next stage reads it, so a lost executor costs no more than part of one stage.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm.columns import WORD, word_count
@@ -17,7 +17,7 @@ from modelyard.llm.tasks import limit_arrow_batches
 from modelyard.sources.catalog import spread_out
 from modelyard.sources.workspace import JobOutput
 
-WORKING_COLUMNS = ("doc_id", "text", "source")
+WORKING_COLUMNS = ("doc_id", "text", "source", "n_chars")
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
@@ -31,15 +31,17 @@ def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
     return result.select(*_shielded(docs).columns).toDF(*docs.columns)
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
+def _recounted(docs: DataFrame, was_cut: Column) -> DataFrame:
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines. Null, short, repetitive and depleted documents go."""
     limit_arrow_batches(spark)
     kept = apply_quality_rules(_shielded(docs)).where("kept")
-    return _recounted(_restored(kept.withColumn("text", F.col("clean_text")), docs))
+    return _restored(_recounted(kept.withColumn("text", F.col("clean_text")), F.col("n_removed_lines") > 0), docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     limit_arrow_batches(spark)
     shortened = remove_repeated_passages(_shielded(docs), min_words=50)
     remaining = shortened.where((F.col("removed_words") == 0) | F.col("text").rlike(WORD))
-    return _recounted(_restored(remaining, docs))
+    return _restored(_recounted(remaining, F.col("removed_words") > 0), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The pipeline stage by stage, each against the plain version of its operator, and all jobs on an empty corpus."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -51,6 +52,16 @@ def test_a_stage_takes_odd_rows_and_leaves_other_columns_alone(spark, stage):
     assert {row[3:] for row in result.collect()} == {tuple(docs.columns[3:])}
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_per_group, corpus_pipeline.cut_repeated_passages])
+def test_a_deduplicating_stage_shuffles_the_texts_once(spark, corpus, stage, capsys):
+    result = stage(spark, spark.read.parquet(f"{corpus}/documents.parquet"), "")
+    result.collect()
+    result.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[doc_id#\d+L,text", plan)) == 1
+    assert "hashpartitioning(cast(" not in plan
+
+
 def test_the_last_stage_takes_odd_rows(spark):
     encoded = corpus_pipeline.encode_byte_pairs(spark, with_clashing_columns(documents(spark, odd_rows())), "")
     assert bag(encoded.selectExpr("doc_id", "n_tokens > 0")) == Counter((row[0], bool(row[1])) for row in odd_rows())
