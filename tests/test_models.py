@@ -169,6 +169,19 @@ def test_boosting_equals_growing_one_tree_after_another(spark, monkeypatch, n_cl
     assert views.value == 2 * 400
 
 
+def test_boosting_on_features_that_mostly_hold_one_value(spark):
+    rng, settings = np.random.default_rng(8), BoostingSettings(stages=4, rate=0.5, depth=3)
+    # The usual value is the lowest, a middle one and the highest; the last feature is constant.
+    features = np.where(rng.random((400, 5)) < [0.7, 0.7, 0.7, 0.7, 1], [0, -9, 0, 9, 1], rng.normal(size=(400, 5)))
+    labels = (np.abs(np.tanh(features) @ rng.normal(size=(5, 3))) + rng.random((400, 3))).argmax(axis=1)
+    with blocks_of(spark, features, labels) as blocks:
+        model = fit_boosting(blocks, all_rows, 3, settings)
+        all_drawn = fit_boosting(blocks, all_rows, 3, replace(settings, features_per_split=5))
+    bins = model.bins(features)
+    np.testing.assert_allclose(model.scores(bins), boosted_plainly(bins, labels, model.prior, settings), atol=1e-5)
+    np.testing.assert_array_equal(model.scores(bins), all_drawn.scores(bins))
+
+
 def test_fits_do_not_depend_on_cores_partitions_or_batch_sizes(spark, monkeypatch):
     features = np.random.default_rng(3).normal(size=(300, 5))
 
