@@ -98,10 +98,10 @@ class KeyedTable:
 
     def update(
         self, batches: BatchFolder, output: JobOutput, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    ) -> DataFrame:
         """Replace the buckets that hold a key of ``changes`` by what ``merge`` makes of their rows so far.
 
-        Every batch has to call this once. Without changes, ``merge`` is not called.
+        Every batch has to call this once. Without changes, ``merge`` is not called. Returns the new buckets' rows.
         """
         manifest = self._manifest(batches)
         bucket = F.pmod(F.xxhash64(*self.key), len(manifest)).alias("bucket")
@@ -114,3 +114,4 @@ class KeyedTable:
                 own = f"bucket={number}"
                 manifest[number] = f"{folder}/{own}".removeprefix(f"{batches.root}/") if own in written else None
         publish_file(batches.spark, output.root, f"{self.name}.json", json.dumps(manifest).encode())
+        return self._rows(batches, [manifest[number] for number in touched])

@@ -217,6 +217,20 @@ def test_the_run_store_merges_equal_settings_however_they_are_loaded(spark, awkw
     assert_same_rows(records(run_store_upsert(spark, awkward_tables, loads=3)), found)
 
 
+def test_a_load_rewrites_only_the_buckets_of_its_runs(spark, small_tables, output_dir):
+    def buckets_written(load: int) -> int:
+        return len(list(Path(output_dir).glob(f"{load:010d}-*/runs/bucket=*")))
+
+    store, requests = RunStore(spark, output_dir), read_table(spark, small_tables, "run_requests")
+    known, *others = store.load(requests).collect()
+    repeat = requests.where(requests.request_id == known.first_request_id)
+    assert store.load(repeat.withColumn("request_id", requests.request_id + 2**40)).isEmpty()
+    assert store.load(repeat).isEmpty()
+    assert buckets_written(0) > 1 and [buckets_written(1), buckets_written(2)] == [1, 0]
+    expected = {run.run_key: run.n_requests for run in others} | {known.run_key: known.n_requests + 1}
+    assert dict(store.runs().select("run_key", "n_requests").collect()) == expected
+
+
 def test_a_load_that_failed_before_its_commit_can_be_run_again(spark, small_tables, output_dir, monkeypatch):
     def fail(*arguments):
         raise OSError("simulated outage")
