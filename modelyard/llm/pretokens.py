@@ -39,10 +39,8 @@ class Chunker:
         """The chunks of all texts, and the offsets of each text's chunks among them."""
         raw = Ragged.of_texts(texts)
         before, after = raw.values[:-1], raw.values[1:]
-        is_cut = np.zeros(len(raw.values) + 1, bool)
-        is_cut[1:-1] = self._ends_word.take(before.astype(np.uint16) << 8 | after)
-        spaces = np.flatnonzero(before == SPACE)
-        is_cut[spaces[self._begins_word[after[spaces]]]] = True
-        is_cut[raw.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return Ragged(raw.values, cuts).to_texts(), np.searchsorted(cuts, raw.offsets)
+        is_seam = self._ends_word.take(before.astype(np.uint16) << 8 | after)
+        before_spaces = np.flatnonzero(after[:-1] == SPACE)
+        is_seam[before_spaces[self._begins_word[after[before_spaces + 1]]]] = True
+        chunks, offsets = raw.parted(is_seam)
+        return chunks.to_texts(), offsets

@@ -94,6 +94,14 @@ class Ragged:
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))
 
+    def parted(self, is_seam: np.ndarray) -> tuple["Ragged", np.ndarray]:
+        """The rows cut wherever ``is_seam`` holds between two values, and the offsets of each row's parts."""
+        is_cut = np.zeros(len(self.values) + 1, bool)
+        is_cut[1:-1] = is_seam
+        is_cut[self.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return Ragged(self.values, cuts), np.searchsorted(cuts, self.offsets)
+
     def joined(self, groups: np.ndarray) -> "Ragged":
         """One row for each run of rows, where ``groups`` holds the runs' offsets."""
         return Ragged(self.values, self.offsets[groups])

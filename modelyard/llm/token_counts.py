@@ -38,15 +38,22 @@ def _check_supported(settings: dict) -> None:
         raise ValueError("only a plain byte-level BPE tokenizer can be counted by array merging")
 
 
-def read_merges(path: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """From a ``tokenizers`` file: each byte's id, the (left, right, merged) ids by rank, and the added tokens."""
+def read_merges(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Read a ``tokenizers`` file.
+
+    Returns each byte's id, the (left, right, merged) ids by rank, a table of the pairs of bytes between which no
+    merge joins, and the added tokens.
+    """
     settings = json.loads(Path(path).read_bytes())
     _check_supported(settings)
     ids = settings["model"]["vocab"]
     pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"]]
     merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs]).reshape(-1, 3)
-    byte_ids = np.array([ids[character] for character in _byte_characters()])
-    return byte_ids, merges, [token["content"] for token in settings["added_tokens"]]
+    byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
+    is_seam = np.ones((256, 256), bool)
+    is_seam[[byte_of[left[-1]] for left, _ in pairs], [byte_of[right[0]] for _, right in pairs]] = False
+    byte_ids = np.array([ids[character] for character in byte_of])
+    return byte_ids, merges, is_seam, [token["content"] for token in settings["added_tokens"]]
 
 
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
@@ -58,8 +65,8 @@ def _without_overlaps(places: np.ndarray) -> np.ndarray:
 class MergeCounter:
     """Counts tokens for one vocabulary, as ``read_merges`` returns it."""
 
-    def __init__(self, byte_ids: np.ndarray, merges: np.ndarray, added: list[str]):
-        self._byte_ids, self._merged = byte_ids, merges[:, 2]
+    def __init__(self, byte_ids: np.ndarray, merges: np.ndarray, is_seam: np.ndarray, added: list[str]):
+        self._byte_ids, self._merged, self._is_seam = byte_ids, merges[:, 2], is_seam
         self._pairs = pd.Index(merges[:, 0] << 32 | merges[:, 1])
         self._added = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True))) or "(?!)")
         self._chunker, self._memo = Chunker(added), Memo(self._count_chunks)
@@ -100,7 +107,10 @@ class MergeCounter:
         stretches = list(map(self._added.split, chunks))
         pieces = [[piece for text in between for piece in PRETOKEN.findall(text)] for between in stretches]
         pieces = pa.array(pieces, pa.list_(pa.string()))
-        counts = Ragged(self.surviving_symbols(Ragged.of_texts(pieces.values)), pieces.offsets.to_numpy()).sums()
+        raw = Ragged.of_texts(pieces.values)
+        # A row takes one step per distinct merge in it. Cut where nothing merges, a huge word takes only a few.
+        parts, offsets = raw.parted(self._is_seam[raw.values[:-1], raw.values[1:]])
+        counts = Ragged(self.surviving_symbols(parts), offsets[pieces.offsets.to_numpy()]).sums()
         n_added = np.array([len(between) - 1 for between in stretches])
         return Ragged((counts + n_added).astype(np.int32), np.arange(len(chunks) + 1))
 
