@@ -36,7 +36,9 @@ def read_pieces(path: str) -> tuple[list[bytes], np.ndarray]:
 class Lattice:
     """Every way to spell some words. Nodes are the places between bytes, and an edge is a piece that fits there.
 
-    Edges are ordered by how far into its word they start; ``steps`` are the runs that start equally far in.
+    Words are cut into parts between bytes that no piece holds side by side, and ``word_offsets`` says which parts
+    make a word. All parts advance in step, so even a huge word seldom needs a long recursion. Edges are ordered by how
+    far into its part they start; ``steps`` are the runs that start equally far in.
     """
 
     sources: np.ndarray
@@ -45,9 +47,10 @@ class Lattice:
     steps: np.ndarray
     first_nodes: np.ndarray
     last_nodes: np.ndarray
+    word_offsets: np.ndarray
 
     def _path_sums(self, weights: np.ndarray, backward: bool = False) -> np.ndarray:
-        """For each node, the log of the summed probabilities of all paths from its word's start, or to its end."""
+        """For each node, the log of the summed probabilities of all paths from its part's start, or to its end."""
         known, reached = (self.targets, self.sources) if backward else (self.sources, self.targets)
         sums = np.full(self.last_nodes.max(initial=0) + 1, -np.inf)
         sums[self.last_nodes if backward else self.first_nodes] = 0
@@ -58,11 +61,11 @@ class Lattice:
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """The natural log of each word's marginal probability, by the forward recursion."""
-        return self._path_sums(log_probs[self.pieces])[self.last_nodes]
+        return np.add.reduceat(self._path_sums(log_probs[self.pieces])[self.last_nodes], self.word_offsets[:-1])
 
     def expected_uses(self, log_probs: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used when the words occur ``counts`` times."""
-        weights = log_probs[self.pieces]
+        weights, counts = log_probs[self.pieces], np.repeat(counts, np.diff(self.word_offsets))
         forward, backward = self._path_sums(weights), self._path_sums(weights, backward=True)
         forward += np.repeat(np.log(counts) - forward[self.last_nodes], self.last_nodes - self.first_nodes + 1)
         uses = np.exp(forward[self.sources] + weights + backward[self.targets])
@@ -79,11 +82,15 @@ class PieceTrie:
         self._moves = pd.Index([states[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes])
         self._piece_at = np.full(len(prefixes), -1, np.int32)
         self._piece_at[[states[piece] for piece in pieces]] = np.arange(len(pieces))
+        self._is_seam = np.ones((256, 256), bool)
+        for before, after in {prefix[-2:] for prefix in prefixes if len(prefix) > 1}:
+            self._is_seam[before, after] = False
 
     def lattice(self, words: Ragged) -> Lattice:
         """The lattice of one or more rows of bytes, none of them empty."""
-        owners, depths = words.owners, words.places
-        room = words.sizes[owners] - depths
+        parts, word_offsets = words.parted(self._is_seam[words.values[:-1], words.values[1:]])
+        owners, depths = parts.owners, parts.places
+        room = parts.sizes[owners] - depths
         starts, states, found = np.arange(len(owners), dtype=np.int32), np.full(len(owners), self._root), []
         while len(starts):
             size = len(found) + 1
@@ -98,7 +105,7 @@ class PieceTrie:
         starts, pieces, sizes = map(np.concatenate, zip(*found))
         edge_depths = depths.astype(np.min_scalar_type(depths.max()))[starts]
         order = np.argsort(edge_depths, kind="stable")
-        # A word has one node more than it has bytes.
-        sources, nodes = (starts + owners[starts])[order], words.offsets + np.arange(len(words) + 1)
+        # A part has one node more than it has bytes.
+        sources, nodes = (starts + owners[starts])[order], parts.offsets + np.arange(len(parts) + 1)
         steps = offsets_of(np.bincount(edge_depths))
-        return Lattice(sources, sources + sizes[order], pieces[order], steps, nodes[:-1], nodes[1:] - 1)
+        return Lattice(sources, sources + sizes[order], pieces[order], steps, nodes[:-1], nodes[1:] - 1, word_offsets)
