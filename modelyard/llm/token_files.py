@@ -42,6 +42,8 @@ MAGIC = int.from_bytes(b"SIMPLE8B", "little")
 FOOTER_NUMBERS = 6
 SHARD_IDS = 2**27
 IDS_PER_STEP = 2**19
+# Range bounds are sampled, so they must be short.
+TIE_CHARS_IN_BOUNDS = 128
 MANIFEST = "part int, sequence int, name string, n_documents bigint, n_tokens bigint"
 
 
@@ -166,13 +168,15 @@ def write_token_files(
     """Write every row's list of ``ids`` below the new folder ``path``, by ascending integer id; return the manifest.
 
     ``ids`` is computed after the one shuffle that sorts the rows. A null list is empty, and a null in a list is an
-    error. Rows without an id come last. Rows with the same id are all written, in the order of ``tie_breaker``. A
-    shard is closed at the end of a document once it holds ``shard_ids`` ids.
+    error. Rows without an id come last. Rows with the same id are all written, in the order of the text
+    ``tie_breaker``, whose beginning also divides a crowded id among tasks. A shard is closed at the end of a document
+    once it holds ``shard_ids`` ids.
     """
     system, folder = open_with_arrow(docs.sparkSession, f"{path}/shards")
     system.create_dir(folder)
     order, ties = F.col(id_col).asc_nulls_last(), [] if tie_breaker is None else [tie_breaker]
-    ordered = docs.repartitionByRange(order).sortWithinPartitions(order, *ties)
+    beginnings = [F.substring(tie, 1, TIE_CHARS_IN_BOUNDS) for tie in ties]
+    ordered = docs.repartitionByRange(order, *beginnings).sortWithinPartitions(order, *ties)
     rows = ordered.select(F.col(id_col).cast("bigint").alias("id"), ids.alias("ids"))
     write = partial(_write_shards, system=system, folder=folder, shard_ids=shard_ids)
     return store(rows.mapInArrow(write, MANIFEST), f"{path}/manifest")

@@ -16,6 +16,7 @@ from modelyard.llm import jobs
 from modelyard.llm.ragged import Ragged
 from modelyard.llm.simple8b import BLOCK_IDS, COUNTS, WIDTHS, pack, unpack
 from modelyard.llm.token_files import ShardReader, ShardWriter, read_token_files, token_ids, write_token_files
+from modelyard.session import session_with
 from modelyard.sources.small import local_table
 from tests.llm.corpus import ODD_TEXTS, bag, documents, with_clashing_columns
 
@@ -90,6 +91,16 @@ def test_many_shards_keep_their_order_and_stray_files_are_ignored(spark, output_
         write_token_files(docs, F.col("tokens"), output_dir)
 
 
+def test_a_crowded_id_is_divided_among_tasks_and_keeps_its_order(spark, output_dir):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = session.range(1_200).selectExpr("id", "if(id < 200, id, null) as doc_id", "lpad(id, 4, '0') as text")
+    manifest = write_token_files(docs, F.array("id"), output_dir, tie_breaker="text")
+    assert max(shard.n_documents for shard in manifest.collect()) < 300
+    assert dict(read_token_files(session, output_dir).select("start", "ids").collect()) == {
+        place: [place] for place in range(1_200)
+    }
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     path = jobs.vocabulary_path("byte_bpe_50k.json")
     docs, tokenizer = documents(spark, [(0, text, None) for text in ODD_TEXTS]), Tokenizer.from_file(path)
