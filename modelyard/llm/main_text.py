@@ -77,6 +77,15 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, page_l
     return chars / tags * math.log(chars / link_chars * tags / links, base)
 
 
+def _with_ancestors(elements: list[Element]) -> set[int]:
+    numbers = set()
+    for element in elements:
+        while element and element.number not in numbers:
+            numbers.add(element.number)
+            element = element.parent
+    return numbers
+
+
 class _Page:
     """The elements of a page with, for each by number, the counts and densities of what lies in it."""
 
@@ -88,16 +97,20 @@ class _Page:
         self.density, self.density_sum = [0.0] * size, [0.0] * size
         self._measure([element for element in self.elements if not self.dropped[element.number]])
 
+    def _wrappers(self) -> set[int]:
+        """The elements around the declared content, or around a title and most of the page's paragraphs."""
+        titles = [element for element in self.elements if element.tag == "h1"]
+        declared = [element for element in self.elements if element.tag == "main"]
+        declared += [title for title in titles if title.parent.tag == "article"]
+        paragraphs = [int(element.tag == "p") for element in self.elements]
+        for element in reversed(self.elements[1:]):
+            paragraphs[element.parent.number] += paragraphs[element.number]
+        most = max(paragraphs[0] / 2, 1)
+        return _with_ancestors(declared) | {own for own in _with_ancestors(titles) if paragraphs[own] > most}
+
     def _furniture(self, marks_of) -> list[bool]:
         """Marked elements and their contents. An article's own header stays, as does a wrapper of the whole content."""
-        wrappers = set()
-        for element in self.elements:
-            is_content = element.tag == "main" or (element.tag == "h1" and element.parent.tag == "article")
-            wrapper = element if is_content else None
-            while wrapper and wrapper.number not in wrappers:
-                wrappers.add(wrapper.number)
-                wrapper = wrapper.parent
-        dropped, in_article = [False], [False]
+        wrappers, dropped, in_article = self._wrappers(), [False], [False]
         for element in self.elements[1:]:
             above, tag = element.parent.number, element.tag
             in_article.append(in_article[above] or tag in ("article", "main"))

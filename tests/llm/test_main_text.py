@@ -53,6 +53,15 @@ CASES = {
         f'<form><div class="has-sidebar"><div class="sidebar-layout"><main>{STORY}</main></div></div></form>',
         ARTICLE,
     ),
+    "a form around the whole page": (
+        f'<form><div id="menu">{LINKS}</div><div>{STORY}</div><div id="footer"><p>{NOISE}</div></form>',
+        ARTICLE,
+    ),
+    "a layout named after its sidebar": (
+        f'<div class="sidebar-right"><div>{STORY}</div><div class="sidebar"><p>{NOISE}</div></div>',
+        ARTICLE,
+    ),
+    "only a site title and its motto": (f'<div class="header"><h1>Site</h1><p>{NOISE}</div>{LINKS}', []),
     "lists, quotes and inline markup": (
         f"{LINKS}<div><p>{ONE} <a href='a>b'>in</a><B>line</B><ul><li>{TWO}<li>b</ul>"
         f"<blockquote>{FOUR}</blockquote></div>",
