@@ -22,7 +22,8 @@ from modelyard.llm.scoring import score_documents
 from modelyard.llm.simhash import near_duplicate_groups
 from modelyard.llm.tasks import limit_arrow_batches
 from modelyard.llm.token_counts import token_count
-from modelyard.llm.token_files import read_token_files, token_ids, write_token_files
+from modelyard.llm.token_files import read_token_files, write_token_files
+from modelyard.llm.token_ids import token_ids
 from modelyard.sources.catalog import spread_out
 from modelyard.sources.workspace import JobOutput, materialize
 

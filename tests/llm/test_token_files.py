@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 from modelyard.llm import jobs
 from modelyard.llm.ragged import Ragged
 from modelyard.llm.simple8b import BLOCK_IDS, COUNTS, WIDTHS, pack, unpack
-from modelyard.llm.token_files import ShardReader, ShardWriter, read_token_files, token_ids, write_token_files
+from modelyard.llm.token_files import ShardReader, ShardWriter, read_token_files, write_token_files
+from modelyard.llm.token_ids import token_ids
 from modelyard.session import session_with
 from modelyard.sources.small import local_table
 from tests.llm.corpus import ODD_TEXTS, bag, documents, with_clashing_columns
