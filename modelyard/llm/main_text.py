@@ -41,7 +41,7 @@ GROUP_TAGS = frozenset(["div", "ol", "section", "ul"])
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A container beside the heart is another part of the article if its density sum is at least this share of the heart's.
+# A container can be a part of the article if its density sum is at least this share of the leading one's.
 MIN_PART_SHARE = 0.1
 MAX_REMEMBERED_TAGS = 4_096
 
@@ -155,10 +155,20 @@ class _Page:
         is_dense = self.density[neighbour.number] >= threshold and self.density_sum[neighbour.number] >= least_sum
         return kinds[0] == kinds[1] and self.tags[neighbour.number] > 0 and is_dense
 
+    def _heart(self) -> Element:
+        """The container with the largest density sum, in a titled article or else the main part if one is sizeable."""
+        titled, standing = _with_ancestors([element for element in self.elements if element.tag == "h1"]), [0]
+        for element in self.elements[1:]:
+            own = 2 if element.tag == "article" and element.number in titled else int(element.tag == "main")
+            standing.append(max(standing[element.parent.number], own))
+        containers = [element.number for element in reversed(self.elements) if element.tag in CONTAINER_TAGS]
+        least_sum = MIN_PART_SHARE * max(self.density_sum[own] for own in containers)
+        sizeable = [own for own in containers if self.density_sum[own] >= least_sum] or containers
+        return self.elements[max(sizeable, key=lambda own: (standing[own], self.density_sum[own]))]
+
     def article(self) -> tuple[list[Element], float]:
         """The subtrees that make up the article, in page order, and the threshold."""
-        containers = [element for element in reversed(self.elements) if element.tag in CONTAINER_TAGS]
-        path = [max(containers, key=lambda element: self.density_sum[element.number])]
+        path = [self._heart()]
         while path[-1].parent:
             path.append(path[-1].parent)
         threshold = min(self.density[element.number] for element in path)

@@ -37,6 +37,13 @@ CASES = {
     ),
     "layout table": (f"<table><tr><td>{LINKS}<td>{STORY}<td>{NOISE}<tr><td>{NOISE}</table>", ARTICLE),
     "comments outweigh the article": (f'<div>{STORY}</div><div id="readerComments">{BODY * 5}</div>', ARTICLE),
+    "unmarked comments outweigh a declared article": (
+        f"<main><article>{STORY}</article><div>{f'<p>{NOISE}' * 20}</div></main>",
+        ARTICLE,
+    ),
+    "a long comment is an article too": (f"<article>{STORY}</article><article>{f'<p>{NOISE}' * 20}</article>", ARTICLE),
+    "small print outweighs the main part": (f"<main>{STORY}</main><div>{f'<p>{NOISE}' * 20}</div>", ARTICLE),
+    "only a teaser is declared": (f"<article><h1>Next</h1><p>Read on.</article>{LINKS}<div>{STORY}</div>", ARTICLE),
     "furniture inside the article": (
         f'<article><header><h1>{TITLE}</h1></header><p>{ONE}<div class="ad-slot">{NOISE}</div><p>{SHORT}'
         f'<form><p>{NOISE}<input></form><p hidden>{NOISE}<p>{TWO}<div>{LINKS}</div><p style="display: none">{NOISE}'
