@@ -22,7 +22,8 @@ class PretrainedClassifier:
     """A broadcast ONNX file that maps ``input_ids`` and ``attention_mask`` to logits, and its ``tokenizers`` file.
 
     ``opening`` and ``closing`` are the special tokens that the model expects around a text, if any. A text of more
-    than ``max_length`` tokens is read in consecutive windows, whose logits are averaged by length.
+    than ``max_length`` tokens is read in consecutive windows, whose logits are averaged by length. A model that was
+    made to judge a text by its beginning is told to ``truncate``, and reads the first window alone.
     """
 
     model: Broadcast
@@ -31,18 +32,24 @@ class PretrainedClassifier:
     max_length: int = 128
     opening: Sequence[int] = ()
     closing: Sequence[int] = ()
+    truncate: bool = False
 
     @classmethod
-    def of_words(cls, spark: SparkSession, model: bytes, words: Sequence[str]) -> "PretrainedClassifier":
-        """A model whose ids are places in a list of lower-case words, ``[PAD]``, ``[UNK]`` and an opening ``[CLS]``."""
+    def of_words(
+        cls, spark: SparkSession, model: bytes, words: Sequence[str], truncate: bool = True
+    ) -> "PretrainedClassifier":
+        """A model whose ids are first places in a list of words, ``[PAD]``, ``[UNK]`` and an opening ``[CLS]``.
+
+        A word is a run of letters, marks and numbers, in lower case.
+        """
         from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-        ids = {word: place for place, word in enumerate(words)}
+        ids = {word: place for place, word in reversed(list(enumerate(words)))}
         tokenizer = Tokenizer(models.WordLevel(ids, "[UNK]"))
         tokenizer.normalizer = normalizers.Lowercase()
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"\W+"), "removed")
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"[^\p{L}\p{M}\p{N}]+"), "removed")
         files = map(spark.sparkContext.broadcast, (bytes(model), tokenizer.to_str().encode()))
-        return cls(*files, pad_id=ids["[PAD]"], opening=[ids["[CLS]"]])
+        return cls(*files, pad_id=ids["[PAD]"], opening=[ids["[CLS]"]], truncate=truncate)
 
     def classify(self, df: DataFrame, text: str) -> DataFrame:
         """Replace ``text`` by the most probable class as ``prediction`` and its probability as ``confidence``."""
@@ -63,7 +70,7 @@ class PretrainedClassifier:
         windows = [
             (owner, [*self.opening, *ids[start : start + room], *self.closing])
             for owner, ids in enumerate(encode(texts))
-            for start in range(0, max(len(ids), 1), room)
+            for start in range(0, 1 if self.truncate else max(len(ids), 1), room)
         ]
         # Windows of similar length run together, so that little time goes into padding.
         owners, sequences = zip(*sorted(windows, key=lambda window: len(window[1])))

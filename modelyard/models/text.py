@@ -17,7 +17,6 @@ from modelyard.sources.workspace import store
 
 # A word with its combining marks, a single symbol such as an emoji, or the empty token that ends every text.
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+|[\p{S}\p{P}]|\z"
-MIN_TEXTS_PER_WORD = 2
 HASH_WIDTH = 2**20
 
 
@@ -33,17 +32,17 @@ class TextClassifier:
         """Learn which words go with which integer label. A null text is read as empty.
 
         Words are hashed into ``width`` slots, which bounds the model: however many words there are, they share slots
-        rather than being left out. Only the slots in use become features, so smoothing does not depend on the width.
+        rather than being left out, and a word counts even if only one text has it. Only the slots in use become
+        features, so smoothing does not depend on the width.
         """
         sizes = dict(collect_at_most(train.groupBy(label).count(), MAX_CATEGORIES, "classes"))
         if not sizes:
             raise ValueError("there are no rows to fit")
-        min_texts = min(MIN_TEXTS_PER_WORD, sum(sizes.values()))
         slots = f"transform(_tokens, token -> string(pmod(xxhash64(token), {width:d})))"
         stages = [
             RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False, minTokenLength=0),
             SQLTransformer(statement=f"SELECT *, {slots} AS _slots FROM __THIS__"),
-            CountVectorizer(inputCol="_slots", outputCol="_counts", vocabSize=width, minDF=min_texts, binary=True),
+            CountVectorizer(inputCol="_slots", outputCol="_counts", vocabSize=width, binary=True),
             NaiveBayes(
                 featuresCol="_counts", labelCol="_label", probabilityCol="_probs", predictionCol="", rawPredictionCol=""
             ),

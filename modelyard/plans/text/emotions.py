@@ -83,14 +83,16 @@ def emotion_pretrained_inference(
     output_dir: str | None = None,
     models_dir: str | None = None,
     model_id: int | None = None,
+    truncate: bool = True,
 ) -> DataFrame:
     """Give every text an emotion and a confidence with a ready-made transformer; nothing is learnt from the labels.
 
     The model is the release ``model_id``, or else the newest, in the table ``text_classifiers`` of ``models_dir`` or
-    ``data_dir``. Long texts are read whole, in windows. Writes the same reports as ``score_texts_with_onnx``.
+    ``data_dir``. Its input has room for 127 words; without ``truncate``, longer texts are read whole, in windows.
+    Writes the same reports as ``score_texts_with_onnx``.
     """
     release = read_release(spark, models_dir or data_dir, "text_classifiers", model_id)
-    model = PretrainedClassifier.of_words(spark, release.model_file, release.vocabulary)
+    model = PretrainedClassifier.of_words(spark, release.model_file, release.vocabulary, truncate)
     output = JobOutput.create(spark, "emotion_pretrained_inference", output_dir)
     return _write_and_evaluate(model.classify(_texts(spark, data_dir), "text"), output)
 
