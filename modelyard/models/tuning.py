@@ -76,15 +76,20 @@ def fit_candidates(
     depths: Sequence[int],
     boostings: Sequence[BoostingSettings],
     seed: int,
+    progress_dir: str | None = None,
 ) -> list[Candidate]:
-    """Fit all candidates side by side on ``(id, features, label)`` rows, and return them in the order given."""
+    """Fit all candidates side by side on ``(id, features, label)`` rows, and return them in the order given.
+
+    The boosted ones store their stages below ``progress_dir``, by rate, and resume from there.
+    """
     names, n_classes = _feature_names(dataset.width), dataset.n_classes
+    folders = [progress_dir and f"{progress_dir}/rate-{settings.rate}" for settings in boostings]
     with CachedBlocks.shuffled(train, "id", n_rows * dataset.width, seed) as blocks:
         linear, *others = in_parallel(
             train.sparkSession,
             partial(_fit_logistic, blocks, dataset, penalties),
             *[partial(DecisionTree.fit, train, names, n_classes, depth, seed) for depth in depths],
-            *[partial(fit_boosting, blocks, all_rows, n_classes, settings) for settings in boostings],
+            *[partial(fit_boosting, blocks, all_rows, n_classes, *own) for own in zip(boostings, folders)],
         )
     families = {"logistic": penalties, "tree": depths, "boosting": [settings.rate for settings in boostings]}
     described = [(family, float(setting)) for family, settings in families.items() for setting in settings]

@@ -2,6 +2,7 @@
 
 import math
 import pickle
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from functools import partial, reduce
@@ -26,7 +27,6 @@ Trainer = Generator[Callable[[Block], Any], Any, T]
 MERGE_FAN_IN = 32
 MIN_CELLS_PER_TASK = 250_000
 MAX_CELLS_PER_TASK = 16_000_000
-MAX_CELLS_PER_HELD_PASS = 6_000_000
 SMALL_TABLE_TASKS = 8
 ROWS_PER_BLOCK = 10_000
 
@@ -87,16 +87,21 @@ def add(left: Any, right: Any) -> Any:
     return left + right
 
 
-def _merged(items: Iterable[T], merge: Callable[[T, T], T]) -> list[T]:
+def merged(items: Iterable[T], merge: Callable[[T, T], T]) -> list[T]:
     """The items merged into one, as a list that is empty if there were none."""
     items = iter(items)
     return [reduce(merge, items, first) for first in items]
 
 
-def _merge_in_tree(partials: RDD, merge: Callable[[T, T], T]) -> T | None:
+def _checksum(block: Block) -> int:
+    columns = (repr(own.tolist()).encode() if own.dtype == object else own.tobytes() for own in block.values())
+    return reduce(lambda checksum, content: zlib.crc32(content, checksum), columns, 0)
+
+
+def merge_in_tree(partials: RDD, merge: Callable[[T, T], T]) -> T | None:
     depth = max(1, math.ceil(math.log(max(partials.getNumPartitions(), 1), MERGE_FAN_IN)))
     result = partials.treeAggregate(
-        [], lambda done, item: _merged([*done, item], merge), lambda a, b: _merged(a + b, merge), depth
+        [], lambda done, item: merged([*done, item], merge), lambda a, b: merged(a + b, merge), depth
     )
     return result[0] if result else None
 
@@ -126,8 +131,8 @@ def reduce_blocks(df: DataFrame, record: type[T], summarize: Callable[[Block], T
     A summary is a ``record``: a named tuple of fixed size with a ``merge`` method.
     """
     merge = partial(_merge_fields, record)
-    partials = _python_objects(df, lambda blocks: _merged((tuple(summarize(block)) for block in blocks), merge))
-    fields = _merge_in_tree(partials, merge)
+    partials = _python_objects(df, lambda blocks: merged((tuple(summarize(block)) for block in blocks), merge))
+    fields = merge_in_tree(partials, merge)
     return fields and record(*fields)
 
 
@@ -246,7 +251,7 @@ class CachedBlocks(Blocks):
     """
 
     def __init__(self, spark: SparkSession, blocks: RDD):
-        self.spark, self._blocks = spark, blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self.spark, self.rdd = spark, blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
     @classmethod
     def of(cls, df: DataFrame, key: str, seed: int = DEFAULT_SEED) -> "CachedBlocks":
@@ -264,9 +269,18 @@ class CachedBlocks(Blocks):
         dealt = drawn.repartition(task_count(n_cells), "draw").sortWithinPartitions("draw")
         return cls(df.sparkSession, _python_objects(dealt, _evenly_cut))
 
+    @property
+    def n_tasks(self) -> int:
+        """The number of tasks in a pass."""
+        return self.rdd.getNumPartitions()
+
+    def checksum(self) -> int:
+        """A number that tells whether the blocks still hold what they held in an earlier run."""
+        return self.reduce(_checksum) or 0
+
     def map(self, transform: Callable[[Block], Block]) -> "CachedBlocks":
         """Cache a transformed copy."""
-        return CachedBlocks(self.spark, self._blocks.map(transform))
+        return CachedBlocks(self.spark, self.rdd.map(transform))
 
     def to_frame(self, convert: Callable[[Block], Iterable[pa.Table]], schema: str) -> DataFrame:
         """The rows that ``convert`` makes of the blocks, without going back to the table."""
@@ -276,23 +290,13 @@ class CachedBlocks(Blocks):
                 for table in convert(pickle.loads(packed.as_buffer())):
                     yield from table.to_batches()
 
-        rows = self._blocks.map(lambda block: (pickle.dumps(block),))
+        rows = self.rdd.map(lambda block: (pickle.dumps(block),))
         return self.spark.createDataFrame(rows, "block binary", verifySchema=False).mapInArrow(unpack, schema)
 
     def reduce(self, summarize: Callable[[Block], T], merge: Callable[[T, T], T] = add) -> T | None:
         """One pass: merge the summaries of all blocks; ``None`` without rows."""
-        return _merge_in_tree(self._blocks.map(summarize), merge)
-
-    def iterate(self, algorithm: Callable[[Blocks], T], cells_per_pass: int) -> T:
-        """Run an algorithm of many passes, whose result must be made of plain tuples, lists and arrays.
-
-        A pass over at most ``MAX_CELLS_PER_HELD_PASS`` takes less time than starting a Spark job. The algorithm then
-        runs inside a task, on the same blocks and so with the same result.
-        """
-        if cells_per_pass > MAX_CELLS_PER_HELD_PASS:
-            return algorithm(self)
-        return self._blocks.coalesce(1).mapPartitions(lambda blocks: [algorithm(HeldBlocks(blocks))]).collect()[0]
+        return merge_in_tree(self.rdd.map(summarize), merge)
 
     def release(self) -> None:
         """Drop the cached blocks."""
-        self._blocks.unpersist()
+        self.rdd.unpersist()

@@ -1,7 +1,8 @@
 """Decoded images (``height``, ``width``, ``channels`` and one byte per value in ``pixels``) as network inputs."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,30 @@ def normalize(image: np.ndarray) -> np.ndarray:
     return image * (1 / (FULL_SCALE * std)) - mean / std
 
 
+def unit_scale(image: np.ndarray) -> np.ndarray:
+    """Bring byte values to the range 0 to 1."""
+    return image / FULL_SCALE
+
+
+@dataclass(frozen=True)
+class ImageRows:
+    """A block's readable images as the rows of a matrix, by channel, row and column, made only when they are taken.
+
+    Tensors can be hundreds of times larger than the stored bytes, so a fit of many passes caches those instead.
+    """
+
+    block: Mapping[str, np.ndarray]
+    size: int
+    scale: Callable[[np.ndarray], np.ndarray]
+
+    def __len__(self) -> int:
+        return len(self.block["pixels"])
+
+    def __getitem__(self, rows: slice | np.ndarray) -> np.ndarray:
+        images = map(decode, *[self.block[name][rows] for name in IMAGE_COLUMNS])
+        return np.stack([resize(self.scale(image.astype(np.float32)), self.size).ravel() for image in images])
+
+
 def map_images(
     images: DataFrame, compute: Callable[..., Sequence], schema: str, arguments: Sequence[str] = ()
 ) -> DataFrame:

@@ -37,6 +37,13 @@ def class_name(number: ColumnLike, classes: Sequence[str]) -> Column:
     return F.get(constant(list(classes), "array<string>"), as_column(number).cast("int"))
 
 
+def balancing_weights(df: DataFrame, label: str, n_classes: int) -> list[float]:
+    """A weight for each class number that gives all present classes the same total, and 0 for the absent ones."""
+    sizes = dict(collect_at_most(df.groupBy(label).count(), n_classes, f"classes in {label}"))
+    mean_size = sum(sizes.values()) / max(len(sizes), 1)
+    return [mean_size / sizes[number] if number in sizes else 0.0 for number in range(n_classes)]
+
+
 def one_hot(value: ColumnLike, categories: Sequence[str]) -> Column:
     """One 0/1 flag per category. A missing or unknown value gives all zeros."""
     # The flags are a window that slides over a single 1, so the value is looked up only once.

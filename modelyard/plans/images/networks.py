@@ -1,21 +1,31 @@
-"""Training a convolutional network on the lesion images, from scratch or from a pretrained one."""
+"""Training convolutional networks on the lesion images: from scratch, for unequal classes, or from a pretrained one.
+
+Each job writes its ``history`` and ``checkpoints`` epoch by epoch. Started again on the same ``output_dir``, it goes on
+after the last stored epoch and ends as an unbroken run would. At the end come the ``best_network`` by validation loss,
+the ``classes``, and the test ``predictions``, ``confusion``, ``class_metrics``, ``metrics`` and one-against-the-rest
+``auc``. If an earlier run has written these, the new ones go to ``rerun-<n>``.
+"""
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.arrays import argmax, vector_literal
 from modelyard.functions.columns import DEFAULT_SEED
-from modelyard.models.backbone import Backbone
-from modelyard.models.base import predict, split_view
-from modelyard.models.network import Network
-from modelyard.models.network_training import NetworkSettings, TrainedNetwork, network_trainer, record_epoch
-from modelyard.operators.blocks import CachedBlocks, map_blocks
-from modelyard.operators.images import distort_features, to_features
+from modelyard.models.base import View, predict, split_view
+from modelyard.models.convolutions import ConvolutionStack
+from modelyard.models.network import Network, Trainable
+from modelyard.models.network_training import NetworkSettings, TrainedNetwork, TrainingLog, network_trainer
+from modelyard.operators.blocks import Block, CachedBlocks, map_blocks, take_rows
+from modelyard.operators.images import IMAGE_COLUMNS, ImageRows, distort_features, is_readable, normalize, to_features
 from modelyard.operators.metrics import averaged_metrics, class_report, confusion_cells, is_correct, with_predictions
-from modelyard.operators.preparation import class_name, class_names, class_number
+from modelyard.operators.preparation import balancing_weights, class_name, class_names, class_number
 from modelyard.operators.roc import one_vs_rest_areas
 from modelyard.operators.splitting import Split, ratio_split
 from modelyard.session import in_parallel
@@ -25,58 +35,78 @@ from modelyard.sources.small import local_table
 from modelyard.sources.workspace import JobOutput, materialize
 
 INPUT_SIZE = 16
+PRETRAINED_INPUT_SIZE = 128
 FILTERS = 16
 HIDDEN_LAYERS = (64,)
+BATCH_SIZE = 10
 CURVE_SCHEMA = "split string, epoch int, n_images bigint, loss double, accuracy double"
+LABELLED = ("path", "split", "label")
 
 
 @dataclass(frozen=True)
 class _Lesions:
-    """``(path, features, label, split)`` rows, with the split and the class that each label stands for."""
+    """The usable images with ``label`` and ``split``, each label's class, and the images' size in values."""
 
     rows: DataFrame
     split: Split
     classes: list[str]
-
-
-def _lesions(spark: SparkSession, data_dir: str, size: int, seed: int) -> _Lesions:
-    images = read_table(spark, data_dir, "lesion_images", spread=True).where(is_class_file("path"))
-    inputs = materialize(to_features(images, size).withColumn("folder", class_of("path")), "inputs")
-    classes, split = in_parallel(
-        spark, lambda: class_names(inputs, "folder"), lambda: ratio_split(inputs, "path", seed=seed)
-    )
-    rows = inputs.select(
-        "path", "features", class_number("folder", classes).alias("label"), split.column.alias("split")
-    )
-    return _Lesions(rows, split.require_training_rows(), classes)
-
-
-def _train(network: Network, lesions: _Lesions, settings: NetworkSettings, output: JobOutput) -> TrainedNetwork:
-    n_cells = lesions.split.size() * (3 * network.image_size**2 if network.image_size else network.shapes[0][0])
-    trainer = network_trainer(network, split_view("train"), split_view("val"), settings, partial(record_epoch, output))
-    with CachedBlocks.shuffled(lesions.rows.where(F.col("split") != "test"), "path", n_cells, settings.seed) as blocks:
-        return blocks.fit(trainer)[0]
-
-
-def _settings(epochs: int, seed: int, augment: bool = False) -> NetworkSettings:
+    n_cells: int
+
+    @classmethod
+    def of(cls, images: DataFrame, n_values: Column, seed: int) -> "_Lesions":
+        inputs = materialize(images.withColumn("folder", class_of("path")), "inputs")
+        classes, split, n_cells = in_parallel(
+            images.sparkSession,
+            lambda: class_names(inputs, "folder"),
+            lambda: ratio_split(inputs, "path", seed=seed),
+            lambda: inputs.agg(F.sum(n_values)).first()[0],
+        )
+        rows = inputs.withColumns({"label": class_number("folder", classes), "split": split.column}).drop("folder")
+        return cls(rows, split.require_training_rows(), classes, n_cells)
+
+    def train(
+        self, network: Trainable, settings: NetworkSettings, output: JobOutput, views: list[View] | None = None
+    ) -> TrainedNetwork:
+        views, fitting = views or [split_view("train"), split_view("val")], self.rows.where(F.col("split") != "test")
+        with CachedBlocks.shuffled(fitting, "path", self.n_cells, settings.seed) as blocks:
+            log = TrainingLog.open(output.root, blocks, network, settings)
+            return blocks.fit(network_trainer(network, *views, settings, log))[0]
+
+    def report(self, scored: DataFrame, trained: TrainedNetwork, output: JobOutput, **more: DataFrame) -> DataFrame:
+        """Write the run's tables, and return the stored predictions."""
+        spark, output = output.spark, output.without("predictions")
+        predictions = output.write("predictions", scored)
+        tested = predictions.where(F.col("split") == "test")
+        output.write_all(
+            auc=lambda: one_vs_rest_areas(tested, ["split"]),
+            confusion=lambda: confusion_cells(tested, ["split"]),
+            class_metrics=lambda: class_report(tested, ["split"]),
+            metrics=lambda: averaged_metrics(tested, ["split"]),
+            best_network=trained.best.to_table(spark),
+            classes=local_table(spark, enumerate(self.classes), "label int, class_name string"),
+            **more,
+        )
+        return predictions
+
+    def named(self, predictions: DataFrame) -> DataFrame:
+        """Add the ``class_name``, ``predicted_class`` and ``confidence``."""
+        names = {"class_name": "label", "predicted_class": "prediction"}
+        columns = {name: class_name(number, self.classes) for name, number in names.items()}
+        return predictions.withColumns(columns | {"confidence": F.array_max("probs")})
+
+
+def _class_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    images = read_table(spark, data_dir, "lesion_images", spread=True).select("path", *IMAGE_COLUMNS)
+    return images.where(is_class_file("path") & is_readable())
+
+
+def _small_lesions(spark: SparkSession, data_dir: str, size: int, seed: int) -> _Lesions:
+    return _Lesions.of(to_features(_class_images(spark, data_dir), size), F.size("features"), seed)
+
+
+def _settings(epochs: int, augment: bool, **others: Any) -> NetworkSettings:
     distort = distort_features if augment else None
-    return NetworkSettings(epochs, monitor="val_loss", patience=math.inf, l2=0.0, seed=seed, distort=distort)
-
-
-def _evaluate(lesions: _Lesions, trained: TrainedNetwork, network: Network, output: JobOutput) -> DataFrame:
-    """Score the test images with ``network``, write the run's tables and return the predictions."""
-    spark = output.spark
-    test = lesions.rows.where(F.col("split") == "test")
-    predictions = output.write("predictions", predict(test, network, ["path", "split", "label"]))
-    output.write_all(
-        auc=lambda: one_vs_rest_areas(predictions, ["split"]),
-        confusion=lambda: confusion_cells(predictions, ["split"]),
-        class_metrics=lambda: class_report(predictions, ["split"]),
-        metrics=lambda: averaged_metrics(predictions, ["split"]),
-        best_network=trained.best.to_table(spark),
-        classes=local_table(spark, enumerate(lesions.classes), "label int, class_name string"),
-    )
-    return predictions
+    return NetworkSettings(epochs, monitor="val_loss", patience=math.inf, l2=0.0, distort=distort, **others)
 
 
 def lesion_network_training(
@@ -85,21 +115,21 @@ def lesion_network_training(
     output_dir: str | None = None,
     epochs: int = 50,
     size: int = INPUT_SIZE,
+    batch_size: int = BATCH_SIZE,
     augment: bool = False,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train on the lesion images, and return loss and accuracy per epoch and split, with one final test row.
 
-    With ``augment``, training images are flipped, rotated and recoloured afresh in every epoch. ``history`` and the
-    ``checkpoints`` of lowest validation loss are written as they arise. At the end come the ``best_network``, the
-    ``classes``, and for the last epoch's network the test ``predictions``, ``confusion``, ``class_metrics``,
-    ``metrics`` and one-against-the-rest ``auc``.
+    With ``augment``, training images are flipped, rotated and recoloured afresh in every epoch. The last epoch's
+    network scores the test images. A run is resumed by starting it again on its ``output_dir``.
     """
-    lesions = _lesions(spark, data_dir, size, seed)
+    lesions = _small_lesions(spark, data_dir, size, seed)
     network = Network.convolutional(size, FILTERS, HIDDEN_LAYERS, len(lesions.classes), seed)
     output = JobOutput.create(spark, "lesion_network_training", output_dir)
-    trained = _train(network, lesions, _settings(epochs, seed, augment), output)
-    predictions = with_predictions(_evaluate(lesions, trained, trained.last, output))
+    trained = lesions.train(network, _settings(epochs, augment, batch_size=batch_size, seed=seed), output)
+    scored = predict(lesions.rows.where(F.col("split") == "test"), trained.last, LABELLED)
+    predictions = with_predictions(lesions.report(scored, trained, output))
 
     n_train, n_val = lesions.split.size("train"), lesions.split.size("val")
     curves = [("train", row.epoch, n_train, row.train_loss, row.train_accuracy) for row in trained.history]
@@ -110,37 +140,84 @@ def lesion_network_training(
     return local_table(spark, curves, CURVE_SCHEMA).union(tested)
 
 
+def lesion_imbalanced_training(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    epochs: int = 50,
+    class_weights: Mapping[str, float] | None = None,
+    dropout: float = 0.5,
+    decay_every: int = 20,
+    decay_factor: float = 0.5,
+    size: int = INPUT_SIZE,
+    batch_size: int = BATCH_SIZE,
+    augment: bool = False,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Train on the lesion images so that rare classes count as much as common ones, and score every image.
+
+    Each class is weighted by the inverse of its share of the training images, unless ``class_weights`` names it. The
+    rate is multiplied by ``decay_factor`` after every ``decay_every`` epochs, and the epoch of lowest weighted
+    validation loss does the scoring. Judge the result by the recalls in ``class_metrics`` and the balanced accuracy
+    in ``metrics``. A run is resumed by starting it again on its ``output_dir``.
+    """
+    lesions, given = _small_lesions(spark, data_dir, size, seed), class_weights or {}
+    if unknown := sorted(set(given) - set(lesions.classes)):
+        raise ValueError(f"there are no such classes to weight: {', '.join(unknown)}")
+    balancing = balancing_weights(lesions.rows.where(F.col("split") == "train"), "label", len(lesions.classes))
+    weights = [float(given.get(name, weight)) for name, weight in zip(lesions.classes, balancing)]
+    schedule = {"decay_every": decay_every, "decay_factor": decay_factor, "batch_size": batch_size, "seed": seed}
+    settings = _settings(epochs, augment, class_weights=weights, dropout=dropout, **schedule)
+
+    network = Network.convolutional(size, FILTERS, HIDDEN_LAYERS, len(lesions.classes), seed)
+    output = JobOutput.create(spark, "lesion_imbalanced_training", output_dir)
+    trained = lesions.train(network, settings, output)
+    predictions = lesions.named(lesions.report(predict(lesions.rows, trained.best, LABELLED), trained, output))
+    weight = F.get(vector_literal(weights), "label").alias("class_weight")
+    best_epoch = F.lit(trained.best_epoch).alias("best_epoch")
+    return predictions.select("path", "class_name", "split", weight, "predicted_class", "confidence", best_epoch)
+
+
+def _tensor_view(part: str, size: int, block: Block) -> tuple[ImageRows, np.ndarray]:
+    own = take_rows(block, block["split"] == part)
+    return ImageRows(own, size, normalize), own["label"]
+
+
+def classify_images(images: DataFrame, network: ConvolutionStack, size: int = PRETRAINED_INPUT_SIZE) -> DataFrame:
+    """Replace the image columns of each readable row by ``probs`` and the first most probable class, ``prediction``."""
+
+    def score(*columns: np.ndarray) -> list[np.ndarray]:
+        return [network.probabilities(ImageRows(dict(zip(IMAGE_COLUMNS, columns)), size, normalize))]
+
+    keep = [name for name in images.columns if name not in IMAGE_COLUMNS]
+    scored = map_blocks(images.where(is_readable()), keep, IMAGE_COLUMNS, score, "probs array<double>")
+    return scored.withColumn("prediction", argmax("probs"))
+
+
 def lesion_pretrained_finetune(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     models_dir: str | None = None,
     network_id: int | None = None,
-    epochs: int = 30,
+    epochs: int = 50,
+    size: int = PRETRAINED_INPUT_SIZE,
+    batch_size: int = BATCH_SIZE,
+    augment: bool = False,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Give a pretrained network a new last layer, fine-tune it on the lesions, and score the test images.
+    """Give a pretrained network a new last layer, fine-tune all its layers on the lesions, and score every image.
 
     The network is the release ``network_id``, or else the newest, in the table ``image_networks`` of ``models_dir``
-    or ``data_dir``. Its last convolution learns along with the new layer, and the earlier ones stay as they are. The
-    epoch of lowest validation loss does the scoring; the tables written are those of ``lesion_network_training``.
+    or ``data_dir``. The last epoch's weights do the scoring. They are written as ``network``, in the same form as the
+    release, for ``classify_images``. A run is resumed by starting it again on its ``output_dir``.
     """
-    backbone = Backbone.from_rows(read_release(spark, models_dir or data_dir, "image_networks", network_id).layers)
-    images = _lesions(spark, data_dir, backbone.image_size, seed)
-    features = map_blocks(
-        images.rows,
-        ["path", "label", "split"],
-        ["features"],
-        lambda rows: [backbone.frozen_features(rows)],
-        "features array<float>",
-    )
-    lesions, output = replace(images, rows=features), JobOutput.create(spark, "lesion_pretrained_finetune", output_dir)
-    network = backbone.trainable().with_new_output(len(lesions.classes), seed)
-    trained = _train(network, lesions, _settings(epochs, seed), output)
-    return _evaluate(lesions, trained, trained.best, output).select(
-        "path",
-        class_name("label", lesions.classes).alias("class_name"),
-        class_name("prediction", lesions.classes).alias("predicted_class"),
-        F.array_max("probs").alias("confidence"),
-        "probs",
-    )
+    release = read_release(spark, models_dir or data_dir, "image_networks", network_id)
+    lesions = _Lesions.of(_class_images(spark, data_dir), F.length("pixels"), seed)
+    network = ConvolutionStack.from_layers(release.layers).with_new_output(len(lesions.classes), seed)
+    output = JobOutput.create(spark, "lesion_pretrained_finetune", output_dir)
+    views = [partial(_tensor_view, part, size) for part in ("train", "val")]
+    trained = lesions.train(network, _settings(epochs, augment, batch_size=batch_size, seed=seed), output, views)
+    scored = classify_images(lesions.rows, trained.last, size)
+    predictions = lesions.named(lesions.report(scored, trained, output, network=trained.last.to_table(spark)))
+    return predictions.select("path", "class_name", "split", "predicted_class", "confidence", "probs")

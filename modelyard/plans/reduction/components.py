@@ -1,7 +1,7 @@
 """Covariances and principal components, and what reducing to them costs a model."""
 
-from dataclasses import replace
-from functools import partial
+from collections.abc import Mapping
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -9,22 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import DEFAULT_SEED
-from modelyard.models.base import Transform, all_rows, predict_each, with_features
+from modelyard.models.base import Transform, predict_each
 from modelyard.models.network import Network
-from modelyard.models.network_training import NetworkSettings, network_trainer
-from modelyard.operators.blocks import Blocks, CachedBlocks, map_blocks
+from modelyard.models.network_training import NetworkSettings, TrainingLog, network_trainer
+from modelyard.operators.blocks import Block, CachedBlocks, Trainer, map_blocks
 from modelyard.operators.metrics import is_correct, outcome_counts, outcome_metrics
 from modelyard.operators.moments import cached_moments, vector_moments
 from modelyard.operators.pca import SPECTRUM_SCHEMA, PrincipalComponents
 from modelyard.operators.scaling import StandardScaler
 from modelyard.operators.splitting import train_test_split
-from modelyard.session import in_parallel
 from modelyard.sources.datasets import BIOPSIES, GARMENTS, MAX_INTENSITY
 from modelyard.sources.small import local_table
 from modelyard.sources.workspace import JobOutput
 
 ABLATION_LAYERS = (64, 32)
-MIN_LOSS_IMPROVEMENT = 1e-4
+MIN_IMPROVEMENT = 1e-4
 VARIANT_SCHEMA = "variant string, n_test bigint, n_features int, variance_kept double, n_params bigint"
 
 
@@ -72,26 +71,38 @@ class _Variant(NamedTuple):
         return cls(components.apply, len(components.axes), float(components.ratios.sum()))
 
 
-def _train_variant(blocks: CachedBlocks, variant: _Variant, epochs: int, seed: int) -> Network:
-    start = Network.dense(variant.width, ABLATION_LAYERS, BIOPSIES.n_classes, seed)
-    settings = NetworkSettings(epochs, monitor="train_loss", tolerance=MIN_LOSS_IMPROVEMENT, seed=seed)
+def _train_variants(
+    blocks: CachedBlocks, variants: Mapping[str, _Variant], settings: NetworkSettings, progress_dir: str | None
+) -> dict[str, Network]:
+    """One network per variant, all in the same passes."""
 
-    def train(rows: Blocks) -> np.ndarray:
-        return rows.fit(network_trainer(start, all_rows, None, settings))[0].last.parameters
+    def prepare(block: Block) -> Block:
+        inputs = {name: variant.prepare(block["features"]).astype(np.float32) for name, variant in variants.items()}
+        return inputs | {"label": block["label"], "draw": block["draw"]}
 
-    with blocks.map(with_features(variant.prepare)) as prepared:
-        cells_per_pass = blocks.n_rows * (variant.width + sum(ABLATION_LAYERS))
-        return replace(start, parameters=prepared.iterate(train, cells_per_pass))
+    def trainer(name: str) -> Trainer:
+        start = Network.dense(variants[name].width, ABLATION_LAYERS, BIOPSIES.n_classes, settings.seed)
+        log = progress_dir and TrainingLog.open(f"{progress_dir}/{name}", blocks, start, settings)
+        return network_trainer(start, itemgetter(name, "label"), None, settings, log)
+
+    with blocks.map(prepare) as prepared:
+        return {name: trained.last for name, trained in zip(variants, prepared.fit(*map(trainer, variants)))}
 
 
 def pca_ablation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, epochs: int = 500, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    epochs: int = 500,
+    batch_size: int = 32,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The same network on all biopsy features, on 95% of their variance and on two components: quality against size.
 
     Each network learns from all but the test rows until its training loss settles. Writes ``variance``, the splits'
     ``class_shares``, the test ``predictions``, and ``test_points``: the test rows on two components, with the
-    misclassified ones marked.
+    misclassified ones marked. A given ``output_dir`` also keeps the ``progress``, from which an interrupted run goes
+    on when it is started again.
     """
     examples = BIOPSIES.examples(spark, data_dir)
     split = train_test_split(examples, "id", "label", test=0.2, seed=seed).require_training_rows()
@@ -105,10 +116,10 @@ def pca_ablation(
             "pca_95": _Variant.of(components.first(components.needed_for(0.95))),
             "pca_2": _Variant.of(plane),
         }
-        trainings = [partial(_train_variant, blocks, variant, epochs, seed) for variant in variants.values()]
-        networks = dict(zip(variants, in_parallel(spark, *trainings)))
+        settings = NetworkSettings(epochs, "train_loss", tolerance=MIN_IMPROVEMENT, batch_size=batch_size, seed=seed)
+        networks = _train_variants(blocks, variants, settings, output_dir and f"{output_dir}/progress")
 
-    output = JobOutput.create(spark, "pca_ablation", output_dir)
+    output = JobOutput.create(spark, "pca_ablation", output_dir).without("predictions")
     located = map_blocks(test, test.columns, ["features"], lambda own: plane.apply(own).T, "pc1 double, pc2 double")
     models = {name: (variant.prepare, networks[name]) for name, variant in variants.items()}
     predictions = output.write("predictions", predict_each(located, models, ["id", "label", "pc1", "pc2"]))

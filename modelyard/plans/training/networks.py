@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import DEFAULT_SEED
 from modelyard.models.base import predict, split_view, with_features
 from modelyard.models.network import Network
-from modelyard.models.network_training import HISTORY_SCHEMA, NetworkSettings, network_trainer
+from modelyard.models.network_training import HISTORY_SCHEMA, NetworkSettings, TrainingLog, network_trainer
 from modelyard.operators.blocks import CachedBlocks
 from modelyard.operators.moments import cached_moments
 from modelyard.operators.scaling import StandardScaler
@@ -25,24 +25,27 @@ def mlp_early_stopping(
     output_dir: str | None = None,
     epochs: int = 80,
     patience: int = 10,
+    batch_size: int = 64,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train on standardised pixels until validation accuracy stops improving, then score every labelled image.
 
-    The best epoch's weights do the scoring. Writes them as ``network``, and the learning ``history``.
+    The best epoch's weights do the scoring. Writes them as ``network``, and the learning ``history``. A given
+    ``output_dir`` also keeps the ``progress``, from which an interrupted run goes on when it is started again.
     """
     examples = GARMENTS.examples(spark, data_dir)
     split = train_test_split(examples, "id", "label", test=0.2, seed=seed, val_of_rest=0.1).require_training_rows()
     rows, train = examples.withColumn("split", split.column), split_view("train")
     network = Network.dense(GARMENTS.width, HIDDEN_LAYERS, GARMENTS.n_classes, seed)
-    trainer = network_trainer(network, train, split_view("val"), NetworkSettings(epochs, patience=patience, seed=seed))
+    settings = NetworkSettings(epochs, patience=patience, batch_size=batch_size, seed=seed)
     fitting = rows.where(F.col("split") != "test")
     with CachedBlocks.shuffled(fitting, "id", split.size() * GARMENTS.width, seed) as blocks:
         scaler = StandardScaler.of(cached_moments(blocks, covariance=False, rows=lambda block: train(block)[0]))
         with blocks.map(with_features(lambda pixels: scaler.apply(pixels).astype(np.float32))) as scaled:
-            (trained,) = scaled.fit(trainer)
+            log = output_dir and TrainingLog.open(f"{output_dir}/progress", blocks, network, settings)
+            (trained,) = scaled.fit(network_trainer(network, train, split_view("val"), settings, log))
 
-    JobOutput.create(spark, "mlp_early_stopping", output_dir).write_all(
+    JobOutput.create(spark, "mlp_early_stopping", output_dir).without("history").write_all(
         history=local_table(spark, trained.history, HISTORY_SCHEMA),
         network=trained.best.to_table(spark),
         scaler=scaler.to_table(spark),

@@ -40,6 +40,7 @@ def biopsy_model_tuning(
 
     The gap between a row's train and validation accuracy shows overfitting; ties keep the order of the parameters.
     Writes the ``ranking``, the ``winner`` for ``Candidate.load``, and its test ``predictions`` and ``confusion``.
+    A given ``output_dir`` also keeps the boosting ``progress``, from which an interrupted fit goes on.
     """
     if not (penalties or depths or rates):
         raise ValueError("there are no settings to choose from")
@@ -48,7 +49,8 @@ def biopsy_model_tuning(
     rows, part = materialize(examples.withColumn("split", split.column), "inputs"), F.col("split")
     sizes = [split.size(name) for name in ("train", "val", "test")]
     boostings = [BoostingSettings(stages, rate, BOOSTING_DEPTH, seed=seed) for rate in rates]
-    candidates = fit_candidates(rows.where(part == "train"), sizes[0], BIOPSIES, penalties, depths, boostings, seed)
+    train, progress_dir = rows.where(part == "train"), output_dir and f"{output_dir}/progress"
+    candidates = fit_candidates(train, sizes[0], BIOPSIES, penalties, depths, boostings, seed, progress_dir)
 
     scored = accuracy(predict_with_all(rows.where(part != "test"), candidates, ["split", "label"]), ["model", "split"])
     shares = {(row.model, row.split): row.accuracy for row in scored.collect()}
@@ -81,7 +83,8 @@ def biopsy_prediction_explanations(
     """Boost trees on 80% of the diagnosed biopsies, and split every biopsy's log odds into its features' shares.
 
     The shares are exact Shapley values. Writes the ``explanations``, the ``model`` for ``Explainer.from_table``, and
-    ``features``, ranked by mean absolute contribution.
+    ``features``, ranked by mean absolute contribution. A given ``output_dir`` also keeps the boosting ``progress``,
+    from which an interrupted fit goes on.
     """
     biopsies = BIOPSIES.complete(spark, data_dir, spread=True)
     split = train_test_split(biopsies.where(BIOPSIES.is_labelled()), "sample_id", "target", test=0.2, seed=seed)
@@ -89,7 +92,8 @@ def biopsy_prediction_explanations(
     rows = biopsies.select("sample_id", "features", F.col("target").alias("label"), part.alias("split"))
     n_cells, settings = split.size("train") * BIOPSIES.width, BoostingSettings(stages, rate, BOOSTING_DEPTH, seed=seed)
     with CachedBlocks.shuffled(rows.where(F.col("split") == "train"), "sample_id", n_cells, seed) as train:
-        explainer = Explainer.of(fit_boosting(train, all_rows, BIOPSIES.n_classes, settings), train)
+        model = fit_boosting(train, all_rows, BIOPSIES.n_classes, settings, output_dir and f"{output_dir}/progress")
+        explainer = Explainer.of(model, train)
 
     output = JobOutput.create(spark, "biopsy_prediction_explanations", output_dir)
     tables = {"explanations": explainer.explain(rows, ["sample_id", "split"]), "model": explainer.to_table(spark)}

@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Long fits checkpoint again and again, and only the latest is ever read.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site costs about ten JVM round trips per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

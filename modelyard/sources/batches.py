@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.session import shuffle_width
-from modelyard.sources.filesystem import create_file, list_names, publish_file, read_text
+from modelyard.sources.filesystem import create_file, list_names, publish_file, read_bytes
 from modelyard.sources.small import local_table
 from modelyard.sources.workspace import JobOutput
 
@@ -87,7 +87,7 @@ class KeyedTable:
         _, folder = batches.last()
         if folder is None:
             return [None] * shuffle_width(batches.spark)
-        return json.loads(read_text(batches.spark, f"{folder}/{self.name}.json"))
+        return json.loads(read_bytes(batches.spark, f"{folder}/{self.name}.json"))
 
     def _rows(self, batches: BatchFolder, folders: list[str | None]) -> DataFrame:
         return _read(batches.spark, [f"{batches.root}/{folder}" for folder in folders if folder], self.schema)

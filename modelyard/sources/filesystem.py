@@ -50,11 +50,11 @@ def publish_file(spark: SparkSession, folder: str, name: str, content: bytes) ->
         raise OSError(f"{folder}/{name} could not be created")
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _resolve(spark, path)
     with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -1,7 +1,6 @@
 """Where jobs put what they write. Nothing here overwrites or deletes a path that it was given."""
 
 import atexit
-import io
 import shutil
 import tempfile
 import threading
@@ -9,13 +8,12 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.session import in_parallel
-from modelyard.sources.filesystem import publish_file
+from modelyard.sources.filesystem import list_names
 
 _ROOT_LOCK = threading.Lock()
 
@@ -34,6 +32,13 @@ def _shared_root(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """See to it that ``checkpoint()`` has the shared folder to write to."""
+    root = _shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in the shared folder named by ``spark.checkpoint.dir``.
 
@@ -79,11 +84,10 @@ class JobOutput:
         """Store one table and return it as read back."""
         return store(df, self.path(name), partition_by, options)
 
-    def append(self, name: str, part: int, rows: pa.Table) -> None:
-        """Add a few rows to a table as its numbered ``part``, at once and without a Spark job."""
-        content = io.BytesIO()
-        pq.write_table(rows, content)
-        publish_file(self.spark, self.path(name), f"{part:06d}.parquet", content.getvalue())
+    def without(self, name: str) -> "JobOutput":
+        """This folder, or if an earlier run began the table ``name`` in it, the first ``rerun-<n>`` still without."""
+        folders = (f"{self.root}/rerun-{number}" if number else self.root for number in count())
+        return JobOutput(self.spark, next(own for own in folders if name not in list_names(self.spark, own)))
 
     def write_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Store several tables side by side. Give a function for a table that takes Spark jobs to define."""

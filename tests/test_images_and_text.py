@@ -2,6 +2,8 @@
 
 import math
 import os
+import unicodedata
+from collections import Counter
 
 import numpy as np
 import onnxruntime
@@ -10,12 +12,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from modelyard.models.backbone import Backbone
 from modelyard.models.base import softmax
+from modelyard.models.convolutions import ConvolutionStack
 from modelyard.models.network import Network
 from modelyard.models.text import TextClassifier
 from modelyard.operators.images import CHANNEL_MEAN, CHANNEL_STD, augment, distort_features, normalize, rotate
-from modelyard.plans.images.networks import lesion_network_training, lesion_pretrained_finetune
+from modelyard.plans.images.networks import (
+    classify_images,
+    lesion_imbalanced_training,
+    lesion_network_training,
+    lesion_pretrained_finetune,
+)
 from modelyard.plans.images.transforms import image_augment, image_channel_stats, image_eval_transform
 from modelyard.plans.text.emotions import (
     emotion_classification,
@@ -135,22 +142,62 @@ def test_the_lesion_network_learns(spark, medium_tables, output_dir):
     assert Network.from_table(spark.read.parquet(f"{output_dir}/best_network")).shapes[-1] == (64, 5)
 
 
-def test_fine_tuning_a_pretrained_network(spark, medium_tables):
-    tuned = lesion_pretrained_finetune(spark, medium_tables).collect()
-    assert np.mean([row.class_name == row.predicted_class for row in tuned]) >= 0.6
+def test_fine_tuning_changes_every_layer_and_keeps_the_network(spark, medium_tables, output_dir):
+    tuned = lesion_pretrained_finetune(spark, medium_tables, output_dir).collect()
+    classes, sizes = sorted({row.class_name for row in tuned}), Counter(row.split for row in tuned)
+    assert [sizes["train"], sizes["val"]] == [int(0.7 * len(tuned)), int(0.15 * len(tuned))]
+    assert all(row.predicted_class == classes[np.argmax(row.probs)] for row in tuned)
+    assert np.mean([row.class_name == row.predicted_class for row in tuned if row.split == "test"]) >= 0.6
+
+    before = read_release(spark, medium_tables, "image_networks").layers
+    after = spark.read.parquet(f"{output_dir}/network").first().layers
+    assert [layer.shape for layer in after] == [*[layer.shape for layer in before[:-1]], [len(classes), 32]]
+    assert all(0.5 < np.corrcoef(old.weights, new.weights)[0, 1] < 1 - 1e-6 for old, new in zip(before[:-1], after))
+    again = classify_images(read_table(spark, medium_tables, "lesion_images"), ConvolutionStack.from_layers(after))
+    probs = dict(again.select("path", "probs").collect())
+    assert all(probs[row.path] == row.probs for row in tuned)
 
 
-def test_the_two_parts_of_a_backbone_compute_the_whole_network(spark, small_tables):
-    backbone = Backbone.from_rows(read_release(spark, small_tables, "image_networks").layers)
-    signal = image = np.random.default_rng(0).normal(size=(3, backbone.image_size, backbone.image_size))
-    for weights, bias, stride in backbone.layers[:-1]:
-        side = weights.shape[-1]
+def test_a_stored_stack_computes_its_layers_position_by_position(spark, small_tables):
+    *convolutions, head = layers = read_release(spark, small_tables, "image_networks").layers
+    signal = image = np.random.default_rng(0).normal(size=(3, 62, 62))
+    for stride, shape, weights, bias in convolutions:
+        weights, side = np.reshape(weights, shape), shape[-1]
         starts = range(0, signal.shape[-1] - side + 1, stride)
         cells = [[np.tensordot(weights, signal[:, r : r + side, c : c + side], 3) for c in starts] for r in starts]
         signal = np.maximum(np.array(cells) + bias, 0).transpose(2, 0, 1)
-    expected = backbone.layers[-1].weights @ signal.mean(axis=(1, 2)) + backbone.layers[-1].bias
-    found = backbone.trainable().logits(backbone.frozen_features(image.reshape(1, -1)))
-    np.testing.assert_allclose(found[0], expected, atol=1e-3)
+    expected = np.reshape(head.weights, head.shape) @ signal.mean(axis=(1, 2)) + head.bias
+    network = ConvolutionStack.from_layers(layers)
+    np.testing.assert_allclose(network.logits(image.reshape(1, -1))[0], expected, atol=1e-3)
+    assert network.to_table(spark).first().layers == layers
+
+
+def test_rare_classes_weigh_as_much_as_common_ones(spark, medium_tables, output_dir):
+    rows = lesion_imbalanced_training(spark, medium_tables, output_dir).collect()
+    sizes = Counter(row.class_name for row in rows if row.split == "train")
+    assert all(row.class_weight == pytest.approx(sizes.total() / len(sizes) / sizes[row.class_name]) for row in rows)
+    history = written(output_dir, "history")
+    assert [line["rate"] for line in history] == [0.001] * 20 + [0.0005] * 20 + [0.00025] * 10
+    assert {row.best_epoch for row in rows} == {np.argmin([line["val_loss"] for line in history]) + 1}
+
+    tested = [row for row in rows if row.split == "test"]
+    right = Counter(row.class_name for row in tested if row.class_name == row.predicted_class)
+    recalls = [right[name] / size for name, size in Counter(row.class_name for row in tested).items()]
+    assert 0.5 <= np.mean(recalls) == pytest.approx(written(output_dir, "metrics")[0]["balanced_accuracy"])
+    weights = {row.path: row.class_weight for row in rows}
+    checked = [row for row in written(output_dir, "predictions") if row["split"] == "val"]
+    losses = [-math.log(row["probs"][row["label"]]) for row in checked]
+    weighted = np.average(losses, weights=[weights[row["path"]] for row in checked])
+    assert min(line["val_loss"] for line in history) == pytest.approx(weighted, abs=1e-5)
+
+
+def test_a_run_stopped_at_epoch_20_resumes_to_the_unbroken_result(spark, awkward_tables, tmp_path):
+    stopped, unbroken = str(tmp_path / "stopped"), str(tmp_path / "unbroken")
+    lesion_imbalanced_training(spark, awkward_tables, stopped, epochs=20)
+    results = [lesion_imbalanced_training(spark, awkward_tables, folder, epochs=24) for folder in (stopped, unbroken)]
+    assert records(results[0], "path") == records(results[1], "path")
+    assert written(stopped, "history") == written(unbroken, "history")
+    assert written(stopped, "rerun-1/best_network") == written(unbroken, "best_network")
 
 
 def test_distorted_training_images_differ_but_stay_images():
@@ -167,6 +214,25 @@ def test_the_ready_made_transformer_is_accurate(spark, medium_tables, output_dir
     assert written(output_dir, "validation_metrics")[0]["accuracy"] >= 0.6
 
 
+def test_the_ready_made_transformer_reads_the_first_127_words(spark, small_tables, tmp_path):
+    release = max(read_rows(small_tables, "text_classifiers"), key=lambda row: row["model_id"])
+    words, session = release["vocabulary"], onnxruntime.InferenceSession(release["model_file"])
+    texts = [None, "?!", f"{words[9].upper()}_{words[20]}-{words[31]}\u0301 {words[44]}²", " ".join(words[100:400])]
+    rows = [{"text_id": key, "text": text, "split": "test"} for key, text in enumerate(texts)]
+    scored = emotion_pretrained_inference(spark, write_table(tmp_path, "emotion_texts", rows), models_dir=small_tables)
+    for row, text in zip(records(scored, "text_id"), texts, strict=True):
+        spaced = "".join(sign if unicodedata.category(sign)[0] in "LMN" else " " for sign in (text or "").lower())
+        ids = [words.index(word if word in words else "[UNK]") for word in ["[CLS]", *spaced.split()[:127]]]
+        probs = softmax(session.run(None, {"input_ids": [ids], "attention_mask": [[1] * len(ids)]})[0])
+        assert (row["prediction"], row["confidence"]) == (probs.argmax(), pytest.approx(probs.max(), abs=1e-4))
+
+
+def test_a_word_counts_even_if_only_one_text_has_it(spark):
+    texts = spark.createDataFrame([("so glad", 0), ("so gloomy", 1), ("so cross", 2)], "text string, label int")
+    classified = TextClassifier.fit(texts, "text", "label").classify(texts, "text")
+    assert all(row.prediction == row.label for row in classified.collect())
+
+
 def test_onnx_inference_reads_whole_texts_in_windows(spark, small_tables, awkward_tables, tmp_path):
     release = read_rows(small_tables, "text_classifiers")[0]
     tokenizer = Tokenizer(models.WordLevel({word: place for place, word in enumerate(release["vocabulary"])}, "[UNK]"))

@@ -2,7 +2,6 @@
 
 from collections import Counter
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pytest
@@ -10,20 +9,22 @@ from pyspark import SparkContext
 
 from modelyard.models.base import all_rows, log_softmax, softmax
 from modelyard.models.boosting import BoostingSettings, fit_boosting
+from modelyard.models.convolutions import ConvolutionStack
 from modelyard.models.forest import Forest
 from modelyard.models.linear import LinearModel, fit_wide_logistic, logistic_trainer
-from modelyard.models.network import Network
-from modelyard.models.network_training import NetworkSettings, best_checkpoint, network_trainer, record_epoch
-from modelyard.operators import blocks as block_operators
+from modelyard.models.network import Network, layer_views, random_parameters
+from modelyard.models.network_training import NetworkSettings, TrainingLog, network_trainer
+from modelyard.operators import passes
 from modelyard.operators.blocks import CachedBlocks
 from modelyard.operators.metrics import with_predictions
 from modelyard.operators.moments import vector_moments
 from modelyard.plans.training.trees import tree_node_report
 from modelyard.session import session_with
 from modelyard.sources.datasets import BIOPSIES, FLOWER_MEASURES
-from modelyard.sources.workspace import JobOutput
 from tests.support import assert_same_rows, is_number, read_rows, records, write_table, written
 
+STACK_SHAPES = (3 * 2 * 2, 4), (4 * 3 * 2, 5), (5, 3)
+
 
 def examples_of(spark, features: np.ndarray, labels: np.ndarray):
     rows = zip(range(len(labels)), features.tolist(), labels.astype(int).tolist())
@@ -61,28 +62,34 @@ def test_a_stored_linear_model_must_fit_the_data(spark):
         LinearModel.from_table(stored, 784)
 
 
+@pytest.mark.parametrize("weighted_and_thinned", [False, True])
 @pytest.mark.parametrize(
     ("network", "width", "n_classes"),
     [
         (Network.dense(5, [4, 3], 2), 5, 2),
         (Network.dense(5, [4], 3), 5, 3),
         (Network.convolutional(8, 2, [3], 3), 192, 3),
+        (ConvolutionStack(STACK_SHAPES, random_parameters(STACK_SHAPES, 1), ((2, 2, 2), (3, 2, 2))), 3 * 13**2, 3),
     ],
 )
-def test_network_gradients_match_finite_differences(network, width, n_classes):
+def test_network_gradients_match_finite_differences(network, width, n_classes, weighted_and_thinned):
     rng = np.random.default_rng(1)
     rows, labels, l2 = rng.normal(size=(6, width)), rng.integers(n_classes, size=6), 0.3
     network = replace(network, parameters=network.parameters.astype(float))
+    weights = rng.uniform(0, 3, 6) if weighted_and_thinned else np.ones(6)
+    kept = rng.choice([0.0, 2.0], (6, network.shapes[-1][0])) if weighted_and_thinned else 1.0
 
     def objective(parameters: np.ndarray) -> float:
-        loss = -log_softmax(replace(network, parameters=parameters).logits(rows))[np.arange(6), labels].sum()
-        return (loss + l2 / 2 * sum((layer[:-1] ** 2).sum() for layer in network.layers(parameters))) / 6
+        moved = replace(network, parameters=parameters)
+        logits = moved.gradient(rows, labels, l2, weights, kept)[1] if weighted_and_thinned else moved.logits(rows)
+        squares = sum((layer[:-1] ** 2).sum() for layer in layer_views(network.shapes, parameters))
+        return (-log_softmax(logits)[np.arange(6), labels] @ weights + l2 / 2 * squares) / weights.sum()
 
     nudges = 1e-6 * np.eye(len(network.parameters))
     expected = [
         (objective(network.parameters + nudge) - objective(network.parameters - nudge)) / 2e-6 for nudge in nudges
     ]
-    np.testing.assert_allclose(network.gradient(rows, labels, l2)[0], expected, atol=1e-6)
+    np.testing.assert_allclose(network.gradient(rows, labels, l2, weights, kept)[0], expected, atol=1e-6)
 
 
 def test_a_new_output_layer_keeps_the_other_weights():
@@ -158,13 +165,13 @@ def test_boosting_equals_growing_one_tree_after_another(spark, monkeypatch, n_cl
         return block["features"], block["label"]
 
     with blocks_of(spark, features, labels) as blocks:
-        in_one_task = fit_boosting(blocks, all_rows, n_classes, settings)
-        monkeypatch.setattr(block_operators, "MAX_CELLS_PER_HELD_PASS", 0)
-        monkeypatch.setattr("modelyard.models.boosting.STAGES_PER_CACHE", 2)
+        in_one_range = fit_boosting(blocks, all_rows, n_classes, settings)
+        monkeypatch.setattr(passes, "BYTES_PER_RANGE", 1)
+        monkeypatch.setattr("modelyard.models.boosting.STAGES_PER_CHECKPOINT", 2)
         model = fit_boosting(blocks, counted_view, n_classes, settings)
     bins = model.bins(features)
     np.testing.assert_allclose(model.scores(bins), boosted_plainly(bins, labels, model.prior, settings), atol=1e-5)
-    np.testing.assert_array_equal(model.scores(bins), in_one_task.scores(bins))
+    np.testing.assert_array_equal(model.scores(bins), in_one_range.scores(bins))
     # The raw rows are read once for the bin edges and once to be binned.
     assert views.value == 2 * 400
 
@@ -197,9 +204,7 @@ def test_fits_do_not_depend_on_cores_partitions_or_batch_sizes(spark, monkeypatc
 
 
 def test_history_and_best_weights_survive_a_failure(spark, quadrants, output_dir):
-    def trainer(epochs: int, on_epoch=None):
-        settings = NetworkSettings(epochs, monitor="val_loss")
-        return network_trainer(Network.dense(2, [4], 3), all_rows, all_rows, settings, on_epoch)
+    start, settings = Network.dense(2, [4], 3), NetworkSettings(50, monitor="val_loss")
 
     def interrupted(steps):
         reply = None
@@ -208,11 +213,13 @@ def test_history_and_best_weights_survive_a_failure(spark, quadrants, output_dir
         raise OSError("simulated outage")
 
     with blocks_of(spark, *quadrants) as blocks:
-        (expected,) = blocks.fit(trainer(3))
+        (expected,) = blocks.fit(network_trainer(start, all_rows, all_rows, replace(settings, epochs=3)))
+        log = TrainingLog.open(output_dir, blocks, start, settings)
         with pytest.raises(OSError):
-            blocks.fit(interrupted(trainer(50, partial(record_epoch, JobOutput(spark, output_dir)))))
+            blocks.fit(interrupted(network_trainer(start, all_rows, all_rows, settings, log)))
     assert written(output_dir, "history") == [epoch._asdict() for epoch in expected.history]
-    np.testing.assert_array_equal(best_checkpoint(spark, output_dir).parameters, expected.best.parameters)
+    best = log.after(settings.best_epoch(log.history())).network
+    np.testing.assert_array_equal(best.parameters, expected.best.parameters)
 
 
 def test_a_bounded_forest_keeps_its_leaf_size_and_scores_every_row(spark, quadrants):

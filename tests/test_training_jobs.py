@@ -160,6 +160,8 @@ def test_a_comparison_is_stored_under_its_settings_and_never_trained_twice(spark
     assert {"model": "logistic", "warning": "did not converge in 3 iterations"} in written(run, "warnings")
     assert len(written(run, "confusion")) == 4 * 4 and written(run, "roc") and list(run.glob("metrics_csv/*.csv"))
     assert records(compare_models(spark, "/no/such/tables", output_dir, **QUICK, logreg_max_iter=3), "place") == rows
+    with pytest.raises(Exception, match="/no/such/tables"):
+        compare_models(spark, "/no/such/tables", output_dir, max_forest_rows=50, **QUICK, logreg_max_iter=3)
 
 
 def test_comparing_models_on_biopsies_with_the_default_settings(spark, medium_tables):
