@@ -1,16 +1,13 @@
 """Output that grows one numbered batch at a time and is safe to write again after a failure."""
 
-import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from modelyard.session import shuffle_width
-from modelyard.sources.filesystem import create_file, list_names, publish_file, read_bytes
+from modelyard.sources.filesystem import create_file, list_names
 from modelyard.sources.small import local_table
 from modelyard.sources.workspace import JobOutput
 
@@ -58,60 +55,13 @@ class BatchFolder:
     def read_latest(self, table: str, schema: str) -> DataFrame:
         """A table that each batch replaces; empty before the first."""
         _, folder = self.last()
-        return _read(self.spark, [f"{folder}/{table}"] if folder else [], schema)
+        return read_folders(self.spark, [f"{folder}/{table}"] if folder else [], schema)
 
     def read_all(self, table: str, schema: str) -> DataFrame:
         """A table that each batch appends to; empty before the first."""
-        return _read(self.spark, [f"{folder}/{table}" for folder in self.committed().values()], schema)
+        return read_folders(self.spark, [f"{folder}/{table}" for folder in self.committed().values()], schema)
 
 
-def _read(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+def read_folders(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    """The Parquet files in any number of folders, or none."""
     return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table in a ``BatchFolder`` whose rows are updated by key, at a cost that follows the changes.
-
-    Rows lie in buckets by a hash of the key. A batch rewrites only the buckets that it touches, and leaves a manifest
-    of where each bucket now lies, so reading takes one folder per bucket however many batches there were. The first
-    batch fixes the number of buckets at that of the session's shuffle partitions.
-    """
-
-    name: str
-    key: tuple[str, ...]
-    schema: str
-
-    def _manifest(self, batches: BatchFolder) -> list[str | None]:
-        """For each bucket its folder below the root, or none while it is empty."""
-        _, folder = batches.last()
-        if folder is None:
-            return [None] * shuffle_width(batches.spark)
-        return json.loads(read_bytes(batches.spark, f"{folder}/{self.name}.json"))
-
-    def _rows(self, batches: BatchFolder, folders: list[str | None]) -> DataFrame:
-        return _read(batches.spark, [f"{batches.root}/{folder}" for folder in folders if folder], self.schema)
-
-    def read(self, batches: BatchFolder) -> DataFrame:
-        """The table as of the last finished batch."""
-        return self._rows(batches, self._manifest(batches))
-
-    def update(
-        self, batches: BatchFolder, output: JobOutput, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Replace the buckets that hold a key of ``changes`` by what ``merge`` makes of their rows so far.
-
-        Every batch has to call this once. Without changes, ``merge`` is not called. Returns the new buckets' rows.
-        """
-        manifest = self._manifest(batches)
-        bucket = F.pmod(F.xxhash64(*self.key), len(manifest)).alias("bucket")
-        if touched := [row.bucket for row in changes.select(bucket).distinct().collect()]:
-            old = self._rows(batches, [manifest[number] for number in touched])
-            merged = merge(old).select(*old.columns, bucket)
-            merged.repartition("bucket").write.parquet(output.path(self.name), partitionBy="bucket")
-            folder, written = output.path(self.name), set(list_names(batches.spark, output.path(self.name)))
-            for number in touched:
-                own = f"bucket={number}"
-                manifest[number] = f"{folder}/{own}".removeprefix(f"{batches.root}/") if own in written else None
-        publish_file(batches.spark, output.root, f"{self.name}.json", json.dumps(manifest).encode())
-        return self._rows(batches, [manifest[number] for number in touched])

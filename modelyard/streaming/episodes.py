@@ -5,7 +5,7 @@ numbers of finished ones; a piece is emitted once, when its steps run without a
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from modelyard.functions.numeric import block_of
 from modelyard.operators.episodes import EPISODE, PIECE_STEPS, clean_steps, combine_pieces, is_solved, only_complete
 from modelyard.operators.series import latest
-from modelyard.sources.batches import BatchFolder, KeyedTable
+from modelyard.sources.batches import BatchFolder
+from modelyard.sources.keyed import KeyedTable
 from modelyard.sources.workspace import JobOutput
 from modelyard.streaming.files import output_of, start_writing
 
@@ -29,7 +30,7 @@ MONITOR_SCHEMA = (
     "run_id bigint, last_episode bigint, window_size int, recent_mean double, solved boolean, "
     "recent array<struct<episode: bigint, total_reward: double>>"
 )
-WAITING_PIECES = KeyedTable("waiting_pieces", EPISODE, PIECE_SCHEMA)
+WAITING_PIECES = KeyedTable("waiting_pieces", (*EPISODE, "piece"), PIECE_SCHEMA, group=EPISODE)
 MONITORED_RUNS = KeyedTable("runs", ("run_id",), MONITOR_SCHEMA)
 # Neighbouring episodes share a state entry, which spreads the cost of a Python call and still bounds the entry.
 EPISODES_PER_ENTRY = 512
@@ -91,15 +92,14 @@ def _new_episodes(pieces: DataFrame, earlier: BatchFolder, output: JobOutput, pi
     outcome = F.when(F.col("terminated"), "terminated").otherwise("truncated").alias("outcome")
     totals = F.col("n_kept").cast("bigint").alias("n_steps"), F.col("kept_reward").alias("total_reward")
     whole, parts = stored.where(is_whole).select(*EPISODE, *totals, outcome), stored.where(~is_whole)
-    completed = [whole]
-
-    def still_waiting(known: DataFrame) -> DataFrame:
-        both = known.unionByName(parts)
-        completed.append(output.write("long_episodes", _episodes_of(both, piece_steps)))
-        return both.join(completed[-1], list(EPISODE), "left_anti")
-
-    WAITING_PIECES.update(earlier, output, parts, still_waiting)
-    return reduce(DataFrame.unionByName, completed)
+    waiting = WAITING_PIECES.at(earlier)
+    if parts.isEmpty():
+        waiting.write(output)
+        return whole
+    known = waiting.lookup(parts)
+    long = output.write("long_episodes", _episodes_of(known.unionByName(parts), piece_steps))
+    waiting.write(output, parts.join(long, list(EPISODE), "left_anti"), known.join(long, list(EPISODE), "left_semi"))
+    return whole.unionByName(long)
 
 
 def start_episode_totals(
@@ -136,12 +136,12 @@ def start_reward_monitor(
         return registered.withColumn("solved", is_solved("recent_mean", "solved_reward"))
 
     def update(pieces: DataFrame, earlier: BatchFolder, output: JobOutput) -> None:
-        episodes = _new_episodes(pieces, earlier, output, PIECE_STEPS)
-        MONITORED_RUNS.update(earlier, output, episodes, partial(with_episodes, episodes))
+        episodes, monitored = _new_episodes(pieces, earlier, output, PIECE_STEPS), MONITORED_RUNS.at(earlier)
+        monitored.write(output, with_episodes(episodes, monitored.lookup(episodes)))
 
     return start_writing(finished_pieces(log), "append", target, update, interval)
 
 
 def read_reward_monitor(spark: SparkSession, target: str) -> DataFrame:
     """Each run's state after the last batch."""
-    return MONITORED_RUNS.read(output_of(spark, target)).drop("recent")
+    return MONITORED_RUNS.at(output_of(spark, target)).read().drop("recent")

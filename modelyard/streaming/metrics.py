@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from modelyard.operators.metrics import OUTPUT_KEY, is_correct, with_predictions
-from modelyard.sources.batches import BatchFolder, KeyedTable
+from modelyard.sources.batches import BatchFolder
+from modelyard.sources.keyed import KeyedTable
 from modelyard.sources.workspace import JobOutput
 from modelyard.streaming.files import output_of, start_writing
 
@@ -34,12 +35,11 @@ def start_running_metrics(outputs: DataFrame, target: str, interval: str | None
     )
 
     def upsert(rows: DataFrame, earlier: BatchFolder, output: JobOutput) -> None:
-        changed = output.write("changes", rows)
-        METRICS.update(earlier, output, changed, lambda old: old.join(changed, list(GROUP), "left_anti").union(changed))
+        METRICS.at(earlier).write(output, rows)
 
     return start_writing(changes, "update", target, upsert, interval)
 
 
 def read_running_metrics(spark: SparkSession, target: str) -> DataFrame:
     """The metrics after the last batch."""
-    return METRICS.read(output_of(spark, target))
+    return METRICS.at(output_of(spark, target)).read()

@@ -27,6 +27,11 @@ def written(folder, table: str) -> list[dict]:
     return pq.read_table(Path(folder, table)).to_pylist()
 
 
+def rows_below(folder) -> int:
+    """The rows in all Parquet files at any depth."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def records(df, *order: str) -> list[dict]:
     return sorted(df.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
 

@@ -21,7 +21,7 @@ from modelyard.streaming.episodes import (
 )
 from modelyard.streaming.files import arriving_files
 from modelyard.streaming.metrics import read_running_metrics, start_running_metrics
-from tests.support import write_table
+from tests.support import rows_below, write_table
 
 
 def deliver(inbox: Path, table: str, rows: list[dict]) -> None:
@@ -95,15 +95,16 @@ def test_the_monitor_keeps_the_highest_episodes_whenever_they_arrive(spark, tmp_
     assert catch_up({1: 99.0, 7: 4.0}) == (1, 900, 2, 5.0, True)
 
 
-def test_a_batch_rewrites_only_the_bucket_of_the_run_that_it_touches(spark, tmp_path, output_dir):
+def test_a_batch_writes_only_the_runs_that_it_changes(spark, tmp_path, output_dir):
     runs = spark.createDataFrame([], "run_id bigint, solved_reward double")
-    for steps in ([step(0, 0, ends=True) | {"run_id": run} for run in range(60)], [step(1, 0, 3.0, ends=True)]):
+    for episode, changed in enumerate([range(60), range(0, 60, 3), [1]]):
+        steps = [step(episode, 0, 2.0 * episode, ends=True) | {"run_id": run} for run in changed]
         deliver(tmp_path / "inbox", "transitions", steps)
         log = arriving_files(spark, str(tmp_path / "inbox"), "transitions")
         start_reward_monitor(log, output_dir, runs).awaitTermination()
-    assert [len(list(batch.glob("bucket=*"))) for batch in sorted(Path(output_dir).glob("output/*/runs"))] == [8, 1]
+    assert [rows_below(batch) for batch in sorted(Path(output_dir).glob("output/*/runs"))] == [60, 20, 1]
     means = {row.run_id: row.recent_mean for row in read_reward_monitor(spark, output_dir).collect()}
-    assert means == dict.fromkeys(range(60), 1.0) | {1: 2.0}
+    assert means == {run: float(run % 3 == 0) for run in range(60)} | {1: 2.0}
 
 
 def test_a_log_of_many_files_is_streamed_in_place_and_can_be_resumed(spark, tmp_path, output_dir):

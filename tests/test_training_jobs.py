@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from modelyard.operators.run_requests import InvalidSettings, RunSettings, RunStore, validate_settings
 from modelyard.plans.training.comparison import biopsy_model_comparison, compare_models, garment_model_comparison
@@ -26,10 +27,11 @@ from modelyard.plans.training.trees import (
     gradient_boosting_multiclass,
     survival_tree_training,
 )
-from modelyard.sources import batches
+from modelyard.sources import batches, keyed
+from modelyard.sources.batches import read_folders
 from modelyard.sources.catalog import read_table
 from modelyard.sources.datasets import BIOPSIES, FLOWER_MEASURES
-from tests.support import assert_same_rows, complete_vectors, records, write_table, written
+from tests.support import assert_same_rows, complete_vectors, records, rows_below, write_table, written
 
 QUICK = {"rf_n_estimators": 16, "rf_max_depth": 8, "gb_n_estimators": 20, "gb_learning_rate": 0.2, "mlp_max_iter": 30}
 
@@ -219,20 +221,38 @@ def test_the_run_store_merges_equal_settings_however_they_are_loaded(spark, awkw
     assert_same_rows(records(run_store_upsert(spark, awkward_tables, loads=3)), found)
 
 
-def test_a_load_rewrites_only_the_buckets_of_its_runs(spark, small_tables, output_dir):
-    def buckets_written(load: int) -> int:
-        return len(list(Path(output_dir).glob(f"{load:010d}-*/runs/bucket=*")))
+def test_a_load_writes_only_the_runs_that_it_changes(spark, small_tables, output_dir):
+    def runs_written(load: int) -> int:
+        return sum(map(rows_below, Path(output_dir).glob(f"{load:010d}-*/runs")))
 
     store, requests = RunStore(spark, output_dir), read_table(spark, small_tables, "run_requests")
     known, *others = store.load(requests).collect()
     repeat = requests.where(requests.request_id == known.first_request_id)
     assert store.load(repeat.withColumn("request_id", requests.request_id + 2**40)).isEmpty()
     assert store.load(repeat).isEmpty()
-    assert buckets_written(0) > 1 and [buckets_written(1), buckets_written(2)] == [1, 0]
+    assert list(map(runs_written, range(3))) == [len(others) + 1, 1, 0]
     expected = {run.run_key: run.n_requests for run in others} | {known.run_key: known.n_requests + 1}
     assert dict(store.runs().select("run_key", "n_requests").collect()) == expected
 
 
+def test_a_load_of_new_ids_opens_no_record_of_earlier_requests(spark, small_tables, output_dir, monkeypatch):
+    def load(ids: str) -> set[str]:
+        """The tables of earlier loads that this one opens."""
+        opened, earlier = [], tuple(map(str, Path(output_dir).glob("*")))
+        for module in (batches, keyed):
+            monkeypatch.setattr(module, "read_folders", lambda *own: opened.extend(own[1]) or read_folders(*own))
+        store.load(requests.withColumn("request_id", F.expr(ids)))
+        return {Path(path).relative_to(output_dir).parts[1] for path in opened if path.startswith(earlier)}
+
+    store, requests = RunStore(spark, output_dir), read_table(spark, small_tables, "run_requests")
+    assert load("2 * request_id") == set()
+    assert load("-1000 - request_id") == {"runs"}
+    assert load("2 * request_id + 1") == {"runs", "recorded_ids"}
+    assert load("if(request_id % 2 = 0, 2 * request_id, -1000 - request_id)") == {"recorded_ids"}
+    n_valid = run_request_validation(spark, small_tables).where("error IS NULL").count()
+    assert sum(row.n_requests for row in store.runs().collect()) == 3 * n_valid
+
+
 def test_a_load_that_failed_before_its_commit_can_be_run_again(spark, small_tables, output_dir, monkeypatch):
     def fail(*arguments):
         raise OSError("simulated outage")
