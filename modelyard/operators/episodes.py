@@ -68,8 +68,8 @@ def summarize_pieces(steps: DataFrame, piece_steps: int = PIECE_STEPS) -> DataFr
     )
 
 
-def combine_pieces(pieces: DataFrame) -> DataFrame:
-    """Per episode: ``n_steps``, ``total_reward``, ``outcome`` and ``last_reward``.
+def combine_pieces(pieces: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per episode: ``n_steps``, ``total_reward``, ``outcome``, ``last_reward`` and any further ``aggregates``.
 
     The outcome is ``terminated``, ``truncated`` or ``incomplete``; an incomplete episode counts all its steps.
     """
@@ -86,6 +86,7 @@ def combine_pieces(pieces: DataFrame) -> DataFrame:
             total.alias("total_reward"),
             F.when(complete, ending).otherwise("incomplete").alias("outcome"),
             F.when(complete, F.max(F.when(is_last, F.col("last_reward")))).alias("last_reward"),
+            *aggregates,
         )
     )
 

@@ -3,6 +3,7 @@
 ``output_dir`` receives the checkpoint and the output. To follow live files instead, see ``modelyard.streaming``.
 """
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from modelyard.streaming.episodes import (
 )
 from modelyard.streaming.files import backfill
 from modelyard.streaming.metrics import read_running_metrics, start_running_metrics
+from modelyard.streaming.timeouts import read_abandoned_episodes, start_abandoned_episodes
 
 
 def stream_episode_totals(
@@ -45,3 +47,17 @@ def stream_reward_monitor(
     start = partial(start_reward_monitor, runs=read_table(spark, data_dir, "training_runs"), window=window)
     backfill(spark, data_dir, "transitions", target, batches, start)
     return read_reward_monitor(spark, target)
+
+
+def stream_abandoned_episodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, timeout_hours: float = 12
+) -> DataFrame:
+    """The episodes that fell silent before they were complete, for longer than the timeout by the log's own clock.
+
+    They point to crashed environments (``no_end``) and to lossy logging (``lost_step``). ``read_state_sizes`` on
+    ``output_dir`` tells how much live state each batch left.
+    """
+    target = output_dir or scratch_path(spark, "stream_abandoned_episodes")
+    start = partial(start_abandoned_episodes, timeout=timedelta(hours=timeout_hours))
+    backfill(spark, data_dir, "transitions", target, batches, start)
+    return read_abandoned_episodes(spark, target)

@@ -1,6 +1,7 @@
 """Structured Streaming jobs over folders of arriving log files.
 
-Late rows count however late they are, so there are no watermarks and state is kept for good; on a cluster, use the
-RocksDB state store. Each job keeps its checkpoint and its output below one ``target`` folder, and starting it again on
-that folder resumes it without losing or doubling anything.
+Late rows count however late they are. The totals, metrics and monitor therefore keep their state for good; on a
+cluster, use the RocksDB state store. The watch for abandoned episodes releases its state by event-time timers instead.
+Each job keeps its checkpoint and its output below one ``target`` folder, and starting it again on that folder resumes
+it without losing or doubling anything.
 """
