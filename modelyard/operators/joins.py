@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.selection import select_cohorts
+from modelyard.session import shuffle_width
 
 # For each kind of join, where the rows that it returns may come from.
 JOIN_ORIGINS = {
@@ -14,6 +15,8 @@ JOIN_ORIGINS = {
     "right": ("both", "right"),
     "outer": ("both", "left", "right"),
 }
+ROWS_PER_SALT = 2_000
+MAX_HOT_KEYS = 10_000
 
 
 def join_one_to_many(one: DataFrame, many: DataFrame, key: str, kinds: Sequence[str] = ("inner",)) -> DataFrame:
@@ -40,3 +43,24 @@ def attach(rows: DataFrame, details: DataFrame, key: str, found: str) -> DataFra
     """Every row with the columns of its one row in ``details``, if any; ``found`` says whether there is one."""
     joined = rows.join(details.withColumn(found, F.lit(True)), key, "left")
     return joined.withColumn(found, F.isnotnull(found))
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, row_key: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
+    """Every row with the columns of its one row in ``table``, if any, however many rows share a ``key``.
+
+    The most frequent keys, whose number is bounded, are salted by ``row_key`` in proportion to their rows, and only
+    their entries of ``table`` are copied. ``counts`` holds each key with its number of rows, if that is known already.
+    """
+    counts = (rows.groupBy(key).count() if counts is None else counts).toDF("_hot", "_rows")
+    frequent = counts.where(F.col("_rows") > ROWS_PER_SALT).orderBy(F.desc("_rows"), "_hot").limit(MAX_HOT_KEYS)
+    n_salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(4 * shuffle_width(rows.sparkSession)))
+    hot = F.broadcast(frequent.select("_hot", n_salts.alias("_salts")))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left").fillna({"_salts": 1}).drop("_hot")
+
+    salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*row_key), "_salts"))
+    copies = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], "left").drop("_salt")

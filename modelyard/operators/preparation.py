@@ -1,4 +1,7 @@
-"""From raw columns to model inputs: fill gaps, tidy categories, one-hot encode them and number the classes."""
+"""From raw columns to model inputs: fill gaps, tidy categories, one-hot encode them and number the classes.
+
+These give dense vectors, for up to ``MAX_CATEGORIES`` values. For any number of them, see ``categories``.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass

@@ -2,7 +2,8 @@
 
 Rows are ordered by a seeded hash of their id. Instead of sorting the table, a few scans of the cached ids find
 the row at which each class passes from one part to the next. Membership is then a comparison with those cut points:
-the rows themselves are never shuffled, and a recomputed partition gives the same answer.
+the rows themselves are never shuffled, and a recomputed partition gives the same answer. For more than
+``MAX_CLASSES`` classes, see ``quotas``.
 """
 
 import math
@@ -190,7 +191,8 @@ def _hold_out(sizes: ClassSizes, fraction: float) -> tuple[dict[Any, int], dict[
     return {label: size - taken[label] for label, size in sizes.items()}, taken
 
 
-def _check_fractions(*fractions: float) -> None:
+def check_fractions(*fractions: float) -> None:
+    """Raise ``ValueError`` unless all lie from 0 to 1."""
     if not all(0 <= fraction <= 1 for fraction in fractions):
         raise ValueError(f"fractions must lie between 0 and 1: {fractions}")
 
@@ -199,7 +201,7 @@ def train_test_split(
     df: DataFrame, key: str, label: ColumnLike, test: float, seed: int = DEFAULT_SEED, val_of_rest: float = 0.0
 ) -> Split:
     """Hold out the fraction ``test`` with the table's class mix, and optionally a share of the rest as ``val``."""
-    _check_fractions(test, val_of_rest)
+    check_fractions(test, val_of_rest)
     parts = ["test", "val", "train"] if val_of_rest else ["test", "train"]
 
     def allot(sizes: ClassSizes) -> Quotas:
@@ -220,7 +222,7 @@ def three_way_split(
     seed: int = DEFAULT_SEED,
 ) -> Split:
     """Hold rows out of ``train`` and divide them into ``val`` and ``test``, with the same class mix at both stages."""
-    _check_fractions(held_out, test_of_held_out)
+    check_fractions(held_out, test_of_held_out)
 
     def allot(sizes: ClassSizes) -> Quotas:
         trained, rest = _hold_out(sizes, held_out)
@@ -232,7 +234,7 @@ def three_way_split(
 
 def ratio_split(df: DataFrame, key: str, train: float = 0.7, val: float = 0.15, seed: int = DEFAULT_SEED) -> Split:
     """Regardless of class: ``floor(train * n)`` rows train, ``floor(val * n)`` validate and the rest test."""
-    _check_fractions(train, val, train + val)
+    check_fractions(train, val, train + val)
 
     def allot(sizes: ClassSizes) -> Quotas:
         return {name: [int(train * n), int(val * n), n - int(train * n) - int(val * n)] for name, n in sizes.items()}

@@ -49,7 +49,7 @@ SCHEMAS = {
         "network_id bigint, layers array<struct<stride:int,shape:array<int>,weights:array<float>,bias:array<float>>>"
     ),
     "customer": "c_custkey bigint, c_name string, c_acctbal double, c_mktsegment string",
-    "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double, o_orderpriority string",
+    "orders": "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, o_orderpriority string",
     "lineitem": (
         "l_quantity double, l_extendedprice double, l_discount double, l_returnflag string, l_shipdate timestamp_ntz"
     ),
