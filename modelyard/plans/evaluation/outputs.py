@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.operators.calibration import reliability_bins, with_confidence
 from modelyard.operators.grouping import with_group_stats
 from modelyard.operators.metrics import (
     OUTPUT_KEY,
@@ -86,3 +87,13 @@ def misclassified_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     probabilities = {"confidence": F.array_max("probs"), "label_prob": F.get("probs", "label")}
     wrong = _once(_deliveries(spark, data_dir).where(~is_correct()).withColumns(probabilities), *probabilities)
     return with_group_stats(wrong.drop("split"), MODEL, ["epoch", "example_id"], {"n_wrong": F.count("*")})
+
+
+def probability_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Each model's test accuracy against its confidence in equal bins, with its calibration error and Brier score.
+
+    A model whose probabilities can be trusted is right about as often as it is confident. Outputs with a probability
+    below 0 or above 1 are left out, and none is rescaled.
+    """
+    outputs = _once(with_confidence(_deliveries(spark, data_dir)), "confidence", "squared_error")
+    return reliability_bins(outputs, MODEL, bins)
