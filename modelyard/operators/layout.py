@@ -28,7 +28,7 @@ from modelyard.operators.neighbors import nearest_neighbors
 from modelyard.operators.ordering import with_row_number
 from modelyard.session import in_parallel
 from modelyard.sources.small import arrow_schema
-from modelyard.sources.workspace import materialize
+from modelyard.sources.workspace import Succession, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -217,12 +217,12 @@ class _Sweep:
 
 
 def _after_sweep(state: DataFrame, sweep: _Sweep, n_regions: int) -> DataFrame:
-    """Send every point to its readers, move all regions, and store the result."""
+    """Send every point to its readers, and move all regions."""
     at_home = F.col("reader") == F.col("region")
     only_at_home = {name: F.when(at_home, F.col(name)) for name in ("readers", "edges")}
     copies = state.withColumn("reader", F.explode("readers")).withColumns({"region": F.col("reader"), **only_at_home})
     regions = copies.drop("reader").repartitionById(n_regions, "region").groupBy("region", "layout")
-    return materialize(regions.applyInArrow(lambda rows: sweep.move(rows), state.schema), "layout")
+    return regions.applyInArrow(lambda rows: sweep.move(rows), state.schema)
 
 
 def lay_out(
@@ -232,7 +232,10 @@ def lay_out(
     seed: int = DEFAULT_SEED,
     effort: Effort = Effort(),
 ) -> DataFrame:
-    """``(layout, id, x, y)`` for every point and method, numbered from 0. All share one graph and all sweeps."""
+    """``(layout, id, x, y)`` for every point and method, numbered from 0. All share one graph and the sweeps.
+
+    A layout that has converged rests until the others have too, and then all settle together.
+    """
     n, k = points.n_rows, max(method.n_neighbors for method in methods)
     if n < 2:
         layouts = F.explode(F.lit(list(range(len(methods))))).alias("layout")
@@ -243,22 +246,22 @@ def lay_out(
         partial(nearest_neighbors, points, k, metric, GRAPH_RECALL),
         lambda: materialize(_starting_points(points, methods, metric, effort.landmarks, n_regions, seed), "regions"),
     )
-    seeds = itertools.count(seed)
+    seeds, states = itertools.count(seed), Succession("layout")
 
-    def swept(state: DataFrame, schedule: np.ndarray) -> DataFrame:
-        own_seed = next(seeds)
-        samples = _sample_layouts(state, methods, n, own_seed)
-        return _after_sweep(state, _Sweep(methods, samples, n, schedule, own_seed), n_regions)
+    def swept(state: DataFrame, schedule: np.ndarray, resting: Sequence[int] = ()) -> DataFrame:
+        own_seed, rests = next(seeds), F.col("layout").isin(list(resting))
+        sweep = _Sweep(methods, _sample_layouts(state.where(~rests), methods, n, own_seed), n, schedule, own_seed)
+        return states.materialize(_after_sweep(state.where(~rests), sweep, n_regions).union(state.where(rests)))
 
-    state, best = materialize(_first_state(graph, starts, methods), "layout"), np.full(len(methods), -np.inf)
-    cooling_steps = max(1, min(COOLING_SWEEPS * STEPS_PER_SWEEP, effort.iterations))
+    state, best = states.materialize(_first_state(graph, starts, methods)), np.full(len(methods), -np.inf)
+    cooling_steps, converged = max(1, min(COOLING_SWEEPS * STEPS_PER_SWEEP, effort.iterations)), []
     for sweep in range((effort.iterations - cooling_steps) // STEPS_PER_SWEEP):
-        state = swept(state, _schedule(STEPS_PER_SWEEP, 1.0 if sweep else EARLY_EXAGGERATION))
+        state = swept(state, _schedule(STEPS_PER_SWEEP, 1.0 if sweep else EARLY_EXAGGERATION), converged)
         kept = np.array([share for _, share in sorted(state.groupBy("layout").avg("kept").collect())])
-        if (kept < best + effort.tolerance).all():
+        converged, best = np.flatnonzero(kept < best + effort.tolerance).tolist(), np.maximum(best, kept)
+        if len(converged) == len(methods):
             logger.info("the layouts converged in %d steps", (sweep + 1) * STEPS_PER_SWEEP)
             break
-        best = np.maximum(best, kept)
     else:
         logger.warning("the layouts were not seen to converge in %d steps", effort.iterations)
     cooling = _schedule(cooling_steps, cooling_from=0.0)

@@ -50,6 +50,12 @@ def publish_file(spark: SparkSession, folder: str, name: str, content: bytes) ->
         raise OSError(f"{folder}/{name} could not be created")
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all that it holds. Only for one that the caller has made itself in this run."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = _resolve(spark, path)

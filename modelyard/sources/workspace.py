@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.session import in_parallel
-from modelyard.sources.filesystem import list_names
+from modelyard.sources.filesystem import list_names, remove_folder
 
 _ROOT_LOCK = threading.Lock()
 
@@ -62,6 +62,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return store(df, scratch_path(df.sparkSession, name))
 
 
+class Succession:
+    """The versions of one intermediate table in an iteration, of which only the latest ``keep`` stay stored."""
+
+    def __init__(self, name: str, keep: int = 1):
+        self._name, self._keep, self._paths = name, keep, []
+
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Store the next version like ``materialize``, and then remove the one that it supersedes."""
+        self._paths.append(scratch_path(df.sparkSession, self._name))
+        stored = store(df, self._paths[-1])
+        if len(self._paths) > self._keep:
+            remove_folder(df.sparkSession, self._paths.pop(0))
+        return stored
+
+
 @dataclass(frozen=True)
 class JobOutput:
     """The folder that receives one run of a job, with a table in each subfolder."""

@@ -15,7 +15,7 @@ from modelyard.sources.catalog import SchemaError, check_schema
 from modelyard.sources.csv_files import read_csv
 from modelyard.sources.datasets import as_labelled_dataset
 from modelyard.sources.small import TooLargeError, collect_at_most
-from modelyard.sources.workspace import JobOutput, scratch_path
+from modelyard.sources.workspace import JobOutput, Succession, scratch_path
 from tests.support import read_rows, records, write_table, written
 
 
@@ -108,6 +108,14 @@ def test_scratch_space_is_the_sessions_checkpoint_folder(spark):
     assert scratch_path(spark, "step").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_the_latest_versions_of_an_intermediate_table_stay_stored(spark):
+    versions, table = Succession("doubled", keep=2), spark.range(3)
+    for _ in range(4):
+        table = versions.materialize(table.selectExpr("2 * id AS id"))
+    assert sorted(row.id for row in table.collect()) == [0, 16, 32]
+    assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("doubled-*"))) == 2
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
