@@ -33,6 +33,8 @@ MARKUP = re.compile(
             | \Z )""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# Python refuses to read numbers of thousands of digits. Eight significant ones are beyond Unicode already.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
@@ -47,8 +49,8 @@ class Element:
 
 
 class _Builder:
-    def __init__(self) -> None:
-        self.current = Element("body", "", None, 0)
+    def __init__(self, kind: type[Element]):
+        self.kind, self.current = kind, kind("body", "", None, 0)
         self.elements, self.open_tags = [self.current], Counter()
 
     def close(self, tag: str) -> None:
@@ -63,7 +65,7 @@ class _Builder:
         elif tag in BLOCK_TAGS and tag != "br":
             while self.current.block == "p" or self.current.block in CLOSED_BY.get(tag, ()):
                 self.close(self.current.block)
-        element = Element(tag, attributes, self.current, len(self.elements))
+        element = self.kind(tag, attributes, self.current, len(self.elements))
         self.current.children.append(element)
         self.elements.append(element)
         if tag not in VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
@@ -71,12 +73,16 @@ class _Builder:
             self.open_tags[tag] += 1
 
 
-def parse(html: str) -> list[Element]:
+def _decoded(text: str) -> str:
+    return unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
+def parse(html: str, kind: type[Element] = Element) -> list[Element]:
     """All elements in page order, the root first. Stray end tags are ignored and missing ones are implied."""
-    tree, done = _Builder(), 0
+    tree, done = _Builder(kind), 0
     for markup in MARKUP.finditer(html):
         if markup.start() > done:
-            tree.current.children.append(unescape(html[done : markup.start()]))
+            tree.current.children.append(_decoded(html[done : markup.start()]))
         done, (_, is_end, tag, attributes) = markup.end(), markup.groups()
         if not tag or (tag := tag.lower()) in FRAME_TAGS:
             continue
@@ -84,5 +90,5 @@ def parse(html: str) -> list[Element]:
             tree.close(tag)
         else:
             tree.open(tag, attributes)
-    tree.current.children.append(unescape(html[done:]))
+    tree.current.children.append(_decoded(html[done:]))
     return tree.elements

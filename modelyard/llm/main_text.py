@@ -2,13 +2,15 @@
 
 Content has many characters per tag and few links. Every node gets such a density; the container whose children's
 densities have the largest sum is the heart of the article. The lowest density on the path from the body down to it
-is the threshold that neighbouring blocks must reach to belong to the article, and lists of links to stay in it.
-Whatever the markup itself declares to be page furniture is left out beforehand, however dense its text.
+is the threshold: blocks beside the heart must reach it to join the article, and lists of links and groups of blocks
+after the article's end must reach it to stay.
+
+Markup never removes anything before it is measured. It breaks near ties between hearts, keeps a long thread of comments
+from displacing the article that it follows, and asks more density of a block that it calls page furniture.
 """
 
 import math
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -16,57 +18,24 @@ from pyspark.sql import Column
 
 from modelyard.functions.columns import ColumnLike
 from modelyard.llm.columns import text_or_empty
+from modelyard.llm.html_hints import FURNITURE_TAG, HEADER, HEADING_TAGS, HIDDEN, PLAIN, attributes_of, hint_of
 from modelyard.llm.html_tree import BLOCK_TAGS, Element, parse
 from modelyard.llm.tasks import sliced_udf
 
-# Elements that are never part of an article.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
-)
-# Words in a class, id or role that mark menus, page frames, notices, adverts, forms and reader comments.
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header login masthead "
-    "menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
-)
-# Words that turn a class into a remark about the element, as in "has-sidebar" or "tag-cookies".
-REMARK_WORDS = frozenset("category has no tag with without".split())
-# Words that make a header the article's own, as in "post-header".
-ARTICLE_WORDS = frozenset("article entry post story".split())
-HEADING_TAGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup"])
 CONTAINER_TAGS = frozenset(["article", "body", "center", "div", "form", "main", "section", "td"])
 GROUP_TAGS = frozenset(["div", "ol", "section", "ul"])
-ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A container can be a part of the article if its density sum is at least this share of the leading one's.
+# Parts of an article that have little text per tag by nature.
+DISPLAY_TAGS = frozenset(["blockquote", "dl", "figure", "ol", "pre", "table", "ul"])
+# Where the markup says that an element lies.
+IN_FURNITURE, UNDECLARED, IN_MAIN, IN_ARTICLE = range(4)
+# Density sums are nearly tied if they differ by less than the density of one plain paragraph of this length.
+PARAGRAPH_CHARS = 400
+MAX_BYLINE_CHARS = 60
+# A subtree is sizeable if its density sum is at least this share of the leading one's.
 MIN_PART_SHARE = 0.1
 MAX_REMEMBERED_TAGS = 4_096
 
 
-def _attributes(source: str) -> dict[str, str]:
-    return {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(source)}
-
-
-def _furniture_marks(tag: str, source: str) -> frozenset[str]:
-    """The reasons that an element's own markup gives for leaving it out."""
-    attributes = _attributes(source)
-    marks = {tag} & FURNITURE_TAGS
-    # The id of a heading or a section usually spells its title, which may be about anything.
-    has_title_id = tag in HEADING_TAGS or attributes.get("id", "").count("-") > 2
-    for name in " ".join(attributes.get(key, "") for key in ("class", "role", "" if has_title_id else "id")).split():
-        words = {word.lower() for word in NAME_WORD.findall(name)}
-        if not words & REMARK_WORDS:
-            marks |= words & FURNITURE_WORDS
-        if words & ARTICLE_WORDS:
-            marks.discard("header")
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        marks.add("hidden")
-    return frozenset(marks | set(HIDING_STYLE.findall(attributes.get("style", ""))))
-
-
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
     """Characters per tag, raised for text outside links and lowered for links, on a scale set by the whole page."""
     if not chars:
@@ -77,121 +46,188 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, page_l
     return chars / tags * math.log(chars / link_chars * tags / links, base)
 
 
-def _with_ancestors(elements: list[Element]) -> set[int]:
-    numbers = set()
-    for element in elements:
-        while element and element.number not in numbers:
-            numbers.add(element.number)
-            element = element.parent
-    return numbers
-
-
-class _Page:
-    """The elements of a page with, for each by number, the counts and densities of what lies in it."""
-
-    def __init__(self, html: str, marks_of=_furniture_marks):
-        self.elements = parse(html)
-        self.dropped = self._furniture(marks_of)
-        size = len(self.elements)
-        self.chars, self.tags, self.link_chars, self.links = ([0] * size for _ in range(4))
-        self.density, self.density_sum = [0.0] * size, [0.0] * size
-        self._measure([element for element in self.elements if not self.dropped[element.number]])
-
-    def _wrappers(self) -> set[int]:
-        """The elements around the declared content, or around a title and most of the page's paragraphs."""
-        titles = [element for element in self.elements if element.tag == "h1"]
-        declared = [element for element in self.elements if element.tag == "main"]
-        declared += [title for title in titles if title.parent.tag == "article"]
-        paragraphs = [int(element.tag == "p") for element in self.elements]
-        for element in reversed(self.elements[1:]):
-            paragraphs[element.parent.number] += paragraphs[element.number]
-        most = max(paragraphs[0] / 2, 1)
-        return _with_ancestors(declared) | {own for own in _with_ancestors(titles) if paragraphs[own] > most}
-
-    def _furniture(self, marks_of) -> list[bool]:
-        """Marked elements and their contents. An article's own header stays, as does a wrapper of the whole content."""
-        wrappers, dropped, in_article = self._wrappers(), [False], [False]
-        for element in self.elements[1:]:
-            above, tag = element.parent.number, element.tag
-            in_article.append(in_article[above] or tag in ("article", "main"))
-            if dropped[above] or not (marks := marks_of(tag, element.attributes)):
-                dropped.append(dropped[above])
-            else:
-                is_wrapper = element.number in wrappers and tag in CONTAINER_TAGS
-                dropped.append(not is_wrapper and not (in_article[above] and marks == {"header"}))
-        return dropped
-
-    def _measure(self, kept: list[Element]) -> None:
-        chars, tags, link_chars, links = self.chars, self.tags, self.link_chars, self.links
-        loose_chars = {}
-        for element in reversed(kept):
-            own = element.number
-            loose_chars[own] = sum([len(child.strip()) for child in element.children if isinstance(child, str)])
-            chars[own] += loose_chars[own]
-            if element.tag == "a":
-                link_chars[own] = chars[own]
-            if element.parent:
-                above = element.parent.number
-                chars[above] += chars[own]
-                tags[above] += tags[own] + 1
-                link_chars[above] += link_chars[own]
-                links[above] += links[own] + (element.tag == "a")
-        link_share = link_chars[0] / max(chars[0], 1)
-        for element in kept:
-            own = element.number
-            self.density[own] = composite_density(chars[own], tags[own], link_chars[own], links[own], link_share)
-            if element.tag in CONTAINER_TAGS:
-                self.density_sum[own] = composite_density(loose_chars[own], 1, 0, 0, link_share)
-            if element.parent:
-                self.density_sum[element.parent.number] += self.density[own]
-
-    def _belongs(self, neighbour: Element | str, part: Element, threshold: float, least_sum: float) -> bool:
-        """Whether a sibling of a part of the article is a heading, a paragraph or another part like it."""
-        if isinstance(neighbour, str) or self.dropped[neighbour.number]:
+class Node(Element):
+    """An element with the counts and densities of the visible text in it.
+
+    Attributes:
+        lines: The blocks with text of their own.
+        first_text: The element that holds the first text directly.
+        standing: What the markup says of the place where it lies.
+    """
+
+    chars = loose_chars = tags = link_chars = links = lines = signed_chars = signed_children = 0
+    density = density_sum = 0.0
+    hint, standing = PLAIN, UNDECLARED
+    has_line = has_title = has_display = opens_with_heading = False
+    first_text: "Node | None" = None
+
+    def count(self) -> None:
+        """Add up what lies in the node, whose children have been counted."""
+        for child in self.children:
+            if isinstance(child, str):
+                self.loose_chars += (size := len(child.strip()))
+                self.first_text = self.first_text or (self if size else None)
+            elif child.hint != HIDDEN:
+                self._include(child)
+        self.chars += self.loose_chars
+        self.link_chars = self.chars if self.tag == "a" else self.link_chars
+        self.has_line |= self.loose_chars > 0
+        self.lines += self.has_line and self.tag in BLOCK_TAGS
+        self.has_title |= self.tag == "h1"
+        self.has_display |= self.tag in DISPLAY_TAGS
+        self.opens_with_heading |= self.tag in HEADING_TAGS
+
+    def _include(self, child: "Node") -> None:
+        if child.chars and not self.first_text:
+            self.first_text, self.opens_with_heading = child.first_text, child.opens_with_heading
+        self.chars, self.link_chars = self.chars + child.chars, self.link_chars + child.link_chars
+        self.tags, self.links = self.tags + child.tags + 1, self.links + child.links + (child.tag == "a")
+        self.lines += child.lines
+        self.has_line |= child.has_line and child.tag not in BLOCK_TAGS
+        self.has_title, self.has_display = self.has_title or child.has_title, self.has_display or child.has_display
+        if child.is_signed:
+            self.signed_chars, self.signed_children = self.signed_chars + child.chars, self.signed_children + 1
+
+    @property
+    def is_signed(self) -> bool:
+        """Whether it is built like a reader's comment: a short, marked-up name and then some text."""
+        name = self.first_text
+        if self.lines < 2 or self.opens_with_heading or self.has_title or name.chars > MAX_BYLINE_CHARS:
             return False
-        if neighbour.tag not in CONTAINER_TAGS:
-            return neighbour.tag in HEADING_TAGS or self.density[neighbour.number] >= threshold
-        kinds = [(element.tag, _attributes(element.attributes).get("class")) for element in (neighbour, part)]
-        is_dense = self.density[neighbour.number] >= threshold and self.density_sum[neighbour.number] >= least_sum
-        return kinds[0] == kinds[1] and self.tags[neighbour.number] > 0 and is_dense
-
-    def _heart(self) -> Element:
-        """The container with the largest density sum, in a titled article or else the main part if one is sizeable."""
-        titled, standing = _with_ancestors([element for element in self.elements if element.tag == "h1"]), [0]
-        for element in self.elements[1:]:
-            own = 2 if element.tag == "article" and element.number in titled else int(element.tag == "main")
-            standing.append(max(standing[element.parent.number], own))
-        containers = [element.number for element in reversed(self.elements) if element.tag in CONTAINER_TAGS]
-        least_sum = MIN_PART_SHARE * max(self.density_sum[own] for own in containers)
-        sizeable = [own for own in containers if self.density_sum[own] >= least_sum] or containers
-        return self.elements[max(sizeable, key=lambda own: (standing[own], self.density_sum[own]))]
-
-    def article(self) -> tuple[list[Element], float]:
-        """The subtrees that make up the article, in page order, and the threshold."""
-        path = [self._heart()]
-        while path[-1].parent:
-            path.append(path[-1].parent)
-        threshold = min(self.density[element.number] for element in path)
-        heart = path[0] if threshold else path[-1]
-        if declared := [element for element in path if element.tag == "article" and self.chars[element.number]]:
-            return declared[:1], threshold
-        while heart.parent and self.chars[heart.parent.number] == self.chars[heart.number]:
-            heart = heart.parent
-        least_sum = MIN_PART_SHARE * self.density_sum[heart.number]
-        siblings = heart.parent.children if heart.parent else [heart]
-        parts = [node for node in siblings if node is heart or self._belongs(node, heart, threshold, least_sum)]
-        return parts, threshold
-
-    def _is_link_list(self, element: Element, threshold: float) -> bool:
-        own = element.number
-        if 2 * self.link_chars[own] <= self.chars[own] or self.density[own] > threshold:
+        return name.tag == "a" if self.tag == "li" else self.tag in CONTAINER_TAGS and name.tag not in BLOCK_TAGS
+
+    @property
+    def is_thread(self) -> bool:
+        """Whether most of its text lies in several signed children, with no title of its own."""
+        return self.signed_children > 1 and self.signed_chars > 0.9 * self.chars and not self.has_title
+
+    def path(self) -> list["Node"]:
+        """The node and its ancestors up to the body."""
+        nodes = [self]
+        while nodes[-1].parent:
+            nodes.append(nodes[-1].parent)
+        return nodes
+
+
+def _standing(node: Node) -> int:
+    if node.tag == "article" and node.has_title:
+        return IN_ARTICLE
+    if node.tag == "main":
+        return IN_MAIN
+    is_own_header = node.hint == HEADER and (node.parent.standing >= IN_MAIN or node.parent.tag == "article")
+    return node.parent.standing if (node.hint == PLAIN or is_own_header) and not node.is_thread else IN_FURNITURE
+
+
+def measure(html: str, hints: Callable[[str, str], int] = hint_of) -> tuple[list[Node], float]:
+    """A page's visible nodes with their densities, in page order, and the density of a plain paragraph on it."""
+    body, *others = parse(html, Node)
+    for node in others:
+        node.hint = HIDDEN if node.parent.hint == HIDDEN else hints(node.tag, node.attributes)
+    nodes = [body, *(node for node in others if node.hint != HIDDEN)]
+    for node in reversed(nodes):
+        node.count()
+    link_share = body.link_chars / max(body.chars, 1)
+    for node in nodes:
+        node.density = composite_density(node.chars, node.tags, node.link_chars, node.links, link_share)
+        node.density_sum = composite_density(node.loose_chars, 1, 0, 0, link_share) if node.loose_chars else 0.0
+        if node.parent:
+            node.parent.density_sum += node.density
+            node.standing = _standing(node)
+    return nodes, composite_density(PARAGRAPH_CHARS, 1, 0, 0, link_share)
+
+
+def _heart(nodes: list[Node], paragraph: float) -> Node:
+    """The innermost container with the largest density sum, unless the markup vouches more for a close rival."""
+    containers = [node for node in reversed(nodes) if node.tag in CONTAINER_TAGS]
+    densest = max(containers, key=lambda node: node.density_sum)
+    around = set(densest.path())
+
+    def is_rival(node: Node) -> bool:
+        if node in around:
+            return densest.density_sum < paragraph
+        is_sizeable = node.density_sum >= max(paragraph, MIN_PART_SHARE * densest.density_sum)
+        is_vouched_for = node.standing > densest.standing and (node.number < densest.number or node.standing >= IN_MAIN)
+        return (is_sizeable and is_vouched_for) or node.density_sum + paragraph > densest.density_sum
+
+    def credit(node: Node) -> tuple[int, bool]:
+        return node.standing, node.has_title and node.opens_with_heading and node.lines > 1
+
+    rivals = [node for node in containers if credit(node) > credit(densest) and is_rival(node)]
+    return max(rivals, key=lambda node: (node.standing, node.density_sum), default=densest)
+
+
+class _Article:
+    """The heart of a page, the thresholds that its path to the body sets, and the blocks that meet them."""
+
+    def __init__(self, nodes: list[Node], paragraph: float):
+        self.heart = _heart(nodes, paragraph)
+        self.path = set(self.heart.path())
+        self.threshold = min(node.density for node in self.path)
+        self.prose = max([self.heart.density, *(own.density for own in self.heart.children if isinstance(own, Node))])
+        self.furniture_threshold = max(self.prose, paragraph)
+
+    def _is_doubted(self, node: Node) -> bool:
+        """Whether the markup sets a block apart from the heart."""
+        if node is self.heart:
             return False
-        return element.tag in GROUP_TAGS or (element.tag in BLOCK_TAGS and self.links[own] > 1)
+        around = self.heart if node.parent in self.path else node.parent
+        return node.standing < around.standing or node.is_thread or node.hint not in (PLAIN, HEADER)
+
+    def _is_left_out(self, node: Node) -> bool:
+        if self._is_doubted(node):
+            return node.hint in (HIDDEN, FURNITURE_TAG) or node.density < self.furniture_threshold
+        is_list = node.tag in GROUP_TAGS or (node.tag in BLOCK_TAGS and node.links > 1)
+        return is_list and 2 * node.link_chars > node.chars and node.density <= self.threshold
+
+    def _joins(self, sibling: Node, part: Node) -> bool:
+        """Whether a sibling of a part of the article is its heading, or a further paragraph or part."""
+        if sibling.tag in HEADING_TAGS or (sibling.has_title and not part.has_title and sibling.number < part.number):
+            return True
+        if sibling.tag not in CONTAINER_TAGS or self._is_doubted(sibling):
+            return sibling.density >= self.threshold
+        kinds = {(node.tag, attributes_of(node.attributes).get("class")) for node in (sibling, part)}
+        is_part = sibling.lines > 1 or (sibling.tags > 0 and (len(kinds) == 1 or 2 * sibling.density >= self.prose))
+        is_dense = sibling.density >= self.threshold or not sibling.links
+        return is_part and is_dense and sibling.density_sum >= MIN_PART_SHARE * self.heart.density_sum
+
+    def _parts(self) -> list[Node]:
+        """The heart and the subtrees that join it, in page order: its siblings, and in an article also those above."""
+        parts = [self.heart]
+        for part in self.heart.path()[:-1]:
+            siblings = [own for own in part.parent.children if isinstance(own, Node) and own.chars and own is not part]
+            parts += [sibling for sibling in siblings if self._joins(sibling, part)]
+            if siblings and not (part.parent.parent and part.parent.parent.standing == IN_ARTICLE):
+                break
+        return sorted(parts, key=lambda node: node.number)
+
+    def _is_appendix(self, node: Node) -> bool:
+        """Whether a block after the last of the article's text is no part of it, such as a comment."""
+        if node is self.heart or self._is_doubted(node) or self._is_left_out(node):
+            return node is not self.heart
+        if node.is_signed and (node.first_text.tag == "a" or node.parent.signed_children > 1):
+            return 2 * node.density < self.prose
+        is_flat_section = node.opens_with_heading and node.tags < 2 * node.lines
+        is_group = node.tag in CONTAINER_TAGS and node.lines > 1 and not (node.has_display or is_flat_section)
+        return is_group and node.density < self.threshold
+
+    def _appendices(self, parts: list[Node]) -> set[Node]:
+        """The blocks to leave out from the end backwards, with the headings that announce them."""
+        pending, found = list(parts), set()
+        while pending:
+            node = pending.pop()
+            if isinstance(node, str):
+                if node.strip():
+                    break
+            elif node.chars and (self._is_appendix(node) or (found and node.tag in HEADING_TAGS - {"h1"})):
+                found.add(node)
+            elif node.chars:
+                pending += node.children
+        return found
 
     def blocks(self) -> Iterator[str]:
         """The raw text of each block of the article."""
-        parts, threshold = self.article()
-        pending, block = [None, *reversed(parts)], []
+        parts = self._parts()
+        pending, appendices, block = [None, *reversed(parts)], self._appendices(parts), []
         while pending:
             node = pending.pop()
             if node is None:
@@ -200,18 +236,18 @@ class _Page:
             elif isinstance(node, str):
                 block.append(node)
             else:
-                is_left_out = self.dropped[node.number] or self._is_link_list(node, threshold)
-                inside = () if is_left_out else reversed(node.children)
+                inside = () if node in appendices or self._is_left_out(node) else reversed(node.children)
                 pending += [None, *inside, None] if node.tag in BLOCK_TAGS else inside
 
 
-def _extract(pages: pa.Array) -> pa.Array:
-    marks_of = lru_cache(MAX_REMEMBERED_TAGS)(_furniture_marks)
+def article_of(html: str, hints: Callable[[str, str], int] = hint_of) -> str:
+    """The ``main_text`` of one page."""
+    return "\n".join(filter(None, (" ".join(block.split()) for block in _Article(*measure(html, hints)).blocks())))
 
-    def extract(html: str) -> str:
-        return "\n".join(filter(None, (" ".join(block.split()) for block in _Page(html, marks_of).blocks())))
 
-    return pa.array([extract(html) for html in pages.to_pylist()], pa.string())
+def _extract(pages: pa.Array) -> pa.Array:
+    hints = lru_cache(MAX_REMEMBERED_TAGS)(hint_of)
+    return pa.array([article_of(html, hints) for html in pages.to_pylist()], pa.string())
 
 
 def main_text(html: ColumnLike) -> Column:
@@ -219,6 +255,8 @@ def main_text(html: ColumnLike) -> Column:
 
     Menus, page headers and footers, sidebars, notices, adverts, forms, scripts, hidden elements and reader comments
     are left out. A line break ends a block. Broken or cut-off markup is read as far as it goes, plain text is its own
-    article, and a null page or one without an article gives the empty text. Each row stands alone: no shuffle.
+    article, and a null page or one without an article gives the empty text. Of tied subtrees the last and innermost
+    is the heart. Each row stands alone, so there is no shuffle and an empty table stays empty. A page is read whole,
+    in time and memory that are linear in its length.
     """
     return sliced_udf(_extract, "string")(text_or_empty(html))

@@ -7,7 +7,8 @@ import re
 import pytest
 
 from modelyard.llm import jobs
-from modelyard.llm.main_text import composite_density, main_text
+from modelyard.llm.html_tree import BLOCK_TAGS, parse
+from modelyard.llm.main_text import article_of, composite_density, main_text
 from modelyard.sources.small import local_table
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import read_rows
@@ -82,6 +83,46 @@ CASES = {
         f"</div><article><h1>{TITLE}</h1><p><b>{ONE}<br><p>{TWO}</i><p class='",
         [TITLE, ONE, TWO],
     ),
+    "a remark on comments in the article's class": (
+        f'{LINKS}<article class="post comments-open"><h2>{TITLE}</h2>{BODY}</article><div>{NOISE}</div>',
+        ARTICLE,
+    ),
+    "the article in a widget": (f'{LINKS}<div class="widget Blog"><h3>{TITLE}</h3>{BODY}</div>', ARTICLE),
+    "the article in a block named like furniture": (
+        f'{LINKS}<div class="sidebar"><div><h3>{TITLE}</h3>{BODY}</div><p>{FOUR}</div><div><h3>Me</h3>{NOISE}</div>',
+        [*ARTICLE, FOUR],
+    ),
+    "sections and headings with suspicious names": (
+        f'{LINKS}<article>{STORY}<section id="related-work"><h2 class="section-header">More</h2><p>{FOUR}</section>',
+        [*ARTICLE, "More", FOUR],
+    ),
+    "a dense block outweighs its name": (
+        f'{LINKS}<div><h1>{TITLE}</h1><div id="cookies">{ONE} {FOUR}</div>{BODY}</div>',
+        [TITLE, f"{ONE} {FOUR}", *ARTICLE[1:]],
+    ),
+    "names within a sentence": (
+        f'<div>{STORY}<p>The <span class="search-term">firm</span> has <span class="share-price ad">shares</span>.',
+        [*ARTICLE, "The firm has shares."],
+    ),
+    "a lead beside the body": (
+        f'{LINKS}<div><div class="lead"><p>{NOISE}<p>{FOUR}</div><div class="body">{BODY}</div></div>',
+        [NOISE, FOUR, *ARTICLE[1:]],
+    ),
+    "unmarked comments in the article": (f"<article>{STORY}<h3>6 replies</h3><div>{COMMENTS}</div></article>", ARTICLE),
+    "many unmarked comments straight in the article": (f"{LINKS}<article>{STORY}{COMMENTS * 9}</article>", ARTICLE),
+    "an unmarked thread outweighs the article": (f"{LINKS}<div>{STORY}</div><div>{COMMENTS * 9}</div>", ARTICLE),
+    "unlinked comments": (f"{LINKS}<article>{STORY}{f'<div><b>reader</b><p>{NOISE}</div>' * 3}</article>", ARTICLE),
+    "short remarks after the end": (f"{LINKS}<article>{STORY}<div><p>Nice post!<p>Thanks.</div></article>", ARTICLE),
+    "a list, a table and a short section at the end": (
+        f"{LINKS}<article>{STORY}<ul><li>a<li>b</ul><div><table><tr><td>c<td>d</table></div><section><h2>e</h2><p>f",
+        [*ARTICLE, *"abcdef"],
+    ),
+    "a title two levels above the heart": (
+        f"<article><header><h1>{TITLE}</h1></header><div><section>{BODY}</section><section><p>{FOUR}</section></div>",
+        [*ARTICLE, FOUR],
+    ),
+    "shorter than the advert": (f'<div class="ad">{NOISE}</div><article><h1>a</h1><p>b</article>', ["a", "b"]),
+    "references of thousands of digits": (f"<p>a&#{'1' * 4_301};b&#{'0' * 5_000}65;c&#x{'f' * 5_000};", ["a�bAc�"]),
     "plain text": (ONE, [ONE]),
     "only furniture": (f"<title>t</title><nav>{LINKS}</nav><footer>{NOISE}</footer>", []),
     "only links": (LINKS, []),
@@ -117,3 +158,49 @@ def test_stored_pages_give_their_marked_articles(spark, medium_tables):
     texts = [(row["page_id"], row["url"], article(row["html"])) for row in read_rows(medium_tables, "pages")]
     found = jobs.page_articles(spark, medium_tables).collect()
     assert sorted(map(tuple, found)) == sorted((*row, len(row[2])) for row in texts)
+
+
+def without_hints(page: str) -> str:
+    return re.sub(r"<(/?)(?:article|footer|nav|div)\b[^>]*>", r"<\1div>", page)
+
+
+def densest_subtree(page: str) -> str:
+    """The text of the container whose children's densities have the largest sum, by plain recursion."""
+
+    def counts(node) -> list[int]:
+        if isinstance(node, str):
+            return [len(node.strip()), 0, 0, 0]
+        inner = [own for own in node.children if not isinstance(own, str)]
+        chars, tags, link_chars, links = map(sum, zip([0] * 4, *map(counts, node.children)))
+        links += sum(own.tag == "a" for own in inner)
+        return [chars, tags + len(inner), chars if node.tag == "a" else link_chars, links]
+
+    def text(node) -> str:
+        if isinstance(node, str):
+            return node.replace("\n", " ")
+        return ("\n{}\n" if node.tag in BLOCK_TAGS else "{}").format("".join(map(text, node.children)))
+
+    def density_sum(node) -> float:
+        return sum(composite_density(*counts(child), link_chars / chars) for child in node.children)
+
+    nodes = parse(page)
+    chars, _, link_chars, _ = counts(nodes[0])
+    best = max((node for node in reversed(nodes) if node.tag in ("article", "body", "div")), key=density_sum)
+    return "\n".join(" ".join(line.split()) for line in text(best).split("\n") if line.strip())
+
+
+def test_density_alone_finds_the_stored_articles_with_and_without_their_markup(medium_tables, monkeypatch):
+    # An article of a few sentences is nearly tied with the advert, and there the markup has a say.
+    pages = [row["html"] for row in read_rows(medium_tables, "pages") if len(article_of(row["html"])) > 600]
+    articles = list(map(densest_subtree, pages))
+    assert len(pages) > 200 and list(map(densest_subtree, map(without_hints, pages))) == articles
+    for version in (pages, list(map(without_hints, pages))):
+        assert list(map(article_of, version)) == articles
+        with monkeypatch.context() as patched:
+            patched.setattr("modelyard.llm.main_text.composite_density", lambda *counts: 1.0)
+            assert list(map(article_of, version)) != articles
+
+
+def test_no_stored_page_needs_its_semantic_tags_or_classes(medium_tables):
+    pages = [row["html"] for row in read_rows(medium_tables, "pages")]
+    assert [article_of(without_hints(page)) for page in pages] == list(map(article_of, pages))
