@@ -7,6 +7,7 @@ encoding of every prefix: text can be appended without looking back, and an edit
 """
 
 import base64
+import re
 from functools import lru_cache
 from itertools import chain, repeat
 from os.path import commonprefix
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import ColumnLike, as_column
 from modelyard.llm.columns import text_or_empty
-from modelyard.llm.pretokens import PRETOKEN, Chunker
+from modelyard.llm.pretokens import Chunker, tiktoken_pattern
 from modelyard.llm.ragged import Ragged, records_of
 from modelyard.llm.tasks import Memo, PerWorker, sliced_udf
 
@@ -32,12 +33,6 @@ EDITABLE = "struct<text: string, last_tokens: array<int>>"
 NEXT_WORD, PREVIOUS_WORD = regex.compile(r" \S"), regex.compile(r" \S", regex.REVERSE)
 
 
-def _pieces(text: str) -> list[str]:
-    """The pre-tokens, spelled like tokens: with one Latin-1 character for each UTF-8 byte."""
-    pieces = PRETOKEN.findall(text)
-    return pieces if text.isascii() else [piece.encode().decode("latin-1") for piece in pieces]
-
-
 def read_ranks(path: str) -> dict[str, int]:
     """The tokens of a ``.tiktoken`` file with their ranks, which are also their ids."""
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
@@ -51,8 +46,8 @@ def read_ranks(path: str) -> dict[str, int]:
 class PrefixEncoder:
     """The dynamic programme for one vocabulary. A table has one entry per byte: the last token up to that byte."""
 
-    def __init__(self, ranks: dict[str, int]):
-        self._ranks, self._longest = ranks, max(map(len, ranks))
+    def __init__(self, ranks: dict[str, int], pattern: re.Pattern):
+        self._ranks, self._pattern, self._longest = ranks, pattern, max(map(len, ranks))
         self._sizes = {rank: len(token) for token, rank in ranks.items()}
         self._parts: dict[int, tuple[int, int]] = {}
         self._merged: dict[tuple[int, int], int] = {}
@@ -87,6 +82,11 @@ class PrefixEncoder:
                 return True
         return False
 
+    def _pieces(self, text: str) -> list[str]:
+        """The pre-tokens, spelled like tokens: with one Latin-1 character for each UTF-8 byte."""
+        pieces = self._pattern.findall(text)
+        return pieces if text.isascii() else [piece.encode().decode("latin-1") for piece in pieces]
+
     def extend(self, piece: str, known: list[int]) -> list[int]:
         """The table of a pre-token, given the entries for its first bytes."""
         last, done, may_follow = [NO_TOKEN, *known], len(known), self._may_follow
@@ -110,15 +110,15 @@ class PrefixEncoder:
         left, right = before.start() if before else 0, after.start() if after else len(text)
         place = len(text[:left].encode())
         edited, rest = table[:place], table[place + len(text[left:right].encode()) :]
-        old_pieces = chain(_pieces(text[left:right]), repeat(""))
-        for piece, old in zip(_pieces(text[left:start] + replacement + text[end:right]), old_pieces):
+        old_pieces = chain(self._pieces(text[left:right]), repeat(""))
+        for piece, old in zip(self._pieces(text[left:start] + replacement + text[end:right]), old_pieces):
             edited += self.extend(piece, table[place : place + len(commonprefix([piece, old]))])
             place += len(old)
         return text[:start] + replacement + text[end:], edited + rest
 
     def _encode_chunks(self, chunks: list[str]) -> Ragged:
         return Ragged.of_lists(
-            [[token for piece in _pieces(chunk) for token in self.ids(self.extend(piece, []))] for chunk in chunks]
+            [[token for piece in self._pieces(chunk) for token in self.ids(self.extend(piece, []))] for chunk in chunks]
         )
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -142,12 +142,13 @@ class BytePairCodec:
     """Column functions for the vocabulary in a ``.tiktoken`` file, which is sent to the executors. None shuffles.
 
     Null texts and null lists count as empty. There are no special tokens: their strings are ordinary text. Time is
-    linear in the length of a text, even if it is a single word.
+    linear in the length of a text, even if it is a single word. An empty table stays empty.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str):
         ranks = read_ranks(ranks_path)
-        self._encoder, self._spellings = PerWorker(spark, PrefixEncoder, ranks), PerWorker(spark, _spellings, ranks)
+        self._encoder = PerWorker(spark, PrefixEncoder, ranks, tiktoken_pattern())
+        self._spellings = PerWorker(spark, _spellings, ranks)
 
     def encode(self, text: ColumnLike) -> Column:
         """The ids of a text."""
@@ -160,12 +161,16 @@ class BytePairCodec:
         return sliced_udf(lambda lists: _spelled(Ragged.of_arrow(lists), spellings.get()), "binary")(as_column(ids))
 
     def round_trip(self, text: ColumnLike) -> Column:
-        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, in one trip to Python."""
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, in one trip to Python.
+
+        Texts that repeat within a batch, as those of a mix do, are encoded once.
+        """
         encoder, spellings = self._encoder, self._spellings
 
         def there_and_back(texts: pa.Array) -> pa.Array:
-            ids = encoder.get().encode(texts)
-            return records_of(ids=ids.to_lists(), decoded=_spelled(ids, spellings.get()))
+            coded = texts.dictionary_encode()
+            ids = encoder.get().encode(coded.dictionary)
+            return records_of(ids=ids.to_lists(), decoded=_spelled(ids, spellings.get())).take(coded.indices)
 
         return sliced_udf(there_and_back, "ids array<int>, decoded binary")(text_or_empty(text))
 

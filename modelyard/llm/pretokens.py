@@ -1,24 +1,68 @@
-"""Splitting text into the pre-tokens within which a byte-level BPE vocabulary merges."""
+"""Splitting text into the pre-tokens within which a byte-level BPE vocabulary merges.
 
+Regular-expression engines follow different versions of Unicode, and so disagree on thousands of recent letters. A
+vocabulary's own library is therefore asked which characters it takes for letters, numbers and white space.
+"""
+
+import re
 import string
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
+import tokenizers
 
 from modelyard.llm.ragged import Ragged
 from modelyard.llm.words import SPACE
 
-# The split pattern of byte-level vocabularies: contractions, letters, numbers, other signs, white space.
-PRETOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The split pattern of byte-level vocabularies: contractions, letters (L), numbers (N), other signs, white space (S).
+SPLIT_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 # The bytes with which a white-space character can begin in UTF-8.
 BLANK_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
 
+def _spelt_out(members_of: Callable[[str, str], str]) -> re.Pattern:
+    """The split pattern, given a function that returns the characters of a text that are in a class."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
+
+    def as_ranges(members: str) -> str:
+        codes = np.frombuffer(members.encode("utf-32-le"), "<u4")
+        runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+        return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+    classes = {name: as_ranges(members_of(spelling, everything)) for name, spelling in CLASSES.items()}
+    return re.compile(SPLIT_PATTERN.format(**classes))
+
+
+@cache
+def tiktoken_pattern() -> re.Pattern:
+    """The split pattern as the installed ``tiktoken`` reads it."""
+
+    def members_of(spelling: str, text: str) -> str:
+        ranks = {bytes([byte]): byte for byte in range(256)}
+        matcher = tiktoken.Encoding("class", pat_str=spelling, mergeable_ranks=ranks, special_tokens={})
+        return bytes(matcher.encode_ordinary(text)).decode()
+
+    return _spelt_out(members_of)
+
+
+@cache
+def tokenizers_pattern() -> re.Pattern:
+    """The split pattern as the installed ``tokenizers`` reads it."""
+
+    def members_of(spelling: str, text: str) -> str:
+        return tokenizers.normalizers.Replace(tokenizers.Regex(f"[^{spelling}]+"), "").normalize_str(text)
+
+    return _spelt_out(members_of)
+
+
 class Chunker:
-    """Cuts texts, by their bytes alone, at places where ``PRETOKEN`` splits whatever lies on either side.
+    """Cuts texts, by their bytes alone, at places where the pattern splits whatever lies on either side.
 
     These are before a space that leads a word, and between an ASCII letter and any other ASCII sign. Most chunks are
     one pre-token, and only the distinct ones need the regular expression. No cut disturbs one of the ``protected``

@@ -1,17 +1,17 @@
 """Counting byte-level BPE tokens by merging thousands of pre-tokens in step, as ragged arrays."""
 
 import json
+import re
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, SparkSession
 
 from modelyard.functions.columns import ColumnLike
 from modelyard.llm.columns import text_or_empty
-from modelyard.llm.pretokens import PRETOKEN, Chunker
+from modelyard.llm.pretokens import Chunker, tokenizers_pattern
 from modelyard.llm.ragged import Ragged, offsets_of
 from modelyard.llm.tasks import Memo, PerWorker, sliced_udf
 
@@ -65,10 +65,12 @@ def _without_overlaps(places: np.ndarray) -> np.ndarray:
 class MergeCounter:
     """Counts tokens for one vocabulary, as ``read_merges`` returns it."""
 
-    def __init__(self, byte_ids: np.ndarray, merges: np.ndarray, is_seam: np.ndarray, added: list[str]):
-        self._byte_ids, self._merged, self._is_seam = byte_ids, merges[:, 2], is_seam
+    def __init__(
+        self, pattern: re.Pattern, byte_ids: np.ndarray, merges: np.ndarray, is_seam: np.ndarray, added: list[str]
+    ):
+        self._pattern, self._byte_ids, self._merged, self._is_seam = pattern, byte_ids, merges[:, 2], is_seam
         self._pairs = pd.Index(merges[:, 0] << 32 | merges[:, 1])
-        self._added = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True))) or "(?!)")
+        self._added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
         self._chunker, self._memo = Chunker(added), Memo(self._count_chunks)
 
     def _ranks_at(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -105,7 +107,7 @@ class MergeCounter:
 
     def _count_chunks(self, chunks: list[str]) -> Ragged:
         stretches = list(map(self._added.split, chunks))
-        pieces = [[piece for text in between for piece in PRETOKEN.findall(text)] for between in stretches]
+        pieces = [[piece for text in between for piece in self._pattern.findall(text)] for between in stretches]
         pieces = pa.array(pieces, pa.list_(pa.string()))
         raw = Ragged.of_texts(pieces.values)
         # A row takes one step per distinct merge in it. Cut where nothing merges, a huge word takes only a few.
@@ -124,7 +126,8 @@ def token_count(spark: SparkSession, text: ColumnLike, tokenizer_path: str) -> C
     """The number of tokens that the byte-level BPE tokenizer in a ``tokenizers`` file gives for a whole text.
 
     Nothing is added, cut or padded; the string of a special token counts as that one token, and null counts as 0.
-    Each row stands alone, so there is no shuffle. Another kind of tokenizer is a ``ValueError``.
+    Each row stands alone, so there is no shuffle and an empty table stays empty. A text is read whole, in time and
+    memory that are linear in its length. Another kind of tokenizer is a ``ValueError``.
     """
-    counter = PerWorker(spark, MergeCounter, *read_merges(tokenizer_path))
+    counter = PerWorker(spark, MergeCounter, tokenizers_pattern(), *read_merges(tokenizer_path))
     return sliced_udf(lambda texts: pa.array(counter.get().count(texts)), "bigint")(text_or_empty(text))

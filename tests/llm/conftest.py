@@ -7,10 +7,12 @@ import pytest
 import tiktoken
 
 from modelyard.llm.jobs import vocabulary_path
-from modelyard.llm.pretokens import PRETOKEN
 from tests.llm.corpus import odd_rows, store_documents
 from tests.support import read_rows
 
+# The split pattern that goes with the rank files.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="session")
 def corpus_rows(small_tables) -> list[tuple]:
@@ -31,7 +33,7 @@ def empty_corpus(tmp_path_factory) -> str:
 def tiktoken_encoding(name: str) -> tiktoken.Encoding:
     lines = map(bytes.split, Path(vocabulary_path(name)).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding(name, pat_str=PRETOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="session")

@@ -16,10 +16,11 @@ from tokenizers import Tokenizer
 from modelyard.llm import jobs, tasks
 from modelyard.llm.byte_pairs import BytePairCodec, PrefixEncoder, read_ranks
 from modelyard.llm.jobs import BYTE_PAIR_RANKS, vocabulary_path
-from modelyard.llm.token_counts import MergeCounter, read_merges
+from modelyard.llm.pretokens import tiktoken_pattern, tokenizers_pattern
+from modelyard.llm.token_counts import MergeCounter, read_merges, token_count
 from modelyard.sources.small import local_table
 from tests.llm.conftest import tiktoken_encoding
-from tests.llm.corpus import ODD_TEXTS, bag, prose
+from tests.llm.corpus import ODD_TEXTS, bag, documents, odd_rows, prose, with_clashing_columns
 
 FRAGMENTS = [*"aaeth'sdl .,=0 \n\t  é日🙂<|", "  ", "ing", "'re", "<|endoftext|>", " the"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
@@ -29,12 +30,12 @@ MANY_CASES = settings(max_examples=200, deadline=None, database=None, derandomiz
 
 @pytest.fixture(scope="module")
 def encoder() -> PrefixEncoder:
-    return PrefixEncoder(read_ranks(vocabulary_path(BYTE_PAIR_RANKS)))
+    return PrefixEncoder(read_ranks(vocabulary_path(BYTE_PAIR_RANKS)), tiktoken_pattern())
 
 
 @pytest.fixture(scope="module")
 def counter() -> MergeCounter:
-    return MergeCounter(*read_merges(vocabulary_path("byte_bpe_50k.json")))
+    return MergeCounter(tokenizers_pattern(), *read_merges(vocabulary_path("byte_bpe_50k.json")))
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,7 @@ def test_ids_equal_the_librarys(encoder, library_encoding, texts):
 @pytest.mark.parametrize("name", [BYTE_PAIR_RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_odd_texts_and_one_long_word_with_either_vocabulary(name):
     texts = [*ODD_TEXTS[1:], ONE_LONG_WORD]
-    found = encode_all(PrefixEncoder(read_ranks(vocabulary_path(name))), texts)
+    found = encode_all(PrefixEncoder(read_ranks(vocabulary_path(name)), tiktoken_pattern()), texts)
     assert found == list(map(tiktoken_encoding(name).encode_ordinary, texts))
 
 
@@ -89,7 +90,7 @@ def test_an_edit_encodes_only_the_words_that_it_touches(encoder, monkeypatch):
 def test_a_tiny_memo_changes_nothing(library_encoding, monkeypatch):
     monkeypatch.setattr(tasks, "MEMO_SLOT_BITS", 4)
     monkeypatch.setattr(tasks, "MAX_MEMO_NUMBERS", 400)
-    encoder = PrefixEncoder(read_ranks(vocabulary_path(BYTE_PAIR_RANKS)))
+    encoder = PrefixEncoder(read_ranks(vocabulary_path(BYTE_PAIR_RANKS)), tiktoken_pattern())
     for text in [f"{prose(seed % 3, 40)} {'long' * 6}{'er' * seed}" for seed in range(9)]:
         assert encode_all(encoder, [text]) == [library_encoding.encode_ordinary(text)]
 
@@ -140,3 +141,20 @@ def test_counts_of_a_table(spark, corpus, corpus_rows, count_by_library):
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         read_merges(vocabulary_path("word_bpe_49k.json"))
+
+
+@pytest.mark.parametrize("plane", range(17))
+def test_every_code_point_is_split_as_the_libraries_split_it(encoder, counter, library_encoding, plane):
+    signs = [chr(code) for code in range(plane << 16, plane + 1 << 16) if not 0xD800 <= code < 0xE000]
+    contexts = "a{0}'s {0}?!\n\n{0}" if plane < 4 else "{0}'s"
+    texts = ["".join(map(contexts.format, signs[start : start + 64])) for start in range(0, len(signs), 64)]
+    assert encode_all(encoder, texts) == list(map(library_encoding.encode_ordinary, texts))
+    counted = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json")).encode_batch_fast(texts)
+    assert counter.count(pa.array(texts)).tolist() == list(map(len, counted))
+
+
+def test_counting_ignores_columns_with_clashing_names(spark, counter):
+    count = token_count(spark, "text", vocabulary_path("byte_bpe_50k.json"))
+    found = with_clashing_columns(documents(spark, odd_rows())).select("doc_id", count, "count")
+    expected = counter.count(pa.array([text or "" for _, text, _ in odd_rows()]))
+    assert bag(found) == Counter((row[0], own, "count") for row, own in zip(odd_rows(), expected))

@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from modelyard.llm.jobs import vocabulary_path
 from modelyard.llm.lattice import PieceTrie, read_pieces
+from modelyard.llm.pretokens import tokenizers_pattern
 from modelyard.llm.ragged import Ragged
 from modelyard.llm.token_counts import MergeCounter, read_merges
 
@@ -21,7 +22,7 @@ def long_words(size: int) -> list[str]:
 
 def test_token_counts_equal_the_library():
     path, words = vocabulary_path("byte_bpe_50k.json"), long_words(30_000)
-    tokenizer, counter = Tokenizer.from_file(path), MergeCounter(*read_merges(path))
+    tokenizer, counter = Tokenizer.from_file(path), MergeCounter(tokenizers_pattern(), *read_merges(path))
     assert counter.count(pa.array(words)).tolist() == [len(tokenizer.encode(word)) for word in words]
     assert counter.count(pa.array(["<|endoftext|>", ""])).tolist() == [1, 0]
 
