@@ -15,7 +15,7 @@ from modelyard.llm.tasks import bounded_slices
 
 MAX_DISTANCE = 64
 LABELS = MAX_DISTANCE + 1
-MAX_VISITS = 2**21
+MAX_VISITS = 2**20
 
 
 @dataclass(frozen=True)
@@ -49,17 +49,28 @@ class Forest:
         places[order] = groups.places
         return cls(Ragged(values[order], groups.offsets), (places[parents] * LABELS + labels)[order])
 
+    def _children(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, where its children begin, and a word in which bit ``label - 1`` is set for each of them."""
+        edges = self.edges + np.repeat(self.nodes.offsets[:-1] * LABELS, self.nodes.sizes)
+        (parents, labels), present = np.divmod(edges[self.edges > 0], LABELS), np.zeros(len(edges), np.uint64)
+        np.add.at(present, parents, np.uint64(1) << (labels - 1).astype(np.uint64))
+        return np.searchsorted(edges, np.arange(len(edges)) * LABELS + 1), present
+
     def matches(self, probes: Ragged, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Look up each row of probes in its tree. Yields, in bounded portions, probes and the nodes near them."""
-        roots, trees = self.nodes.offsets[:-1], probes.owners
-        edges = self.edges + np.repeat(roots * LABELS, self.nodes.sizes)
+        (first_child, present), trees = self._children(), probes.owners
+        up_to = np.array([2**label - 1 for label in range(LABELS)], np.uint64)
+        too_near, within = (up_to.take(np.arange(LABELS) + shift, mode="clip") for shift in (-radius - 1, radius))
         for portion in bounded_slices(self.nodes.sizes[trees], MAX_VISITS):
-            wanted, at = probes.values[portion], roots[trees[portion]]
+            wanted, at = probes.values[portion], self.nodes.offsets[trees[portion]]
             while len(at):
-                found = self.nodes.values[at]
-                distances = np.bitwise_count(wanted ^ found).astype(np.int64)
-                is_near = (distances > 0) & (distances <= radius)
-                yield wanted[is_near], found[is_near]
-                first = np.searchsorted(edges, at * LABELS + np.maximum(distances - radius, 1))
-                end = np.searchsorted(edges, at * LABELS + np.minimum(distances + radius, MAX_DISTANCE), "right")
-                wanted, at = np.repeat(wanted, end - first), ranges(first, end - first)
+                found = self.nodes.values.take(at)
+                distances = np.bitwise_count(wanted ^ found)
+                near = np.flatnonzero((distances > 0) & (distances <= radius))
+                yield wanted[near], found[near]
+                labels = present.take(at)
+                followed = np.bitwise_count(labels & (within ^ too_near).take(distances))
+                going = np.flatnonzero(followed)
+                skipped = np.bitwise_count(labels.take(going) & too_near.take(distances.take(going)))
+                first, counts = first_child.take(at.take(going)) + skipped, followed.take(going).astype(np.int64)
+                wanted, at = np.repeat(wanted.take(going), counts), ranges(first, counts)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.sources.workspace import materialize
+from modelyard.sources.workspace import Succession, materialize
 
 LINKS = "node bigint, root bigint"
 MAX_TASK_LINKS = 2**20
@@ -42,13 +42,13 @@ def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     yield contract((batch["node"].to_numpy(), batch["root"].to_numpy()) for batch in batches)
 
 
-def _star_step(links: DataFrame) -> DataFrame:
+def _star_step(links: DataFrame, neighbours: Succession) -> DataFrame:
     """Rewire links towards smaller nodes, as in Kiveris et al., "Connected Components in MapReduce and Beyond".
 
     A node keeps the link to its smallest neighbour and hands its other smaller neighbours over to that one; then
     every link skips one step down. Stored, the neighbour table lets adaptive execution split a hub in both joins.
     """
-    smallest = materialize(links.groupBy("node").agg(F.min("root").alias("parent")), "smallest-neighbours")
+    smallest = neighbours.materialize(links.groupBy("node").agg(F.min("root").alias("parent")))
     moves = F.col("root") != F.col("parent")
     hooked = links.join(smallest, "node").select(
         F.when(moves, F.col("root")).otherwise(F.col("node")).alias("node"), "parent", moves.alias("moved")
@@ -65,11 +65,11 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
     ``links`` has two columns without nulls. Rewiring steps, each stored in the shared folder, run until nothing moves
     or until at most ``max_task_links`` links remain, which one task finishes with the same result.
     """
-    ends = links.columns
+    ends, versions, neighbours = links.columns, Succession("links"), Succession("smallest-neighbours")
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
-    links = materialize(links, "links")
+    links = versions.materialize(links)
     while links.count() > max_task_links:
-        links = materialize(_star_step(links.select("node", "root")), "links")
+        links = versions.materialize(_star_step(links.select("node", "root"), neighbours))
         if links.where("moved").isEmpty():
             return links.select("node", "root")
     return materialize(links.select("node", "root").coalesce(1).mapInArrow(_contract_partition, LINKS), "components")

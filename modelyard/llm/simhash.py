@@ -1,8 +1,9 @@
 """Near-duplicate detection by SimHash (Charikar, 2002), with every link found through sharded BK-trees.
 
-Fingerprints within the radius agree in all but that many blocks of bits, so sharding them by each choice of the other
-blocks brings every such pair into some shard (Manku, Jain and Das Sarma, 2007). A shard becomes one tree. A crowded
-one becomes several trees of bounded size, and each is broadcast to the rest of its shard from executor to executor.
+Fingerprints within the radius differ in at most one bit of some block of their bits (Norouzi, Punjani and Fleet, 2012).
+For each block they are sharded by just enough of its bits that a shard makes a tree of about a thousand nodes. Every
+tree is then broadcast, from executor to executor, to the shards whose bits equal its own or differ in one, and their
+fingerprints are looked up in it. A crowded shard becomes several trees of bounded size.
 Tasks pass on only as many links as keep their groups connected, never all pairs.
 """
 
@@ -24,13 +25,16 @@ from modelyard.llm.components import LINKS, MAX_TASK_LINKS, connected_components
 from modelyard.llm.ragged import Ragged, offsets_of, ranges, records_of
 from modelyard.llm.tasks import sliced, sliced_udf
 from modelyard.llm.words import Words
+from modelyard.session import shuffle_width
 from modelyard.sources.small import broadcast_if_small
 from modelyard.sources.workspace import materialize
 
 BITS = 64
-USUAL_SHARD_SIZE = 64
+USUAL_SHARD_SIZE = 1_024
+MIN_SHARD_BITS = 2
 MAX_SHARDINGS = 256
-TREE_SIZE = 1_024
+TREE_SIZE = 2_048
+TREE = ("mask", "shard", "number")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -59,19 +63,21 @@ def fingerprint(text: ColumnLike, shingle_words: int = 4) -> Column:
 
 
 def shard_masks(radius: int, n_fingerprints: int) -> list[int]:
-    """Signed masks, of which one at least covers only equal bits of any two fingerprints within the radius.
+    """Signed masks, of which one at least covers at most one differing bit of any two fingerprints within the radius.
 
-    More fingerprints get more masks with more bits, which keeps the usual shard small.
+    Twice the fingerprints get one more bit in each mask, which keeps the usual shard at its size. Only billions need
+    more bits than a block has, and then get more masks, of several smaller blocks each.
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"the radius must be from 0 to {BITS - 1} bits")
-    blocks = radius + 1
-    while n_fingerprints > USUAL_SHARD_SIZE * 2 ** (BITS * (blocks - radius) / blocks):
-        if blocks == BITS or math.comb(blocks + 1, radius) > MAX_SHARDINGS:
+    n_bits = max(MIN_SHARD_BITS, (math.ceil(n_fingerprints / USUAL_SHARD_SIZE) - 1).bit_length())
+    blocks, joined = radius // 2 + 1, 1
+    for more in range(radius + 1, BITS + 1):
+        if BITS // blocks * joined >= n_bits or math.comb(more, more - radius + 1) > MAX_SHARDINGS:
             break
-        blocks += 1
-    parts = [sum(1 << bit for bit in range(block, BITS, blocks)) for block in range(blocks)]
-    return np.array(list(map(sum, combinations(parts, blocks - radius))), np.uint64).view(np.int64).tolist()
+        blocks, joined = more, more - radius + 1
+    places = ([bit for bit in range(BITS) if bit % blocks in chosen] for chosen in combinations(range(blocks), joined))
+    return np.array([sum(1 << bit for bit in own[:n_bits]) for own in places], np.uint64).view(np.int64).tolist()
 
 
 def _unsigned(lists: pa.Array) -> Ragged:
@@ -91,35 +97,38 @@ def _search(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Recor
         yield contract(forest.matches(_unsigned(visits["probes"]), radius))
 
 
-def _shard_trees(distinct: DataFrame, radius: int, tree_size: int) -> DataFrame:
-    """One row per tree, with its ``shard``, its ``number`` among the shard's ``n_trees``, ``nodes`` and ``edges``."""
-    masks = constant(shard_masks(radius, distinct.count()), "array<bigint>")
-    members = distinct.select("fingerprint", F.explode(masks).alias("mask")).select(
-        "fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("shard")
-    )
-    crowded = members.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("n_trees")).where("n_trees > 1")
-    trees = (
-        members.join(broadcast_if_small(crowded), "shard", "left")
-        .fillna({"n_trees": 1})
+def _with_tree_counts(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    return rows.join(crowded, ["mask", "shard"], "left").fillna({"n_trees": 1})
+
+
+def shard_visits(distinct: DataFrame, radius: int, tree_size: int = TREE_SIZE) -> DataFrame:
+    """Every tree's ``nodes`` and ``edges``, once with the ``probes`` of each tree that it is sent to."""
+    masks = F.explode(constant(shard_masks(radius, distinct.count()), "array<bigint>")).alias("mask")
+    members = distinct.select("fingerprint", masks).withColumn("shard", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    sizes = members.groupBy("mask", "shard").agg(F.ceil(F.count("*") / tree_size).alias("n_trees"))
+    crowded, n_tasks = broadcast_if_small(sizes.where("n_trees > 1")), shuffle_width(distinct.sparkSession)
+    grown = (
+        _with_tree_counts(members, crowded)
         .withColumn("number", F.pmod(F.xxhash64("fingerprint"), F.col("n_trees")))
-        .repartition("shard", "number")
-        .groupBy("shard", "number", "n_trees")
+        .repartition(n_tasks, *TREE)
+        .groupBy(*TREE)
         .agg(F.collect_list("fingerprint").alias("members"))
-        .where((F.size("members") > 1) | (F.col("n_trees") > 1))
         .withColumn("tree", sliced_udf(_grow, "nodes array<bigint>, edges array<int>")("members"))
     )
-    return materialize(trees.select("shard", "number", "n_trees", "tree.*"), "shard-trees")
+    trees = materialize(grown.select(*TREE, "tree.*"), "shard-trees")
+
+    # Clearing a bit, but never setting one, lets two shards meet once.
+    cleared = f"array_distinct(transform(sequence(0, {BITS - 1}), bit -> shard & ~shiftleft(1L, bit)))"
+    reached = trees.withColumn("home", F.col("shard")).withColumn("shard", F.explode(F.expr(cleared)))
+    first = F.when(F.col("shard") == F.col("home"), F.col("number")).otherwise(0)
+    sent = _with_tree_counts(reached, crowded).withColumn("number", F.explode(F.sequence(first, F.col("n_trees") - 1)))
+    probes = trees.select(*TREE, F.col("nodes").alias("probes")).repartition(n_tasks, *TREE).hint("shuffle_hash")
+    return sent.repartition(n_tasks, *TREE).join(probes, list(TREE)).select("nodes", "edges", "probes")
 
 
 def hamming_links(distinct: DataFrame, radius: int, tree_size: int = TREE_SIZE) -> DataFrame:
     """Links that connect distinct values of ``fingerprint`` just as all their pairs within the radius would."""
-    trees = _shard_trees(distinct, radius, tree_size)
-    own = trees.select("nodes", "edges", F.col("nodes").alias("probes"))
-    later = F.explode(F.sequence(F.col("number") + 1, F.col("n_trees") - 1))
-    sent = trees.where("number + 1 < n_trees").select("shard", later.alias("number"), "nodes", "edges")
-    probes = trees.where("number > 0").select("shard", "number", F.col("nodes").alias("probes"))
-    others = sent.join(probes.hint("shuffle_hash"), ["shard", "number"]).select(*own.columns)
-    return own.union(others).mapInArrow(partial(_search, radius=radius), LINKS)
+    return shard_visits(distinct, radius, tree_size).mapInArrow(partial(_search, radius=radius), LINKS)
 
 
 def _with_first_of_group(
@@ -154,7 +163,8 @@ def near_duplicate_groups(
     Fingerprints are linked if they differ in at most ``radius`` bits, and no link is missed. Null, empty and blank
     texts have the fingerprint 0 and so form one group. Repeated rows each get their result. A row without an id still
     links others; ``component_id`` is null only if no row of the group has an id. ``tree_size`` and ``max_task_links``
-    bound the memory of a task and never change the result.
+    bound the memory of a task and never change the result. An empty table gives an empty result. A text is read
+    whole, in some fifteen times its size of memory.
     """
     key, prints = document_key(id_col, text_col), fingerprint(text_col, shingle_words)
     rows = _with_first_of_group(docs, key, prints, radius, tree_size, max_task_links)
@@ -165,11 +175,16 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4, radius: int = 4
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``: one with the smallest id."""
+    """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``: one with the smallest id.
+
+    Among rows with that id, the hash of the text decides and then the other columns' values, never the order of the
+    input. An empty table stays empty.
+    """
     key, prints = document_key(id_col, text_col), fingerprint(text_col, shingle_words)
     rows = _with_first_of_group(docs, key, prints, radius, TREE_SIZE, MAX_TASK_LINKS)
     name, repeat = unused_name(docs, "key"), unused_name(docs, "repeat")
     firsts = rows.where("key = first").select(F.col("key").alias(name)).distinct()
-    among_repeats = Window.partitionBy(name).orderBy(name)
-    numbered = docs.withColumn(name, key).withColumn(repeat, F.row_number().over(among_repeats))
+    others = F.to_json(F.struct("*").dropFields(f"`{text_col}`"))
+    among_repeats = Window.partitionBy(name).orderBy(repeat)
+    numbered = docs.withColumns({name: key, repeat: others}).withColumn(repeat, F.row_number().over(among_repeats))
     return numbered.where(F.col(repeat) == 1).join(firsts.hint("shuffle_hash"), name, "left_semi").drop(name, repeat)

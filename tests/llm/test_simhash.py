@@ -11,7 +11,7 @@ from modelyard.llm import jobs
 from modelyard.llm.bk_trees import Forest
 from modelyard.llm.components import connected_components
 from modelyard.llm.ragged import Ragged
-from modelyard.llm.simhash import drop_near_duplicates, near_duplicate_groups, shard_masks
+from modelyard.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups, shard_masks, shard_visits
 from modelyard.sources.small import local_table
 from tests.llm.corpus import ascii_lower, bag, documents, odd_rows, prose, with_clashing_columns, words_of
 
@@ -60,10 +60,22 @@ def test_trees_find_exactly_the_fingerprints_within_the_radius(radius):
 
 
 @pytest.mark.parametrize("n_fingerprints", [1, 10**7, 10**11])
-def test_some_mask_avoids_any_four_bits(n_fingerprints):
+def test_some_mask_covers_at_most_one_of_any_four_bits(n_fingerprints):
     masks, rng = shard_masks(4, n_fingerprints), np.random.default_rng(0)
-    for bits in rng.integers(0, 64, (2_000, 4)).tolist():
-        assert any(not any(mask >> bit & 1 for bit in bits) for mask in masks)
+    assert n_fingerprints <= 1_024 * 2 ** min((mask % 2**64).bit_count() for mask in masks)
+    for bits in rng.choice([bit for bit in range(64) if any(mask >> bit & 1 for mask in masks)], (2_000, 4)).tolist():
+        assert any(sum(mask >> bit & 1 for bit in set(bits)) <= 1 for mask in masks)
+
+
+def test_large_trees_visit_the_neighbouring_shards_and_find_every_planted_link(spark):
+    rng = np.random.default_rng(2)
+    originals = rng.integers(-(2**63), 2**63, 6_000)
+    # Four flipped bits among those that choose the shards are the hardest to find.
+    partners = originals ^ (1 << rng.random((6_000, 14)).argsort()[:, :4]).sum(axis=1)
+    distinct = local_table(spark, zip([*originals, *partners]), "fingerprint bigint")
+    visits = shard_visits(distinct, 4).selectExpr("size(nodes) AS size", "nodes != probes AS is_away").collect()
+    assert min(row.size for row in visits) > 500 and sum(row.is_away for row in visits) == 2 * len(visits) / 3
+    assert set(bag(hamming_links(distinct, 4))) == {(max(pair), min(pair)) for pair in zip(originals, partners)}
 
 
 @pytest.mark.parametrize("max_task_links", [0, 10_000])
@@ -93,3 +105,8 @@ def test_one_row_of_each_group_stays(spark, near_copies):
     assert kept.columns == docs.columns
     firsts = {row for row, (doc_id, _, first) in zip(near_copies, expected_groups(near_copies)) if doc_id == first}
     assert bag(kept, "doc_id", "text", "source", "_key_0") == Counter((*row, "_key_0") for row in firsts)
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order(spark):
+    tied = [(1, prose("tied", 30), source) for source in "bca"]
+    assert [bag(drop_near_duplicates(documents(spark, rows))) for rows in (tied, tied[::-1])] == [{tied[2]: 1}] * 2
