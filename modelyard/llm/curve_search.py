@@ -199,7 +199,8 @@ def search_inner_products(
     sampled rows, and the window is chosen to reach ``recall`` on ``CALIBRATION_QUERIES`` sampled queries.
 
     Rows without an id, and vectors that are null, zero or hold a null or non-finite value, take no part. Rows with the
-    same id are one row, with the smallest of their vectors. A short vector counts as padded with zeros.
+    same id are one row, with the smallest of their vectors. A short vector counts as padded with zeros. An empty
+    table has no neighbours.
     """
     spark = vectors.sparkSession
     rows = materialize(_usable_rows(vectors, is_query, id_col, vector_col), "vectors")

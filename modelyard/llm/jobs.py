@@ -1,26 +1,32 @@
 """The corpus jobs. Each is a function of ``(spark, data_dir)`` that applies one operator to a whole stored table.
 
-They read ``documents`` (``doc_id``, ``text``, ``source``), ``pages`` (``page_id``, ``url``, ``html``) and
-``embeddings`` (``vec_id``, ``embedding``). A vocabulary is a path, or the name of a file in the folder that the
-environment variable ``TOKENIZER_DIR`` names.
+They read ``documents`` (``doc_id``, ``text``, ``source``), ``pages`` (``page_id``, ``url``, ``html``), ``embeddings``
+(``vec_id``, ``embedding``) and ``benchmark`` (``text``). A vocabulary is a path, or the name of a file in the folder
+that the environment variable ``TOKENIZER_DIR`` names.
 """
 
+import hashlib
 import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.columns import constant
 from modelyard.llm.byte_pairs import BytePairCodec
+from modelyard.llm.clustering import cluster_vectors
 from modelyard.llm.columns import with_fields, word_count
 from modelyard.llm.curve_search import search_inner_products
+from modelyard.llm.embedding_dedup import near_duplicate_vectors
 from modelyard.llm.main_text import main_text
 from modelyard.llm.mixing import repeat_rows, source_rates, weights_in_turn, with_copies
+from modelyard.llm.ngrams import NgramHasher
 from modelyard.llm.passages import remove_repeated_passages
 from modelyard.llm.quality import QualityRules, apply_quality_rules
+from modelyard.llm.resampling import resample_towards
 from modelyard.llm.scoring import score_documents
 from modelyard.llm.simhash import near_duplicate_groups
-from modelyard.llm.tasks import limit_arrow_batches
+from modelyard.llm.tasks import text_session
 from modelyard.llm.token_counts import token_count
 from modelyard.llm.token_files import read_token_files, write_token_files
 from modelyard.llm.token_ids import token_ids
@@ -39,8 +45,7 @@ def vocabulary_path(vocabulary: str) -> str:
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, key: str, *columns: str) -> DataFrame:
-    limit_arrow_batches(spark)
-    return spread_out(spark.read.parquet(f"{data_dir}/{table}.parquet").select(key, *columns), key)
+    return spread_out(text_session(spark).read.parquet(f"{data_dir}/{table}.parquet").select(key, *columns), key)
 
 
 def lattice_scores(
@@ -158,5 +163,49 @@ def token_shards(
     docs = _read(spark, data_dir, "documents", "doc_id", "text")
     ids = token_ids(spark, "text", vocabulary_path(vocabulary), end_id=end_id, by_words=True)
     write_token_files(docs, ids, path, tie_breaker="text")
-    stored = read_token_files(spark, path, packed_as="<u4")
+    stored = read_token_files(docs.sparkSession, path, packed_as="<u4")
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, k: int = 16, width: int = 64, rounds: int = 3, seed: int = 1
+) -> DataFrame:
+    """Cluster the embeddings by exact k-means in integers, so that a corpus can be balanced or pruned by topic.
+
+    Each vector gets its ``cluster`` and squared ``distance``, the sums of these distances in its cluster and over all
+    (null beyond 64 bits), and a digest of its centroid.
+    """
+    vectors = _read(spark, data_dir, "embeddings", "vec_id", "embedding")
+    clustering = cluster_vectors(vectors, k, width, rounds=rounds, seed=seed)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
+    *by_cluster, total = clustering.inertias()
+    return clustering.assignments.withColumns(
+        {
+            "cluster_inertia": F.get(constant(by_cluster, "array<bigint>"), "cluster"),
+            "inertia": F.lit(total).cast("bigint"),
+            "centroid_sha256": F.get(constant(digests, "array<string>"), "cluster"),
+        }
+    )
+
+
+def importance_sample(
+    spark: SparkSession,
+    data_dir: str,
+    percent: int = 25,
+    min_words: int = 20,
+    ngram_words: int = 2,
+    buckets: int = 10_000,
+    seed: int = 7,
+) -> DataFrame:
+    """Draw a share of the documents so that their word n-grams come to resemble those of the ``benchmark`` texts.
+
+    Every document gets its log importance ``weight`` and noisy ``score`` in thousandths; the drawn ones get a ``rank``.
+    """
+    docs, hasher = _read(spark, data_dir, "documents", "doc_id", "text"), NgramHasher(ngram_words, buckets)
+    target = _read(docs.sparkSession, data_dir, "benchmark", "text")
+    return resample_towards(docs, target, percent=percent, min_words=min_words, hasher=hasher, seed=seed)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:
+    """Group the embeddings that are chained by cosines of at least ``threshold``, and mark one of each as ``kept``."""
+    return near_duplicate_vectors(_read(spark, data_dir, "embeddings", "vec_id", "embedding"), threshold=threshold)

@@ -57,7 +57,7 @@ def source_rates(
 
     The sources share ``budget_share`` times the sum of ``size`` by weight. No target exceeds ``max_repeats`` times
     its source; what that leaves over is shared among the others. Null is a source like any other and a null size is
-    0. A source without size, or whose weight is null or not positive, gets the rate 0.
+    0. A source without size, or whose weight is null or not positive, gets the rate 0. An empty table has no sources.
     """
     sizes = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(F.zeroifnull(size)).alias("source_size"))
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0)).alias("weight")
@@ -75,7 +75,7 @@ def with_copies(
 
     That is the whole part of the rate, and one more with the probability of its fraction. The draw is a hash of the
     seed and the id, so reruns and retried tasks agree, and rows that share an id (or have none) share their draw.
-    A source that ``rates`` lacks gets no copies.
+    A source that ``rates`` lacks gets no copies. The added columns replace any of the same names.
     """
     name = unused_name(docs, "rates")
     plan = broadcast_if_small(rates).select(F.struct("source", "source_size", "target", "rate").alias(name))

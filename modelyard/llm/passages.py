@@ -174,6 +174,8 @@ def remove_repeated_passages(
     one after its ``end``, counted from 0. A text that repeats as a whole becomes blank.
 
     Null and short texts stay as they are. Rows with the same id and text are one document and get the same result.
+    Of different texts under one id, that with the smaller ``xxhash64`` is the earlier. The added columns replace any of
+    the same names, and an empty table stays empty. A text is read whole, in some fifteen times its size of memory.
     ``anchor_words`` and ``max_anchor_uses`` trade shuffle size and task size, and never change the result.
     """
     if not 1 <= anchor_words <= min_words:

@@ -36,12 +36,15 @@ class QualityRules:
         max_repeat_percent: So does one with more of its words in three-word windows that it repeats.
         max_line_documents: A line that more documents of the same host hold is removed from all of them.
         min_percent_left: A document is depleted if fewer of its words than this outlast the removal.
+        copies_count_once: Documents with the same lines count as one. Set it where copies are removed later, or else
+            a much-copied document is its own boilerplate and none of it is left.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 10
     min_percent_left: int = 30
+    copies_count_once: bool = False
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -107,14 +110,15 @@ def _without_lines(texts: pa.Array, hosts: pa.Array, frequent: np.ndarray) -> pa
 
 
 def _with_cleaned(
-    docs: DataFrame, key: Column, text: Column, host: Column, max_documents: int, max_broadcast: int
+    docs: DataFrame, key: Column, text: Column, host: Column, rules: QualityRules, max_broadcast: int
 ) -> DataFrame:
     """Add the fields of ``SIGNALS`` and ``CLEANED``; one trip to Python computes both."""
     line_keys = sliced_udf(lambda texts, hosts: _keyed_lines(texts, hosts)[1].to_lists(), "array<bigint>")
     keyed = docs.select(key.alias("document"), line_keys(text, host).alias("lines"))
-    uses = keyed.select("document", F.explode("lines").alias("line")).where(F.col("line") != BLANK_LINE)
-    spread = uses.groupBy("line").agg(F.count_distinct(F.xxhash64("document")).alias("documents"))
-    frequent = materialize(spread.where(F.col("documents") > max_documents).select("line"), "frequent-lines")
+    counted_as = F.xxhash64("lines" if rules.copies_count_once else "document")
+    uses = keyed.withColumn("counted_as", counted_as).withColumn("line", F.explode(F.array_remove("lines", BLANK_LINE)))
+    spread = uses.groupBy("line").agg(F.count_distinct("counted_as").alias("documents"))
+    frequent = materialize(spread.where(F.col("documents") > rules.max_line_documents).select("line"), "lines")
 
     if frequent.count() <= max_broadcast:
         shared = docs.sparkSession.sparkContext.broadcast(np.sort(frequent.toArrow()["line"].to_numpy()))
@@ -147,10 +151,12 @@ def apply_quality_rules(
     then broadcast and the texts never move; more are joined, with the same result.
 
     Blank lines are never removed. Null is a host like any other. Rows with the same id and text are one document and
-    get the same result; a null id is fine. A null text is empty, and so fails for having too few words.
+    get the same result; a null id is fine. A null text is empty, and so fails for having too few words. The added
+    columns replace any of the same names, and an empty table stays empty. A text is read whole, in some fifteen times
+    its size of memory.
     """
     key, text = document_key(id_col, text_col), text_or_empty(text_col)
-    rows = _with_cleaned(docs, key, text, F.xxhash64(host), rules.max_line_documents, max_broadcast_lines)
+    rows = _with_cleaned(docs, key, text, F.xxhash64(host), rules, max_broadcast_lines)
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
     depleted = 100 * (words - F.col("n_removed_words")) < rules.min_percent_left * words

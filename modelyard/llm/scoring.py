@@ -142,7 +142,8 @@ def score_documents(
     - ``n_tokens``, ``n_known`` (those seen in training) and ``train_tokens`` (the size of the training text).
 
     Every row gives one result, even if its id is null or repeated, and a repeated row is learned from twice. A null
-    or empty text is just the end token. A null in ``training`` is false.
+    or empty text is just the end token. A null in ``training`` is false, and an empty table gives an empty result. A
+    text is read whole, in time and memory that are linear in its length.
     """
     counts = materialize(token_frequencies(docs, training, text_col), "token-counts")
     train_tokens, train_distinct, is_common = _totals(counts, max_broadcast_words)

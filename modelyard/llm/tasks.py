@@ -1,5 +1,6 @@
 """Running array code in Spark tasks with bounded memory, and state that a Python worker keeps between tasks."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import Any, Generic, TypeVar
@@ -7,10 +8,11 @@ from typing import Any, Generic, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm.ragged import Ragged, mixed, offsets_of
+from modelyard.session import session_with
 
 T = TypeVar("T")
 
@@ -22,13 +24,26 @@ MAX_MEMO_NUMBERS = 10_000_000
 NEVER_IN_UTF8 = 0xFF
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Have the session send texts to Python a few megabytes at a time, unless it has a limit of its own.
+def text_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` that sends texts to Python a few megabytes at a time; itself if it has a limit already.
 
     Spark's default suits short rows. With documents it costs every task several hundred megabytes beyond the heap.
     """
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, 2 * SLICE_SIZE)
+    has_limit = spark.conf.get(ARROW_BATCH_BYTES, None) is not None
+    return spark if has_limit else session_with(spark, {ARROW_BATCH_BYTES: str(2 * SLICE_SIZE)})
+
+
+def in_text_session(df: DataFrame) -> DataFrame:
+    """The same table in the ``text_session`` of its own session, which is left as it is."""
+    session, view = text_session(df.sparkSession), f"handed_over_{uuid.uuid4().hex}"
+    if session is df.sparkSession:
+        return df
+    # Dropping a view of the table itself would drop its cache too.
+    df.where(F.lit(True)).createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
 
 
 def bounded_slices(sizes: np.ndarray, limit: int = SLICE_SIZE) -> Iterator[slice]:

@@ -126,7 +126,8 @@ def write_token_files(
     ``ids`` is computed after the one shuffle that sorts the rows. A null list is empty, and a null in a list is an
     error. Rows without an id come last. Rows with the same id are all written, in the order of the text
     ``tie_breaker``, whose beginning also divides a crowded id among tasks. A shard is closed at the end of a document
-    once it holds ``shard_ids`` ids.
+    once it holds ``shard_ids`` ids, so a very long document is held and written whole. An empty table gives an empty
+    manifest.
     """
     system, folder = open_with_arrow(docs.sparkSession, f"{path}/shards")
     system.create_dir(folder)

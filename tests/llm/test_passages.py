@@ -56,3 +56,9 @@ def test_planted_passages_are_cut_at_their_exact_ends(spark):
     assert Counter((row.doc_id, row.text, row.removed_words) for row in results) == shortened(rows, 50)
     spans = {row.doc_id: list(map(tuple, row.removed_spans)) for row in results if row.removed_spans}
     assert spans == {**dict.fromkeys(range(1, 30), [(21, 71)]), 40: [(1, 5_000)], 41: [(0, 50)]}
+
+
+def test_of_two_texts_under_one_id_that_with_the_smaller_hash_keeps_their_passage(spark):
+    docs = documents(spark, [(1, f"{word} {prose('shared', 50)}", None) for word in ("one", "other")])
+    found = remove_repeated_passages(docs.selectExpr("*", "xxhash64(text) AS hash")).orderBy("hash").collect()
+    assert [row.removed_words for row in found] == [0, 50]

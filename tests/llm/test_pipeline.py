@@ -2,11 +2,13 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from modelyard.llm import jobs
+from modelyard.llm.tasks import ARROW_BATCH_BYTES
 from modelyard.plans import jobs_in
 from tests.llm.corpus import bag, documents, odd_rows, prose, store_documents, with_clashing_columns, words_of
 from tests.llm.test_mixing import reshared
@@ -15,7 +17,8 @@ from tests.llm.test_quality import verdicts
 from tests.llm.test_simhash import expected_groups
 from tests.support import written
 
-DOCUMENT_JOBS = sorted(set(jobs_in(jobs)) - {"hilbert_neighbours", "page_articles"})
+OTHER_JOBS = {"hilbert_neighbours", "page_articles", "embedding_clusters", "embedding_groups", "importance_sample"}
+DOCUMENT_JOBS = sorted(set(jobs_in(jobs)) - OTHER_JOBS)
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_rows, tmp_path, output_dir, library_encoding):
@@ -23,12 +26,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_rows, tmp_pat
     planted = [(n, f"Shared footer\n{prose(n, 200)} {passage} {prose(-n - 1, 9)}", "a") for n in range(1_000, 1_030, 2)]
     rows = corpus_rows + planted
     result = corpus_pipeline.run(spark, store_documents(tmp_path, rows), output_dir).collect()
-    tables = [written(output_dir, name) for name, _ in corpus_pipeline.STAGES[:-1]]
+    tables = [written(*Path(output_dir).glob(f"*/*/{name}"), "") for name, _ in corpus_pipeline.STAGES[:-1]]
     for row in (row for table in tables for row in table):
         assert list(row) == ["doc_id", "text", "lang", "source", "n_chars"] and row["n_chars"] == len(row["text"])
     clean, distinct, cut, mixed = ([(row["doc_id"], row["text"], row["source"]) for row in table] for table in tables)
 
-    passed = [(row[0], text, row[2]) for row, (text, kept) in zip(rows, verdicts(rows, 10)) if kept]
+    by_text = verdicts([(None, text, source) for _, text, source in rows], 10)
+    passed = [(row[0], text, row[2]) for row, (text, kept) in zip(rows, by_text) if kept]
     assert Counter(clean) == Counter(passed)
     firsts = {row for row, (doc_id, _, first) in zip(clean, expected_groups(clean)) if doc_id == first}
     assert Counter(distinct) == Counter(firsts) and len(distinct) < len(clean) < len(rows)
@@ -44,6 +48,34 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_rows, tmp_pat
     assert Counter((row.doc_id, *row.ids) for row in result) == encoded
 
 
+def test_one_of_many_copies_stays_and_an_interrupted_run_resumes(spark, tmp_path, output_dir, monkeypatch):
+    def fail(*arguments):
+        raise OSError("simulated outage")
+
+    rows = [(number, prose(number < 11, 80), "a") for number in range(1_011)]
+    folder, stages, settings = store_documents(tmp_path, rows), corpus_pipeline.STAGES, spark.conf.getAll
+    failing = [(name, fail) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:3] + failing[3:])
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, folder, output_dir)
+    kept = written(*Path(output_dir).glob("*/*/suffix_array_dedup"), "")
+    assert sorted((row["doc_id"], row["text"], row["source"]) for row in kept) == [rows[0], rows[11]]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:3] + stages[3:])
+    assert {row.doc_id for row in corpus_pipeline.run(spark, folder, output_dir).collect()} == {0, 11}
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, store_documents(tmp_path, rows[:5]), output_dir)
+    assert spark.conf.getAll == settings
+
+
+def test_a_stage_leaves_the_callers_session_and_cache_alone(spark):
+    docs, settings = documents(spark, odd_rows()).cache(), spark.conf.getAll
+    assert corpus_pipeline.encode_byte_pairs(spark, docs, "").sparkSession.conf.get(ARROW_BATCH_BYTES, None)
+    assert spark.conf.getAll == settings and ARROW_BATCH_BYTES not in settings
+    assert docs.storageLevel.useMemory and spark.catalog.listTables("global_temp") == []
+    docs.unpersist()
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
 def test_a_stage_takes_odd_rows_and_leaves_other_columns_alone(spark, stage):
     docs = with_clashing_columns(documents(spark, odd_rows()))
