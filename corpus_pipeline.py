@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training mix: filter, deduplicate, cut repeats, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given, and each result
-is stored as Parquet before the next stage reads it, so a lost executor costs no more than part of one stage.
+is stored as Parquet before the next stage reads it, so a lost executor costs no more than part of one stage, and a
+lost application no more than one stage. An empty table passes through every stage, and stays empty.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,24 +12,29 @@ from modelyard.llm.columns import WORD, word_count
 from modelyard.llm.jobs import BUDGET_SHARE, MAX_REPEATS, SOURCE_WEIGHTS, encode_and_decode
 from modelyard.llm.mixing import repeat_rows, source_rates, weights_in_turn, with_copies
 from modelyard.llm.passages import remove_repeated_passages
-from modelyard.llm.quality import apply_quality_rules
+from modelyard.llm.quality import QualityRules, apply_quality_rules
 from modelyard.llm.simhash import drop_near_duplicates
-from modelyard.llm.tasks import limit_arrow_batches
+from modelyard.llm.tasks import in_text_session, text_session
+from modelyard.sources.batches import BatchFolder
 from modelyard.sources.catalog import spread_out
 from modelyard.sources.workspace import JobOutput
 
 WORKING_COLUMNS = ("doc_id", "text", "source", "n_chars")
+FILE_FIELDS = ("file_path", "file_size", "file_modification_time")
+
+
+def _shielded_names(docs: DataFrame) -> list[str]:
+    return [name if name in WORKING_COLUMNS else f"other_{place}" for place, name in enumerate(docs.columns)]
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
-    """The columns that operators need, and the others under names that no operator's result can replace."""
-    names = [name if name in WORKING_COLUMNS else f"other_{place}" for place, name in enumerate(docs.columns)]
-    return docs.toDF(*names)
+    """The table in a session of its own, with the columns that no operator needs under names that none can replace."""
+    return in_text_session(docs.toDF(*_shielded_names(docs)))
 
 
 def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
     """The result with the columns of ``docs`` again."""
-    return result.select(*_shielded(docs).columns).toDF(*docs.columns)
+    return result.select(*_shielded_names(docs)).toDF(*docs.columns)
 
 
 def _recounted(docs: DataFrame, was_cut: Column) -> DataFrame:
@@ -38,21 +44,24 @@ def _recounted(docs: DataFrame, was_cut: Column) -> DataFrame:
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines. Null, short, repetitive and depleted documents go."""
-    limit_arrow_batches(spark)
-    kept = apply_quality_rules(_shielded(docs)).where("kept")
+    """Remove each source's boilerplate lines. Null, short, repetitive and depleted documents go.
+
+    Copies of a text count as one document here, so that the next stage is left one of them to keep.
+    """
+    kept = apply_quality_rules(_shielded(docs), QualityRules(copies_count_once=True)).where("kept")
     return _restored(_recounted(kept.withColumn("text", F.col("clean_text")), F.col("n_removed_lines") > 0), docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group whose four-word SimHashes are chained within four bits."""
-    limit_arrow_batches(spark)
-    return drop_near_duplicates(docs, shingle_words=4, radius=4)
+    """Keep one row, with the smallest id, of each group whose four-word SimHashes are chained within four bits.
+
+    Rows that tie in their id are decided by their values, not by their order.
+    """
+    return _restored(drop_near_duplicates(_shielded(docs), shingle_words=4, radius=4), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 50 or more words that occurs earlier. A document goes only if that leaves no word of it."""
-    limit_arrow_batches(spark)
     shortened = remove_repeated_passages(_shielded(docs), min_words=50)
     remaining = shortened.where((F.col("removed_words") == 0) | F.col("text").rlike(WORD))
     return _restored(_recounted(remaining, F.col("removed_words") > 0), docs)
@@ -67,8 +76,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_byte_pairs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its byte-level BPE ``ids`` (none for null), with digests of them and of their decoding."""
-    limit_arrow_batches(spark)
-    return encode_and_decode(docs)
+    return encode_and_decode(_shielded(docs))
 
 
 STAGES = [
@@ -80,13 +88,26 @@ STAGES = [
 ]
 
 
+def _version(table: DataFrame) -> str:
+    """A name for the present files of a stored table, from their paths, sizes and times."""
+    files = table.select(F.xxhash64(*[F.col("_metadata")[field] for field in FILE_FIELDS]).alias("file")).distinct()
+    return f"{files.agg(F.zeroifnull(F.bit_xor('file'))).first()[0] % 2**64:016x}"
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``<sf_dir>/documents.parquet`` and return the last result.
 
-    Each stage's result lies below ``output_dir`` under the stage's name, or else in the shared scratch space.
+    Each stage's result is committed as ``<output_dir>/<version of the input>/<attempt>/<stage>``, or else in the shared
+    scratch space. A run on the same files and folder begins after the last committed stage.
     """
-    output = JobOutput.create(spark, "corpus_pipeline", output_dir)
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = output.write(name, stage(spark, spread_out(docs, "doc_id"), sf_dir))
+    session = text_session(spark)
+    docs = session.read.parquet(f"{sf_dir}/documents.parquet")
+    results = BatchFolder(session, JobOutput.create(spark, "corpus_pipeline", output_dir).path(_version(docs)))
+    finished = results.committed()
+    for number, (name, stage) in enumerate(STAGES):
+        if number in finished:
+            docs = session.read.parquet(f"{finished[number]}/{name}")
+        else:
+            with results.batch(number) as output:
+                docs = output.write(name, stage(session, spread_out(docs, "doc_id"), sf_dir))
     return docs
