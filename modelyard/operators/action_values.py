@@ -1,7 +1,11 @@
 """State and action values learnt from logged steps: as mean returns, and by solving for the optimum."""
 
+import logging
 import math
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +14,13 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.blocks import to_table
 from modelyard.operators.episodes import discounted_sums
-from modelyard.operators.grouping import with_group_stats
+from modelyard.operators.joins import look_up
+from modelyard.operators.state_order import state_parts, strong_components
 from modelyard.session import shuffle_width
-from modelyard.sources.small import arrow_schema
-from modelyard.sources.workspace import materialize
+from modelyard.sources.small import arrow_schema, broadcast_if_small, collect_at_most, local_table
+from modelyard.sources.workspace import Succession, materialize, scratch_path, store
+
+logger = logging.getLogger(__name__)
 
 TABULAR_COLUMNS = ("run_id", "episode", "step", "state", "action", "reward", "next_state", "terminated")
 SOLUTION_SCHEMA = "run_id bigint, state int, action int, n_steps bigint, q double, best_action int, value double"
@@ -21,6 +28,7 @@ SOLUTION_TOLERANCE = 1e-8
 # Changes of this relative size are rounding, however large the value.
 ROUNDING = 2e-15
 EDGES_PER_SHARD = 500_000
+MAX_PART_LINKS = 1_000_000
 
 
 def tabular_steps(steps: DataFrame, n_actions: int) -> DataFrame:
@@ -44,7 +52,7 @@ def mean_returns(steps: DataFrame, discount: float) -> DataFrame:
 
 
 def _count_edges(steps: DataFrame, n_actions: int) -> DataFrame:
-    """Per run and ``(state, action, next_state)``: its steps, how many did not end the task, and their reward."""
+    """Per run and ``(state, action, next_state)``: its steps, those that went on, their reward and the earliest."""
     return (
         tabular_steps(steps, n_actions)
         .distinct()
@@ -53,6 +61,7 @@ def _count_edges(steps: DataFrame, n_actions: int) -> DataFrame:
             F.count("*").alias("n_steps"),
             F.count_if(~F.col("terminated")).alias("n_continuing"),
             F.sum("reward").alias("reward"),
+            F.min("step").alias("first_step"),
         )
     )
 
@@ -101,16 +110,58 @@ class _Solver:
         return to_table(self.schema, *keys, n_steps, q.flat[cells], q.argmax(axis=0)[own_state], value[own_state])
 
 
-def _solve_across_shards(edges: DataFrame, solver: _Solver) -> DataFrame:
-    """Solve the shards again and again with each other's latest state values, until these settle."""
-    solution = materialize(solver.solve(edges.withColumn("known_value", F.lit(0.0))), "values")
+def _state_values(solution: DataFrame) -> DataFrame:
+    return solution.select("run_id", "state", F.col("value").alias("known_value")).distinct()
+
+
+def _with_known_values(edges: DataFrame, solutions: list[DataFrame]) -> DataFrame:
+    if not solutions:
+        return edges.withColumn("known_value", F.lit(0.0))
+    known = _state_values(reduce(DataFrame.union, solutions)).withColumnRenamed("state", "next_state")
+    return look_up(edges, known, ["run_id", "next_state"], ["state"]).fillna(0.0, "known_value")
+
+
+def _solve_level(edges: DataFrame, below: list[DataFrame], is_cyclic: bool, solver: _Solver) -> tuple[DataFrame, int]:
+    """The solution of some parts and its number of passes. Parts on a cycle go on until their values settle."""
     moved = F.abs(F.col("value") - F.col("known_value")) > solver.settled_change + ROUNDING * F.abs("value")
-    while True:
-        known = solution.select("run_id", "state", F.col("value").alias("known_value")).distinct()
-        valued = edges.join(known.withColumnRenamed("state", "next_state"), ["run_id", "next_state"], "left")
-        solution = materialize(solver.solve(valued.fillna(0.0, "known_value")), "values")
-        if solution.join(known, ["run_id", "state"]).where(moved).isEmpty():
-            return solution
+    versions, latest = Succession("values", keep=2), []
+    for n_passes in count(1):
+        solution = versions.materialize(solver.solve(_with_known_values(edges, below + latest)))
+        changes = (solution.join(_state_values(earlier), ["run_id", "state"]).where(moved) for earlier in latest)
+        if not is_cyclic or any(own.isEmpty() for own in changes):
+            return solution, n_passes
+        latest = [solution]
+
+
+def _levels(links: list[tuple[tuple, tuple]]) -> dict[tuple, int]:
+    """For linked parts, the lowest levels such that each needs only lower ones and those on a cycle with it."""
+    numbers = {part: number for number, part in enumerate(sorted({part for link in links for part in link}))}
+    ends = np.array([[numbers[part] for part in link] for link in links])
+    cycles, levels = strong_components(*ends.T, len(numbers)), [0] * len(numbers)
+    for source, target in sorted(cycles[ends].tolist()):
+        levels[source] = max(levels[source], levels[target] + (source != target))
+    return {part: levels[cycles[number]] for part, number in numbers.items()}
+
+
+def _solve_in_order(edges: DataFrame, solver: _Solver, shard_edges: int) -> DataFrame:
+    """Cut large runs into parts, and solve each level of parts with the finished values of the levels below."""
+    spark, parts = edges.sparkSession, state_parts(edges, shard_edges)
+    onward = look_up(edges, parts.toDF("run_id", "next_state", "next_part"), ["run_id", "next_state"], ["state"])
+    needed = F.coalesce(F.when(F.col("n_continuing") > 0, F.col("next_part")), "part")
+    pairs = onward.join(parts, ["run_id", "state"]).select("run_id", "part", needed).distinct()
+    links = [((run, part), (run, other)) for run, part, other in collect_at_most(pairs, MAX_PART_LINKS, "linked parts")]
+    levels, needs = _levels(links), defaultdict(set)
+    for part, other in links:
+        needs[levels[part]] |= {levels[other]} if part != other else set()
+    plan = local_table(spark, [(*part, own) for part, own in levels.items()], "run_id bigint, part bigint, level int")
+    planned = edges.join(parts, ["run_id", "state"]).join(F.broadcast(plan), ["run_id", "part"])
+    by_level, solutions, n_passes = store(planned, scratch_path(spark, "edges"), ["level"]), [], 0
+    for level in range(len(needs)):
+        own, below = by_level.where(F.col("level") == level), [solutions[lower] for lower in needs[level] - {level}]
+        solution, passes = _solve_level(own, below, level in needs[level], solver)
+        solutions, n_passes = [*solutions, solution], n_passes + passes
+    logger.info("solved %d parts in %d levels and %d passes", len(levels), len(solutions), n_passes)
+    return reduce(DataFrame.union, solutions)
 
 
 def solve_action_values(
@@ -119,7 +170,9 @@ def solve_action_values(
     """The optimal ``q`` of every logged state and action under each run's own observed dynamics.
 
     Steps are first reduced to counted edges, whose number does not grow with the length of a run. Edges are dealt
-    into shards of about ``shard_edges``, and only a run with more than that spans several.
+    into shards of about ``shard_edges``, and only a run with more than that spans several. Such a run is cut along
+    its strongly connected components and solved from its end backwards, each part once, except where a cycle is too
+    large for one part.
     """
     if not 0 <= discount < 1:
         raise ValueError(f"the discount must be at least 0 and below 1, not {discount}")
@@ -128,8 +181,9 @@ def solve_action_values(
     n_edges, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
     n_shards = max(shuffle_width(steps.sparkSession), math.ceil(n_edges / shard_edges))
     solver = _Solver(n_actions, discount, n_shards, arrow_schema(SOLUTION_SCHEMA))
+    whole = {"part": F.lit(0), "known_value": F.lit(0.0)}
     if largest <= shard_edges:
-        return solver.solve(edges.withColumns({"part": F.lit(0), "known_value": F.lit(0.0)})).drop("value")
-    sized = with_group_stats(edges, ["run_id"], ["state"], {"n_parts": F.ceil(F.count("*") / shard_edges)})
-    parted = materialize(sized.withColumn("part", F.pmod(F.xxhash64("state"), "n_parts")), "edges")
-    return _solve_across_shards(parted, solver).drop("value")
+        return solver.solve(edges.withColumns(whole)).drop("value")
+    large_runs = broadcast_if_small(sizes.where(F.col("count") > shard_edges).select("run_id"))
+    small, large = (edges.join(large_runs, "run_id", kind) for kind in ("left_anti", "left_semi"))
+    return solver.solve(small.withColumns(whole)).union(_solve_in_order(large, solver, shard_edges)).drop("value")

@@ -46,21 +46,23 @@ def attach(rows: DataFrame, details: DataFrame, key: str, found: str) -> DataFra
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, row_key: Sequence[str], counts: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], row_key: Sequence[str], counts: DataFrame | None = None
 ) -> DataFrame:
     """Every row with the columns of its one row in ``table``, if any, however many rows share a ``key``.
 
     The most frequent keys, whose number is bounded, are salted by ``row_key`` in proportion to their rows, and only
     their entries of ``table`` are copied. ``counts`` holds each key with its number of rows, if that is known already.
     """
-    counts = (rows.groupBy(key).count() if counts is None else counts).toDF("_hot", "_rows")
-    frequent = counts.where(F.col("_rows") > ROWS_PER_SALT).orderBy(F.desc("_rows"), "_hot").limit(MAX_HOT_KEYS)
+    keys = [key] if isinstance(key, str) else list(key)
+    counts = (rows.groupBy(keys).count() if counts is None else counts).toDF(*keys, "_rows")
+    frequent = counts.where(F.col("_rows") > ROWS_PER_SALT).orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
     n_salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(4 * shuffle_width(rows.sparkSession)))
-    hot = F.broadcast(frequent.select("_hot", n_salts.alias("_salts")))
+    hot = F.broadcast(frequent.select(F.struct(*keys).alias("_hot"), n_salts.alias("_salts")))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left").fillna({"_salts": 1}).drop("_hot")
+        is_hot = [F.col(name).eqNullSafe(F.col("_hot")[name]) for name in keys]
+        return side.join(hot, is_hot, "left").fillna({"_salts": 1}).drop("_hot")
 
     salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*row_key), "_salts"))
     copies = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return salted.drop("_salts").join(copies.drop("_salts"), [key, "_salt"], "left").drop("_salt")
+    return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], "left").drop("_salt")
