@@ -93,6 +93,6 @@ def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float
 def run_sql(folder, sql: str) -> pa.Table:
     """Run a DuckDB query with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for table in [name for name in SCHEMAS if name in sql]:
+        for table in [name for name in [*SCHEMAS, "benchmark"] if name in sql]:
             connection.read_parquet(str(Path(folder, f"{table}.parquet"))).create_view(table)
         return pa.table(connection.sql(sql))

@@ -1,4 +1,4 @@
-"""The table operators on a few made-up rows, against results that were worked out by hand."""
+"""The table operators on the example tables of FIXTURES.md, against the results that it states."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
