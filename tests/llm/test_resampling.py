@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from modelyard.llm import jobs
 from modelyard.llm.ngrams import NgramHasher
 from modelyard.llm.resampling import Segments, resample_towards
+from modelyard.plans import equivalent_sql
 from tests.llm.corpus import ascii_lower, bag, documents, odd_rows, prose, store_documents, with_clashing_columns
-from tests.support import read_rows
+from tests.support import assert_same_rows, read_rows, records, run_sql
 
 LINED = ["a\nb\n\n \n-\nc d\r\ne\n", "\nA, B!\nC", "a b\nc", "\n\n", "x" * 31 + "\n" + "é" * 16 + " " + "y" * 30]
 
@@ -51,6 +52,11 @@ def test_the_sample_of_a_table(spark, corpus_rows, small_tables, tmp_path):
     assert bag(jobs.importance_sample(spark, str(tmp_path))) == plain_draw(corpus_rows, targets, 25, 20, NgramHasher())
 
 
+def test_the_job_matches_its_sql(spark, small_tables):
+    expected = run_sql(small_tables, equivalent_sql(jobs.importance_sample)).to_pylist()
+    assert_same_rows(records(jobs.importance_sample(spark, small_tables)), expected)
+
+
 @pytest.mark.parametrize(
     ("hasher", "targets"),
     [(NgramHasher(1, 7), LINED[:2]), (NgramHasher(4, 70_000), [*LINED, None]), (NgramHasher(), [])],
