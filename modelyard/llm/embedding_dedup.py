@@ -67,9 +67,13 @@ class Cells:
         return nodes - len(self.cuts)
 
 
-def _padded(vectors: pa.Array, width: int) -> np.ndarray:
-    rows = Ragged.of_arrow(vectors)
-    return rows.padded(max(width, rows.sizes.max(initial=0)), 0)
+def _unit_heads(vectors: pa.Array, width: int) -> np.ndarray:
+    """The first ``width`` coordinates of the unit vectors, filled up with zeros, whatever their lengths."""
+    rows, heads = Ragged.of_arrow(vectors), np.zeros((len(vectors), width))
+    for length in np.unique(rows.sizes):
+        own = np.flatnonzero(rows.sizes == length)
+        heads[own, :length] = unit_vectors(rows.take(own).values.reshape(-1, length))[:, :width]
+    return heads
 
 
 def _principal_order(distinct: DataFrame, width: int) -> PrincipalOrder:
@@ -77,8 +81,7 @@ def _principal_order(distinct: DataFrame, width: int) -> PrincipalOrder:
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "vector"):
-            units = unit_vectors(_padded(batch["vector"], width))[:, :width]
-            yield pa.record_batch({"head": to_arrow(units, pa.list_(pa.float64()))})
+            yield pa.record_batch({"head": to_arrow(_unit_heads(batch["vector"], width), pa.list_(pa.float64()))})
 
     units = distinct.select("vector").mapInArrow(heads, "head array<double>")
     moments = reduce_blocks(units, Moments, lambda block: Moments.of(block["head"]))
@@ -89,11 +92,8 @@ def _principal_order(distinct: DataFrame, width: int) -> PrincipalOrder:
 def _in_cells(distinct: DataFrame, order: PrincipalOrder, n_cells: int) -> DataFrame:
     """The distinct vectors, stored with their ``leading`` coordinates and their ``cell``."""
 
-    def leading(vectors: pa.Array) -> np.ndarray:
-        return order.rotated(unit_vectors(_padded(vectors, len(order.axes))))[:, : min(STEP, len(order.axes))]
-
     def locate(cells: Cells, vectors: pa.Array) -> pa.Array:
-        points = leading(vectors)
+        points = _unit_heads(vectors, len(order.axes)) @ order.axes[:STEP].T
         return records_of(cell=cells.of(points), leading=to_arrow(points, pa.list_(pa.float64())))
 
     def located(rows: DataFrame, cells: Cells) -> DataFrame:
@@ -138,13 +138,13 @@ def _compare(order: PrincipalOrder, threshold: float, schema: pa.Schema, rows: p
     """The ``FINDINGS`` of one tile with itself or with another: links to a ``root``, and counts of linked rows."""
     rows = rows.sort_by("tile").combine_chunks()
     nodes, copies, tiles = (rows[name].to_numpy() for name in ("node", "copies", "tile"))
-    vectors, n_links = rows["vector"].chunk(0), np.zeros(len(nodes), np.int64)
-    lengths = vectors.value_lengths().to_numpy()
+    vectors, n_links = Ragged.of_arrow(rows["vector"].chunk(0)), np.zeros(len(nodes), np.int64)
+    lengths = vectors.sizes
 
     def links() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for length in np.unique(lengths):
             sides = [np.flatnonzero((lengths == length) & (tiles == tile)) for tile in np.unique(tiles)]
-            prepared = [order.tile(_padded(vectors.take(side), len(order.axes))) for side in sides]
+            prepared = [order.tile(vectors.take(side).padded(max(length, len(order.axes)), 0)) for side in sides]
             for down, across, is_link in linked_blocks(prepared[0], prepared[-1], threshold):
                 left, right = sides[0][down], sides[-1][across]
                 n_links[left] += is_link @ copies[right]

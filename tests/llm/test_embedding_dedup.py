@@ -58,7 +58,7 @@ def test_groups_with_copies_a_chain_and_odd_rows(spark, limits):
     near = clustered(200, 40, 12, 0.22)
     chain = np.float32([[np.cos(turn / 4), np.sin(turn / 4), *[0] * 38] for turn in range(20)]).tolist()
     scaled = [[value * factor for value in near[1]] for factor in (2.0**100, 2.0**-100, -1.0)]
-    other_lengths = [near[2][:39], near[2] + [0.0], [1.0], [2.0], [1.0] * 5_000, [1.0] * 4_999 + [0.0]]
+    other_lengths = [near[2][:39], near[2] + [0.0], [1.0], [2.0], [1.0] * 50_000, [1.0] * 49_999 + [0.0]]
     zeros = [[0.0] * 40, [-0.0] * 40, [0.0, 1.0], [-0.0, 1.0]]
     vectors = [*near, *[near[0]] * 110, *chain, *scaled, *other_lengths, *zeros, *unusable(40) * 2]
     rows = [(number * 37 % 401, vector) for number, vector in enumerate(vectors)]
