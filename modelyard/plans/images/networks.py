@@ -6,6 +6,7 @@ the ``classes``, and the test ``predictions``, ``confusion``, ``class_metrics``,
 ``auc``. If an earlier run has written these, the new ones go to ``rerun-<n>``.
 """
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import argmax, vector_literal
 from modelyard.functions.columns import DEFAULT_SEED
-from modelyard.models.base import View, predict, split_view
+from modelyard.models.base import View, softmax, split_view
 from modelyard.models.convolutions import ConvolutionStack
 from modelyard.models.network import Network, Trainable
-from modelyard.models.network_training import NetworkSettings, TrainedNetwork, TrainingLog, network_trainer
+from modelyard.models.network_training import Epoch, NetworkSettings, TrainedNetwork, TrainingLog, network_trainer
 from modelyard.operators.blocks import Block, CachedBlocks, map_blocks, take_rows
 from modelyard.operators.images import IMAGE_COLUMNS, ImageRows, distort_features, is_readable, normalize, to_features
 from modelyard.operators.metrics import averaged_metrics, class_report, confusion_cells, is_correct, with_predictions
@@ -34,6 +35,8 @@ from modelyard.sources.folders import class_of, is_class_file
 from modelyard.sources.small import local_table
 from modelyard.sources.workspace import JobOutput, materialize
 
+logger = logging.getLogger(__name__)
+
 INPUT_SIZE = 16
 PRETRAINED_INPUT_SIZE = 128
 FILTERS = 16
@@ -62,16 +65,30 @@ class _Lesions:
             lambda: inputs.agg(F.sum(n_values)).first()[0],
         )
         rows = inputs.withColumns({"label": class_number("folder", classes), "split": split.column}).drop("folder")
-        return cls(rows, split.require_training_rows(), classes, n_cells)
+        return cls(rows, split, classes, n_cells)
 
     def train(
         self, network: Trainable, settings: NetworkSettings, output: JobOutput, views: list[View] | None = None
     ) -> TrainedNetwork:
+        if not self.split.size("train"):
+            logger.warning("there are no images to train on, so the network stays as it is")
+            history = [Epoch(epoch, settings.rate_in(epoch), *[None] * 4) for epoch in range(1, settings.epochs + 1)]
+            return TrainedNetwork(network, settings.epochs, network, history, stopped_early=False)
         views, fitting = views or [split_view("train"), split_view("val")], self.rows.where(F.col("split") != "test")
         with CachedBlocks.shuffled(fitting, "path", self.n_cells, settings.seed) as blocks:
-            log = TrainingLog.open(output.root, blocks, network, settings)
+            log = TrainingLog(output.root, blocks, network, settings, every=1)
             return blocks.fit(network_trainer(network, *views, settings, log))[0]
 
+    def scored(self, rows: DataFrame, network: Network) -> DataFrame:
+        """Rows with ``probs`` and ``prediction``. Each goes through alone, so equal ones agree to the last bit."""
+        n_classes = len(self.classes)
+
+        def score(features: np.ndarray) -> list[np.ndarray]:
+            return [softmax(np.concatenate([network.logits(row[None])[:, :n_classes] for row in features]))]
+
+        scored = map_blocks(rows, LABELLED, ["features"], score, "probs array<double>")
+        return scored.withColumn("prediction", argmax("probs"))
+
     def report(self, scored: DataFrame, trained: TrainedNetwork, output: JobOutput, **more: DataFrame) -> DataFrame:
         """Write the run's tables, and return the stored predictions."""
         spark, output = output.spark, output.without("predictions")
@@ -128,7 +145,7 @@ def lesion_network_training(
     network = Network.convolutional(size, FILTERS, HIDDEN_LAYERS, len(lesions.classes), seed)
     output = JobOutput.create(spark, "lesion_network_training", output_dir)
     trained = lesions.train(network, _settings(epochs, augment, batch_size=batch_size, seed=seed), output)
-    scored = predict(lesions.rows.where(F.col("split") == "test"), trained.last, LABELLED)
+    scored = lesions.scored(lesions.rows.where(F.col("split") == "test"), trained.last)
     predictions = with_predictions(lesions.report(scored, trained, output))
 
     n_train, n_val = lesions.split.size("train"), lesions.split.size("val")
@@ -172,7 +189,7 @@ def lesion_imbalanced_training(
     network = Network.convolutional(size, FILTERS, HIDDEN_LAYERS, len(lesions.classes), seed)
     output = JobOutput.create(spark, "lesion_imbalanced_training", output_dir)
     trained = lesions.train(network, settings, output)
-    predictions = lesions.named(lesions.report(predict(lesions.rows, trained.best, LABELLED), trained, output))
+    predictions = lesions.named(lesions.report(lesions.scored(lesions.rows, trained.best), trained, output))
     weight = F.get(vector_literal(weights), "label").alias("class_weight")
     best_epoch = F.lit(trained.best_epoch).alias("best_epoch")
     return predictions.select("path", "class_name", "split", weight, "predicted_class", "confidence", best_epoch)
@@ -214,7 +231,7 @@ def lesion_pretrained_finetune(
     """
     release = read_release(spark, models_dir or data_dir, "image_networks", network_id)
     lesions = _Lesions.of(_class_images(spark, data_dir), F.length("pixels"), seed)
-    network = ConvolutionStack.from_layers(release.layers).with_new_output(len(lesions.classes), seed)
+    network = ConvolutionStack.from_layers(release.layers).with_new_output(max(len(lesions.classes), 1), seed)
     output = JobOutput.create(spark, "lesion_pretrained_finetune", output_dir)
     views = [partial(_tensor_view, part, size) for part in ("train", "val")]
     trained = lesions.train(network, _settings(epochs, augment, batch_size=batch_size, seed=seed), output, views)

@@ -82,7 +82,7 @@ def _train_variants(
 
     def trainer(name: str) -> Trainer:
         start = Network.dense(variants[name].width, ABLATION_LAYERS, BIOPSIES.n_classes, settings.seed)
-        log = progress_dir and TrainingLog.open(f"{progress_dir}/{name}", blocks, start, settings)
+        log = progress_dir and TrainingLog(f"{progress_dir}/{name}", blocks, start, settings)
         return network_trainer(start, itemgetter(name, "label"), None, settings, log)
 
     with blocks.map(prepare) as prepared:

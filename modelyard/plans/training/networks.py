@@ -42,7 +42,7 @@ def mlp_early_stopping(
     with CachedBlocks.shuffled(fitting, "id", split.size() * GARMENTS.width, seed) as blocks:
         scaler = StandardScaler.of(cached_moments(blocks, covariance=False, rows=lambda block: train(block)[0]))
         with blocks.map(with_features(lambda pixels: scaler.apply(pixels).astype(np.float32))) as scaled:
-            log = output_dir and TrainingLog.open(f"{output_dir}/progress", blocks, network, settings)
+            log = output_dir and TrainingLog(f"{output_dir}/progress", blocks, network, settings)
             (trained,) = scaled.fit(network_trainer(network, train, split_view("val"), settings, log))
 
     JobOutput.create(spark, "mlp_early_stopping", output_dir).without("history").write_all(

@@ -15,6 +15,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from modelyard.sources.batches import BatchFolder, read_folders
 from modelyard.sources.filesystem import create_file, read_bytes
@@ -92,6 +93,11 @@ class Snapshot:
             cases.append(f"WHEN {prefix} IN ({', '.join(f'{number}L' for number in own)}) THEN {prefix}")
         return F.expr(f"CASE {' '.join(cases)} END").alias(BUCKET)
 
+    def _typed(self, df: DataFrame, names: Iterable[str]) -> DataFrame:
+        """Some columns in the table's own types, on which a key's hash depends."""
+        fields = StructType.fromDDL(self.table.schema)
+        return df.select(*[F.col(name).cast(fields[name].dataType) for name in names])
+
     def _extents(self, rows: DataFrame, numbers: Iterable[int]) -> dict[int, StoredFile]:
         first = self.table.key[0]
         counted = rows.groupBy(self._bucket(numbers)).agg(F.count("*"), F.min(first), F.max(first))
@@ -114,13 +120,14 @@ class Snapshot:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows of the groups that occur in ``keys``. Only files whose bucket and range they fall in are opened."""
+        keys = self._typed(keys, self._group)
         wanted = self._extents(keys, self.buckets) if any(self.buckets.values()) else {}
         hits = [(file, own) for bucket, own in wanted.items() for file in self.buckets[bucket] if file.overlaps(own)]
         versions = self._versions(file for file, _ in hits)
         if hits:
             low, high = min(own.low for _, own in hits), max(own.high for _, own in hits)
             in_range = F.col(self.table.key[0]).between(low, high)
-            versions = versions.where(in_range).join(keys.select(self._group).distinct(), self._group, "left_semi")
+            versions = versions.where(in_range).join(keys.distinct(), self._group, "left_semi")
         return self._current(versions)
 
     def _children(self, bucket: int, n_rows: int) -> range:
@@ -167,7 +174,7 @@ class Snapshot:
         columns = rows.drop("_removed").columns
         for given, names, is_removal in ((changed, columns, False), (removed, self.table.key, True)):
             if given is not None:
-                marked = given.select(*names, F.lit(is_removal).alias("_removed"))
+                marked = self._typed(given, names).withColumn("_removed", F.lit(is_removal))
                 rows = rows.unionByName(marked, allowMissingColumns=True)
         if changed is not None or removed is not None:
             rows = rows.withColumn("_version", F.lit(self.version + 1).cast("bigint")).persist()

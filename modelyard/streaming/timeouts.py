@@ -31,6 +31,7 @@ from modelyard.streaming.files import output_of, start_writing
 
 # Times are microseconds since 1970; watermarks and timers count whole milliseconds.
 MICROS_PER_MILLI = 1_000
+NO_END = -1
 PIECE = (*EPISODE, "piece")
 _PIECE_FIELDS = (
     "run_id bigint, episode bigint, piece bigint, due bigint, is_live boolean, is_whole boolean, end_step int, "
@@ -51,13 +52,14 @@ def _notices(before: np.ndarray, steps: np.ndarray, watermark: int) -> dict[str,
     is_whole = np.logical_or.reduceat(follows_all_earlier & steps["ends"], starts)
     due = np.maximum.reduceat(steps["due"], starts)
     is_live = ~is_whole & (due // MICROS_PER_MILLI > watermark)
+    first_end = np.fmin.reduceat(np.where(steps["ends"] & (steps["step"] >= 0), steps["step"], np.nan), starts)
     held = np.searchsorted(before["episode"], episodes, "right") - np.searchsorted(before["episode"], episodes)
     return {
         "episode": episodes,
         "due": due,
         "is_live": is_live,
         "is_whole": is_whole,
-        "end_step": np.fmin.reduceat(np.where(steps["ends"] & (steps["step"] >= 0), steps["step"], np.nan), starts),
+        "end_step": np.nan_to_num(first_end, nan=NO_END).astype(int),
         "has_end": np.logical_or.reduceat(steps["ends"], starts),
         "held_before": held,
         "held_after": sizes * is_live,
@@ -103,9 +105,10 @@ def _piece_notices(log: DataFrame, timeout: int, piece_steps: int) -> DataFrame:
     timeless = steps.select("run_id", *_STEP.names, twins).withWatermark("tick", "0 seconds").where(F.isnull("tick"))
     entry = {"entry": block_of("episode", EPISODES_PER_ENTRY), "piece": block_of("step", piece_steps)}
     groups, watch = timeless.withColumns(entry).groupBy("run_id", *entry), partial(_watch, piece_steps)
-    return groups.applyInPandasWithState(
+    notices = groups.applyInPandasWithState(
         watch, NOTICE_SCHEMA, "steps binary", "append", GroupStateTimeout.EventTimeTimeout
     )
+    return notices.withColumn("end_step", F.nullif("end_step", F.lit(NO_END)))
 
 
 def _merged_pieces(archived: DataFrame, notices: DataFrame) -> DataFrame:

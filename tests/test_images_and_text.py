@@ -191,6 +191,12 @@ def test_rare_classes_weigh_as_much_as_common_ones(spark, medium_tables, output_
     assert min(line["val_loss"] for line in history) == pytest.approx(weighted, abs=1e-5)
 
 
+def test_a_single_image_leaves_nothing_to_train_on(spark, tmp_path):
+    image = {"path": "mole/a", "height": 1, "width": 1, "channels": 1, "pixels": b"x"}
+    (row,) = lesion_imbalanced_training(spark, write_table(tmp_path, "lesion_images", [image])).collect()
+    assert tuple(row) == ("mole/a", "mole", "test", 0.0, "mole", 1.0, 50)
+
+
 def test_a_run_stopped_at_epoch_20_resumes_to_the_unbroken_result(spark, awkward_tables, tmp_path):
     stopped, unbroken = str(tmp_path / "stopped"), str(tmp_path / "unbroken")
     lesion_imbalanced_training(spark, awkward_tables, stopped, epochs=20)

@@ -66,7 +66,7 @@ def test_a_lookup_opens_only_the_files_whose_range_it_meets(spark, folder):
     assert COUNTS.at(folder).lookup(spark.range(9)).isEmpty() and COUNTS.at(folder).read().isEmpty()
     for first in (0, 100, 200):
         commit(COUNTS, folder, [(key, 1) for key in range(first, first + 100)])
-    among, beyond = (COUNTS.at(folder).lookup(spark.range(*ids)) for ids in ((120, 130), (300, 900)))
+    among, beyond = map(COUNTS.at(folder).lookup, [spark.range(120, 130).selectExpr("int(id)"), spark.range(300, 900)])
     assert (len(among.inputFiles()), among.count()) == (1, 10)
     assert (len(beyond.inputFiles()), beyond.count()) == (0, 0)
 

@@ -214,11 +214,11 @@ def test_history_and_best_weights_survive_a_failure(spark, quadrants, output_dir
 
     with blocks_of(spark, *quadrants) as blocks:
         (expected,) = blocks.fit(network_trainer(start, all_rows, all_rows, replace(settings, epochs=3)))
-        log = TrainingLog.open(output_dir, blocks, start, settings)
+        log = TrainingLog(output_dir, blocks, start, settings, every=1)
         with pytest.raises(OSError):
             blocks.fit(interrupted(network_trainer(start, all_rows, all_rows, settings, log)))
     assert written(output_dir, "history") == [epoch._asdict() for epoch in expected.history]
-    best = log.after(settings.best_epoch(log.history())).network
+    *_, best = log.restore()
     np.testing.assert_array_equal(best.parameters, expected.best.parameters)
 
 
