@@ -1,5 +1,6 @@
 """Numeric work on a table in blocks of rows: Spark partitions and combines, NumPy does the arithmetic in each task."""
 
+import gc
 import math
 import pickle
 import zlib
@@ -29,6 +30,7 @@ MIN_CELLS_PER_TASK = 250_000
 MAX_CELLS_PER_TASK = 16_000_000
 SMALL_TABLE_TASKS = 8
 ROWS_PER_BLOCK = 10_000
+MAX_COLLECTED_OBJECTS = 15_000
 
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -93,6 +95,22 @@ def merged(items: Iterable[T], merge: Callable[[T, T], T]) -> list[T]:
     return [reduce(merge, items, first) for first in items]
 
 
+def settle_worker() -> None:
+    """Take the modules that a Python worker has loaded out of its garbage collections.
+
+    Spark runs a full collection after every task, and looking through NumPy and pandas takes as long as a short pass.
+    """
+    if len(gc.get_objects()) > MAX_COLLECTED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
+def summaries(summarize: Callable[[Block], T], blocks: Iterable[Block]) -> Iterator[T]:
+    """One task's part of a pass."""
+    settle_worker()
+    return map(summarize, blocks)
+
+
 def _checksum(block: Block) -> int:
     columns = (repr(own.tolist()).encode() if own.dtype == object else own.tobytes() for own in block.values())
     return reduce(lambda checksum, content: zlib.crc32(content, checksum), columns, 0)
@@ -295,7 +313,7 @@ class CachedBlocks(Blocks):
 
     def reduce(self, summarize: Callable[[Block], T], merge: Callable[[T, T], T] = add) -> T | None:
         """One pass: merge the summaries of all blocks; ``None`` without rows."""
-        return merge_in_tree(self.rdd.map(summarize), merge)
+        return merge_in_tree(self.rdd.mapPartitions(partial(summaries, summarize)), merge)
 
     def release(self) -> None:
         """Drop the cached blocks."""
