@@ -22,7 +22,7 @@ from modelyard.operators.blocks import to_numpy, to_table
 from modelyard.operators.ordering import with_running_totals
 from modelyard.session import shuffle_width
 from modelyard.sources.small import arrow_schema
-from modelyard.sources.workspace import materialize
+from modelyard.sources.workspace import Succession, materialize
 
 SEGMENT_STEPS = 1_000_000
 SEGMENT = ("run_id", "segment")
@@ -126,12 +126,12 @@ def _replayed(started: DataFrame, learner: _Learner) -> DataFrame:
 
 def _tables_of_long_runs(segments: DataFrame, learner: _Learner) -> DataFrame:
     """The steps are packed once and stay cached where they are; each pass sends them only their starting tables."""
-    packed = _packed(segments).persist()
+    packed, versions = _packed(segments).persist(), Succession("effects")
     try:
         effects = _replayed(packed.withColumn("starts", F.create_map().cast("map<int, array<double>>")), learner)
         while True:
             by_state = effects.groupBy("run_id", "state")
-            chained = materialize(by_state.applyInArrow(lambda own: learner.chain(own), CHAIN_SCHEMA), "effects")
+            chained = versions.materialize(by_state.applyInArrow(lambda own: learner.chain(own), CHAIN_SCHEMA))
             stale = chained.where("is_stale").select(*SEGMENT).distinct()
             if stale.isEmpty():
                 final = F.max_by("q", "segment").alias("q"), F.sum("n_updates").alias("n_updates")
