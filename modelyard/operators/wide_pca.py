@@ -6,6 +6,7 @@ work out their part of it, and reducers add these up by ranges of features. Noth
 """
 
 import logging
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -101,10 +102,12 @@ def _times_scatter(rows_of: RowsOf, shared: Broadcast, n_ranges: int, block: Blo
 
 def _times_covariance(blocks: CachedBlocks, rows_of: RowsOf, moments: Moments, basis: np.ndarray) -> np.ndarray:
     shared = blocks.spark.sparkContext.broadcast((moments.mean, basis.astype(np.float32)))
-    n_ranges = range_count(blocks.n_tasks, basis.nbytes // 2, limit=len(basis))
+    # Every task sends as much as the basis holds, so it is given about twice that in rows.
+    n_tasks = min(blocks.n_tasks, max(2, math.ceil(moments.n / (2 * basis.shape[1]))))
+    n_ranges = range_count(n_tasks, basis.nbytes // 2, limit=len(basis))
     try:
         with RangeSums(n_ranges) as sums:
-            sums.add_pass(blocks.rdd, partial(_times_scatter, rows_of, shared, n_ranges))
+            sums.add_pass(blocks.rdd.coalesce(n_tasks), partial(_times_scatter, rows_of, shared, n_ranges))
             return np.concatenate(sums.finish(lambda _, passes: passes[0]), dtype=float) / (moments.n - 1)
     finally:
         shared.destroy()
@@ -115,6 +118,18 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
     return columns @ np.linalg.inv(np.linalg.cholesky(columns.T @ columns)).T
 
 
+def _turn_to_principal(axes: np.ndarray, mapped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turn the axes, in place, to the principal ones within their span, given what the covariance maps them to.
+
+    Returns their descending variances, and in the place of ``mapped`` how far each is from being mapped onto itself.
+    """
+    values, rotation = (own[..., ::-1].copy() for own in np.linalg.eigh(axes.T @ mapped))
+    for rows in row_chunks(*axes.shape):
+        axes[rows] = axes[rows] @ rotation
+        mapped[rows] = mapped[rows] @ rotation - axes[rows] * values
+    return np.maximum(values, 0.0), mapped
+
+
 def fit_wide_components(
     blocks: CachedBlocks,
     rows_of: RowsOf,
@@ -138,18 +153,18 @@ def fit_wide_components(
     if width * n_directions > MAX_BASIS_VALUES:
         raise TooLargeError(f"a basis of more than {MAX_BASIS_VALUES:,} values; ask for fewer components")
 
-    directions = np.random.default_rng(abs(seed)).standard_normal((width, n_directions))
+    axes = np.random.default_rng(abs(seed)).standard_normal((width, n_directions))
     for number in range(1, max_passes + 1):
-        basis = _orthonormal(directions)
-        mapped = _times_covariance(blocks, rows_of, moments, basis)
-        values, rotation = (own[..., ::-1] for own in np.linalg.eigh(basis.T @ mapped))
-        axes, variances = basis @ rotation.copy(), np.maximum(values, 0.0)
-        misses, floor = mapped @ rotation.copy() - axes * values, NOISE_FLOOR * variances[0]
+        axes = _orthonormal(axes)
+        variances, misses = _turn_to_principal(axes, _times_covariance(blocks, rows_of, moments, axes))
+        floor = NOISE_FLOOR * variances[0]
         if (np.linalg.norm(misses[:, :count], axis=0) <= tolerance * variances[:count] + floor).all():
             logger.info("the components settled in %d passes", number)
             break
-        # This spans what the axes are mapped to, but stays independent where they are mapped to nothing.
-        directions = axes + misses / (variances + floor)
+        if number < max_passes:
+            # The axes then span what they are mapped to, but stay independent where they are mapped to nothing.
+            axes += np.divide(misses, variances + floor, out=misses)
+        del misses
     else:
         logger.warning("the components had not settled after %d passes", max_passes)
     axes = axes[:, :count].T
