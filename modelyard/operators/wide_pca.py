@@ -16,11 +16,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.functions.columns import DEFAULT_SEED
-from modelyard.operators.blocks import Block, CachedBlocks, to_numpy, to_table
+from modelyard.operators.blocks import Block, CachedBlocks, map_blocks, to_numpy
 from modelyard.operators.distances import row_chunks
 from modelyard.operators.moments import Moments
 from modelyard.operators.passes import RangeSums, range_count
-from modelyard.sources.small import TooLargeError, arrow_schema, local_table
+from modelyard.sources.small import TooLargeError, local_table
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +31,9 @@ MIN_EXTRA_DIRECTIONS = 16
 # The basis goes to every task. At this size it takes 256 MiB there.
 MAX_BASIS_VALUES = 2**26
 VALUES_PER_CHUNK = 2**22
+VALUES_PER_FILE = 2**20
+# The basis is kept in single precision, and this many of its values at a time are widened for arithmetic.
+VALUES_PER_STRIP = 2**17
 ROWS_PER_PROJECTION = 32
 # Products are in single precision, so variances below this share of the largest are rounding.
 NOISE_FLOOR = 5e-7
@@ -70,10 +73,18 @@ class WideComponents:
         return local_table(spark, zip(numbers, self.variances, ratios, ratios.cumsum()), VARIANCE_SCHEMA)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per axis, after a row 0 with the mean and the total variance."""
-        variances, vectors = np.append(self.total_variance, self.variances), np.vstack([self.mean, self.axes])
-        table = to_table(arrow_schema(COMPONENTS_SCHEMA), np.arange(len(vectors)), variances, vectors)
-        return spark.createDataFrame(table)
+        """One row per axis, after a row 0 with the mean and the total variance.
+
+        Tasks make the rows from a broadcast. As a local table they would be copied with every step of planning.
+        """
+        shared = spark.sparkContext.broadcast([self.mean, *self.axes])
+        variances = np.append(self.total_variance, self.variances)
+
+        def columns(numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+            return numbers, variances[numbers], np.array([shared.value[number] for number in numbers])
+
+        numbers = spark.range(len(variances), numPartitions=math.ceil(self.axes.size / VALUES_PER_FILE))
+        return map_blocks(numbers, [], ["id"], columns, COMPONENTS_SCHEMA)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "WideComponents":
@@ -100,22 +111,33 @@ def _times_scatter(rows_of: RowsOf, shared: Broadcast, n_ranges: int, block: Blo
     return np.array_split(product, n_ranges)
 
 
+def _divided(divisor: int, number: int, passes: list[np.ndarray]) -> np.ndarray:
+    return passes[0] / np.float32(divisor)
+
+
 def _times_covariance(blocks: CachedBlocks, rows_of: RowsOf, moments: Moments, basis: np.ndarray) -> np.ndarray:
-    shared = blocks.spark.sparkContext.broadcast((moments.mean, basis.astype(np.float32)))
+    shared = blocks.spark.sparkContext.broadcast((moments.mean, basis))
     # Every task sends as much as the basis holds, so it is given about twice that in rows.
     n_tasks = min(blocks.n_tasks, max(2, math.ceil(moments.n / (2 * basis.shape[1]))))
-    n_ranges = range_count(n_tasks, basis.nbytes // 2, limit=len(basis))
+    n_ranges = range_count(n_tasks, basis.nbytes, limit=len(basis))
     try:
         with RangeSums(n_ranges) as sums:
             sums.add_pass(blocks.rdd.coalesce(n_tasks), partial(_times_scatter, rows_of, shared, n_ranges))
-            return np.concatenate(sums.finish(lambda _, passes: passes[0]), dtype=float) / (moments.n - 1)
+            return np.concatenate(sums.finish(partial(_divided, moments.n - 1)))
     finally:
         shared.destroy()
 
 
-def _orthonormal(columns: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of columns that are far from dependent, through their small matrix of dot products."""
-    return columns @ np.linalg.inv(np.linalg.cholesky(columns.T @ columns)).T
+def _dot_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Every column of ``left`` times every column of ``right``, in double precision."""
+    return sum(left[rows].T.astype(float) @ right[rows] for rows in row_chunks(*left.shape, VALUES_PER_STRIP))
+
+
+def _make_orthonormal(columns: np.ndarray) -> None:
+    """Straighten columns that are far from dependent, in place, through their small matrix of dot products."""
+    mixing = np.linalg.inv(np.linalg.cholesky(_dot_products(columns, columns))).T
+    for rows in row_chunks(*columns.shape, VALUES_PER_STRIP):
+        columns[rows] = columns[rows] @ mixing
 
 
 def _turn_to_principal(axes: np.ndarray, mapped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,8 +145,8 @@ def _turn_to_principal(axes: np.ndarray, mapped: np.ndarray) -> tuple[np.ndarray
 
     Returns their descending variances, and in the place of ``mapped`` how far each is from being mapped onto itself.
     """
-    values, rotation = (own[..., ::-1].copy() for own in np.linalg.eigh(axes.T @ mapped))
-    for rows in row_chunks(*axes.shape):
+    values, rotation = (own[..., ::-1].copy() for own in np.linalg.eigh(_dot_products(axes, mapped)))
+    for rows in row_chunks(*axes.shape, VALUES_PER_STRIP):
         axes[rows] = axes[rows] @ rotation
         mapped[rows] = mapped[rows] @ rotation - axes[rows] * values
     return np.maximum(values, 0.0), mapped
@@ -153,12 +175,13 @@ def fit_wide_components(
     if width * n_directions > MAX_BASIS_VALUES:
         raise TooLargeError(f"a basis of more than {MAX_BASIS_VALUES:,} values; ask for fewer components")
 
-    axes = np.random.default_rng(abs(seed)).standard_normal((width, n_directions))
+    axes = np.random.default_rng(abs(seed)).standard_normal((width, n_directions), np.float32)
     for number in range(1, max_passes + 1):
-        axes = _orthonormal(axes)
+        _make_orthonormal(axes)
         variances, misses = _turn_to_principal(axes, _times_covariance(blocks, rows_of, moments, axes))
         floor = NOISE_FLOOR * variances[0]
-        if (np.linalg.norm(misses[:, :count], axis=0) <= tolerance * variances[:count] + floor).all():
+        lengths = np.sqrt(np.einsum("ij,ij->j", misses, misses, dtype=float))
+        if (lengths <= tolerance * variances + floor)[:count].all():
             logger.info("the components settled in %d passes", number)
             break
         if number < max_passes:
@@ -167,7 +190,8 @@ def fit_wide_components(
         del misses
     else:
         logger.warning("the components had not settled after %d passes", max_passes)
-    axes = axes[:, :count].T
-    signs = np.sign(axes[np.arange(count), np.abs(axes).argmax(axis=1)])
-    total = float(np.square(moments.std(ddof=1)).sum())
-    return WideComponents(moments.mean, np.ascontiguousarray(axes * signs[:, None]), variances[:count], total)
+    axes = axes[:, :count].T.astype(float, order="C")
+    _make_orthonormal(axes.T)
+    for axis in axes:
+        axis *= np.sign(axis[np.abs(axis).argmax()])
+    return WideComponents(moments.mean, axes, variances[:count], float(np.square(moments.std(ddof=1)).sum()))
