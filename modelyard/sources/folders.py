@@ -4,8 +4,10 @@ Spark's own file sources skip names that start with an underscore, as many camer
 """
 
 import hashlib
+import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
@@ -22,6 +24,7 @@ ALIAS = re.compile(r"%[0-9a-f]{64}")
 REFUSED_CHARACTERS = frozenset("\x00:")
 STRAY_FOLDER = ".stray"
 BYTES_PER_BATCH = 32 * 1024 * 1024
+NAMES_PER_BATCH = 10_000
 ENTRIES = "path string, location string"
 
 
@@ -40,19 +43,33 @@ def _read(system: arrow_fs.FileSystem, location: str) -> bytes:
         return stream.read()
 
 
+def _names(system: arrow_fs.FileSystem, folder: str, want_files: bool) -> Iterator[str]:
+    """The names of a folder's files, or else of its subfolders. Only a mounted file system gives them one by one."""
+    if isinstance(system, arrow_fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (entry.name for entry in entries if (entry.is_file() if want_files else entry.is_dir()))
+    else:
+        kind = arrow_fs.FileType.File if want_files else arrow_fs.FileType.Directory
+        yield from (own.base_name for own in system.get_file_info(arrow_fs.FileSelector(folder)) if own.type == kind)
+
+
+def visible_entries(system: arrow_fs.FileSystem, folder: str, want_files: bool) -> Iterator[tuple[str, str]]:
+    """The true name and the location of each file, or else subfolder, that is not hidden."""
+    for name in _names(system, folder, want_files):
+        if not name.startswith("."):
+            note = f"{folder}/.{name}"
+            has_note = ALIAS.fullmatch(name) and system.get_file_info(note).is_file
+            yield _read(system, note).decode() if has_note else name, f"{folder}/{name}"
+
+
 def _children(folders: DataFrame, system: arrow_fs.FileSystem, want_files: bool) -> DataFrame:
     """The visible files, or else the visible subfolders, of each folder. A folder's ``path`` ends with a slash."""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind, ending = (arrow_fs.FileType.File, "") if want_files else (arrow_fs.FileType.Directory, "/")
+        ending = "" if want_files else "/"
         for folder in (folder for batch in batches for folder in batch.to_pylist()):
-            listing = system.get_file_info(arrow_fs.FileSelector(folder["location"]))
-            entries, found = {entry.base_name: entry for entry in listing}, {}
-            for name, entry in entries.items():
-                if entry.type == kind and not name.startswith("."):
-                    note = ALIAS.fullmatch(name) and entries.get(f".{name}")
-                    found[folder["path"] + (_read(system, note.path).decode() if note else name) + ending] = entry.path
-            if found:
+            entries = visible_entries(system, folder["location"], want_files)
+            while found := {folder["path"] + name + ending: own for name, own in islice(entries, NAMES_PER_BATCH)}:
                 yield pa.record_batch({"path": list(found), "location": list(found.values())})
 
     return folders.mapInArrow(list_folders, ENTRIES).repartition(shuffle_width(folders.sparkSession), "path")
@@ -61,7 +78,8 @@ def _children(folders: DataFrame, system: arrow_fs.FileSystem, want_files: bool)
 def read_class_folders(spark: SparkSession, root: str) -> DataFrame:
     """Every file in ``root/<class>/`` as ``(path, class_name, n_bytes, content)``, with relative paths.
 
-    Only names that start with a dot are skipped. One task lists a class, and all tasks share reading its files.
+    Only names that start with a dot are skipped. One task lists a class and hands its names on in batches, and all
+    tasks share reading the files. An object store's listing of a class has to fit in that task's memory.
     """
     system, base = open_with_arrow(spark, root)
 
