@@ -7,6 +7,7 @@ import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from functools import partial, reduce
+from operator import itemgetter
 from typing import Any, Self, TypeVar
 
 import numpy as np
@@ -124,6 +125,29 @@ def merge_in_tree(partials: RDD, merge: Callable[[T, T], T]) -> T | None:
     return result[0] if result else None
 
 
+def _merged_by_task(merge: Callable[[T, T], T], task: int, items: Iterable[T]) -> list[tuple[int, T]]:
+    return [(task, item) for item in merged(items, merge)]
+
+
+def _in_task_order(numbered: Iterable[tuple[int, T]]) -> Iterator[T]:
+    return (item for _, item in sorted(numbered, key=itemgetter(0)))
+
+
+def merge_in_order(partials: RDD, merge: Callable[[T, T], T]) -> T | None:
+    """Like ``merge_in_tree``, but by task number and not by arrival, so that floats round alike in every run.
+
+    In return each merging task holds up to ``MERGE_FAN_IN`` results at once.
+    """
+    n_tasks = max(partials.getNumPartitions(), 2)
+    fan_in = math.ceil(n_tasks ** (1 / math.ceil(math.log(n_tasks, MERGE_FAN_IN))))
+    while True:
+        numbered = partials.mapPartitionsWithIndex(partial(_merged_by_task, merge))
+        if n_tasks <= fan_in:
+            return next(iter(merged(_in_task_order(numbered.collect()), merge)), None)
+        n_tasks = math.ceil(n_tasks / fan_in)
+        partials = numbered.partitionBy(n_tasks, lambda task: task // fan_in).mapPartitions(_in_task_order)
+
+
 def _as_block(batch: pa.RecordBatch) -> Block:
     return {name: to_numpy(batch[name]) for name in batch.schema.names}
 
@@ -313,7 +337,7 @@ class CachedBlocks(Blocks):
 
     def reduce(self, summarize: Callable[[Block], T], merge: Callable[[T, T], T] = add) -> T | None:
         """One pass: merge the summaries of all blocks; ``None`` without rows."""
-        return merge_in_tree(self.rdd.mapPartitions(partial(summaries, summarize)), merge)
+        return merge_in_order(self.rdd.mapPartitions(partial(summaries, summarize)), merge)
 
     def release(self) -> None:
         """Drop the cached blocks."""
