@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from modelyard.models.base import all_rows, predict, predict_each, with_features
 from modelyard.models.boosting import BoostedTrees, BoostingSettings, fit_boosting
+from modelyard.models.finished import FinishedFits
 from modelyard.models.linear import MAX_ITERATIONS, LinearModel, logistic_trainer
 from modelyard.models.trees import DecisionTree
 from modelyard.operators.blocks import CachedBlocks
@@ -59,10 +60,22 @@ def _feature_names(width: int) -> list[str]:
     return list(map(str, range(width)))
 
 
-def _fit_logistic(blocks: CachedBlocks, dataset: VectorDataset, penalties: Sequence[float]) -> list[LinearModel]:
+def _fit_tree(train: DataFrame, dataset: VectorDataset, depth: int, seed: int, finished: FinishedFits) -> DecisionTree:
+    names = _feature_names(dataset.width)
+
+    def fit() -> DecisionTreeClassificationModel:
+        return DecisionTree.fit(train, names, dataset.n_classes, depth, seed).model
+
+    return DecisionTree(finished.mllib(f"tree-{depth}", DecisionTreeClassificationModel, fit), names)
+
+
+def _fit_logistic(
+    blocks: CachedBlocks, dataset: VectorDataset, penalties: Sequence[float], finished: FinishedFits
+) -> list[LinearModel]:
     """Fit on standardised features in shared passes, and fold the scaling into the weights."""
     scaler = StandardScaler.of(cached_moments(blocks, covariance=False))
-    trainers = [logistic_trainer(all_rows, dataset.width, dataset.n_classes, c, MAX_ITERATIONS) for c in penalties]
+    newton = partial(logistic_trainer, all_rows, dataset.width, dataset.n_classes, max_iter=MAX_ITERATIONS)
+    trainers = [finished.linear_trainer(f"logistic-{float(c)}", newton(c)) for c in penalties]
     with blocks.map(with_features(scaler.apply)) as scaled:
         models = [replace(model, weights=model.weights / scaler.scale) for model in scaled.fit(*trainers)]
     return [replace(model, bias=model.bias - model.weights @ scaler.mean) for model in models]
@@ -80,16 +93,17 @@ def fit_candidates(
 ) -> list[Candidate]:
     """Fit all candidates side by side on ``(id, features, label)`` rows, and return them in the order given.
 
-    The boosted ones store their stages below ``progress_dir``, by rate, and resume from there.
+    Below ``progress_dir`` the boosted ones store their stages and the others their finished models. A later call goes
+    on from there, so a wider grid costs only its new candidates.
     """
-    names, n_classes = _feature_names(dataset.width), dataset.n_classes
+    finished = FinishedFits.open(progress_dir and f"{progress_dir}/finished", train, seed=seed)
     folders = [progress_dir and f"{progress_dir}/rate-{settings.rate}" for settings in boostings]
     with CachedBlocks.shuffled(train, "id", n_rows * dataset.width, seed) as blocks:
         linear, *others = in_parallel(
             train.sparkSession,
-            partial(_fit_logistic, blocks, dataset, penalties),
-            *[partial(DecisionTree.fit, train, names, n_classes, depth, seed) for depth in depths],
-            *[partial(fit_boosting, blocks, all_rows, n_classes, *own) for own in zip(boostings, folders)],
+            partial(_fit_logistic, blocks, dataset, penalties, finished),
+            *[partial(_fit_tree, train, dataset, depth, seed, finished) for depth in depths],
+            *[partial(fit_boosting, blocks, all_rows, dataset.n_classes, *own) for own in zip(boostings, folders)],
         )
     families = {"logistic": penalties, "tree": depths, "boosting": [settings.rate for settings in boostings]}
     described = [(family, float(setting)) for family, settings in families.items() for setting in settings]

@@ -40,7 +40,8 @@ def biopsy_model_tuning(
 
     The gap between a row's train and validation accuracy shows overfitting; ties keep the order of the parameters.
     Writes the ``ranking``, the ``winner`` for ``Candidate.load``, and its test ``predictions`` and ``confusion``.
-    A given ``output_dir`` also keeps the boosting ``progress``, from which an interrupted fit goes on.
+    A given ``output_dir`` also keeps every candidate's ``progress``, from which an interrupted search, or one over
+    more settings, goes on.
     """
     if not (penalties or depths or rates):
         raise ValueError("there are no settings to choose from")
@@ -56,7 +57,8 @@ def biopsy_model_tuning(
     shares = {(row.model, row.split): row.accuracy for row in scored.collect()}
     ranking = sorted(range(len(candidates)), key=lambda number: -shares.get((number, "val"), 0))
 
-    output, winner = JobOutput.create(spark, "biopsy_model_tuning", output_dir), candidates[ranking[0]]
+    output = JobOutput.create(spark, "biopsy_model_tuning", output_dir).without("predictions")
+    winner = candidates[ranking[0]]
     tested = output.write("predictions", winner.predict(rows.where(part == "test"), ["id", "split", "label"]))
     shares[ranking[0], "test"], *_ = in_parallel(
         spark,
@@ -95,7 +97,7 @@ def biopsy_prediction_explanations(
         model = fit_boosting(train, all_rows, BIOPSIES.n_classes, settings, output_dir and f"{output_dir}/progress")
         explainer = Explainer.of(model, train)
 
-    output = JobOutput.create(spark, "biopsy_prediction_explanations", output_dir)
+    output = JobOutput.create(spark, "biopsy_prediction_explanations", output_dir).without("explanations", "model")
     tables = {"explanations": explainer.explain(rows, ["sample_id", "split"]), "model": explainer.to_table(spark)}
     explained = output.write_all(**tables)["explanations"]
     means = sorted(explained.select(F.posexplode("contributions")).groupBy("pos").agg(F.avg(F.abs("col"))).collect())

@@ -99,10 +99,10 @@ class JobOutput:
         """Store one table and return it as read back."""
         return store(df, self.path(name), partition_by, options)
 
-    def without(self, name: str) -> "JobOutput":
-        """This folder, or if an earlier run began the table ``name`` in it, the first ``rerun-<n>`` still without."""
+    def without(self, *names: str) -> "JobOutput":
+        """This folder, or if an earlier run began one of these tables in it, the first ``rerun-<n>`` still without."""
         folders = (f"{self.root}/rerun-{number}" if number else self.root for number in count())
-        return JobOutput(self.spark, next(own for own in folders if name not in list_names(self.spark, own)))
+        return JobOutput(self.spark, next(own for own in folders if not set(names) & set(list_names(self.spark, own))))
 
     def write_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Store several tables side by side. Give a function for a table that takes Spark jobs to define."""
