@@ -3,10 +3,15 @@
 Unit vectors are rotated so that their principal axes come first. The product of two is then what their leading
 coordinates have accumulated, plus at most the product of the lengths of their suffixes (Cauchy-Schwarz). A pair is
 given up as soon as that bound falls short, and a block of pairs as soon as all its pairs are.
+
+No such bound helps within a crowd of near copies, whose pairs all link. There the triangle inequality does: vectors
+within half the threshold's angle of one centre link to each other, and are counted without being compared.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +20,9 @@ STEP = 16
 BLOCK_ROWS = 512
 # Bounds are in single precision, and are granted this much for each coordinate that has gone into them.
 BOUND_SLACK = 2.0**-21
+CROWD_PROBES = 128
+# A crowd ends this far inside its exact limit, so that rounding never decides a pair in it.
+CROWD_SLACK = 1e-9
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -67,11 +75,41 @@ def surviving(left: Tile, right: Tile, rows: np.ndarray, columns: np.ndarray, th
     return rows, columns
 
 
-def linked_blocks(left: Tile, right: Tile, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows of ``left``, rows of ``right``, and which of their pairs link. A tile meets each of its own pairs once."""
-    for top in range(0, len(left.units), BLOCK_ROWS):
-        for start in range(top if left is right else 0, len(right.units), BLOCK_ROWS):
-            block = (np.arange(at, min(at + BLOCK_ROWS, len(tile.units))) for at, tile in ((top, left), (start, right)))
+def in_crowd(units: np.ndarray, threshold: float) -> np.ndarray:
+    """Which unit vectors lie so close to their densest spot that any two of them link.
+
+    A few probes choose the spot. A poor choice only leaves more pairs to be compared.
+    """
+    probes = units[:: math.ceil(len(units) / CROWD_PROBES)]
+    is_near = probes @ probes.T >= threshold
+    centre = probes[is_near[is_near.sum(axis=1).argmax()]].sum(axis=0)
+    return units @ centre > (math.sqrt((1 + threshold) / 2) + CROWD_SLACK) * np.linalg.norm(centre)
+
+
+def spanning_links(is_link: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of some of a block's links, which connect whatever all of them connect.
+
+    Each row and column keeps its first link. Those lead to a hub row, and other links matter only between hubs.
+    """
+    first_column, first_row = is_link.argmax(axis=1), is_link.argmax(axis=0)
+    hubs = first_row[first_column]
+    is_needed = hubs[:, None] != hubs[first_row]
+    is_needed[np.arange(len(first_column)), first_column] = is_needed[first_row, np.arange(len(first_row))] = True
+    return np.divmod(np.flatnonzero(is_needed & is_link), len(first_row))
+
+
+def linked_blocks(
+    left: Tile, right: Tile, threshold: float, settled: tuple[int, int] = (0, 0)
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of ``left``, rows of ``right``, and which of their pairs link. A tile meets each of its own pairs once.
+
+    The pairs between the first ``settled`` rows of either tile are left out.
+    """
+    tops = [*range(0, settled[0], BLOCK_ROWS), *range(settled[0], len(left.units), BLOCK_ROWS), len(left.units)]
+    for top, bottom in pairwise(tops):
+        first = settled[1] if top < settled[0] else top if left is right else 0
+        for start in range(first, len(right.units), BLOCK_ROWS):
+            block = np.arange(top, bottom), np.arange(start, min(start + BLOCK_ROWS, len(right.units)))
             rows, columns = surviving(left, right, *block, threshold)
             if len(rows):
                 links = left.units[rows] @ right.units[columns].T >= threshold

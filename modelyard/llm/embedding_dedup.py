@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import all_finite
 from modelyard.llm.components import MAX_TASK_LINKS, connected_components, contract
-from modelyard.llm.cosine_tiles import STEP, PrincipalOrder, linked_blocks, unit_vectors
+from modelyard.llm.cosine_tiles import STEP, PrincipalOrder, in_crowd, linked_blocks, spanning_links, unit_vectors
 from modelyard.llm.ragged import Ragged, offsets_of, ranges, records_of
 from modelyard.llm.tasks import sliced, sliced_udf
 from modelyard.operators.blocks import reduce_blocks, to_arrow, to_numpy, to_table
@@ -143,13 +143,21 @@ def _compare(order: PrincipalOrder, threshold: float, schema: pa.Schema, rows: p
 
     def links() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for length in np.unique(lengths):
-            sides = [np.flatnonzero((lengths == length) & (tiles == tile)) for tile in np.unique(tiles)]
+            own = np.flatnonzero(lengths == length)
+            is_close = in_crowd(unit_vectors(vectors.take(own).values.reshape(-1, length)), threshold)
+            crowd, crowd_first = own[is_close], np.append(own[is_close], own[~is_close])
+            sides, close = ([some[tiles[some] == tile] for tile in np.unique(tiles)] for some in (crowd_first, crowd))
+            for members, partners in zip(close, reversed(close)):
+                n_links[members] += copies[partners].sum() - (copies[members] if members is partners else 0)
+            yield nodes[crowd], np.repeat(nodes[crowd[:1]], len(crowd))
+
             prepared = [order.tile(vectors.take(side).padded(max(length, len(order.axes)), 0)) for side in sides]
-            for down, across, is_link in linked_blocks(prepared[0], prepared[-1], threshold):
-                left, right = sides[0][down], sides[-1][across]
-                n_links[left] += is_link @ copies[right]
-                n_links[right] += copies[left] @ is_link
-                yield tuple(nodes[side[ends]] for side, ends in zip((left, right), is_link.nonzero()))
+            settled = len(close[0]), len(close[-1])
+            for down, across, is_link in linked_blocks(prepared[0], prepared[-1], threshold, settled):
+                left, right, weights = sides[0][down], sides[-1][across], is_link.astype(float)
+                n_links[left] += (weights @ copies[right]).astype(np.int64)
+                n_links[right] += (copies[left] @ weights).astype(np.int64)
+                yield tuple(nodes[side[ends]] for side, ends in zip((left, right), spanning_links(is_link)))
 
     stars = pa.table(contract(links()))
     counts = pa.table({"node": nodes[n_links > 0], "n_links": n_links[n_links > 0]})

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from modelyard.llm import jobs
-from modelyard.llm.cosine_tiles import PrincipalOrder, linked_blocks, surviving, unit_vectors
+from modelyard.llm.components import contract
+from modelyard.llm.cosine_tiles import PrincipalOrder, in_crowd, linked_blocks, spanning_links, surviving, unit_vectors
 from modelyard.llm.embedding_dedup import near_duplicate_vectors, plan_tiles
 from modelyard.plans import equivalent_sql
 from modelyard.sources.small import local_table
@@ -45,6 +46,37 @@ def test_unrelated_vectors_are_given_up_before_their_last_coordinates():
     assert [len(own) for own in surviving(left, right, np.arange(300), np.arange(300), 0.95)] == [0, 0]
 
 
+@pytest.mark.parametrize(("width", "noise"), [(2, 0.2), (64, 0.15)])
+def test_all_pairs_of_a_crowd_link_and_none_of_them_is_compared(width, noise):
+    vectors = np.random.default_rng(1).normal(size=(1_500, width))
+    vectors[:700] = 1 + noise * vectors[:700]
+    is_close = in_crowd(unit_vectors(vectors), 0.95)
+    tile, size = PrincipalOrder(np.eye(width)).tile(vectors[np.argsort(~is_close)]), is_close.sum()
+    expected, found = tile.units @ tile.units.T >= 0.95, np.zeros((1_500, 1_500), int)
+    assert size > 350 and expected[:size, :size].all() and not in_crowd(tile.units, 1.0).any()
+    for rows, columns, links in linked_blocks(tile, tile, 0.95, (size, size)):
+        found[np.ix_(rows, columns)] += links
+    expected[:size, :size] = False
+    assert (found == np.triu(expected, 1)).all()
+
+
+@pytest.mark.parametrize("density", [0, 0.01, 0.03, 0.2, 0.9, 1])
+def test_spanning_links_keep_the_components_of_a_block(density):
+    for is_link in np.random.default_rng(2).random((20, 60, 45)) < density:
+        kept = spanning_links(is_link)
+        stars = [contract([(rows, columns + 60)]) for rows, columns in (kept, is_link.nonzero())]
+        assert is_link[kept].all() and stars[0] == stars[1]
+        assert density < 1 or len(kept[0]) == 60 + 45 - 1
+
+
+@pytest.mark.parametrize("tile_rows", [None, 70])
+def test_a_crowd_of_near_copies_with_a_fringe_and_exact_copies(spark, tile_rows):
+    spread = np.linspace(0.01, 0.35, 200)[:, None] * np.random.default_rng(3).normal(size=(200, 40))
+    crowd = np.float32(1 + spread).tolist()
+    rows = list(enumerate([*clustered(150, 40, 12, 0.22), *crowd, *crowd[::9] * 2]))
+    assert bag(near_duplicate_vectors(embeddings(spark, rows), tile_rows=tile_rows)) == plain_groups(rows)
+
+
 def test_tiles_meet_only_if_their_cells_are_close(spark):
     places = [(0, 0.0), (0, 0.1), (0, 0.2), (1, 0.5), (3, 0.9)]
     rows = [(cell, [place, 0.0], node, 1, [1.0]) for node, (cell, place) in enumerate(places)]
