@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import tracemalloc
 from pathlib import Path
 
 import duckdb
@@ -36,6 +37,22 @@ def records(df, *order: str) -> list[dict]:
     return sorted(df.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
 
 
+def peak_bytes(action) -> int:
+    """The most memory that Python and NumPy hold at once for an action."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def shuffle_files(spark) -> set[Path]:
+    """The shuffle files of a local session."""
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
+
+
 def is_number(value) -> bool:
     return value is not None and math.isfinite(value)
 
