@@ -30,7 +30,7 @@ def image_eval_transform(
 ) -> DataFrame:
     """Turn the images into normalised channel-first tensors of one size, and describe each tensor's channels.
 
-    Writes ``tensors`` and sets the other images aside in ``unreadable``.
+    Writes ``tensors``, whose values ``unpack_tensor`` reads, and sets the other images aside in ``unreadable``.
     """
     output = JobOutput.create(spark, "image_eval_transform", output_dir)
     images = read_table(spark, data_dir, "lesion_images", spread=True)

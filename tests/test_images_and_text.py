@@ -16,7 +16,16 @@ from modelyard.models.base import softmax
 from modelyard.models.convolutions import ConvolutionStack
 from modelyard.models.network import Network
 from modelyard.models.text import TextClassifier
-from modelyard.operators.images import CHANNEL_MEAN, CHANNEL_STD, augment, distort_features, normalize, rotate
+from modelyard.operators.images import (
+    CHANNEL_MEAN,
+    CHANNEL_STD,
+    augment,
+    distort_features,
+    normalize,
+    resize,
+    rotate,
+    unpack_tensor,
+)
 from modelyard.plans.images.networks import (
     classify_images,
     lesion_imbalanced_training,
@@ -90,11 +99,26 @@ def test_tensors_are_resized_normalised_and_channel_first(spark, awkward_tables,
         found = [row["mean"], row["min_value"], row["max_value"], *row["middle_row"]]
         assert found == pytest.approx([plane.mean(), plane.min(), plane.max(), *plane[SIZE // 2]], abs=1e-5)
     for row in written(output_dir, "tensors"):
-        np.testing.assert_allclose(np.frombuffer(row["tensor"], "<f4"), expected[row["path"]].ravel(), atol=1e-5)
+        np.testing.assert_allclose(unpack_tensor(row["tensor"]), expected[row["path"]], atol=1e-5)
     set_aside = {row["path"] for row in written(output_dir, "unreadable")}
     assert set_aside == {row["path"] for row in read_rows(awkward_tables, "lesion_images")} - set(images)
 
 
+def test_stored_tensors_keep_every_bit_in_a_fraction_of_the_space(spark, tmp_path, output_dir):
+    rng, shapes = np.random.default_rng(0), [(12, 16, 3)] * 20 + [(1, 1, 3), (150, 131, 3)]
+    images = {f"noise/{number}": rng.integers(256, size=shape, dtype=np.uint8) for number, shape in enumerate(shapes)}
+    rows = [
+        dict(zip(("height", "width", "channels"), image.shape), path=path, pixels=image.tobytes())
+        for path, image in images.items()
+    ]
+    image_eval_transform(spark, write_table(tmp_path, "lesion_images", rows), output_dir)
+    n_bytes = sum(file.stat().st_size for file in os.scandir(f"{output_dir}/tensors"))
+    assert n_bytes < len(images) * np.empty((3, 128, 128), np.float32).nbytes / 5
+    tensors = {row["path"]: unpack_tensor(row["tensor"]) for row in written(output_dir, "tensors")}
+    for path, image in images.items():
+        np.testing.assert_array_equal(tensors[path], normalize(resize(image.transpose(2, 0, 1), 128)), strict=True)
+
+
 def test_rotation_is_counter_clockwise():
     planes = np.arange(48, dtype=np.float32).reshape(3, 4, 4)
     np.testing.assert_array_equal(rotate(planes, 90), np.rot90(planes, axes=(1, 2)))
