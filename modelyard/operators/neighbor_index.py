@@ -20,11 +20,13 @@ from modelyard.operators.distances import Metric
 from modelyard.operators.neighbors import (
     COPIES_SCHEMA,
     coarse_cells,
+    first_tiles,
     marked_members,
     merged_graphs,
-    route_to_cells,
+    route_queries,
     rows_per_tile,
     search_cell,
+    searched_tiles,
     tile_copies,
     usable_count,
 )
@@ -82,8 +84,8 @@ class NeighborIndex:
 
     def _visited_members(self, grid: np.ndarray, visited: np.ndarray) -> DataFrame:
         """The members of the visited cells, each once for every part of its cell's queries."""
-        spark, first_tiles = self.members.sparkSession, np.cumsum(grid.prod(axis=0)) - grid.prod(axis=0)
-        plan = local_table(spark, zip(visited, first_tiles[visited], *grid[:, visited]), VISITS_SCHEMA)
+        spark = self.members.sparkSession
+        plan = local_table(spark, zip(visited, first_tiles(grid)[visited], *grid[:, visited]), VISITS_SCHEMA)
         members = self.members.where(f"cell IN ({', '.join(map(str, visited))})").join(F.broadcast(plan), "cell")
         first = F.col("first_tile") + F.pmod("draw", "member_parts") * F.col("query_parts")
         tiles = F.explode(F.sequence(first, first + F.col("query_parts") - 1)).alias("tile")
@@ -101,18 +103,15 @@ class NeighborIndex:
         if (len(example), example.dtype) != (width, self.dtype):
             raise ValueError(f"the index holds {width} values of {self.dtype}, not {len(example)} of {example.dtype}")
 
-        def assign(block: Block) -> Block:
-            near = cells.nearest(block["vector"], cells.probes)
-            return block | {"near": near, "is_member": np.zeros(len(near), bool)}
-
-        with queries.map(assign) as assigned:
+        with queries.map(lambda block: block | {"near": cells.nearest(block["vector"], cells.probes)}) as assigned:
             visits = assigned.reduce(lambda block: np.bincount(block["near"].ravel(), minlength=len(cells.centres)))
             grid = np.stack([self.sizes, visits]) // rows_per_tile(width) + 1
             members = self._visited_members(grid, np.flatnonzero(visits))
-            copies = assigned.to_frame(partial(route_to_cells, grid), COPIES_SCHEMA).unionByName(members)
+            copies = assigned.to_frame(partial(route_queries, grid), COPIES_SCHEMA).unionByName(members)
             search = partial(search_cell, cells.metric, self.k, math.sqrt(self.recall), skip_own=False)
             n_tiles, n_candidates = int(grid[0] @ grid[1]), int(visits @ grid[0]) * self.k
-            return merged_graphs(copies, self.dtype, search, [cells.metric], n_tiles, n_candidates).drop("metric")
+            lists = searched_tiles(copies, self.dtype, search, n_tiles)
+            return merged_graphs(lists, [cells.metric], self.k, n_candidates).drop("metric")
 
 
 def _at_home(cells: Cells, block: Block) -> Iterator[pa.Table]:
