@@ -1,9 +1,10 @@
 """Cutting a stream of rows into blocks."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from modelyard.operators.blocks import in_blocks_of
+from modelyard.operators.blocks import CachedBlocks, in_blocks_of
 from tests.support import peak_bytes
 
 
@@ -18,3 +19,21 @@ def test_a_partition_is_never_held_whole():
     sizes, block_bytes = [], np.ones((1_000, 100)).nbytes
     assert peak_bytes(lambda: sizes.extend(len(own["draw"]) for own in in_blocks_of(1_000, batches))) < 5 * block_bytes
     assert sizes == [1_000] * 70
+
+
+def test_cached_blocks_become_rows_without_a_partition_arriving_at_once(spark, monkeypatch):
+    frame, sizes = type(spark.range(0)), [0, 1, 128, *[100_000] * 12]
+    map_in_arrow, oversized = frame.mapInArrow, spark.sparkContext.accumulator(0)
+
+    def counted(batch):
+        oversized.add(int(batch.nbytes > np.arange(max(sizes)).nbytes))
+        return batch
+
+    def watched(df, function, schema):
+        return map_in_arrow(df, lambda batches: function(map(counted, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    with CachedBlocks(spark, spark.sparkContext.parallelize(sizes, 1).map(lambda n: {"draw": np.arange(n)})) as blocks:
+        totals = blocks.to_frame(lambda block: [pa.table({"total": [block["draw"].sum()]})], "total bigint").collect()
+    assert [row.total for row in totals] == [sum(range(size)) for size in sizes]
+    assert oversized.value == 0
