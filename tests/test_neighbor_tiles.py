@@ -46,3 +46,11 @@ def test_a_tile_returns_only_the_neighbours_within_reach():
     queries = points | {"reach": np.where(points["id"] < 200, exact.distances[:, 2], 0.0)}
     (found,) = search_cell(Metric(), 10, 0.98, points, iter([take_rows(queries, slice(250))]))
     assert found["neighbors"].to_pylist() == exact.neighbors[:200, :3].tolist()
+
+
+def test_a_crowded_group_is_compared_a_portion_at_a_time():
+    members = block_of(np.random.default_rng(0).integers(256, size=(12_000, 784), dtype=np.int16))
+    queries, visits, found = take_rows(members, slice(20)), [(np.arange(20), members["id"])], []
+    used = peak_bytes(lambda: found.extend(nearest_in_groups(queries, members, visits, Metric(), 15)))
+    assert used < 1.5 * members["vector"].nbytes
+    np.testing.assert_equal(found, list(nearest_among(queries, members, Metric(), 15)))
