@@ -54,3 +54,13 @@ def test_a_crowded_group_is_compared_a_portion_at_a_time():
     used = peak_bytes(lambda: found.extend(nearest_in_groups(queries, members, visits, Metric(), 15)))
     assert used < 1.5 * members["vector"].nbytes
     np.testing.assert_equal(found, list(nearest_among(queries, members, Metric(), 15)))
+
+
+@pytest.mark.parametrize("levels, precision", [((0, 255), np.float32), ((900, 1155), np.float32), ((-999, 998), float)])
+def test_whole_numbers_are_multiplied_in_single_precision_only_where_that_is_exact(levels, precision):
+    vectors = np.random.default_rng(0).choice(np.array(levels, np.int16), size=(60, 784))
+    vectors[:2] = np.array(levels)[:, None]
+    prepared = Metric().preparation_for(vectors)(vectors)
+    assert prepared.dtype == precision
+    squares = np.square(vectors[:, None].astype(int) - vectors).sum(axis=2)
+    np.testing.assert_array_equal(Metric().between(prepared, prepared), np.sqrt(squares))
