@@ -12,7 +12,7 @@ from modelyard.functions.columns import DEFAULT_SEED
 from modelyard.models.base import Transform, predict_each
 from modelyard.models.network import Network
 from modelyard.models.network_training import NetworkSettings, TrainingLog, network_trainer
-from modelyard.operators.blocks import Block, CachedBlocks, Trainer, map_blocks
+from modelyard.operators.blocks import Block, CachedBlocks, Trainer, in_stacks, map_blocks
 from modelyard.operators.metrics import is_correct, outcome_counts, outcome_metrics
 from modelyard.operators.moments import cached_moments, vector_moments
 from modelyard.operators.pca import SPECTRUM_SCHEMA, PrincipalComponents
@@ -85,7 +85,7 @@ def _train_variants(
         log = progress_dir and TrainingLog(f"{progress_dir}/{name}", blocks, start, settings)
         return network_trainer(start, itemgetter(name, "label"), None, settings, log)
 
-    with blocks.map(prepare) as prepared:
+    with CachedBlocks(blocks.spark, blocks.rdd.map(prepare).mapPartitions(in_stacks)) as prepared:
         return {name: trained.last for name, trained in zip(variants, prepared.fit(*map(trainer, variants)))}
 
 
