@@ -19,20 +19,34 @@ Window = tuple[int, int, int]
 
 
 def _patches(signal: np.ndarray, window: Window) -> np.ndarray:
-    """What the window sees at each position of images laid out by row, column and channel."""
+    """What the window sees at each position of images indexed by row, column and channel."""
     *size, stride = window
     seen = sliding_window_view(signal, size, axis=(1, 2))[:, ::stride, ::stride]
-    return seen.transpose(0, 1, 2, 4, 5, 3).reshape(*seen.shape[:3], -1)
+    if signal.flags.c_contiguous:
+        return seen.transpose(0, 1, 2, 4, 5, 3).reshape(*seen.shape[:3], -1)
+    # Images that lie in memory as planes are copied along their rows.
+    return seen.transpose(4, 5, 3, 0, 1, 2).reshape(-1, *seen.shape[:3]).transpose(1, 2, 3, 0)
+
+
+def _rectified(sums: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Add each channel's bias and apply ReLU. NumPy is much faster on whole image rows than on one pixel's channels."""
+    lines = sums.reshape(-1, sums.shape[2] * len(bias))
+    lines += np.tile(bias, sums.shape[2])
+    return np.maximum(lines, np.zeros_like(lines[0]), out=lines).reshape(sums.shape)
 
 
 def _spread_back(errors: np.ndarray, window: Window, shape: tuple[int, ...]) -> np.ndarray:
-    """The reverse of ``_patches``: every value gets the sum of its errors in all patches that hold it."""
-    rows, columns, stride = window
-    summed, (n, down, across, _) = np.zeros(shape, errors.dtype), errors.shape
-    errors = errors.reshape(n, down, across, rows, columns, -1)
-    for row, column in np.ndindex(rows, columns):
-        summed[:, row::stride, column::stride][:, :down, :across] += errors[:, :, :, row, column]
-    return summed
+    """The reverse of ``_patches``: every value gets the sum of its errors in all patches that hold it.
+
+    Within a square as wide as the stride, patches do not overlap, so each such square is added in one go.
+    """
+    (rows, columns, stride), (n, height, width, channels), (_, down, across, _) = window, shape, errors.shape
+    errors, run = errors.reshape(n, down, across, rows, -1).swapaxes(2, 3), stride * channels
+    summed = np.zeros((n, math.ceil(height / stride), stride, math.ceil(width / stride), run), errors.dtype)
+    for row, column in np.ndindex(math.ceil(rows / stride), math.ceil(columns / stride)):
+        squares = errors[:, :, row * stride : (row + 1) * stride, :, column * run : (column + 1) * run]
+        summed[:, row : row + down, : squares.shape[2], column : column + across, : squares.shape[4]] += squares
+    return summed.reshape(n, summed.shape[1] * stride, -1, channels)[:, :height, :width]
 
 
 @dataclass(frozen=True)
@@ -77,12 +91,12 @@ class ConvolutionStack:
     def _forward(self, rows: np.ndarray, kept: np.ndarray | float = 1.0) -> tuple[list, list, np.ndarray]:
         """Each layer's input as a matrix, each convolution's result, and the logits."""
         side, (*filters, head) = math.isqrt(rows.shape[1] // 3), layer_views(self.shapes, self.parameters)
-        signal = np.stack(rows.reshape(-1, 3, side, side).swapaxes(0, 1), axis=-1, dtype=self.parameters.dtype)
+        signal = rows.astype(self.parameters.dtype, copy=False).reshape(-1, 3, side, side).transpose(0, 2, 3, 1)
         inputs, results = [], []
         for layer, window in zip(filters, self.windows):
             patches = _patches(signal, window)
             inputs.append(patches.reshape(-1, patches.shape[-1]))
-            signal = np.maximum(inputs[-1] @ layer[:-1] + layer[-1], 0).reshape(*patches.shape[:3], -1)
+            signal = _rectified((inputs[-1] @ layer[:-1]).reshape(*patches.shape[:3], -1), layer[-1])
             results.append(signal)
         inputs.append(signal.mean(axis=(1, 2)) * kept)
         return inputs, results, inputs[-1] @ head[:-1] + head[-1]
@@ -104,7 +118,7 @@ class ConvolutionStack:
         layers, slopes = layer_views(self.shapes, self.parameters), layer_views(self.shapes, gradient)
         for depth in reversed(range(len(layers))):
             matrix = layers[depth][:-1]
-            slopes[depth][:-1], slopes[depth][-1] = inputs[depth].T @ error + l2 * matrix, error.sum(axis=0)
+            slopes[depth][:-1], slopes[depth][-1] = inputs[depth].T @ error + l2 * matrix, np.einsum("ij->j", error)
             if depth:
                 error, below = error @ matrix.T, results[depth - 1]
                 if depth == len(self.windows):

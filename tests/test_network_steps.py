@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from modelyard.models.base import all_rows
+from modelyard.models.convolutions import _patches, _spread_back
 from modelyard.models.network import Network
 from modelyard.models.network_training import NetworkSettings, network_trainer
+from modelyard.operators import images
 from modelyard.operators.blocks import HeldBlocks, in_stacks
 
 
@@ -27,3 +29,23 @@ def test_stacked_blocks_learn_the_same_network_in_fewer_calls(n_classes, monkeyp
     assert (many, few) == (3 * (18 * 3 + 2), 3 * (2 * 3 + 2))
     np.testing.assert_allclose(together.last.parameters, alone.last.parameters, atol=1e-6)
     np.testing.assert_allclose(*([line[:4] for line in own.history] for own in (together, alone)), rtol=1e-6)
+
+
+def test_images_of_one_size_share_their_interpolation_weights(monkeypatch):
+    rng, made, interpolation = np.random.default_rng(0), [], images._interpolation
+    stored = [(6, 9, channels, rng.bytes(54 * channels)) for channels in (1, 3, 4) * 4]
+    expected = [images.resize(images.normalize(images.decode(*own)), 16).ravel() for own in stored]
+    monkeypatch.setattr(images, "_interpolation", lambda *lengths: made.append(lengths) or interpolation(*lengths))
+    rows = images.ImageRows(dict(zip(images.IMAGE_COLUMNS, np.array(stored, object).T)), 16, images.normalize)
+    np.testing.assert_array_equal(np.vstack([rows[:5], rows[5:]]), expected)
+    assert sorted(made) == [(16, 6), (16, 9)]
+
+
+@pytest.mark.parametrize("window", [(3, 3, 2), (4, 4, 4), (2, 5, 3), (3, 2, 1), (1, 1, 2)])
+def test_errors_go_back_to_the_values_that_their_patches_came_from(window):
+    places = np.arange(2 * 11 * 14 * 3).reshape(2, 11, 14, 3)
+    sources = _patches(places, window)
+    np.testing.assert_array_equal(_patches(places.transpose(0, 3, 1, 2).copy().transpose(0, 2, 3, 1), window), sources)
+    errors = np.random.default_rng(0).integers(100, size=sources.shape)
+    expected = np.bincount(sources.ravel(), errors.ravel(), places.size).reshape(places.shape)
+    np.testing.assert_array_equal(_spread_back(errors, window, places.shape), expected)
