@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 
 from modelyard.operators.blocks import CachedBlocks, in_blocks_of
-from tests.support import peak_bytes
+from modelyard.operators.passes import EvolvingBlocks
+from tests.support import peak_bytes, shuffle_files
 
 
 @pytest.mark.parametrize("cuts", [[], [10, 20], [0, 3, 3, 4, 24], range(25)])
@@ -37,3 +38,14 @@ def test_cached_blocks_become_rows_without_a_partition_arriving_at_once(spark, m
         totals = blocks.to_frame(lambda block: [pa.table({"total": [block["draw"].sum()]})], "total bigint").collect()
     assert [row.total for row in totals] == [sum(range(size)) for size in sizes]
     assert oversized.value == 0
+
+
+def test_what_preparing_adds_to_evolving_blocks_is_not_gathered_for_a_shuffle(spark):
+    def prepare(block):
+        return block | {"added": np.random.default_rng(block["draw"]).random(100_000)}
+
+    earlier, drawn = shuffle_files(spark), spark.sparkContext.range(6, numSlices=2).map(lambda n: {"draw": [n]})
+    with CachedBlocks(spark, drawn) as blocks, EvolvingBlocks(blocks, prepare) as rows:
+        rows.advance(lambda block: {"state": block["draw"][0] + len(block["added"])})
+        assert rows.rdd.map(lambda block: block["state"]).collect() == [*range(100_000, 100_006)]
+        assert sum(file.stat().st_size for file in shuffle_files(spark) - earlier) < 100_000
