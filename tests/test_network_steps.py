@@ -1,5 +1,7 @@
 """What the steps of a network cost within one task, and that saving on them changes no result."""
 
+import zlib
+
 import numpy as np
 import pytest
 
@@ -8,7 +10,8 @@ from modelyard.models.convolutions import _patches, _spread_back
 from modelyard.models.network import Network
 from modelyard.models.network_training import NetworkSettings, network_trainer
 from modelyard.operators import images
-from modelyard.operators.blocks import HeldBlocks, in_stacks
+from modelyard.operators.blocks import HeldBlocks, _checksum, in_stacks
+from tests.support import peak_bytes
 
 
 @pytest.mark.parametrize("n_classes", [2, 3])
@@ -49,3 +52,11 @@ def test_errors_go_back_to_the_values_that_their_patches_came_from(window):
     errors = np.random.default_rng(0).integers(100, size=sources.shape)
     expected = np.bincount(sources.ravel(), errors.ravel(), places.size).reshape(places.shape)
     np.testing.assert_array_equal(_spread_back(errors, window, places.shape), expected)
+
+
+def test_validating_and_checksumming_a_block_of_images_take_less_memory_than_the_block():
+    network, rows = Network.convolutional(16, 16, (64,), 5), np.random.default_rng(0).random((4_000, 768), np.float32)
+    assert peak_bytes(lambda: (network.logits(rows), _checksum({"features": rows}))) < 0.7 * rows.nbytes
+    one_by_one = [network.logits(row[None])[0] for row in rows[::50]]
+    np.testing.assert_allclose(network.logits(rows)[::50], one_by_one, atol=1e-5)
+    assert _checksum({"features": rows.T}) == zlib.crc32(rows.T.tobytes())
