@@ -116,4 +116,4 @@ class NeighborIndex:
 
 def _at_home(cells: Cells, block: Block) -> Iterator[pa.Table]:
     members = np.flatnonzero(block["is_member"])
-    return tile_copies(block, members, cells.nearest(block["vector"][members], 1)[:, 0].astype(np.int64), False)
+    return tile_copies(block, members, cells.nearest(block["vector"], 1, members)[:, 0].astype(np.int64), False)
